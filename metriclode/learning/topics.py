@@ -64,7 +64,9 @@ def _cluster(bags: DataFrame, rarity: dict[str, float], topics: int, seed: int)
         Normalizer(inputCol="weights", outputCol="features"),
     ]
     vectors = PipelineModel(encoders).transform(bags)
-    return KMeans(k=topics, seed=seed, predictionCol="topic_no").fit(vectors).transform(vectors)
+    # The block solver fails when there are fewer distinct dashboards than topics.
+    k_means = KMeans(k=topics, seed=seed, solver="row", predictionCol="topic_no")
+    return k_means.fit(vectors).transform(vectors)
 
 
 def _typical_terms(assigned: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ _STEPS = f"""
 WITH views AS (SELECT * FROM ({VIEWS}) WHERE {{views}}),
 popular AS (
     SELECT asset_id, asset_title, asset_owner, report_id FROM views
-    GROUP BY ALL HAVING count(DISTINCT viewer) >= 3
+    WHERE {{listings}} GROUP BY ALL HAVING count(DISTINCT viewer) >= 3
 ), known AS (
     SELECT DISTINCT lower(viewer) AS username FROM views
     WHERE viewer IS NOT NULL AND asset_id IN (SELECT asset_id FROM popular)
@@ -95,11 +95,17 @@ paired AS (
     FROM paired
 ), sampled AS (SELECT * EXCLUDE (sample_no) FROM ranked WHERE sample_no <= 6)"""
 
-EXTRACTION_STEPS = _STEPS.format(views="true", jobs=RECENT)
+EXTRACTION_STEPS = _STEPS.format(views="true", listings="true", jobs=RECENT)
 SAMPLED_JOBS = f"{EXTRACTION_STEPS} SELECT * FROM sampled"
 
+_OWNERS_STEPS = _STEPS.format(
+    views="true", listings="lower(asset_owner) IN (SELECT lower(email) FROM owner_list)", jobs=RECENT
+)
+OWNERS_SAMPLED_JOBS = f"{_OWNERS_STEPS} SELECT * FROM sampled"
+
 _LAST_MONTHS_STEPS = _STEPS.format(
     views="event_time < TIMESTAMPTZ '2024-08-01 00:00:00+00'",
+    listings="true",
     jobs="""received_at >= TIMESTAMPTZ '2024-01-31 00:00:00+00'
         AND received_at < TIMESTAMPTZ '2024-08-01 00:00:00+00'""",
 )

@@ -68,17 +68,17 @@ WITH counts AS (
 )
 SELECT *, (redundant_count + flagged_count) * coalesce(complexity_score, 1) AS priority FROM counts"""
 
-# Given a table ``texts(text)``: ``logics(text, logic)``.
+# Given a table ``texts(text)``: ``logics(text_id, logic)``.
 LOGICS = f"""{TOKENS},
 logics AS (
-    SELECT text, string_agg(token, ' ' ORDER BY place) AS logic FROM tokens
-    WHERE NOT in_qualifier GROUP BY text
+    SELECT text_id, string_agg(token, ' ' ORDER BY place) AS logic FROM tokens
+    WHERE NOT in_qualifier GROUP BY text_id
 )"""
 
 _DEFINITIONS = f"""
 WITH texts AS (SELECT consolidated_sql_core AS text FROM saved_consolidated), {LOGICS},
 definitions AS (
-    SELECT * FROM saved_consolidated JOIN logics ON consolidated_sql_core = text
+    SELECT * FROM saved_consolidated JOIN logics ON md5(consolidated_sql_core) = text_id
     JOIN saved_dashboards USING (dashboard_id) WHERE business_domain IS NOT NULL
 )"""
 

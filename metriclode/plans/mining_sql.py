@@ -10,46 +10,47 @@ _TOKEN_OR_COMMENT = (
     r"|\d+(?:\.\d+)?|[A-Za-z_]\w*|<=|>=|<>|!=|\|\||/\*|[^ \t\n\v\f\r]"
 )
 
-# Given a table ``texts(text)``: ``readable(text)`` and the ``tokens`` of the readable texts.
+# Given a table ``texts(text)``: ``readable(text_id)`` and the ``tokens`` of the readable texts.
 TOKENS = f"""
 listed AS (
-    SELECT text, [t FOR t IN regexp_extract_all(text, '{_TOKEN_OR_COMMENT}')
-                  IF t NOT LIKE '--%' AND t NOT LIKE '/*_%'] AS written
+    SELECT md5(text) AS text_id,
+           [t FOR t IN regexp_extract_all(text, '{_TOKEN_OR_COMMENT}')
+            IF t NOT LIKE '--%' AND t NOT LIKE '/*_%'] AS parts
     FROM (SELECT DISTINCT text FROM texts WHERE text IS NOT NULL)
 ), unfolded AS (
     SELECT *, regexp_matches(written, '^[A-Za-z_]') AS is_word,
            CASE WHEN is_word THEN lower(written) ELSE written END AS token,
            sum(CASE written WHEN '(' THEN 1 WHEN ')' THEN -1 ELSE 0 END)
-               OVER (PARTITION BY text ORDER BY place) AS depth
-    FROM (SELECT text, unnest(written) AS written, generate_subscripts(written, 1) AS place
+               OVER (PARTITION BY text_id ORDER BY place) AS depth
+    FROM (SELECT text_id, unnest(parts) AS written, generate_subscripts(parts, 1) AS place
           FROM listed)
 ), readable AS (
-    SELECT text FROM listed EXCEPT
-    SELECT text FROM unfolded GROUP BY text
+    SELECT text_id FROM listed EXCEPT
+    SELECT text_id FROM unfolded GROUP BY text_id
     HAVING bool_or(token IN ('''', '"', '`', '/*')) OR min(depth) < 0 OR arg_max(depth, place) <> 0
 ), tokens AS (
     SELECT *, lag(token) OVER reading AS before, lead(token) OVER reading AS after,
            coalesce(is_word AND after = '.' OR token = '.' AND lag(is_word) OVER reading, false)
                AS in_qualifier
-    FROM unfolded SEMI JOIN readable USING (text)
-    WINDOW reading AS (PARTITION BY text ORDER BY place)
+    FROM unfolded SEMI JOIN readable USING (text_id)
+    WINDOW reading AS (PARTITION BY text_id ORDER BY place)
 )"""
 
 _LOGGED = f"""
-WITH jobs AS (SELECT *, query_text AS text FROM ({FLAT_JOBS})),
+WITH jobs AS (SELECT *, md5(query_text) AS text_id FROM ({FLAT_JOBS})),
 labelled AS (SELECT * FROM jobs WHERE report_id IS NOT NULL),
-texts AS (SELECT text FROM jobs), {TOKENS}"""
+texts AS (SELECT query_text AS text FROM jobs), {TOKENS}"""
 
 CANONICAL_QUERIES = f"""{_LOGGED},
 forms AS (
-    SELECT text, coalesce(string_agg(token, ' ' ORDER BY place), '') AS canonical_sql,
+    SELECT text_id, coalesce(string_agg(token, ' ' ORDER BY place), '') AS canonical_sql,
            coalesce(string_agg(CASE WHEN regexp_matches(token, '^[0-9''"]') THEN '?' ELSE token END,
                                ' ' ORDER BY place), '') AS query_shape
-    FROM readable LEFT JOIN tokens USING (text) GROUP BY text
+    FROM readable LEFT JOIN tokens USING (text_id) GROUP BY text_id
 )
-SELECT text AS query_text, count(*) AS log_rows, canonical_sql IS NOT NULL AS well_formed,
+SELECT query_text, count(*) AS log_rows, canonical_sql IS NOT NULL AS well_formed,
        canonical_sql, query_shape
-FROM texts LEFT JOIN forms USING (text) WHERE text IS NOT NULL GROUP BY ALL"""
+FROM jobs LEFT JOIN forms USING (text_id) WHERE text_id IS NOT NULL GROUP BY ALL"""
 
 TOP_QUERY_SHAPES = f"""
 SELECT report_id,
@@ -62,17 +63,17 @@ WHERE report_id IS NOT NULL AND well_formed
 GROUP BY report_id, query_shape QUALIFY shape_no <= 6"""
 
 COMPLEXITY_SCORES = f"""{_LOGGED},
-runs AS (SELECT DISTINCT report_id, text FROM labelled SEMI JOIN readable USING (text)),
+runs AS (SELECT DISTINCT report_id, text_id FROM labelled SEMI JOIN readable USING (text_id)),
 calls AS (
-    SELECT report_id, count(DISTINCT token) AS functions FROM runs JOIN tokens USING (text)
+    SELECT report_id, count(DISTINCT token) AS functions FROM runs JOIN tokens USING (text_id)
     WHERE is_word AND after = '(' AND token NOT IN (
         'all', 'and', 'as', 'between', 'by', 'case', 'distinct', 'else', 'exists', 'from', 'having',
         'in', 'join', 'not', 'on', 'or', 'over', 'select', 'then', 'using', 'when', 'where')
     GROUP BY report_id
 ), per_text AS (
-    SELECT report_id, text, count(*) FILTER (token = 'join') AS joins,
+    SELECT report_id, text_id, count(*) FILTER (token = 'join') AS joins,
            count(*) FILTER (token = 'over') AS windows, count(*) FILTER (token = 'when') AS whens
-    FROM runs LEFT JOIN tokens USING (text) GROUP BY ALL
+    FROM runs LEFT JOIN tokens USING (text_id) GROUP BY ALL
 )
 SELECT report_id, CAST(coalesce(max(functions), 0) AS INT) AS function_count,
        CAST(max(joins) AS INT) AS max_joins, CAST(max(windows) AS INT) AS max_windows,
@@ -81,33 +82,33 @@ SELECT report_id, CAST(coalesce(max(functions), 0) AS INT) AS function_count,
          + least(max_whens, 2) AS complexity_score
 FROM per_text LEFT JOIN calls USING (report_id) GROUP BY report_id"""
 
-# Adds ``mined(text, metric_id, metric_sql_core)`` and ``metrics``, the same per report.
+# Adds ``mined(text_id, metric_id, metric_sql_core)`` and ``metrics``, the same per report.
 MINED = f"""{_LOGGED},
 borders AS (
-    SELECT text, place, token, depth + CAST(token = ')' AS INT) AS level FROM tokens
+    SELECT text_id, place, token, depth + CAST(token = ')' AS INT) AS level FROM tokens
     WHERE token IN ('select', ',', ')', ';', 'union', 'intersect', 'where', 'having', 'qualify')
        OR token = 'from' AND before <> 'distinct' OR token IN ('group', 'order') AND after = 'by'
        OR token = 'limit' AND regexp_matches(after, '^[0-9]')
        OR token = 'except' AND after IN ('distinct', 'all', 'select')
-    UNION ALL SELECT text, max(place) + 1, ';', 0 FROM tokens GROUP BY text
+    UNION ALL SELECT text_id, max(place) + 1, ';', 0 FROM tokens GROUP BY text_id
 ), spans AS (
-    SELECT text, place AS opens, lead(place) OVER same_level AS closes FROM borders
-    WINDOW same_level AS (PARTITION BY text, level ORDER BY place)
+    SELECT text_id, place AS opens, lead(place) OVER same_level AS closes FROM borders
+    WINDOW same_level AS (PARTITION BY text_id, level ORDER BY place)
     QUALIFY last_value(nullif(token, ',') IGNORE NULLS) OVER same_level = 'select'
 ), mined AS (
-    SELECT DISTINCT spans.text, replace(arg_max(written, place), '`', '') AS metric_id,
+    SELECT DISTINCT spans.text_id, replace(arg_max(written, place), '`', '') AS metric_id,
            string_agg(token, ' ' ORDER BY place) FILTER (
                place < closes - 2 AND NOT in_qualifier
                AND NOT (token = 'distinct' AND before = 'select')) AS metric_sql_core
-    FROM spans JOIN tokens ON spans.text = tokens.text AND place > opens AND place < closes
-    GROUP BY spans.text, opens
+    FROM spans JOIN tokens ON spans.text_id = tokens.text_id AND place > opens AND place < closes
+    GROUP BY spans.text_id, opens
     HAVING arg_max(before = 'as' AND (is_word OR token LIKE '`%'), place)
        AND NOT bool_or(token = 'select')
        AND bool_or(after = '(' AND token IN (
            'sum', 'count', 'countif', 'avg', 'min', 'max', 'approx_count_distinct'))
 ), metrics AS (
     SELECT report_id, metric_id, metric_sql_core, count(*) AS log_rows
-    FROM labelled JOIN mined USING (text) GROUP BY ALL
+    FROM labelled JOIN mined USING (text_id) GROUP BY ALL
 )"""
 
 IDENTIFIED_METRICS = f"{MINED} SELECT * FROM metrics"
@@ -128,11 +129,11 @@ _CORE_TOKENS = f"regexp_extract_all(metric_sql_core, '{_TOKEN_OR_COMMENT}')"
 
 GOVERNANCE_FLAGS = f"""{MINED},
 risky AS (
-    SELECT text FROM tokens WHERE token = 'select' AND after = '*' OR token = 'cross' AND after = 'join'
+    SELECT text_id FROM tokens WHERE token = 'select' AND after = '*' OR token = 'cross' AND after = 'join'
 ), held AS (
     SELECT report_id, metric_id, metric_sql_core, {_CORE_TOKENS} AS parts,
-           bool_or(text IN (FROM risky)) AS risky_query
-    FROM labelled JOIN mined USING (text) GROUP BY ALL
+           bool_or(text_id IN (FROM risky)) AS risky_query
+    FROM labelled JOIN mined USING (text_id) GROUP BY ALL
 )
 SELECT report_id, metric_id, metric_sql_core,
        len([part FOR part IN parts IF part[1] IN ('''', '"')]) > 0 AS has_literal,
@@ -156,15 +157,15 @@ FROM uses GROUP BY literal_text"""
 
 MINING_COVERAGE = f"""{MINED},
 outcomes AS (
-    SELECT report_id, count(*) FILTER (text IS NULL) AS no_sql_rows,
-           count(*) FILTER (text IS NOT NULL AND text NOT IN (FROM readable)) AS ill_formed_rows,
-           count(*) FILTER (text IN (FROM readable EXCEPT SELECT text FROM mined)) AS no_metric_rows,
-           count(*) FILTER (text IN (SELECT text FROM mined)) AS metric_rows
+    SELECT report_id, count(*) FILTER (text_id IS NULL) AS no_sql_rows,
+           count(*) FILTER (text_id IS NOT NULL AND text_id NOT IN (FROM readable)) AS ill_formed_rows,
+           count(*) FILTER (text_id IN (FROM readable EXCEPT SELECT text_id FROM mined)) AS no_metric_rows,
+           count(*) FILTER (text_id IN (SELECT text_id FROM mined)) AS metric_rows
     FROM labelled GROUP BY report_id
 ), in_sample AS (
     SELECT report_id, count(DISTINCT (metric_id, metric_sql_core)) FILTER (metric_id IS NOT NULL)
                AS sampled_metric_count
-    FROM ({SAMPLED_JOBS}) LEFT JOIN mined ON query_text = text GROUP BY report_id
+    FROM ({SAMPLED_JOBS}) LEFT JOIN mined ON md5(query_text) = text_id GROUP BY report_id
 )
 SELECT outcomes.*,
        (SELECT count(*) FROM metrics WHERE metrics.report_id = outcomes.report_id) AS metric_count,
@@ -174,7 +175,7 @@ FROM outcomes LEFT JOIN in_sample USING (report_id)"""
 DEFINITION_HISTORY = f"""{MINED},
 sightings AS (
     SELECT report_id, metric_id, start_time, job_id, min(metric_sql_core) AS core
-    FROM ({JOB_HISTORY}) JOIN mined ON query_text = text
+    FROM ({JOB_HISTORY}) JOIN mined ON md5(query_text) = text_id
     WHERE report_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL
 ), changes AS (
     SELECT *, core IS DISTINCT FROM

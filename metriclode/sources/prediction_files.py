@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metriclode import schemas
 from metriclode.functions.columns import with_computed
 from metriclode.functions.json_nodes import STRICT, sole_object
-from metriclode.functions.prompts import response_text
 from metriclode.sources.filesystem import Location
 
 _SHARD_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
 _SHARD_MARK = "predictions"
+
+# The response stays JSON text, because a typed one would be lost over any mistyped part of it.
 _LINE = "request_key string, error string, response string"
+_TEXT_PATH = "$.candidates[0].content.parts[0].text"
 
 
 def read_predictions_jsonl(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,16 +47,14 @@ def _parse_lines(lines: DataFrame, folder: str) -> DataFrame:
         F.col("value").alias("raw_line"),
     ).where(F.col("file_path").contains(_SHARD_MARK) & F.col("raw_line").rlike(r"(?U)\S"))
 
-    # The response is parsed by itself, so that a mistyped one does not take the key with it.
     record = F.from_json(sole_object(F.col("raw_line"), STRICT), _LINE, STRICT)
-    parsed = with_computed(shard_lines, record=record)
-    parsed = with_computed(parsed, response=F.from_json("record.response", schemas.RESPONSE, STRICT))
+    text = F.coalesce(F.get_json_object("record.response", _TEXT_PATH), F.lit(""))
     intact = F.col("record").isNotNull()
-    return parsed.select(
+    return with_computed(shard_lines, record=record).select(
         "file_path",
         (~intact).alias("is_broken"),
         "record.request_key",
         "record.error",
-        F.when(intact, response_text(F.col("response"))).alias("response_text"),
+        F.when(intact, text).alias("response_text"),
         F.when(~intact, F.col("raw_line")).alias("raw_line"),
     )

@@ -66,10 +66,3 @@ def data(spark, tables):
     """Each dataset in turn. The awkward one runs the large-scale plans in an unusual time zone."""
     with configured(spark, tables.config):
         yield tables
-
-
-@pytest.fixture
-def large_scale(spark):
-    """Treat every table as too large to broadcast."""
-    with configured(spark, LARGE_SCALE):
-        yield

@@ -9,8 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from metriclode.learning import governance_issue
-from metriclode.plans import extraction_sql, governance_sql, learning, mining_sql
+from metriclode.plans import extraction_sql, governance_sql, learning
 from metriclode.vocabulary import BUSINESS_DOMAINS, GOVERNANCE_ISSUES
+from tests.plain_sql import readable_runs
 from tests.support import Dataset, assert_same_rows, grouped, pick, rows_of
 
 
@@ -89,7 +90,7 @@ def test_base_metric_is_mostly_exact(spark, large):
 def test_complexity_score_beats_the_median(spark, large):
     rows = rows_of(learning.learn_complexity_score(spark, large.dir))
     scores = {r["dashboard_id"]: r["complexity_score"] for r in large.sql(governance_sql.GOVERNANCE_REPORT)}
-    reports = [row["report_id"] for row in large.sql(mining_sql.COMPLEXITY_SCORES)]
+    reports = {report for report, _ in readable_runs(large)}
     assert {row["report_id"]: row["label"] for row in rows} == {r: scores.get(r) for r in reports}
     assert all(1 <= row["predicted_score"] <= 10 for row in rows)
     training, test = split(rows)
