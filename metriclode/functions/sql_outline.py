@@ -1,12 +1,12 @@
 """What a well-formed SQL statement computes: its metrics, functions and time grains.
 
-The functions here read an *outline*, which is the statement's tokens each tagged with its bracket
-depth::
+The functions here read an *outline*: the statement without comments, with each quoted run hidden
+as hexadecimal digits, and with its depth written after each bracket::
 
-    SELECT SUM(a) AS b, c   ->   ^ 0:SELECT 0:SUM 1:( 1:a 1:) 0:AS 0:b 0:, 0:c 0:;
+    SUM(IF(r = 'a', x, 0)) AS y   ->   SUM("1"IF("2"r = '276127', x, 0)"2")"1" AS y
 
-With the depth in the text, a back-reference finds the comma or bracket that belongs to a call or
-to a SELECT list, however deeply the statement nests.
+Nothing in it can be mistaken for a keyword, and a back-reference finds the bracket that closes
+another, however deeply the statement nests.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metriclode.functions.sql_text import spaced_tokens, unescape_spaces, unqualified_sql
+from metriclode.functions.columns import let
+from metriclode.functions.sql_text import COMMENT, NUMBER, OPERATOR, QUOTED, WORD, fold_case, is_word
 
 AGGREGATES = ("sum", "count", "countif", "avg", "min", "max", "approx_count_distinct")
 DATE_UNITS = ("day", "week", "month", "quarter", "year")
@@ -25,61 +26,108 @@ _NOT_FUNCTIONS = (
     "then using when where"
 ).split()
 
-# What ends a SELECT list when it stands at the list's own depth.
-_LIST_END = (
-    r"from|\)|;|select|union|intersect|where|having|qualify"
-    r"|(?:group|order) \d+:by|limit \d+:\d+|except \d+:(?:distinct|all|select|\( \d+:select)"
+
+def _word(*choices: str) -> str:
+    return rf"(?<!\w)(?:{'|'.join(choices)})(?!\w)"
+
+
+_STRETCH = rf"""(?s)(?:[^'"`/-]++|-(?!-)|/(?!\*))++|{QUOTED}|{COMMENT}|.+"""
+_HIDDEN_BACKTICK = "'60"
+_BRACKETED = r'\((?<depth>"\d++")(?:[^)]++|\)(?!\k<depth>))*+\)\k<depth>'
+
+# What ends a SELECT list when it stands outside the list's own brackets.
+_LIST_END = _word(
+    "from|select|union|intersect|where|having|qualify",
+    r"(?:group|order)\s++by|limit\s++\d++",
+    r'except(?:\s++(?:distinct|all|select)|\s*+\("\d++"\s*+select)',
 )
 _SELECT_LIST = (
-    rf"(?i) (?=((\d++):select(?= )(?: \2:distinct \2:from(?= )| (?!\2:(?:{_LIST_END}) )[^ ]++)*+))"
+    rf"(?i)select(?<!\wselect)(?!\w)\s*+(?:{_word('distinct')})?+"
+    rf"(?=((?:[^\w();]++|{_BRACKETED}|distinct\s++from|(?!{_LIST_END})\w++)*+))"
 )
-_LIST_HEAD = r"(?i)\A(\d+):select(?: \1:distinct(?= ))?"
-_AGGREGATE_ITEM = rf"(?is)\A(?!.*:select ).*:(?:{'|'.join(AGGREGATES)}) \d+:\("
-_ALIAS = r"(?i) \d++:as \d++:([a-z_]\w*+|`[^ ]*+)\z"
-_NESTED_COLUMN = r"(?: \d++:[A-Za-z_]\w*+ \d++:\.){2}"
-_CALL = rf"(?i):(?!(?:{'|'.join(_NOT_FUNCTIONS)}) )([a-z_]\w*+) \d++:\("
+_ITEM = rf"(?:[^,(]++|{_BRACKETED})++"
+_AGGREGATE_CALL = rf"(?i){_word(*AGGREGATES)}\s*+\("
+_NEXT_UNQUALIFIED_TOKEN = (
+    rf"""(?s)\G\s*+(?:{WORD}\s*+\.\s*+)*+({WORD}|{NUMBER}|'\w++'|{OPERATOR}|.)(?:"\d++")?"""
+)
+_NESTED_COLUMN = rf"\.(?<=\w\s{{0,80}}\.)\s*+{WORD}\s*+\."
+_CALL = rf"(?<!\w)({WORD})\s*+\("
 _DATE_UNIT = (
-    r"(?i):(?=(?:extract \d+:\("
-    r"|(?:date|datetime|timestamp)_trunc (\d+):\((?: (?!\1:[,)])[^ ]++)*+ \1:,)"
-    rf" \d+:({'|'.join(DATE_UNITS)}) )"
+    rf'(?i)(?<!\w)(?=(?:extract\s*+\("\d++"|(?:date|datetime|timestamp)_trunc\s*+\('
+    rf"(?:[^,()]++|{_BRACKETED})*+,)\s*+({_word(*DATE_UNITS)}))"
 )
 
 
 def sql_outline(text: Column) -> Column:
-    """Tag every token of a well-formed text with its bracket depth.
+    """The outline of a well-formed text.
 
-    The tokens are cut before each opening and after each closing bracket. A stretch that follows
-    ``cuts`` brackets, ``opened`` of them opening ones, lies at depth ``opened - (cuts - opened)``.
+    The text is cut at every bracket. A piece that follows ``cuts`` brackets, ``opened`` of them
+    opening ones, lies at depth ``opened - (cuts - opened)``.
     """
 
-    def cut_after_closing(part: Column, opened: Column) -> Column:
-        return F.transform(
-            F.split(part, r"(?<= \))"),
-            lambda tokens: F.struct(opened.alias("opened"), tokens.alias("tokens")),
+    def hide(stretch: Column) -> Column:
+        is_quoted = F.substring(stretch, 1, 1).isin("'", '"', "`")
+        return (
+            F.when(is_quoted, F.concat(F.lit("'"), F.hex(stretch), F.lit("'")))
+            .when(F.substring(stretch, 1, 2).isin("--", "/*"), " ")
+            .otherwise(stretch)
         )
 
-    def tag(stretch: Column, cuts: Column) -> Column:
-        depth = (2 * stretch["opened"] - cuts).cast("string")
-        return F.replace(stretch["tokens"], F.lit(" "), F.concat(F.lit(" "), depth, F.lit(":")))
+    def cut_at_closing(part: Column, opened: Column) -> Column:
+        def piece(code: Column, closed: Column) -> Column:
+            return F.struct(code.alias("code"), opened.alias("opened"), closed.alias("closed"))
+
+        return F.transform(F.split(part, r"\)"), piece)
+
+    def with_bracket(piece: Column, cuts: Column) -> Column:
+        def tagged(bracket: str, depth: Column) -> Column:
+            return F.concat(F.lit(f'{bracket}"'), depth.cast("string"), F.lit('"'), piece["code"])
+
+        depth = 2 * piece["opened"] - cuts
+        return (
+            F.when(cuts == 0, piece["code"])
+            .when(piece["closed"] == 0, tagged("(", depth))
+            .otherwise(tagged(")", depth + 1))
+        )
 
-    tokens = F.concat(F.lit("^ "), spaced_tokens(text), F.lit(" ; "))
-    stretches = F.flatten(F.transform(F.split(tokens, r"(?= \()"), cut_after_closing))
-    return F.array_join(F.transform(stretches, tag), "")
+    code = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_STRETCH), 0), hide), "")
+    pieces = F.flatten(F.transform(F.split(code, r"\("), cut_at_closing))
+    return F.array_join(F.transform(pieces, with_bracket), "")
 
 
 def _aggregate_items(outline: Column) -> Column:
-    """The items of all SELECT lists that call an aggregate and hold no subquery."""
+    """``(metric_id, metric_sql_core, nested_column)`` of each SELECT item that calls an aggregate.
+
+    The id is null without an alias, and the whole record is null if the item holds a subquery.
+    """
+
+    def revealed(token: Column, otherwise: Column) -> Column:
+        quoted = F.unhex(F.btrim(token, F.lit("'"))).cast("string")
+        return F.when(token.startswith("'"), quoted).otherwise(otherwise)
 
-    def items(select_list: Column) -> Column:
-        own_comma = F.concat(F.lit(" "), F.substring_index(select_list, ":", 1), F.lit(":,"))
-        return F.split(F.regexp_replace(select_list, _LIST_HEAD, ""), own_comma)
+    def describe(item: Column) -> Column:
+        def from_tokens(tokens: Column) -> Column:
+            last = F.element_at(tokens, -1)
+            is_name = is_word(last) | last.startswith(_HIDDEN_BACKTICK)
+            has_alias = (F.lower(F.element_at(tokens, -2)) == "as") & is_name
+            expression = F.slice(tokens, 1, F.size(tokens) - F.when(has_alias, 2).otherwise(0))
 
-    lists = F.regexp_extract_all(outline, F.lit(_SELECT_LIST), 1)
-    return F.filter(F.flatten(F.transform(lists, items)), lambda item: item.rlike(_AGGREGATE_ITEM))
+            def record(core: Column) -> Column:
+                fields = (
+                    F.when(has_alias, F.replace(revealed(last, last), F.lit("`"))).alias("metric_id"),
+                    F.array_join(core, " ").alias("metric_sql_core"),
+                    item.rlike(_NESTED_COLUMN).alias("nested_column"),
+                )
+                return F.when(~F.array_contains(core, "select"), F.struct(*fields))
 
+            return let(F.transform(expression, lambda t: revealed(t, fold_case(t))), record)
 
-def _core_of(item: Column) -> Column:
-    return unqualified_sql(unescape_spaces(F.regexp_replace(item, rf"{_ALIAS}| \d++:", " ")))
+        return let(F.regexp_extract_all(item, F.lit(_NEXT_UNQUALIFIED_TOKEN), 1), from_tokens)
+
+    lists = F.array_join(F.regexp_extract_all(outline, F.lit(_SELECT_LIST), 1), ",")
+    items = F.regexp_extract_all(lists, F.lit(_ITEM), 0)
+    calling = F.filter(items, lambda item: item.contains("(") & item.rlike(_AGGREGATE_CALL))
+    return F.transform(calling, describe)
 
 
 def named_metrics(outline: Column) -> Column:
@@ -88,22 +136,12 @@ def named_metrics(outline: Column) -> Column:
     Each is a record of ``metric_id`` (the alias), ``metric_sql_core`` (the expression in normal
     form) and ``nested_column``, which tells that a path into a record was cut from the core.
     """
-
-    def metric(item: Column) -> Column:
-        return F.struct(
-            F.replace(unescape_spaces(F.regexp_extract(item, _ALIAS, 1)), F.lit("`")).alias(
-                "metric_id"
-            ),
-            _core_of(item).alias("metric_sql_core"),
-            item.rlike(_NESTED_COLUMN).alias("nested_column"),
-        )
-
-    return F.transform(F.filter(_aggregate_items(outline), lambda item: item.rlike(_ALIAS)), metric)
+    return F.filter(_aggregate_items(outline), lambda item: item["metric_id"].isNotNull())
 
 
 def first_aggregate(outline: Column) -> Column:
     """The normal form of the first aggregate SELECT item, with or without an alias."""
-    return _core_of(F.get(_aggregate_items(outline), 0))
+    return F.get(F.array_compact(_aggregate_items(outline)), 0)["metric_sql_core"]
 
 
 def _distinct_words(outline: Column, pattern: str, group: int) -> Column:
@@ -113,7 +151,7 @@ def _distinct_words(outline: Column, pattern: str, group: int) -> Column:
 
 def called_functions(outline: Column) -> Column:
     """The distinct names of the functions that a statement calls, in lower case."""
-    return _distinct_words(outline, _CALL, 1)
+    return F.filter(_distinct_words(outline, _CALL, 1), lambda name: ~name.isin(_NOT_FUNCTIONS))
 
 
 def date_units(outline: Column) -> Column:
@@ -121,16 +159,20 @@ def date_units(outline: Column) -> Column:
     return _distinct_words(outline, _DATE_UNIT, 2)
 
 
-def keyword_count(outline: Column, *keywords: str) -> Column:
-    """How often the keywords occur outside quotes and comments."""
-    return F.regexp_count(outline, F.lit(rf"(?i):(?:{'|'.join(keywords)}) "))
+def keyword_count(outline: Column, keyword: str) -> Column:
+    """How often a keyword occurs outside quotes and comments."""
+    return F.regexp_count(F.lower(outline), F.lit(rf"{keyword}(?<!\w{keyword})(?!\w)"))
 
 
 def has_risky_pattern(outline: Column) -> Column:
     """True if a statement selects every column or joins without a condition."""
-    return outline.rlike(r"(?i):(?:select \d+:\*|cross \d+:join) ")
+    code = F.lower(outline)
+    return code.rlike(r"select(?<!\wselect)\s*+\*") | code.rlike(r"cross(?<!\wcross)\s++join(?!\w)")
 
 
 def reads_whole_table(outline: Column) -> Column:
     """True for a single SELECT that neither joins nor filters."""
-    return keyword_count(outline, "select", "join", "where", "having") == 1
+    wheres, joins, havings, selects = (
+        keyword_count(outline, keyword) for keyword in ("where", "join", "having", "select")
+    )
+    return (wheres == 0) & (joins == 0) & (havings == 0) & (selects == 1)

@@ -16,14 +16,15 @@ def _quoted_by(mark: str) -> str:
     return rf"{mark}(?:[^{mark}\\]++|\\.)*+{mark}"
 
 
-WORD = r"[A-Za-z_]\w*+"
+WORD = r"(?!\d)\w++"
 NUMBER = r"\d++(?:\.\d++)?"
+OPERATOR = r"[<>!]=|<>|\|\|"
 BACKTICKED = _quoted_by("`")
 QUOTED = "|".join([_quoted_by("'"), _quoted_by('"'), BACKTICKED])
 COMMENT = r"--[^\n]*+|/\*.*?\*/"
 GAP = rf"\s*+(?:(?:{COMMENT})\s*+)*+"
 
-_ONE_TOKEN = rf"({WORD}|{NUMBER}|{QUOTED}|[<>!]=|<>|\|\||.)"
+_ONE_TOKEN = rf"({WORD}|[(),.]|{NUMBER}|{QUOTED}|{OPERATOR}|.)"
 _NEXT_TOKEN = rf"(?s)\G{GAP}{_ONE_TOKEN}"
 _NEXT_UNQUALIFIED_TOKEN = rf"(?s)\G{GAP}(?:{WORD}{GAP}\.{GAP})*+{_ONE_TOKEN}"
 _NEXT_BRACKET = rf"""(?s)\G(?:[^()'"`/-]++|{QUOTED}|{COMMENT}|-|/(?!\*))*+([()]|\z)"""
@@ -34,16 +35,18 @@ def sql_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_TOKEN), 1)
 
 
+def _starts_between(token: Column, first: str, last: str) -> Column:
+    return (token >= first) & (token < chr(ord(last) + 1))
+
+
 def is_word(token: Column) -> Column:
     """True for a token that starts with an ASCII letter or an underscore."""
-    first = F.ascii(token)
-    is_letter = first.between(ord("a"), ord("z")) | first.between(ord("A"), ord("Z"))
-    return is_letter | token.startswith("_")
+    return _starts_between(token, "a", "z") | _starts_between(token, "A", "Z") | token.startswith("_")
 
 
 def is_number(token: Column) -> Column:
     """True for a token that starts with an ASCII digit."""
-    return F.ascii(token).between(ord("0"), ord("9"))
+    return _starts_between(token, "0", "9")
 
 
 def is_string(token: Column) -> Column:
@@ -69,13 +72,14 @@ def is_well_formed(text: Column) -> Column:
     return F.aggregate(brackets, F.lit(0), step).eqNullSafe(0)
 
 
-def _fold_case(token: Column) -> Column:
+def fold_case(token: Column) -> Column:
+    """A word in lower case; any other token as it is."""
     return F.when(is_word(token), F.lower(token)).otherwise(token)
 
 
 def canonical_sql(text: Column) -> Column:
     """A well-formed text's tokens joined by single spaces, with words in lower case."""
-    return F.array_join(F.transform(sql_tokens(text), _fold_case), " ")
+    return F.array_join(F.transform(sql_tokens(text), fold_case), " ")
 
 
 def query_shape(text: Column) -> Column:
@@ -94,7 +98,7 @@ def query_shape(text: Column) -> Column:
 def unqualified_sql(text: Column) -> Column:
     """Like :func:`canonical_sql`, without qualifiers: ``SUM(t.cost)`` gives ``sum ( cost )``."""
     tokens = F.regexp_extract_all(text, F.lit(_NEXT_UNQUALIFIED_TOKEN), 1)
-    return F.array_join(F.transform(tokens, _fold_case), " ")
+    return F.array_join(F.transform(tokens, fold_case), " ")
 
 
 def expression_logic(expression: Column) -> Column:

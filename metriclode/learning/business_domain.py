@@ -12,7 +12,7 @@ from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.workspace import materialize
 from metriclode.vocabulary import BUSINESS_DOMAINS
 
-_VOCABULARY_SIZE = 20_000
+_VOCABULARY_SIZE = 3_000
 
 
 def examples(dashboards: DataFrame, metrics: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import let
+from metriclode.functions.sql_outline import keyword_count, sql_outline
 from metriclode.functions.sql_tables import source_tables
-from metriclode.functions.sql_text import COMMENT, QUOTED
 from metriclode.learning import models
 from metriclode.operators.jobs import report_jobs
 from metriclode.sources.workspace import materialize
@@ -39,13 +39,9 @@ def with_features(jobs: DataFrame) -> DataFrame:
     """Replace ``query_text`` and ``reservation`` by the model's inputs."""
     text, days = F.col("query_text"), F.col("_days")
     dates = F.regexp_extract_all(text, F.lit(_DATE_LITERAL), 1).try_cast("array<date>")
-    prepared = jobs.withColumns(
-        {
-            "_code": F.lower(F.regexp_replace(text, rf"(?s){QUOTED}|{COMMENT}|(?:['\"`]|/\*).*", " ")),
-            "_days": let(dates, lambda found: F.datediff(F.array_max(found), F.array_min(found))),
-        }
-    )
-    clause_counts = (F.regexp_count("_code", F.lit(rf"{clause}(?<!\w{clause})\b")) for clause in _CLAUSES)
+    span = let(dates, lambda found: F.datediff(F.array_max(found), F.array_min(found)))
+    prepared = jobs.withColumns({"_code": sql_outline(text), "_days": span})
+    clause_counts = (keyword_count(F.col("_code"), clause) for clause in _CLAUSES)
     figures = [
         days.isNotNull().cast("double"),
         F.log1p(F.coalesce(days, F.lit(0))),

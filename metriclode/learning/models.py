@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import (
     CountVectorizerModel,
@@ -46,7 +47,8 @@ def with_bag_of_words(
     rows: DataFrame, words: DataFrame, key: str, vocabulary: Sequence[str]
 ) -> DataFrame:
     """Add the array ``words``. It holds only known words, so the vocabulary bounds its size."""
-    known = words.where(F.col("word").isin(list(vocabulary)))
+    listed = rows.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary, pa.string())}))
+    known = words.join(F.broadcast(listed), "word", "left_semi")
     bags = known.groupBy(key).agg(F.collect_set("word").alias("words"))
     return rows.join(bags, key, "left").withColumn("words", F.coalesce("words", F.array()))
 

@@ -17,7 +17,7 @@ from metriclode.learning.dashboard_words import dashboard_words
 from metriclode.operators.skew import top_per_group
 from metriclode.sources.workspace import materialize
 
-_VOCABULARY_SIZE = 5_000
+_VOCABULARY_SIZE = 2_000
 _MIN_WORD_SHARE = 0.005
 _TERMS_PER_TOPIC = 5
 _DASHBOARDS_PER_TASK = 20_000

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions import json_nodes as nodes
-from metriclode.functions.columns import with_computed
+from metriclode.functions.columns import let, with_computed
 from metriclode.functions.prompts import extract_json_block, response_text
 from metriclode.operators.skew import top_per_group
 from metriclode.sources.files import save_table
@@ -38,6 +38,7 @@ _IDENTIFIED_FIELDS = [
     "date_grain",
 ]
 _COUNT_FIELDS = {"complexity_score", "consolidation_score", "total_metrics_identified"}
+_LIST_FIELDS = {"source_metric_ids"}
 _CONSOLIDATION_ROOT = "dashboard_analysis_and_consolidation"
 _CONSOLIDATED_FIELDS = [
     "consolidated_metric_id",
@@ -125,39 +126,57 @@ def listed_metric_count() -> Column:
     return F.coalesce(F.array_size(F.filter(listed, nodes.is_object)), F.lit(0)).cast("long")
 
 
+def _member_nodes(node: Column, fields: Sequence[str]) -> Column:
+    """The nodes of an object's members as an array, so that one expression can read them all."""
+    return let(nodes.members(node, *fields), lambda found: F.array(*(found[n] for n in fields)))
+
+
 def _listed_objects(answers: DataFrame, array: Column, fields: Sequence[str]) -> DataFrame:
-    """One row per object in an array node, with its place ``metric_no`` and members ``item``."""
+    """One row per object in an array node, with its place ``metric_no`` and its ``item`` nodes."""
     listed = answers.select("*", F.posexplode(nodes.elements(array)).alias("_place", "_element"))
-    objects = listed.where(nodes.is_object(F.col("_element")))
-    return with_computed(
-        objects, metric_no=F.col("_place") + 1, item=nodes.members(F.col("_element"), *fields)
+    return listed.where(nodes.is_object(F.col("_element"))).withColumns(
+        {"metric_no": F.col("_place") + 1, "item": _member_nodes(F.col("_element"), fields)}
+    )
+
+
+def _as_table(objects: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Spread each ``item`` over typed columns, and file it under its request's key."""
+
+    def value(place: int, name: str) -> Column:
+        if name in _COUNT_FIELDS:
+            return nodes.node_count(F.col("item")[place])
+        if name in _LIST_FIELDS:
+            return F.transform(nodes.elements(F.col("item")[place]), nodes.node_text)
+        return F.col("texts")[place]
+
+    return objects.withColumn("texts", F.transform("item", nodes.node_text)).select(
+        "prediction_id",
+        "metric_no",
+        F.col("request_key").alias(key),
+        *(value(place, name).alias(name) for place, name in enumerate(fields)),
     )
 
 
 def explode_identified_metrics(usable: DataFrame) -> DataFrame:
-    """One row per listed metric, with its dashboard's summary copied on; the summary wins a clash."""
-    parts = with_computed(
-        usable, parts=nodes.members(F.col("document"), "dashboard_summary", "metrics")
+    """One row per listed metric, with its dashboard's summary copied on and winning any clash."""
+    fields, summary = _IDENTIFIED_FIELDS, F.col("parts.dashboard_summary")
+    parts = nodes.members(F.col("document"), "dashboard_summary", "metrics")
+    in_summary = let(
+        nodes.member_names(summary),
+        lambda names: F.transform(F.lit(fields), lambda name: F.array_contains(names, name)),
     )
-    summary = F.col("parts.dashboard_summary")
     summarized = with_computed(
-        parts,
-        summary=nodes.members(summary, *_IDENTIFIED_FIELDS),
-        in_summary=nodes.member_names(summary),
+        with_computed(usable, parts=parts),
+        summary=_member_nodes(summary, fields),
+        in_summary=in_summary,
     )
-    metrics = _listed_objects(summarized, F.col("parts.metrics"), _IDENTIFIED_FIELDS)
 
-    def value(name: str) -> Column:
-        node = F.when(F.array_contains("in_summary", name), F.col("summary")[name])
-        read = nodes.node_count if name in _COUNT_FIELDS else nodes.node_text
-        return read(node.otherwise(F.col("item")[name])).alias(name)
+    def overruled(node: Column, place: Column) -> Column:
+        return F.when(F.col("in_summary")[place], F.col("summary")[place]).otherwise(node)
 
-    return metrics.select(
-        "prediction_id",
-        "metric_no",
-        F.col("request_key").alias("dashboard_id"),
-        *map(value, _IDENTIFIED_FIELDS),
-    )
+    metrics = _listed_objects(summarized, F.col("parts.metrics"), fields)
+    merged = metrics.withColumn("item", F.transform("item", overruled))
+    return _as_table(merged, "dashboard_id", fields)
 
 
 def with_dashboard_labels(usable: DataFrame) -> DataFrame:
@@ -185,19 +204,8 @@ def distinct_dashboards(usable: DataFrame) -> DataFrame:
 def explode_consolidated_metrics(usable: DataFrame) -> DataFrame:
     """One row per consolidated metric of the second stage's answers."""
     array = nodes.member(F.col("document"), _CONSOLIDATION_ROOT, "consolidated_metrics")
-
-    def value(name: str) -> Column:
-        node = F.col("item")[name]
-        if name == "source_metric_ids":
-            return F.transform(nodes.elements(node), nodes.node_text).alias(name)
-        return nodes.node_text(node).alias(name)
-
-    return _listed_objects(usable, array, _CONSOLIDATED_FIELDS).select(
-        "prediction_id",
-        "metric_no",
-        F.col("request_key").alias("dashboard_id"),
-        *map(value, _CONSOLIDATED_FIELDS),
-    )
+    objects = _listed_objects(usable, array, _CONSOLIDATED_FIELDS)
+    return _as_table(objects, "dashboard_id", _CONSOLIDATED_FIELDS)
 
 
 def project_dashboard_analysis(usable: DataFrame) -> DataFrame:
@@ -216,12 +224,8 @@ def project_dashboard_analysis(usable: DataFrame) -> DataFrame:
 def explode_domain_recommendations(usable: DataFrame) -> DataFrame:
     """One row per recommended metric of the third stage's answers."""
     array = nodes.member(F.col("document"), _STANDARDIZATION_ROOT, "recommended_metrics")
-    return _listed_objects(usable, array, _RECOMMENDED_FIELDS).select(
-        "prediction_id",
-        "metric_no",
-        F.col("request_key").alias("business_domain"),
-        *(nodes.node_text(F.col("item")[name]).alias(name) for name in _RECOMMENDED_FIELDS),
-    )
+    objects = _listed_objects(usable, array, _RECOMMENDED_FIELDS)
+    return _as_table(objects, "business_domain", _RECOMMENDED_FIELDS)
 
 
 STAGE_TABLES = {

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import labels_where
+from metriclode.operators.skew import skew_safe_join
 from metriclode.operators.standardization import dashboard_domains
-from metriclode.sources.workspace import reusable
+from metriclode.sources.workspace import materialize, reusable
 
 _ROW_COUNTS = ["dashboard_rows", "metric_rows", "consolidated_rows"]
 
@@ -80,6 +81,25 @@ def _around(name: str, gap: int) -> Column:
     return F.xxhash64(before, F.left(name, before), F.substr(name, before + gap + 1))
 
 
+def _sharing_a_half(real_ids: DataFrame, strays: DataFrame) -> DataFrame:
+    """The real ids that a stray id could stem from: one edit leaves one of two halves intact."""
+
+    def halves(name: str, length: Column) -> list[Column]:
+        first = F.shiftright(length, 1)
+        return [F.xxhash64(length, F.left(name, first)), F.xxhash64(F.right(name, length - first))]
+
+    lengths = (F.length("dashboard_id") + change for change in (-1, 0, 1))
+    sought = F.array(*(half for length in lengths for half in halves("dashboard_id", length)))
+    offered = F.array(*halves("report_id", F.length("report_id")))
+    matching = skew_safe_join(
+        real_ids.withColumn("half", F.explode(offered)),
+        strays.select(F.explode(sought).alias("half")).distinct(),
+        "half",
+        "left_semi",
+    )
+    return matching.select("report_id").distinct()
+
+
 def repair_dashboard_ids(dashboards: DataFrame, reports: DataFrame) -> DataFrame:
     """For each saved id that is no real report, the real ids that are one character away.
 
@@ -91,15 +111,17 @@ def repair_dashboard_ids(dashboards: DataFrame, reports: DataFrame) -> DataFrame
     saved, real = "dashboard_id", "report_id"
     real_ids = reusable(reports.select(real).dropna().distinct())
     saved_ids = dashboards.select(saved).dropna().distinct()
-    unknown = saved_ids.join(real_ids, F.col(saved) == F.col(real), "left_anti")
+    strays = materialize(saved_ids.join(real_ids, F.col(saved) == F.col(real), "left_anti"))
 
     shortened = F.overlay(saved, F.lit(""), F.col("before") + 1, 1)
     as_whole_id = F.xxhash64(F.length(shortened), shortened, F.lit(""))
-    sought = _with_keys(unknown, saved, _around(saved, 1), _around(saved, 0), as_whole_id)
+    sought = _with_keys(strays, saved, _around(saved, 1), _around(saved, 0), as_whole_id)
+    # Spark's estimate ignores that there are dozens of keys per id; never broadcast them.
+    filed = _with_keys(_sharing_a_half(real_ids, strays), real, _around(real, 1)).hint("merge")
     candidate = F.when(F.levenshtein(saved, real, 1) == 1, F.col(real))
     count = F.count_distinct(candidate)
     return (
-        sought.join(_with_keys(real_ids, real, _around(real, 1)), "key", "left")
+        sought.join(filed, "key", "left")
         .groupBy(saved)
         .agg(
             count.alias("candidate_count"),

@@ -60,7 +60,7 @@ def report_cost_ranking(
         F.try_divide("billed_bytes", "viewers").alias("bytes_per_viewer"),
     )
     order = [F.desc("billed_bytes"), "report_id"]
-    return number_rows(materialize(reports), ["report_owner"], order, "owner_rank")
+    return number_rows(reports, ["report_owner"], order, "owner_rank")
 
 
 def domain_monthly_cost(deliveries: DataFrame, dashboards: DataFrame) -> DataFrame:

@@ -125,5 +125,5 @@ def upsert_job_history(deliveries: DataFrame, path: str) -> KeyedTable:
 
     jobs = current_jobs(deliveries)
     history = KeyedTable(deliveries.sparkSession, path, jobs.schema, ["job_id"])
-    history.merge(jobs, resolve, keys=deliveries.select("job_id").distinct())
+    history.merge(jobs, resolve, near=deliveries.select("job_id"))
     return history

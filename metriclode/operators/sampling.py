@@ -92,7 +92,7 @@ def _sample_order(rows: DataFrame) -> list[str]:
 
 def rank_jobs_by_hash(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Number all of a report's jobs in ``sample_no``; a sample of any size is a prefix of them."""
-    keyed = reusable(pairs.withColumn("sample_key", sample_key(settings)))
+    keyed = pairs.withColumn("sample_key", sample_key(settings))
     return number_rows(keyed, ["report_id"], _sample_order(keyed), "sample_no").drop("sample_key")
 
 

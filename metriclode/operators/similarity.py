@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import heaviest
-from metriclode.operators.skew import number_rows, skew_safe_join
+from metriclode.operators.skew import fill_cores, number_rows, skew_safe_join
 from metriclode.sources.workspace import materialize
 
 # Filters err by this much on the generous side, so floating point never costs a true match.
@@ -57,7 +57,7 @@ def similar_pairs(memberships: DataFrame, min_similarity: float, min_shared: int
         return owners.select(F.col("owner").alias(side), F.col("set_id").alias(f"set_{side}"))
 
     halves = materialize(skew_safe_join(owners_of("a"), matches, "set_a"))
-    pairs = skew_safe_join(halves, owners_of("b"), "set_b", spread_by=["a"])
+    pairs = skew_safe_join(fill_cores(halves), owners_of("b"), "set_b", spread_by=["a"])
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("owner_a"),
         F.greatest("a", "b").alias("owner_b"),
@@ -72,7 +72,7 @@ def _similar_sets(sets: DataFrame, min_similarity: float, min_shared: int) -> Da
     shareable = skew_safe_join(sets, frequencies.where(F.col("frequency") > 1), "element")
     # An element's reach counts it and all commoner ones: the most that a match from here can share.
     commonest_first = [F.desc("frequency"), "element"]
-    ranked = materialize(number_rows(materialize(shareable), ["set_id"], commonest_first, "reach"))
+    ranked = materialize(number_rows(shareable, ["set_id"], commonest_first, "reach"))
 
     def prefixes(name: str, share: float) -> DataFrame:
         needed = F.greatest(share * F.col("size") - _SLACK, F.lit(min_shared))
@@ -131,6 +131,8 @@ def most_similar(items: DataFrame, min_similarity: float) -> DataFrame:
             F.min_by("item", F.struct("size", "item")).alias("target"),
             F.min("size").alias("target_size"),
         )
+        # Spark's estimate ignores that tails are several times their items; never broadcast them.
+        .hint("merge")
     )
     shared = F.size(F.array_intersect("tail", "target_tail"))
     best = (

@@ -91,12 +91,14 @@ def running_total(
         window = Window.partitionBy(*group).orderBy(*sort)
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+    if not is_small(rows):
+        # A stored row number lets even a run of identical rows be cut into several slices.
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     if is_small(rows):
-        return rows.withColumn(name, so_far(weight, key, order))
+        return rows.drop("_row").withColumn(name, so_far(weight, key, order))
     slice_key = [*key, "_slice"]
-    sliced = materialize(
-        rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    in_order = rows.repartitionByRange(*key, *order, "_row").drop("_row")
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
     total = F.col("_total")
     offsets = (
         sliced.groupBy(*slice_key)

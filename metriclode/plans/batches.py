@@ -14,7 +14,7 @@ from metriclode.sources.files import save_table, write_requests_jsonl, write_sta
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.prediction_files import read_predictions_jsonl
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import materialize, output_folder
+from metriclode.sources.workspace import materialize, output_folder, reusable
 from metriclode.vocabulary import CONSOLIDATION, IDENTIFICATION, STANDARDIZATION
 
 
@@ -118,7 +118,7 @@ def _ingest(
     folder = output_folder(spark, output_dir, f"{stage}-results")
     triaged = load_triaged(spark, data_dir, stage).drop("json_text")
     usable, _ = answers.split_bad_responses(triaged, join_path(folder, stage, "answers"))
-    tables = answers.stage_tables(usable, stage)
+    tables = {name: reusable(table) for name, table in answers.stage_tables(usable, stage).items()}
     write_stage_outputs(tables, folder)
     return tables
 

@@ -28,6 +28,7 @@ from metriclode.operators.statements import report_statements
 from metriclode.plans.inputs import load_logs, load_sample, load_template
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.files import (
+    read_requests_jsonl,
     save_table,
     write_csv,
     write_requests_jsonl,
@@ -140,12 +141,11 @@ def _run_stage(
         names = answers.STAGE_TABLES[stage]
         return {name: spark.read.parquet(join_path(folder, name)) for name in names}
 
-    batch = materialize(make_requests())
-    if batch.isEmpty():
+    write_requests_jsonl(make_requests(), requests_folder(folder))
+    if read_requests_jsonl(spark, requests_folder(folder)).isEmpty():
         _log.warning("%s is skipped because it has no input", stage)
         usable = _no_answers(spark)
     else:
-        write_requests_jsonl(batch, requests_folder(folder))
         usable = _usable_answers(spark, stage, respond, folder)
     tables = {
         name: save_table(table, join_path(folder, name))

@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 from metriclode.functions.columns import null_safe_join
 from metriclode.sources.files import write_parquet
 from metriclode.sources.filesystem import Location, is_complete, join_path
+from metriclode.sources.workspace import is_small
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{32}")
 _SNAPSHOT = "snapshot"
+_MAX_BROADCAST_KEYS = 500_000
 
 
 class _Load(NamedTuple):
@@ -60,24 +62,31 @@ class AppendTable:
         """True if the most recent load carries this tag."""
         return any(load.tag == tag for load in self._loads()[-1:])
 
-    def read(self, within: Column | None = None) -> DataFrame:
+    def read(self, within: Column | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows; an empty table before the first load.
 
         Args:
             within: A condition on key columns, which lets the scan skip files and row groups.
+            near: The values of some key columns that the caller needs. If they are few and the
+                table is large, all other rows are dropped as they are scanned.
         """
-        return self._visible(self._scan(self._loads(), within))
+        return self._visible(self._scanner(within, near)(self._loads()))
 
     def last_load(self) -> DataFrame:
         """The rows that the most recent load inserted or changed."""
         return self._visible(self._scan(self._loads()[-1:]))
 
     def insert_new(
-        self, rows: DataFrame, tag: str | None = None, within: Column | None = None
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        within: Column | None = None,
+        near: DataFrame | None = None,
     ) -> None:
-        """Append the rows whose key is not stored yet. All of them must meet ``within``."""
+        """Append the rows whose key is not stored yet. ``within`` and ``near`` must cover them."""
         if self.exists():
-            rows = null_safe_join(rows, self.read(within).select(*self._key), self._key, "left_anti")
+            stored = self.read(within, near).select(*self._key)
+            rows = null_safe_join(rows, stored, self._key, "left_anti")
         self._load(rows.withColumn("_deleted", F.lit(False)), tag)
 
     def _load(self, changes: DataFrame, tag: str | None) -> None:
@@ -107,10 +116,21 @@ class AppendTable:
                     break
         return loads
 
-    def _scan(self, loads: Sequence[_Load], within: Column | None = None) -> DataFrame:
+    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_deleted", "boolean").add("_load", "long")
-        rows = self._spark.read.schema(schema).parquet(*(load.path for load in loads))
-        return rows if within is None else rows.where(within)
+        return self._spark.read.schema(schema).parquet(*(load.path for load in loads))
+
+    def _scanner(
+        self, within: Column | None, near: DataFrame | None
+    ) -> Callable[[Sequence[_Load]], DataFrame]:
+        is_worthwhile = near is not None and not is_small(self._scan(self._loads()))
+        is_few = is_worthwhile and near.distinct().count() <= _MAX_BROADCAST_KEYS
+
+        def scan(loads: Sequence[_Load]) -> DataFrame:
+            rows = self._scan(loads) if within is None else self._scan(loads).where(within)
+            return rows.join(F.broadcast(near.distinct()), near.columns, "semi") if is_few else rows
+
+        return scan
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self._schema.names)
@@ -123,14 +143,9 @@ class KeyedTable(AppendTable):
     Keys must not be null.
     """
 
-    def read(self, within: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, those that match its values of some or all key columns."""
-
-        def scan(loads: Sequence[_Load]) -> DataFrame:
-            rows = self._scan(loads, within)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
-        loads = self._loads()
+    def read(self, within: Column | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of each key; see :meth:`AppendTable.read`."""
+        scan, loads = self._scanner(within, near), self._loads()
         current = scan(loads[:1])
         if len(loads) > 1:
             # The first load is the bulk of the table. It is filtered, but never ranked.
@@ -155,20 +170,19 @@ class KeyedTable(AppendTable):
         resolve: Callable[[Column, Column], Column],
         tag: str | None = None,
         within: Column | None = None,
-        keys: DataFrame | None = None,
+        near: DataFrame | None = None,
     ) -> None:
         """Insert new keys and combine known ones, writing only the rows that change.
 
         Args:
             rows: At most one row per key.
             resolve: Gives the record to keep from the stored and the incoming record.
-            within: A condition on key columns that all of ``rows`` meet.
-            keys: Values of key columns that cover all of ``rows``. Like ``within``, they narrow
-                down the stored rows before those are shuffled.
+            within: As for :meth:`read`; all of ``rows`` must meet it.
+            near: As for :meth:`read`; it must cover all of ``rows``.
         """
         if self.exists():
             record = F.struct(*self._schema.names)
-            stored = self.read(within, keys).select(*self._key, record.alias("_old"))
+            stored = self.read(within, near).select(*self._key, record.alias("_old"))
             paired = rows.select(*self._key, record.alias("_new")).join(stored, self._key, "left")
             old, new = F.col("_old"), F.col("_new")
             kept = F.when(old.isNull(), new).otherwise(resolve(old, new))

@@ -61,7 +61,7 @@ def sample_reports(
     def apply(batch: DataFrame, tag: str) -> None:
         eligible = sampling.jobs_by_known_viewers(batch, users, settings.fold_case)
         arrivals = sampling.sample_pairs(eligible, popular, settings).select(*columns)
-        stored = sample.read(keys=batch.select("report_id").distinct())
+        stored = sample.read(near=batch.select("report_id"))
         contenders = arrivals.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
@@ -134,7 +134,7 @@ def watch_new_metrics(
         mined = metric_sightings(with_facts(texts)).groupBy(*key).agg(*span("first_seen", "last_seen"))
         unknown = mined.join(known, key, "left_anti")
         flagged = skew_safe_join(unknown, listed, "report_id", "left").fillna(True)
-        findings.merge(flagged, widen, tag, keys=batch.select("report_id").distinct())
+        findings.merge(flagged, widen, tag, near=batch.select("report_id"))
 
     texts = filter_labelled_jobs(deliveries).select("report_id", "query_text", "received_at")
     return RunningJob(for_each_batch(texts, apply, folder, every), findings.read)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions.audit import SECOND, normalize_user, period_number
-from metriclode.functions.columns import fingerprint
-from metriclode.operators.reports import LISTING
+from metriclode.functions.columns import fingerprint, let
+from metriclode.operators.reports import LISTING, filter_popular_reports
 from metriclode.operators.skew import skew_safe_join, top_per_group
 from metriclode.settings import DEFAULTS
 from metriclode.sources.filesystem import join_path
@@ -24,39 +24,52 @@ def track_popular_reports(
 ) -> RunningJob:
     """Keep a table of popular listings, with their viewers and the moment they became popular.
 
-    Each viewer's first visit is stored. Only listings with a new or earlier first visit are
-    counted again, so a late event can move ``popular_since`` back.
+    A listing stores its number of viewers and the first visits of its earliest few. A batch adds the
+    viewers never seen before and merges its own earliest visits, so a late event can move
+    ``popular_since`` back, and a busy listing's audience is never counted again.
     """
     spark = views.sparkSession
-    described = [*LISTING, "report_id"]
+    described, visit_key = [*LISTING, "report_id"], ["listing_id", "viewer"]
     visits = views.dropna(subset="viewer").select(
         fingerprint(*LISTING).alias("listing_id"), "viewer", *described, "event_time"
     )
 
-    def popular_among(firsts: DataFrame) -> DataFrame:
-        counts = firsts.groupBy("listing_id").agg(F.count("*").alias("viewers"))
-        earliest = top_per_group(firsts, ["listing_id"], ["event_time"], min_viewers)
+    def summarize(batch: DataFrame, newcomers: DataFrame) -> DataFrame:
+        firsts = batch.groupBy(*visit_key, *described).agg(F.min("event_time").alias("event_time"))
+        earliest = F.sort_array(F.collect_list(F.struct("event_time", "viewer")))
+        counts = newcomers.groupBy("listing_id").agg(F.count("*").alias("viewers"))
         return (
-            earliest.where(F.col("rank") == min_viewers)
-            .join(counts, "listing_id")
-            .select("listing_id", *described, "viewers", F.col("event_time").alias("popular_since"))
+            top_per_group(firsts, ["listing_id"], ["event_time", "viewer"], min_viewers)
+            .groupBy("listing_id", *described)
+            .agg(earliest.alias("earliest"))
+            .join(counts, "listing_id", "left")
+            .fillna({"viewers": 0})
         )
 
-    visit_key = ["listing_id", "viewer"]
-    first_visits = KeyedTable(spark, join_path(folder, "first_visits"), visits.schema, visit_key)
-    schema = popular_among(first_visits.read()).schema
-    popular = KeyedTable(spark, join_path(folder, "popular_reports"), schema, ["listing_id"])
+    def first_per_viewer(ordered: Column) -> Column:
+        viewers = ordered["viewer"]
+        return F.filter(ordered, lambda v, no: F.array_position(viewers, v["viewer"]) == no + 1)
+
+    def combine(stored: Column, incoming: Column) -> Column:
+        ordered = F.sort_array(F.concat(stored["earliest"], incoming["earliest"]))
+        earliest = F.slice(let(ordered, first_per_viewer), 1, min_viewers)
+        viewers = stored["viewers"] + incoming["viewers"]
+        return stored.withField("earliest", earliest).withField("viewers", viewers)
+
+    seen = AppendTable(spark, join_path(folder, "viewers"), visits[visit_key].schema, visit_key)
+    schema = summarize(visits, seen.read()).schema
+    listings = KeyedTable(spark, join_path(folder, "listings"), schema, ["listing_id"])
 
     def apply(batch: DataFrame, tag: str) -> None:
-        arrivals = batch.groupBy(*visit_key, *described).agg(F.min("event_time").alias("event_time"))
-        # Two records of one key differ in their time alone, so the lesser is the earlier.
-        first_visits.merge(arrivals, F.least, tag, keys=arrivals.select(*visit_key))
-        touched = first_visits.last_load().select("listing_id").distinct()
-        firsts = skew_safe_join(first_visits.read(), touched, "listing_id", "left_semi", ["viewer"])
-        popular.upsert(popular_among(firsts), tag=tag)
-
-    query = for_each_batch(visits, apply, folder, every)
-    return RunningJob(query, lambda: popular.read().drop("listing_id"))
+        seen.insert_new(batch[visit_key].distinct(), tag, near=batch[visit_key])
+        listings.merge(summarize(batch, seen.last_load()), combine, tag, near=batch[["listing_id"]])
+
+    def read() -> DataFrame:
+        since = F.get("earliest", min_viewers - 1)["event_time"].alias("popular_since")
+        popular = filter_popular_reports(listings.read(), min_viewers)
+        return popular.select(*described, "viewers", since)
+
+    return RunningJob(for_each_batch(visits, apply, folder, every), read)
 
 
 def match_views_to_jobs(
