@@ -55,8 +55,14 @@ SPELLINGS: Sequence[Rule] = (
     (r" iff? \( ARG1 , ARG2 , ARG3 \)", " case when ARG1 then ARG2 else ARG3 end"),
     (r" else null end(?![^ ])", " end"),
     (r" !=", " <>"),
-    (r" case when ONE1 <?> 0 then((?: ONE \*)*+) ONE2 / ONE1(?: else 0)? end", " ($2 ONE2 / ONE1 )"),
-    (r" case when ONE1 = 0 then (?:0|null) else((?: ONE \*)*+) ONE2 / ONE1 end", " ($2 ONE2 / ONE1 )"),
+    (
+        r" case when ONE1 <?> 0 then((?: ONE \*)*+) ONE2 / ONE1(?: else 0)? end",
+        " ($2 ONE2 / ONE1 )",
+    ),
+    (
+        r" case when ONE1 = 0 then (?:0|null) else((?: ONE \*)*+) ONE2 / ONE1 end",
+        " ($2 ONE2 / ONE1 )",
+    ),
     (r" sum \( case((?: when PART then PART)++) else 0 end \)", " sum ( case$1 end )"),
     (r" (?:sum|count) \( case when PART1 then 1 end \)", " countif ( PART1 )"),
     (r" (?:sum|count) \( 1 \)", " count ( * )"),

@@ -84,7 +84,9 @@ def metric_name(alias: Column, words: Column) -> Column:
     """A title from the alias with periods spelled out, or from the phrase if it is machine-made."""
     periods = F.create_map(*(F.lit(text) for entry in PERIODS.items() for text in entry))
     pieces = F.array_remove(F.split(alias, r"[_\s]+|(?<=[a-z])(?=[A-Z])"), "")
-    spelled_out = F.transform(pieces, lambda p: F.coalesce(F.try_element_at(periods, F.lower(p)), p))
+    spelled_out = F.transform(
+        pieces, lambda p: F.coalesce(F.try_element_at(periods, F.lower(p)), p)
+    )
     from_logic = F.translate(words, "'\",", "")
     title = F.when(is_machine_alias(alias), from_logic).otherwise(F.array_join(spelled_out, " "))
     return F.initcap(title)

@@ -15,7 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import let
-from metriclode.functions.sql_text import COMMENT, NUMBER, OPERATOR, QUOTED, WORD, fold_case, is_word
+from metriclode.functions.sql_text import (
+    COMMENT,
+    NUMBER,
+    OPERATOR,
+    QUOTED,
+    WORD,
+    fold_case,
+    is_word,
+)
 
 AGGREGATES = ("sum", "count", "countif", "avg", "min", "max", "approx_count_distinct")
 DATE_UNITS = ("day", "week", "month", "quarter", "year")
@@ -114,7 +122,9 @@ def _aggregate_items(outline: Column) -> Column:
 
             def record(core: Column) -> Column:
                 fields = (
-                    F.when(has_alias, F.replace(revealed(last, last), F.lit("`"))).alias("metric_id"),
+                    F.when(
+                        has_alias, F.replace(revealed(last, last), F.lit("`"))
+                    ).alias("metric_id"),
                     F.array_join(core, " ").alias("metric_sql_core"),
                     item.rlike(_NESTED_COLUMN).alias("nested_column"),
                 )

@@ -41,7 +41,9 @@ def _starts_between(token: Column, first: str, last: str) -> Column:
 
 def is_word(token: Column) -> Column:
     """True for a token that starts with an ASCII letter or an underscore."""
-    return _starts_between(token, "a", "z") | _starts_between(token, "A", "Z") | token.startswith("_")
+    return _starts_between(
+        token, "a", "z"
+    ) | _starts_between(token, "A", "Z") | token.startswith("_")
 
 
 def is_number(token: Column) -> Column:

@@ -41,5 +41,7 @@ def fit(training: DataFrame, words: DataFrame, path: str) -> PipelineModel:
 def predict(model: PipelineModel, dashboards: DataFrame, words: DataFrame) -> DataFrame:
     """Add ``predicted_domain``."""
     vocabulary = getattr(model.stages[0], "vocabulary", [])
-    scored = model.transform(models.with_bag_of_words(dashboards, words, "dashboard_id", vocabulary))
+    scored = model.transform(
+        models.with_bag_of_words(dashboards, words, "dashboard_id", vocabulary)
+    )
     return scored.select(*dashboards.columns, scored["predicted"].alias("predicted_domain"))

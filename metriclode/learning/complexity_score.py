@@ -20,7 +20,9 @@ def examples(facts: DataFrame, metrics: DataFrame) -> DataFrame:
     return materialize(
         score_complexity(facts)
         .join(scores.toDF("report_id", "label"), "report_id", "left")
-        .select("report_id", "label", models.is_test("report_id").alias("is_test"), *COMPLEXITY_FIGURES)
+        .select(
+            "report_id", "label", models.is_test("report_id").alias("is_test"), *COMPLEXITY_FIGURES
+        )
     )
 
 

@@ -55,7 +55,7 @@ def with_features(jobs: DataFrame) -> DataFrame:
 
 
 def examples(deliveries: DataFrame) -> DataFrame:
-    """Each measured dashboard job with its features. Whole reports are held out, not single jobs."""
+    """Each measured report job with its features. Whole reports are held out, not single jobs."""
     jobs = report_jobs(deliveries, "total_slot_ms", "query_text", "reservation")
     measured = jobs.where(F.col("query_text").isNotNull() & (F.col("total_slot_ms") > 0))
     labelled = measured.drop("first_received_at").withColumns(

@@ -47,7 +47,9 @@ def with_bag_of_words(
     rows: DataFrame, words: DataFrame, key: str, vocabulary: Sequence[str]
 ) -> DataFrame:
     """Add the array ``words``. It holds only known words, so the vocabulary bounds its size."""
-    listed = rows.sparkSession.createDataFrame(pa.table({"word": pa.array(vocabulary, pa.string())}))
+    listed = rows.sparkSession.createDataFrame(
+        pa.table({"word": pa.array(vocabulary, pa.string())})
+    )
     known = words.join(F.broadcast(listed), "word", "left_semi")
     bags = known.groupBy(key).agg(F.collect_set("word").alias("words"))
     return rows.join(bags, key, "left").withColumn("words", F.coalesce("words", F.array()))
@@ -55,11 +57,15 @@ def with_bag_of_words(
 
 def word_vectorizer(vocabulary: Sequence[str], output: str = "features") -> Transformer:
     """Turns ``words`` into a sparse vector of zeros and ones."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "words", output, binary=True)
+    return CountVectorizerModel.from_vocabulary(
+        list(vocabulary) or [""], "words", output, binary=True
+    )
 
 
 def _constant(value: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS predicted FROM __THIS__")])
+    return PipelineModel(
+        [SQLTransformer(statement=f"SELECT *, {value} AS predicted FROM __THIS__")]
+    )
 
 
 def fit_classifier(
@@ -80,9 +86,11 @@ def fit_classifier(
 
 
 def fit_regression(
-    training: DataFrame, inputs: Sequence[str], fallback: float, encoders: Sequence[Transformer] = ()
+    training: DataFrame, inputs: Sequence[str], fallback: float, encoders: Sequence[
+        Transformer
+    ] = ()
 ) -> PipelineModel:
-    """Learn ``label`` by ridge regression, in one pass; without rows, always predict ``fallback``."""
+    """Learn ``label`` by ridge regression in one pass; without rows, predict ``fallback``."""
     if training.isEmpty():
         return _constant(f"CAST({fallback} AS DOUBLE)")
     stages = [*encoders, VectorAssembler(inputCols=list(inputs), outputCol="features")]

@@ -15,7 +15,13 @@ from metriclode.functions.columns import (
 )
 from metriclode.functions.sql_tables import source_tables, table_path_pieces
 from metriclode.functions.sql_text import is_well_formed, sql_tokens
-from metriclode.operators.answers import listed_metric_count, triage_responses, with_response_text
+from metriclode.operators.answers import (
+    explode_identified_metrics,
+    latest_answers,
+    listed_metric_count,
+    triage_responses,
+    with_response_text,
+)
 from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.workspace import materialize
 from metriclode.vocabulary import BUSINESS_DOMAINS, DATE_GRAINS, GOVERNANCE_ISSUES
@@ -182,6 +188,20 @@ def ground_model_metrics(metrics: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def overlooked_metrics(usable: DataFrame, mined: DataFrame) -> DataFrame:
+    """The mined metrics whose alias, in any case, the report's newest answer does not list."""
+    newest = materialize(latest_answers(usable).select("prediction_id", "request_key", "document"))
+    answered = newest.select(F.col("request_key").alias("report_id"), "prediction_id")
+    alias = F.lower("metric_id").alias("alias")
+    listed = explode_identified_metrics(newest).select("prediction_id", alias)
+    return (
+        skew_safe_join(materialize(mined), answered, "report_id")
+        .select("*", alias)
+        .join(listed, ["prediction_id", "alias"], "left_anti")
+        .select(*mined.columns, "prediction_id")
+    )
+
+
 def check_consolidation_lineage(consolidated: DataFrame, originals: DataFrame) -> DataFrame:
     """Whether each consolidation answer kept, lost, split or invented each metric id."""
     answer = ["prediction_id", "dashboard_id"]

@@ -20,11 +20,11 @@ from metriclode.functions.audit import (
     utc_date,
     utc_midnight,
 )
-from metriclode.functions.columns import zero_if_null
+from metriclode.functions.columns import with_computed, zero_if_null
 from metriclode.functions.sql_text import canonical_sql
 from metriclode.operators.jobs import filter_recent_jobs, report_jobs
 from metriclode.operators.skew import number_rows
-from metriclode.operators.statements import readable
+from metriclode.operators.statements import readable, with_facts
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.workspace import materialize
 
@@ -154,6 +154,28 @@ def repeated_query_cost(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def metric_cost(deliveries: DataFrame) -> DataFrame:
+    """What each calculation has cost, a job's bytes being shared equally among its calculations."""
+    texts = (
+        report_jobs(deliveries, "query_text", *CHARGES)
+        .groupBy("report_id", "query_text")
+        .agg(*charge_columns())
+    )
+    cores = F.array_distinct("metric_items.metric_sql_core")
+    shares = with_computed(with_facts(texts), cores=cores).withColumn(
+        "share", F.try_divide(F.col("billed_bytes").cast("decimal(26, 0)"), F.size("cores"))
+    )
+    return (
+        shares.withColumn("metric_sql_core", F.explode("cores"))
+        .groupBy("metric_sql_core")
+        .agg(
+            F.count_distinct("report_id").alias("report_count"),
+            F.sum("job_count").alias("job_count"),
+            F.sum("share").cast("double").alias("billed_bytes"),
+        )
+    )
+
+
 def reservation_peak_load(deliveries: DataFrame) -> DataFrame:
     """Jobs, busy time and peak concurrency of each capacity pool in each UTC hour.
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from metriclode.functions.columns import with_computed, with_each
 from metriclode.functions.sql_tables import load_target, source_tables
+from metriclode.functions.sql_text import is_well_formed
+from metriclode.operators.cost import CHARGES, charge_columns
 from metriclode.operators.graph import page_rank, shortest_paths
+from metriclode.operators.jobs import current_jobs
 from metriclode.operators.skew import skew_safe_join
 from metriclode.operators.statements import readable
 from metriclode.sources.workspace import materialize
@@ -71,3 +74,18 @@ def rank_source_tables(reads: DataFrame, iterations: int = 20) -> DataFrame:
         .join(dependents, "source_table", "left")
         .fillna({"dependents": 0})
     )
+
+
+def unread_table_loads(deliveries: DataFrame) -> DataFrame:
+    """The tables that jobs keep filling although no report rests on them, with what that cost."""
+    text, target = F.col("query_text"), F.col("target")
+    named = deliveries.withColumn("target", load_target(text))
+    checked = named.withColumn("target", F.when(target.isNotNull() & is_well_formed(text), target))
+    jobs = current_jobs(checked, ["target", "start_time", *CHARGES])
+    loads = (
+        jobs.dropna(subset="target")
+        .groupBy(target.alias("source_table"))
+        .agg(*charge_columns("load_count"), F.max("start_time").alias("last_load_at"))
+    )
+    needed = upstream_table_lineage(dependencies(deliveries)).select("source_table").distinct()
+    return loads.join(needed, "source_table", "left_anti")

@@ -9,24 +9,45 @@ from metriclode.functions.columns import fingerprint, heaviest
 from metriclode.functions.sql_outline import named_metrics, sql_outline
 from metriclode.functions.sql_text import expression_logic, query_shape
 from metriclode.operators.graph import connected_families
-from metriclode.operators.similarity import similar_pairs
+from metriclode.operators.similarity import set_ids, similar_pairs
 from metriclode.operators.skew import skew_safe_join
 from metriclode.operators.statements import with_well_formed
 from metriclode.sources.workspace import materialize
 
 
-def near_duplicate_dashboards(
-    metric_sql: DataFrame, min_similarity: float = 0.7, min_shared: int = 2
-) -> DataFrame:
-    """All pairs of reports that compute nearly the same calculations on the same tables."""
-    memberships = metric_sql.select(
+def _calculations(metric_sql: DataFrame) -> DataFrame:
+    return metric_sql.select(
         F.col("report_id").alias("owner"),
         F.unhex(fingerprint("source_table", "metric_sql_core")).alias("element"),
     )
-    pairs = similar_pairs(memberships, min_similarity, min_shared)
+
+
+def near_duplicate_dashboards(
+    metric_sql: DataFrame, min_similarity: float = 0.7, min_shared: int = 2
+) -> DataFrame:
+    """The pairs of reports that compute nearly the same calculations on the same tables."""
+    pairs = similar_pairs(_calculations(metric_sql), min_similarity, min_shared)
     return pairs.withColumnsRenamed({"owner_a": "report_a", "owner_b": "report_b"})
 
 
+def redundant_dashboards(metric_sql: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each report that computes just what a more viewed one does, and which one to ``keep``.
+
+    A template copied ``n`` times gives ``n - 1`` rows here, where pairs would grow as ``n * n``.
+    """
+    sets = set_ids(_calculations(metric_sql).distinct()).withColumnRenamed("owner", "report_id")
+    audiences = directory.select("report_id", "viewers")
+    reports = materialize(sets.join(audiences, "report_id", "left").fillna({"viewers": 0}))
+    originals = reports.groupBy("set_id").agg(
+        heaviest("report_id", "viewers").alias("keep"), F.count("*").alias("group_size")
+    )
+    return (
+        skew_safe_join(reports, originals, "set_id")
+        .where(F.col("report_id") != F.col("keep"))
+        .select("report_id", "viewers", "keep", "group_size", F.col("size").alias("calculations"))
+    )
+
+
 def _with_family_figures(members: DataFrame, *figures: Column) -> DataFrame:
     stored = materialize(members)
     families = stored.groupBy("family_id").agg(F.count("*").alias("family_size"), *figures)

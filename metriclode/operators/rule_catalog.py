@@ -30,7 +30,9 @@ def build_metric_catalog(
     facts = shared_facts(with_facts(statements), *SUMMARY_FACTS, *extra_facts)
     summaries = materialize(summarize_dashboards(facts, names, keywords))
     dashboards = summaries.select("dashboard_id", "dashboard_name", "business_domain")
-    summarized = skew_safe_join(_variants(facts), summaries, "dashboard_id", spread_by=["metric_id"])
+    summarized = skew_safe_join(
+        _variants(facts), summaries, "dashboard_id", spread_by=["metric_id"]
+    )
     variants = materialize(project_metrics(summarized))
     consolidated = materialize(_consolidate(variants))
     recommended = materialize(_standardize(consolidated, dashboards, min_core_dashboards))

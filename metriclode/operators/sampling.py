@@ -36,7 +36,7 @@ SAMPLE_COLUMNS = [
 def popular_and_known(
     views: DataFrame, settings: Settings = DEFAULTS, owners: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The popular listings, limited to those of ``owners`` if given, and the people who use them."""
+    """The popular listings, limited to those of ``owners`` if given, and their viewers."""
     popular = reports.filter_by_owners(reusable(reports.popular_listings(views, settings)), owners)
     return popular, reusable(reports.known_users(views, popular))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.operators import answer_checks, answers
+from metriclode.operators.metrics import identify_metrics
 from metriclode.plans.inputs import load_facts, load_predictions, load_usable
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.tables import read_table
@@ -34,6 +35,14 @@ def ground_model_metrics(
     )
 
 
+def overlooked_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the metrics that dashboards really run but that the model left out of its answer."""
+    mined = identify_metrics(load_facts(spark, data_dir, settings))
+    return answer_checks.overlooked_metrics(load_usable(spark, data_dir, IDENTIFICATION), mined)
+
+
 def check_consolidation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify that the model merged every original metric exactly once and invented none."""
     consolidated = answers.explode_consolidated_metrics(load_usable(spark, data_dir, CONSOLIDATION))

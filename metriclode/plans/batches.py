@@ -106,7 +106,9 @@ def triage_responses(
 ) -> DataFrame:
     """Find and check the JSON in every response, and store usable and rejected ones apart."""
     path = join_path(output_folder(spark, output_dir, "triage"), "answers")
-    usable, rejected = answers.split_bad_responses(load_triaged(spark, data_dir).drop("document"), path)
+    usable, rejected = answers.split_bad_responses(
+        load_triaged(spark, data_dir).drop("document"), path
+    )
     return usable.unionByName(rejected).select(
         "prediction_id", "stage", "request_key", "status", "json_text"
     )
@@ -145,7 +147,7 @@ def ingest_standardization_results(
 
 
 def identified_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the lookup table of dashboard ids, names and domains from the first stage's answers."""
+    """Derive each dashboard's id, name and domain from the first stage's answers."""
     return answers.distinct_dashboards(load_usable(spark, data_dir, IDENTIFICATION))
 
 

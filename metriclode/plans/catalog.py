@@ -53,7 +53,9 @@ def build_metric_catalog(
     """
     views, jobs = load_logs(spark, data_dir, settings)
     popular = reports.popular_listings(views, settings).select("report_id")
-    texts = skew_safe_join(jobs.select("report_id", "query_text"), popular, "report_id", "left_semi")
+    texts = skew_safe_join(
+        jobs.select("report_id", "query_text"), popular, "report_id", "left_semi"
+    )
     catalog = rule_catalog.build_metric_catalog(
         report_statements(texts),
         reusable(reports.report_names(views)),
@@ -79,7 +81,9 @@ def run_model_stages(
     Everything goes to ``<output_dir>/<run_id>``, so a run never sees another run's outputs. Calling
     this again with the same ``run_id`` resumes it after its last finished stage.
     """
-    run_dir = join_path(output_folder(spark, output_dir, "model-catalog"), run_id or uuid.uuid4().hex)
+    run_dir = join_path(
+        output_folder(spark, output_dir, "model-catalog"), run_id or uuid.uuid4().hex
+    )
     _log.info("catalogue run in %s", run_dir)
     prompts = {stage: load_template(spark, data_dir, stage, settings) for stage in STAGES}
     catalog: Catalog = {}
@@ -123,7 +127,9 @@ def _no_answers(spark: SparkSession) -> DataFrame:
 
 def _usable_answers(spark: SparkSession, stage: str, respond: Responder, folder: str) -> DataFrame:
     """Get the answers to a stage's written requests, and set the rejected ones aside."""
-    triaged = answers.triage_responses(respond(spark, stage, folder).withColumn("stage", F.lit(stage)))
+    triaged = answers.triage_responses(
+        respond(spark, stage, folder).withColumn("stage", F.lit(stage))
+    )
     usable, _ = answers.split_bad_responses(triaged.drop("json_text"), join_path(folder, "answers"))
     return usable
 
@@ -177,7 +183,9 @@ def run_catalog_stages(
 ) -> DataFrame:
     """Build the catalogue from recorded model answers, and count the rows that were saved."""
     respond = recorded_answers(read_table(spark, data_dir, "predictions"))
-    return catalog_row_counts(run_model_stages(spark, data_dir, respond, output_dir, settings, run_id))
+    return catalog_row_counts(
+        run_model_stages(spark, data_dir, respond, output_dir, settings, run_id)
+    )
 
 
 def build_catalog_with_model(
@@ -249,4 +257,6 @@ def _report_outcomes(batch: DataFrame, newest: DataFrame) -> DataFrame:
         answers.listed_metric_count().alias("metric_count"),
     )
     asked = batch.select("request_key", F.size("job_ids").cast("long").alias("sampled_rows"))
-    return asked.join(answered, "request_key", "left").withColumnRenamed("request_key", "dashboard_id")
+    return asked.join(
+        answered, "request_key", "left"
+    ).withColumnRenamed("request_key", "dashboard_id")

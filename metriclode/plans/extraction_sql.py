@@ -31,7 +31,8 @@ QUALIFY row_number() OVER (
 JOB_LOG_PROBLEMS = """
 WITH logged AS (
     SELECT entry_id, payload.auth.principal_email AS username, payload.job AS job,
-           [label.value FOR label IN payload.job.config.labels IF label.key = 'report_id'] AS reports
+           [label.value FOR label IN payload.job.config.labels IF label.key = 'report_id']
+               AS reports
     FROM job_log
 ), found AS (
     SELECT entry_id, unnest([
@@ -99,7 +100,9 @@ EXTRACTION_STEPS = _STEPS.format(views="true", listings="true", jobs=RECENT)
 SAMPLED_JOBS = f"{EXTRACTION_STEPS} SELECT * FROM sampled"
 
 _OWNERS_STEPS = _STEPS.format(
-    views="true", listings="lower(asset_owner) IN (SELECT lower(email) FROM owner_list)", jobs=RECENT
+    views="true",
+    listings="lower(asset_owner) IN (SELECT lower(email) FROM owner_list)",
+    jobs=RECENT,
 )
 OWNERS_SAMPLED_JOBS = f"{_OWNERS_STEPS} SELECT * FROM sampled"
 

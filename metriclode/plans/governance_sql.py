@@ -24,7 +24,8 @@ WITH ids AS (
 )"""
 
 DOMAIN_TOTALS = f"""{_ROW_COUNTS}
-SELECT business_domain, count(*) AS dashboard_count, CAST(sum(metric_rows) AS BIGINT) AS metric_count,
+SELECT business_domain, count(*) AS dashboard_count,
+       CAST(sum(metric_rows) AS BIGINT) AS metric_count,
        CAST(sum(consolidated_rows) AS BIGINT) AS consolidated_count
 FROM counts LEFT JOIN domains USING (dashboard_id) WHERE dashboard_id IS NOT NULL GROUP BY ALL"""
 
@@ -61,12 +62,14 @@ WITH counts AS (
     SELECT dashboard_id, count(*) AS metric_count,
            count(DISTINCT base_metric_id) AS consolidated_count,
            metric_count - consolidated_count AS redundant_count,
-           count(*) FILTER (governance_issue IN ('hardcoded_logic', 'anti_pattern')) AS flagged_count,
+           count(*) FILTER (governance_issue IN ('hardcoded_logic', 'anti_pattern'))
+               AS flagged_count,
            max(TRY_CAST(complexity_score AS INT))
                FILTER (regexp_full_match(complexity_score, '[1-9]|10')) AS complexity_score
     FROM ({VARIANTS}) GROUP BY dashboard_id
 )
-SELECT *, (redundant_count + flagged_count) * coalesce(complexity_score, 1) AS priority FROM counts"""
+SELECT *, (redundant_count + flagged_count) * coalesce(complexity_score, 1) AS priority
+FROM counts"""
 
 # Given a table ``texts(text)``: ``logics(text_id, logic)``.
 LOGICS = f"""{TOKENS},

@@ -129,7 +129,8 @@ _CORE_TOKENS = f"regexp_extract_all(metric_sql_core, '{_TOKEN_OR_COMMENT}')"
 
 GOVERNANCE_FLAGS = f"""{MINED},
 risky AS (
-    SELECT text_id FROM tokens WHERE token = 'select' AND after = '*' OR token = 'cross' AND after = 'join'
+    SELECT text_id FROM tokens
+    WHERE token = 'select' AND after = '*' OR token = 'cross' AND after = 'join'
 ), held AS (
     SELECT report_id, metric_id, metric_sql_core, {_CORE_TOKENS} AS parts,
            bool_or(text_id IN (FROM risky)) AS risky_query
@@ -158,8 +159,10 @@ FROM uses GROUP BY literal_text"""
 MINING_COVERAGE = f"""{MINED},
 outcomes AS (
     SELECT report_id, count(*) FILTER (text_id IS NULL) AS no_sql_rows,
-           count(*) FILTER (text_id IS NOT NULL AND text_id NOT IN (FROM readable)) AS ill_formed_rows,
-           count(*) FILTER (text_id IN (FROM readable EXCEPT SELECT text_id FROM mined)) AS no_metric_rows,
+           count(*) FILTER (text_id IS NOT NULL AND text_id NOT IN (FROM readable))
+               AS ill_formed_rows,
+           count(*) FILTER (text_id IN (FROM readable EXCEPT SELECT text_id FROM mined))
+               AS no_metric_rows,
            count(*) FILTER (text_id IN (SELECT text_id FROM mined)) AS metric_rows
     FROM labelled GROUP BY report_id
 ), in_sample AS (
@@ -178,15 +181,17 @@ sightings AS (
     FROM ({JOB_HISTORY}) JOIN mined ON md5(query_text) = text_id
     WHERE report_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL
 ), changes AS (
-    SELECT *, core IS DISTINCT FROM
-              lag(core) OVER (PARTITION BY report_id, metric_id ORDER BY start_time, job_id) AS is_new
+    SELECT *, core IS DISTINCT FROM lag(core) OVER (
+        PARTITION BY report_id, metric_id ORDER BY start_time, job_id) AS is_new
     FROM sightings
 ), versions AS (
     SELECT *, CAST(count(*) FILTER (is_new) OVER (
         PARTITION BY report_id, metric_id ORDER BY start_time, job_id) AS INT) AS version_no
     FROM changes
 )
-SELECT report_id, metric_id, version_no, min(core) AS metric_sql_core, min(start_time) AS valid_from,
-       lead(min(start_time)) OVER (PARTITION BY report_id, metric_id ORDER BY version_no) AS valid_to,
+SELECT report_id, metric_id, version_no, min(core) AS metric_sql_core,
+       min(start_time) AS valid_from,
+       lead(min(start_time)) OVER (PARTITION BY report_id, metric_id ORDER BY version_no)
+           AS valid_to,
        count(*) AS job_count
 FROM versions GROUP BY report_id, metric_id, version_no"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.operators import lineage, relations
 from metriclode.operators.metrics import build_metric_sql
+from metriclode.operators.reports import report_directory
 from metriclode.operators.statements import report_statements
-from metriclode.plans.inputs import load_facts, load_jobs
+from metriclode.plans.inputs import load_facts, load_jobs, load_views
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.tables import read_table
 
@@ -20,6 +21,15 @@ def near_duplicate_dashboards(
     return relations.near_duplicate_dashboards(metric_sql, min_similarity)
 
 
+def redundant_dashboards(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the dashboards that could be retired because a more viewed one computes the same."""
+    metric_sql = build_metric_sql(load_facts(spark, data_dir, settings))
+    directory = report_directory(load_views(spark, data_dir, settings))
+    return relations.redundant_dashboards(metric_sql, directory)
+
+
 def report_copy_families(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -46,3 +56,10 @@ def rank_source_tables(
     """Rank warehouse tables by how much reporting rests on them, directly or through others."""
     reads = lineage.dependencies(load_jobs(spark, data_dir, settings))
     return lineage.rank_source_tables(reads, iterations)
+
+
+def unread_table_loads(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the tables that are loaded again and again but reach no dashboard."""
+    return lineage.unread_table_loads(load_jobs(spark, data_dir, settings))

@@ -9,7 +9,8 @@ SELECT asset_id, asset_title, asset_owner, count(DISTINCT viewer) AS viewers
 FROM view_log GROUP BY ALL"""
 
 OWNERS_POPULAR_REPORTS = f"""
-SELECT * FROM ({POPULAR_REPORTS}) WHERE lower(asset_owner) IN (SELECT lower(email) FROM owner_list)"""
+SELECT * FROM ({POPULAR_REPORTS})
+WHERE lower(asset_owner) IN (SELECT lower(email) FROM owner_list)"""
 
 POPULAR_VIEWS = f"SELECT * FROM view_log SEMI JOIN ({POPULAR_REPORTS}) USING (asset_id)"
 KNOWN_USERS = f"{EXTRACTION_STEPS} SELECT * FROM known"
@@ -49,7 +50,8 @@ METRIC_LINEAGE = f"""
 SELECT dashboard_id, base_metric_id, count(*) AS variant_count,
        list_sort(list_distinct(list(metric_id))) AS source_metric_ids,
        list_sort(list_distinct(list(CASE WHEN table_name <> '' THEN concat_ws(
-           '.', nullif(project_name, ''), nullif(dataset_name, ''), table_name) END))) AS data_sources
+           '.', nullif(project_name, ''), nullif(dataset_name, ''), table_name) END)))
+           AS data_sources
 FROM ({VARIANTS}) GROUP BY dashboard_id, base_metric_id"""
 
 METRIC_TYPES = f"""

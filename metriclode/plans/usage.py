@@ -42,6 +42,11 @@ def repeated_query_cost(
     return cost.repeated_query_cost(load_jobs(spark, data_dir, settings))
 
 
+def metric_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Share out the warehouse bill among calculations, to see which are worth precomputing."""
+    return cost.metric_cost(load_jobs(spark, data_dir, settings))
+
+
 def reservation_peak_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Results of :mod:`metriclode.plans.usage` at default settings, in DuckDB's SQL."""
 
 from metriclode.plans.extraction_sql import JOB_HISTORY, RECENT, REPORT_DIRECTORY, VIEWS
-from metriclode.plans.mining_sql import CANONICAL_QUERIES, IDENTIFIED_METRICS
+from metriclode.plans.mining_sql import CANONICAL_QUERIES, IDENTIFIED_METRICS, MINED
 
 _JOBS = f"WITH jobs AS (SELECT * FROM ({JOB_HISTORY}) WHERE report_id IS NOT NULL)"
 _BILLED = "CAST(coalesce(sum(greatest(total_billed_bytes, 0)), 0) AS BIGINT) AS billed_bytes"
@@ -67,7 +67,8 @@ hours AS (
            unnest(range(starts - starts % 3600000000, ends, 3600000000)) AS hour
     FROM jobs WHERE end_time > start_time
 ), pieces AS (
-    SELECT reservation, hour, greatest(starts, hour) AS starts, least(ends, hour + 3600000000) AS ends
+    SELECT reservation, hour, greatest(starts, hour) AS starts,
+           least(ends, hour + 3600000000) AS ends
     FROM hours
 )
 SELECT reservation, to_timestamp(hour // 1000000) AS hour_start, count(*) AS job_count,
@@ -84,3 +85,15 @@ SELECT metric_sql_core, count(DISTINCT report_id) AS report_count,
 FROM ({IDENTIFIED_METRICS})
 LEFT JOIN (SELECT DISTINCT report_id, lower(viewer) AS viewer FROM ({VIEWS})) USING (report_id)
 GROUP BY metric_sql_core"""
+
+METRIC_COST = f"""{MINED},
+shares AS (
+    SELECT report_id, metric_sql_core,
+           greatest(total_billed_bytes, 0) / count(*) OVER (PARTITION BY job_id) AS share
+    FROM ({JOB_HISTORY})
+    JOIN (SELECT DISTINCT text_id, metric_sql_core FROM mined) ON md5(query_text) = text_id
+    WHERE report_id IS NOT NULL
+)
+SELECT metric_sql_core, count(DISTINCT report_id) AS report_count, count(*) AS job_count,
+       sum(share) AS billed_bytes
+FROM shares GROUP BY metric_sql_core"""

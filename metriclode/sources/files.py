@@ -61,7 +61,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     rows = spark.read.options(**_CSV_DIALECT).csv(
         str(path), schema=flat, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in fields if _is_nested(f)})
+    return rows.withColumns(
+        {f.name: F.from_json(f.name, f.dataType) for f in fields if _is_nested(f)}
+    )
 
 
 def read_dashboards_csv(spark: SparkSession, path: str) -> DataFrame:

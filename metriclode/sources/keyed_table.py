@@ -102,7 +102,9 @@ class AppendTable:
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
         load = F.lit(number).cast("long").alias("_load")
-        write_parquet(changes.select(*self._schema.names, "_deleted", load), join_path(self._path, name))
+        write_parquet(
+            changes.select(*self._schema.names, "_deleted", load), join_path(self._path, name)
+        )
 
     def _loads(self) -> list[_Load]:
         """The complete loads since the last snapshot, oldest first."""
@@ -157,7 +159,7 @@ class KeyedTable(AppendTable):
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, tag: str | None = None
     ) -> None:
-        """In one step, drop the ``deleted`` keys and replace all stored rows of the keys in ``rows``."""
+        """In one step, drop the ``deleted`` keys and replace all rows of the keys in ``rows``."""
         changes = rows.select(*self._schema.names).withColumn("_deleted", F.lit(False))
         if deleted is not None:
             gone = deleted.select(*self._key).withColumn("_deleted", F.lit(True))

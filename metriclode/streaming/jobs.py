@@ -131,7 +131,9 @@ def watch_new_metrics(
 
     def apply(batch: DataFrame, tag: str) -> None:
         texts = batch.groupBy("report_id", "query_text").agg(*span("received_at", "received_at"))
-        mined = metric_sightings(with_facts(texts)).groupBy(*key).agg(*span("first_seen", "last_seen"))
+        mined = metric_sightings(with_facts(texts)).groupBy(*key).agg(
+            *span("first_seen", "last_seen")
+        )
         unknown = mined.join(known, key, "left_anti")
         flagged = skew_safe_join(unknown, listed, "report_id", "left").fillna(True)
         findings.merge(flagged, widen, tag, near=batch.select("report_id"))

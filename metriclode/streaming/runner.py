@@ -35,7 +35,10 @@ def _read_stream(spark: SparkSession, folder: str, schema: str, files: int | Non
 
 
 def stream_views(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The view log files that land in a folder, with each row's ``report_id``."""
     views = _read_stream(spark, folder, schemas.VIEW_LOG, files_per_batch)
@@ -43,7 +46,10 @@ def stream_views(
 
 
 def stream_jobs(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The nested job log files that land in a folder, one flat row per delivery."""
     paths = settings.job_paths

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metriclode.functions.audit import SECOND, normalize_user, period_number
 from metriclode.functions.columns import fingerprint, let
 from metriclode.operators.reports import LISTING, filter_popular_reports
-from metriclode.operators.skew import skew_safe_join, top_per_group
+from metriclode.operators.skew import top_per_group
 from metriclode.settings import DEFAULTS
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.keyed_table import AppendTable, KeyedTable
@@ -24,8 +24,8 @@ def track_popular_reports(
 ) -> RunningJob:
     """Keep a table of popular listings, with their viewers and the moment they became popular.
 
-    A listing stores its number of viewers and the first visits of its earliest few. A batch adds the
-    viewers never seen before and merges its own earliest visits, so a late event can move
+    A listing stores its number of viewers and the first visits of its earliest few. A batch adds
+    the viewers never seen before and merges its own earliest visits, so a late event can move
     ``popular_since`` back, and a busy listing's audience is never counted again.
     """
     spark = views.sparkSession
@@ -109,7 +109,9 @@ def match_views_to_jobs(
         matches.insert_new(pairs, tag, within=nearby)
 
     def read() -> DataFrame:
-        return matches.read().withColumn("event_time", F.timestamp_micros("instant")).drop("instant")
+        return matches.read().withColumn(
+            "event_time", F.timestamp_micros("instant")
+        ).drop("instant")
 
     return RunningJob(for_each_batch(arrivals, apply, folder, every), read)
 
@@ -126,7 +128,9 @@ def _close_pairs(new: DataFrame, timeline: DataFrame, span: int) -> DataFrame:
         F.explode(F.array(period, adjacent)).alias("period"),
         mark.alias("new"),
     )
-    offered = timeline.select("report_id", "user", is_view, period.alias("period"), mark.alias("old"))
+    offered = timeline.select(
+        "report_id", "user", is_view, period.alias("period"), mark.alias("old")
+    )
 
     def side(wanted: Column) -> Column:
         return F.when(wanted, F.col("old")).otherwise(F.col("new"))

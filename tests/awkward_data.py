@@ -15,6 +15,7 @@ from tests.support import Dataset, utc
 NOON = utc("2024-07-15 12:00")
 PREFIX = "https://bi.example.com/reporting/"
 
+_LONG_TEXT = "x\\'" * 20_000
 STATEMENTS = [
     "",
     " -- only a comment",
@@ -35,11 +36,12 @@ STATEMENTS = [
     "DATETIME_TRUNC(DATE_TRUNC(d, YEAR), week(monday)), SUM(Ü) AS total FROM a.b.c.d JOIN `x y`",
     "(SELECT " + "ABS(" * 40 + "SUM(a)" + ")" * 40 + " / 2.50 AS deep FROM t--note\n)",
     "SELECT SUM(a) OVER w AS r, SUM(a)/NULLIF(b,0) AS r FROM t WHERE a<=1 AND b<>2 AND c||d!=e",
-    "SELECT MAX(a) AS long FROM t WHERE b = '" + "x\\'" * 20_000 + "' AND c IN (" + "1, " * 9_000 + "2)",
+    f"SELECT MAX(a) AS long FROM t WHERE b = '{_LONG_TEXT}' AND c IN ({'1, ' * 9_000}2)",
     "INSERT INTO p.d.t (a) SELECT a FROM p.d.a JOIN p.d.t USING (a)",
-    "/* nightly */ create or replace table if not exists `p.d.a` as select * from p.d.t, p.d.ignored",
+    "/* nightly */ create or replace table if not exists `p.d.a` as select * from p.d.t, unseen",
     *(f"CREATE TABLE chain.t{n} AS SELECT * FROM chain.t{n + 1}" for n in range(9)),
     "INSERT INTO p.d.a SELECT * FROM chain.t0",
+    "INSERT INTO p.d.unread SELECT * FROM p.d.a",
 ]
 
 _METRIC = {
@@ -216,7 +218,9 @@ def write_awkward_tables(base: Dataset, folder: Path) -> None:
         job_log=_jobs(base.rows("job_log")),
         predictions=base.rows("predictions") + answers,
         saved_dashboards=base.rows("saved_dashboards") + dashboards,
-        saved_metrics=[*with_hot_dashboard("saved_metrics"), {}, {"dashboard_id": "odd", "metric_id": "x"}],
+        saved_metrics=[
+            *with_hot_dashboard("saved_metrics"), {}, {"dashboard_id": "odd", "metric_id": "x"}
+        ],
         saved_consolidated=[*with_hot_dashboard("saved_consolidated"), {}, {"dashboard_id": "odd"}],
         owner_list=[*base.rows("owner_list"), {"email": "Owner@example.com"}, {"email": "\\') --"}],
     )

@@ -1,4 +1,4 @@
-"""Reads SQL token by token in plain Python, as a slow but obvious check on the Spark expressions."""
+"""Reads SQL token by token in plain Python, as a slow but obvious check on Spark's reading."""
 
 from __future__ import annotations
 
@@ -146,4 +146,6 @@ def readable_runs(data: Dataset) -> list[tuple[str, Statement]]:
 
 
 def path_pieces(path: str) -> dict[str, str]:
-    return dict(zip(("project_name", "dataset_name", "table_name"), ["", "", *path.split(".")][-3:]))
+    return dict(
+        zip(("project_name", "dataset_name", "table_name"), ["", "", *path.split(".")][-3:])
+    )

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from metriclode.plans import answer_audits, batches, steps
+from metriclode.plans import answer_audits, batches, mining_sql, steps
 from metriclode.vocabulary import BUSINESS_DOMAINS, DATE_GRAINS, GOVERNANCE_ISSUES
 from tests import plain_answers as plain
 from tests.plain_sql import path_pieces, readable_runs, statement
@@ -88,7 +88,9 @@ def summary_problems(answer):
 
 def test_validate_identified_summaries(spark, data):
     expected = [
-        dict(prediction_id=answer["prediction_id"], problem=name, dashboard_id=answer["request_key"])
+        dict(
+            prediction_id=answer["prediction_id"], problem=name, dashboard_id=answer["request_key"]
+        )
         for answer in plain.usable(data, "identification")
         for name in summary_problems(answer)
     ]
@@ -115,7 +117,9 @@ def test_validate_identified_metrics(spark, data):
     expected, seen = [], defaultdict(set)
     for metric in listed_metrics(data):
         (ids,) = pick([metric], "prediction_id", "metric_no", "dashboard_id")
-        expected += [ids | {"problem": p} for p in metric_problems(metric, seen[ids["prediction_id"]])]
+        expected += [
+            ids | {"problem": p} for p in metric_problems(metric, seen[ids["prediction_id"]])
+        ]
         seen[ids["prediction_id"]].add(metric["metric_id"])
     assert_same_rows(answer_audits.validate_identified_metrics(spark, data.dir), expected)
 
@@ -196,6 +200,20 @@ def test_ground_model_metrics(spark, data):
     assert_same_rows(answer_audits.ground_model_metrics(spark, data.dir), expected)
 
 
+def test_overlooked_metrics(spark, data):
+    newest = plain.newest(plain.usable(data, "identification"))
+    listed = {
+        (metric["dashboard_id"], (metric["metric_id"] or "").lower())
+        for metric in plain.identified_metrics(newest.values())
+    }
+    expected = [
+        row | {"prediction_id": newest[row["report_id"]]["prediction_id"]}
+        for row in data.sql(mining_sql.IDENTIFIED_METRICS)
+        if row["report_id"] in newest and (row["report_id"], row["metric_id"].lower()) not in listed
+    ]
+    assert_same_rows(answer_audits.overlooked_metrics(spark, data.dir), expected)
+
+
 def test_check_consolidation_lineage(spark, data):
     saved = grouped(data.rows("saved_metrics"), "dashboard_id")
     merged = plain.consolidated_metrics(plain.usable(data, "consolidation"))
@@ -207,5 +225,7 @@ def test_check_consolidation_lineage(spark, data):
         for name in (originals | set(cited)) - {None}:
             fate = {0: "lost", 1: "kept"}.get(cited[name], "split")
             status = fate if name in originals else "invented"
-            expected.append(answer | {"metric_id": name, "citations": cited[name], "status": status})
+            expected.append(
+                answer | {"metric_id": name, "citations": cited[name], "status": status}
+            )
     assert_same_rows(answer_audits.check_consolidation_lineage(spark, data.dir), expected)

@@ -45,7 +45,9 @@ def test_sample_options(spark, renamed_report, options, rows, jobs):
 def test_each_order_and_seed_picks_other_jobs(spark, renamed_report):
     def picked(order, seed):
         settings = Settings(sample_order=order, seed=seed, dedupe_reports=True)
-        return frozenset(grouped(rows_of(load_sample(spark, renamed_report.dir, settings)), "job_id"))
+        return frozenset(
+            grouped(rows_of(load_sample(spark, renamed_report.dir, settings)), "job_id")
+        )
 
     draws = [("job_hash", 1), ("delivery_hash", 1), ("random", 1), ("random", 1), ("random", 2)]
     assert len({picked(*draw) for draw in draws}) == 4
@@ -69,7 +71,9 @@ def test_a_log_with_another_layout_is_flattened(spark, tmp_path):
         """SELECT 1L entry_id, now() received_at, named_struct(
         'who', 'a@example.com', 'tags', array(named_struct('key', 'board', 'value', 'r'))) audit"""
     ).write.parquet(str(tmp_path / "job_log.parquet"))
-    settings = Settings(label_key="board", field_paths={"username": "audit.who", "labels": "audit.tags"})
+    settings = Settings(
+        label_key="board", field_paths={"username": "audit.who", "labels": "audit.tags"}
+    )
     (row,) = extraction.flatten_job_log(spark, str(tmp_path), settings=settings).collect()
     assert (row.username, row.report_id, row.job_id) == ("a@example.com", "r", None)
 
@@ -77,13 +81,21 @@ def test_a_log_with_another_layout_is_flattened(spark, tmp_path):
 def test_clean_log_and_quarantine_hold_every_row(spark, awkward, tmp_path):
     extraction.validate_job_log(spark, awkward.dir, str(tmp_path))
     stored = pq.read_table(tmp_path / "checked_job_log").to_pylist()
-    assert Counter(r["entry_id"] for r in stored) == Counter(r["entry_id"] for r in awkward.rows("job_log"))
-    assert {(r["verdict"], bool(r["problems"])) for r in stored} == {("clean", False), ("quarantine", True)}
+    assert Counter(r["entry_id"] for r in stored) == Counter(
+        r["entry_id"] for r in awkward.rows("job_log")
+    )
+    assert {
+        (r["verdict"], bool(r["problems"])) for r in stored
+    } == {("clean", False), ("quarantine", True)}
 
 
 def test_job_history_ignores_how_and_how_often_the_log_is_loaded(spark, awkward, tmp_path):
-    for load_starts in ([date(2024, 3, 1), date(2024, 7, 16), date(2024, 8, 1)], [date(2024, 5, 1)]):
-        history = extraction.merge_job_history(spark, awkward.dir, str(tmp_path), load_starts=load_starts)
+    for load_starts in (
+        [date(2024, 3, 1), date(2024, 7, 16), date(2024, 8, 1)], [date(2024, 5, 1)]
+    ):
+        history = extraction.merge_job_history(
+            spark, awkward.dir, str(tmp_path), load_starts=load_starts
+        )
         assert_same_rows(history, awkward.sql(extraction_sql.JOB_HISTORY))
 
 
@@ -100,7 +112,9 @@ def test_a_second_refresh_finds_the_new_sample_and_writes_nothing(spark, tiny, t
 
 def test_a_random_sample_is_drawn_from_the_candidates(spark, data):
     def identities(rows):
-        return Counter((r["job_id"], r["username"], r["report_name"], r["query_text"]) for r in rows)
+        return Counter(
+            (r["job_id"], r["username"], r["report_name"], r["query_text"]) for r in rows
+        )
 
     candidates = grouped(data.sql(steps_sql.SAMPLE_CANDIDATES), "report_id")
     drawn = grouped(rows_of(extraction.sample_jobs_at_random(spark, data.dir)), "report_id")
@@ -113,8 +127,12 @@ def test_a_random_sample_is_drawn_from_the_candidates(spark, data):
 
 
 def test_identical_candidates_each_have_their_own_chance(spark):
-    candidates = spark.range(10 * 3_000).selectExpr("id div 10 AS report_id", "least(id % 10, 5) AS job_id")
+    candidates = spark.range(10 * 3_000).selectExpr(
+        "id div 10 AS report_id", "least(id % 10, 5) AS job_id"
+    )
     drawn = rows_of(sampling.draw_per_report(candidates, 2, seed=1))
-    copies = Counter(sum(r["job_id"] == 5 for r in rows) for rows in grouped(drawn, "report_id").values())
+    copies = Counter(
+        sum(r["job_id"] == 5 for r in rows) for rows in grouped(drawn, "report_id").values()
+    )
     assert [copies[n] / 3_000 for n in range(3)] == pytest.approx([2 / 9, 5 / 9, 2 / 9], abs=0.03)
     assert_same_rows(sampling.draw_per_report(candidates.repartition(3), 2, seed=1), drawn)

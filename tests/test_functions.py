@@ -32,7 +32,9 @@ def random_texts(pieces, count, length):
 
 
 def test_random_text_is_read_as_plain_python_reads_it(evaluate):
-    pieces = [*"'\"`\\()-/*.<>=!|% \n\tÜ😀 ", "--", "/*", "*/", "Ab", "_c1", "12", "3.5", "()", "''"]
+    pieces = [
+        *"'\"`\\()-/*.<>=!|% \n\tÜ😀\xa0", "--", "/*", "*/", "Ab", "_c1", "12", "3.5", "()", "''"
+    ]
     texts = random_texts(pieces, 20_000, 9)
 
     def forms(text):
@@ -41,11 +43,15 @@ def test_random_text_is_read_as_plain_python_reads_it(evaluate):
 
     for text, found in evaluate(forms, texts).items():
         sql = Statement(text)
-        assert found == ([" ".join(sql.tokens), sql.shape, sql.logic] if sql.well_formed else None), text
+        assert found == (
+            [" ".join(sql.tokens), sql.shape, sql.logic] if sql.well_formed else None
+        ), text
 
 
 def test_random_json_is_judged_as_plain_python_judges_it(evaluate):
-    pieces = [*"{}[],:\"\\'1 \n", '"a"', '"a":', '"b":"\'"', "null", "{}", '"a":{"c":[1,"2"]}', "-0.5"]
+    pieces = [
+        *"{}[],:\"\\'1 \n", '"a"', '"a":', '"b":"\'"', "null", "{}", '"a":{"c":[1,"2"]}', "-0.5"
+    ]
     texts = ["{" + text + "}" for text in random_texts(pieces, 20_000, 5)]
     found = evaluate(lambda text: json_nodes.node_text(json_nodes.json_object(text)), texts)
     for text, compact in found.items():
@@ -136,24 +142,36 @@ def test_meaning_joins_spellings_and_nothing_else(evaluate):
 def test_logic_is_put_into_words(evaluate):
     expected = {
         "SUM(IF(is_ly, net_cost, 0))": "total net cost, last year",
-        "SUM(CASE WHEN DATE_DIFF(CURRENT_DATE(), d, MONTH) = 0 THEN a END)": "total a, month to date",
+        "SUM(CASE WHEN DATE_DIFF(CURRENT_DATE(), d, MONTH) = 0 THEN a END)": (
+            "total a, month to date"
+        ),
         "100 * SUM(wins) / NULLIF(SUM(deals), 0)": "total wins as a percentage of total deals",
         "(SUM(a) + SUM(b)) / 1000": "total a plus total b, in thousands",
         "SUM(SUM(cost)) OVER (ORDER BY MIN(d))": "running total of cost",
-        "COUNTIF(stage IN ('on_hold', 'a / b'))": "number of rows where stage is 'on_hold' or 'a / b'",
-        "COUNT(DISTINCT IF(cost > 0, user_id, NULL))": "count of distinct user id where cost is above 0",
+        "COUNTIF(stage IN ('on_hold', 'a / b'))": (
+            "number of rows where stage is 'on_hold' or 'a / b'"
+        ),
+        "COUNT(DISTINCT IF(cost > 0, user_id, NULL))": (
+            "count of distinct user id where cost is above 0"
+        ),
     }
-    assert evaluate(lambda t: metric_wording.phrase(sql_text.expression_logic(t)), expected) == expected
+    assert evaluate(
+        lambda t: metric_wording.phrase(sql_text.expression_logic(t)), expected
+    ) == expected
 
 
 def test_names_come_from_the_logic_only_if_the_alias_says_nothing(evaluate):
     expected = {"ytd_netCost": "Year To Date Net Cost", "ctr": "Ctr"}
     expected |= dict.fromkeys(["c_f79", "f0_", "qt_x8k2", "n", "_"], "Total Cost")
-    assert evaluate(lambda a: metric_wording.metric_name(a, F.lit("total cost")), expected) == expected
+    assert evaluate(
+        lambda a: metric_wording.metric_name(a, F.lit("total cost")), expected
+    ) == expected
 
 
 def test_complexity_spans_its_scale_and_never_falls(spark):
-    figures = spark.createDataFrame(list(product(range(11), *[range(4)] * 3)), "f int, j int, w int, c int")
+    figures = spark.createDataFrame(
+        list(product(range(11), *[range(4)] * 3)), "f int, j int, w int, c int"
+    )
     scored = figures.select("*", metric_rules.complexity_score(*map(F.col, figures.columns)))
     scores = {row[:4]: row[4] for row in scored.collect()}
     assert (scores[0, 0, 0, 0], max(scores.values())) == (1, 10)
@@ -181,4 +199,6 @@ def test_lenient_json_takes_quoted_numbers_and_nulls_misfits(evaluate):
 
 
 def test_the_cutoff_clamps_to_the_end_of_a_short_month(spark):
-    assert spark.range(1).select(audit.lookback_cutoff(6, date(2024, 8, 31))).first()[0] == date(2024, 2, 29)
+    assert spark.range(1).select(
+        audit.lookback_cutoff(6, date(2024, 8, 31))
+    ).first()[0] == date(2024, 2, 29)

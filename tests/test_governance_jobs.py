@@ -65,7 +65,9 @@ def test_each_suggestion_is_the_most_similar_core_metric(spark, data):
     kinds = grouped(data.sql(steps_sql.METRIC_TYPES), "metric_type")
     cores = grouped(kinds["domain_core_metric"], "business_domain")
     suggestions = rows_of(governance.suggest_core_metrics(spark, data.dir))
-    assert sorted((row["business_domain"], row["governed_sql_core"]) for row in suggestions) == sorted(
+    assert sorted(
+        (row["business_domain"], row["governed_sql_core"]) for row in suggestions
+    ) == sorted(
         (row["business_domain"], row["logic"]) for row in kinds["dashboard_specialized_metric"]
     )
     for row in suggestions:
@@ -81,13 +83,17 @@ def test_each_suggestion_is_the_most_similar_core_metric(spark, data):
 def test_upsert_dashboards_twice(spark, data, tmp_path):
     stored = {row["dashboard_id"]: row for row in data.sql(steps_sql.UNIQUE_DASHBOARDS)}
     expected = {key: row | {"change_kind": "unchanged"} for key, row in stored.items()}
-    summarized = [a for a in plain.usable(data, "identification") if plain.summary_of(a) is not None]
+    summarized = [
+        a for a in plain.usable(data, "identification") if plain.summary_of(a) is not None
+    ]
     for update in plain.dashboards(plain.newest(summarized).values()):
         old = stored.get(update["dashboard_id"])
         new = (old or update) | {name: value for name, value in update.items() if value is not None}
         kind = "inserted" if old is None else "unchanged" if new == old else "updated"
         expected[update["dashboard_id"]] = new | {"change_kind": kind}
-    assert_same_rows(governance.upsert_dashboards(spark, data.dir, str(tmp_path)), expected.values())
+    assert_same_rows(
+        governance.upsert_dashboards(spark, data.dir, str(tmp_path)), expected.values()
+    )
     settled = [row | {"change_kind": "unchanged"} for row in expected.values()]
     assert_same_rows(governance.upsert_dashboards(spark, data.dir, str(tmp_path)), settled)
 
@@ -103,7 +109,9 @@ def entries(metrics):
 def test_merge_metric_catalog_twice(spark, data, tmp_path):
     listing = [a for a in plain.usable(data, "identification") if plain.identified_metrics([a])]
     newest = plain.newest(listing)
-    old, new = entries(data.rows("saved_metrics")), entries(plain.identified_metrics(newest.values()))
+    old, new = entries(data.rows("saved_metrics")), entries(
+        plain.identified_metrics(newest.values())
+    )
 
     def kind(key):
         if key[0] not in newest:
@@ -114,7 +122,12 @@ def test_merge_metric_catalog_twice(spark, data, tmp_path):
 
     columns = ["dashboard_id", "metric_id"]
     log = [
-        dict(zip(columns, key), old_base_id=old.get(key), new_base_id=new.get(key), change_kind=kind(key))
+        dict(
+            zip(columns, key),
+            old_base_id=old.get(key),
+            new_base_id=new.get(key),
+            change_kind=kind(key),
+        )
         for key in old | new
     ]
     assert_same_rows(governance.merge_metric_catalog(spark, data.dir, str(tmp_path)), log)
@@ -127,4 +140,6 @@ def test_merge_metric_catalog_twice(spark, data, tmp_path):
         for key, base in (old | new).items()
         if kind(key) != "removed"
     ]
-    assert_same_rows(KeyedTable(spark, tmp_path / "stored_metrics", schema, columns).read(), remaining)
+    assert_same_rows(
+        KeyedTable(spark, tmp_path / "stored_metrics", schema, columns).read(), remaining
+    )

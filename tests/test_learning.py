@@ -61,7 +61,9 @@ def test_business_domain_beats_the_commonest_label(spark, large):
 def test_governance_issue_scores_well_and_its_saved_model_works(spark, large, tmp_path):
     rows = rows_of(learning.learn_governance_issue(spark, large.dir, str(tmp_path)))
     key = ("dashboard_id", "metric_sql_core")
-    labels = expected_labels(large.rows("saved_metrics"), key, "governance_issue", GOVERNANCE_ISSUES)
+    labels = expected_labels(
+        large.rows("saved_metrics"), key, "governance_issue", GOVERNANCE_ISSUES
+    )
     assert_same_rows(pick(rows, *labels[0]), labels)
     pairs = [(row["label"], row["predicted_issue"]) for row in split(rows)[1]]
     f1_scores = [
@@ -71,7 +73,9 @@ def test_governance_issue_scores_well_and_its_saved_model_works(spark, large, tm
     assert fmean(f1_scores) >= 0.7
 
     model = PipelineModel.load(str(tmp_path / "governance_issue_model"))
-    unseen = {"SUM(CASE WHEN colour = 'teal' THEN area END)": "hardcoded_logic", "MAX(area)": "none"}
+    unseen = {
+        "SUM(CASE WHEN colour = 'teal' THEN area END)": "hardcoded_logic", "MAX(area)": "none"
+    }
     metrics = spark.createDataFrame([(core,) for core in unseen], "metric_sql_core string")
     assert dict(governance_issue.predict(model, metrics).collect()) == unseen
 
@@ -89,7 +93,10 @@ def test_base_metric_is_mostly_exact(spark, large):
 
 def test_complexity_score_beats_the_median(spark, large):
     rows = rows_of(learning.learn_complexity_score(spark, large.dir))
-    scores = {r["dashboard_id"]: r["complexity_score"] for r in large.sql(governance_sql.GOVERNANCE_REPORT)}
+    scores = {
+        r["dashboard_id"]: r["complexity_score"]
+        for r in large.sql(governance_sql.GOVERNANCE_REPORT)
+    }
     reports = {report for report, _ in readable_runs(large)}
     assert {row["report_id"]: row["label"] for row in rows} == {r: scores.get(r) for r in reports}
     assert all(1 <= row["predicted_score"] <= 10 for row in rows)
@@ -146,7 +153,10 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, tiny, tmp_pat
         tmp_path,
         saved_dashboards=relabelled("saved_dashboards", business_domain="hr"),
         saved_metrics=relabelled(
-            "saved_metrics", governance_issue="anti_pattern", base_metric_id="x", complexity_score="10"
+            "saved_metrics",
+            governance_issue="anti_pattern",
+            base_metric_id="x",
+            complexity_score="10",
         ),
     )
     assert_same_rows(job(spark, other.dir).drop("label"), job(spark, tiny.dir).drop("label"))

@@ -55,7 +55,9 @@ def test_extract_source_tables(spark, data):
         named.update((report, table) for table in sql.sources)
         primary.update((report, table) for table in sql.sources[:1])
     expected = [
-        dict(report_id=report, source_table=table, log_rows=rows, primary_rows=primary[report, table])
+        dict(
+            report_id=report, source_table=table, log_rows=rows, primary_rows=primary[report, table]
+        )
         | path_pieces(table)
         for (report, table), rows in named.items()
     ]
@@ -109,7 +111,8 @@ def test_infer_date_grain(spark, data):
 
 
 def test_summarize_dashboards(spark, data):
-    known, tables, domain, grain = directory(data), tables_by_report(data), domains(data), grains(data)
+    known, tables = directory(data), tables_by_report(data)
+    domain, grain = domains(data), grains(data)
     metrics = grouped(data.sql(mining_sql.BASE_METRICS), "report_id")
     expected = [
         {
@@ -123,7 +126,9 @@ def test_summarize_dashboards(spark, data):
             "base_metric_count": len({row["base_metric_id"] for row in metrics[report]}),
             "date_grain": grain[report][0],
         }
-        for report, (scored,) in grouped(data.sql(mining_sql.COMPLEXITY_SCORES), "report_id").items()
+        for report, (scored,) in grouped(
+            data.sql(mining_sql.COMPLEXITY_SCORES), "report_id"
+        ).items()
     ]
     summaries = rows_of(mining.summarize_dashboards(spark, data.dir))
     assert_same_rows(pick(summaries, *expected[0]), expected)

@@ -23,7 +23,9 @@ ANSWER_TO_ANY_STAGE = json.dumps(
             "dashboard_summary": {"advice": "none"},
             "consolidated_metrics": [{"consolidated_metric_id": "merged_cost"}],
         },
-        "domain_metric_recommendations": {"recommended_metrics": [{"domain_metric_id": "the_cost"}]},
+        "domain_metric_recommendations": {
+            "recommended_metrics": [{"domain_metric_id": "the_cost"}]
+        },
     }
 )
 
@@ -50,7 +52,9 @@ def asked(calls):
 
 def requests_for(spark, prompts):
     rows = [(number, prompt, 0.5, 9) for number, prompt in enumerate(prompts)]
-    return spark.createDataFrame(rows, "id int, prompt string, temperature double, max_output_tokens int")
+    return spark.createDataFrame(
+        rows, "id int, prompt string, temperature double, max_output_tokens int"
+    )
 
 
 def test_failures_stay_with_their_request_and_reading_calls_nothing(spark, calls, tmp_path):
@@ -61,7 +65,9 @@ def test_failures_stay_with_their_request_and_reading_calls_nothing(spark, calls
     prompts = ["good", "raises", "no text", "bad text", "", None]
     stored = inference.batch_infer(requests_for(spark, prompts), client, str(tmp_path / "out"))
     for _ in range(2):
-        outcomes = [(r.status, r.response_text, bool(r.error)) for r in stored.orderBy("id").collect()]
+        outcomes = [
+            (r.status, r.response_text, bool(r.error)) for r in stored.orderBy("id").collect()
+        ]
     failed, skipped = ("failed", None, True), ("no_prompt", None, False)
     assert outcomes == [("ok", "(0.5, 9)", False), *[failed] * 3, *[skipped] * 2]
     assert asked(calls) == {"good": 1, "raises": 2, "no text": 2, "bad text": 2}
@@ -81,7 +87,9 @@ def test_a_stopped_batch_keeps_its_finished_waves(spark, calls, tmp_path):
         inference.infer_in_waves(batch, ["id"], stopping, path)
     assert 0 < asked(calls).total() < 30
     answers = inference.infer_in_waves(batch, ["id"], client, path).collect()
-    assert Counter(row.response_text for row in answers) == asked(calls) == Counter(map(str, range(30)))
+    assert Counter(
+        row.response_text for row in answers
+    ) == asked(calls) == Counter(map(str, range(30)))
 
 
 def test_only_requests_without_a_usable_answer_are_sent_again(spark, data, calls):
@@ -95,7 +103,10 @@ def test_only_requests_without_a_usable_answer_are_sent_again(spark, data, calls
         return ("new", None, "ok", "fresh") if has_prompt else ("new", None, "no_prompt", None)
 
     expected = [
-        {"request_id": request["request_id"], "earlier_answers": len(earlier[request["request_id"]])}
+        {
+            "request_id": request["request_id"],
+            "earlier_answers": len(earlier[request["request_id"]]),
+        }
         | dict(zip(("origin", "prediction_id", "status", "response_text"), outcome(request)))
         for request in data.rows("requests")
     ]
@@ -111,7 +122,9 @@ def test_any_table_can_be_analysed_by_group(spark, calls, tmp_path):
         return {"a": f'Sure: {{"total": "{total}"}}', "b": "No.", "c": "{oops}"}[key]
 
     rows = [("a", 2), ("a", 2), ("a", 3), ("b", 1), ("c", 1), ("d", 1), (None, 1)]
-    table, client = spark.createDataFrame(rows, "shop string, amount int"), logging_client(calls, answer)
+    table, client = spark.createDataFrame(
+        rows, "shop string, amount int"
+    ), logging_client(calls, answer)
     result = inference.analyze_groups(
         table, "shop", "{request_key} {items}", "total int", client, str(tmp_path), max_items=2
     )
@@ -141,7 +154,9 @@ def expected_row_counts(data):
     return [
         {"output_table": name, "request_key": key, "row_count": len(rows)}
         for name, table in tables.items()
-        for key, rows in grouped(table, lambda r: r.get("dashboard_id", r.get("business_domain"))).items()
+        for key, rows in grouped(
+            table, lambda r: r.get("dashboard_id", r.get("business_domain"))
+        ).items()
     ]
 
 
@@ -169,7 +184,9 @@ def test_a_resumed_run_skips_its_finished_stages(spark, tiny, tmp_path):
 
 def test_a_live_model_is_fed_each_stages_output(spark, tiny, calls, tmp_path):
     client = logging_client(calls, lambda *_, answer=ANSWER_TO_ANY_STAGE: answer)
-    (row,) = catalog.build_catalog_with_model(spark, tiny.dir, client, str(tmp_path), run_id="a").collect()
+    (row,) = catalog.build_catalog_with_model(
+        spark, tiny.dir, client, str(tmp_path), run_id="a"
+    ).collect()
     assert (row.business_domain, row.domain_metric_id) == ("finance", "the_cost")
     reports = len(grouped(tiny.sql(extraction_sql.SAMPLED_JOBS), "report_id"))
     assert asked(calls).total() == 2 * reports + 1
@@ -184,10 +201,14 @@ def test_analyze_owner_reports(spark, data, tmp_path, caplog):
             "dashboard_id": report,
             "sampled_rows": len(rows),
             "prediction_id": (answer := newest.get(report)) and answer["prediction_id"],
-            "business_domain": plain.dig(answer, "document", "dashboard_summary", "business_domain"),
+            "business_domain": plain.dig(
+                answer, "document", "dashboard_summary", "business_domain"
+            ),
             "metric_count": answer and len(plain.identified_metrics([answer])),
         }
-        for report, rows in grouped(data.sql(extraction_sql.OWNERS_SAMPLED_JOBS), "report_id").items()
+        for report, rows in grouped(
+            data.sql(extraction_sql.OWNERS_SAMPLED_JOBS), "report_id"
+        ).items()
     ]
     with caplog.at_level(logging.INFO, "metriclode"):
         assert_same_rows(catalog.analyze_owner_reports(spark, data.dir, str(tmp_path)), expected)
@@ -197,14 +218,19 @@ def test_analyze_owner_reports(spark, data, tmp_path, caplog):
 
 
 def test_owners_without_reports_cause_no_output(spark, tiny, tmp_path):
-    result = catalog.analyze_owner_reports(spark, tiny.dir, str(tmp_path), emails=["no@example.com"])
+    result = catalog.analyze_owner_reports(
+        spark, tiny.dir, str(tmp_path), emails=["no@example.com"]
+    )
     assert result.isEmpty() and not list(tmp_path.iterdir())
 
 
 def test_a_batch_service_answers_through_files(spark, tiny, tmp_path):
     def submit(requests_folder):
         response = {"candidates": [{"content": {"parts": [{"text": ANSWER_TO_ANY_STAGE}]}}]}
-        lines = [line | {"response": response} for line in [{}, *read_jsonl_folder(Path(requests_folder))]]
+        lines = [
+            line | {"response": response}
+            for line in [{}, *read_jsonl_folder(Path(requests_folder))]
+        ]
         (shard := tmp_path / "service" / "predictions.jsonl").parent.mkdir()
         shard.write_text("\n".join([*map(json.dumps, lines * 2), "not json"]))
         return str(shard.parent)
@@ -212,4 +238,6 @@ def test_a_batch_service_answers_through_files(spark, tiny, tmp_path):
     respond = responders.batch_service_answers(submit)
     outcomes = rows_of(catalog.analyze_owner_reports(spark, tiny.dir, emails=[], respond=respond))
     reports = grouped(tiny.sql(extraction_sql.SAMPLED_JOBS), "report_id")
-    assert {row["dashboard_id"]: row["metric_count"] for row in outcomes} == dict.fromkeys(reports, 1)
+    assert {
+        row["dashboard_id"]: row["metric_count"] for row in outcomes
+    } == dict.fromkeys(reports, 1)

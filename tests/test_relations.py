@@ -65,10 +65,28 @@ def reads_and_feeds(data):
     return reads, feeds
 
 
-def test_near_duplicate_dashboards(spark, data):
-    sets = defaultdict(set)
+def calculations(data):
+    sets = defaultdict(frozenset)
     for report, sql in readable_runs(data):
         sets[report] |= {(table, core) for table in sql.sources[:1] for _, core in sql.metrics}
+    return sets
+
+
+def test_redundant_dashboards(spark, data):
+    viewers = Counter(
+        {r["report_id"]: r["viewers"] for r in data.sql(extraction_sql.REPORT_DIRECTORY)}
+    )
+    sets, expected = calculations(data), []
+    for elements, reports in grouped(filter(sets.get, sets), sets.get).items():
+        keep, *others = sorted(reports, key=lambda report: (-viewers[report], report))
+        group = {"keep": keep, "group_size": len(reports), "calculations": len(elements)}
+        expected += [group | {"report_id": other, "viewers": viewers[other]} for other in others]
+    assert expected
+    assert_same_rows(relations.redundant_dashboards(spark, data.dir), expected)
+
+
+def test_near_duplicate_dashboards(spark, data):
+    sets = calculations(data)
     columns = ("report_a", "report_b", "shared_count", "similarity")
     expected = [dict(zip(columns, pair)) for pair in all_similar_pairs(sets, 0.7, 2)]
     assert expected
@@ -76,7 +94,9 @@ def test_near_duplicate_dashboards(spark, data):
 
 
 def test_report_copy_families(spark, data):
-    charts = {job["report_id"]: set() for job in data.sql(extraction_sql.FLAT_JOBS) if job["report_id"]}
+    charts = {
+        job["report_id"]: set() for job in data.sql(extraction_sql.FLAT_JOBS) if job["report_id"]
+    }
     for report, sql in readable_runs(data):
         if report and sql.metrics:
             charts[report].add(sql.shape)
@@ -90,7 +110,9 @@ def test_report_copy_families(spark, data):
 def test_metric_families(spark, data):
     rows = grouped(data.rows("saved_metrics"), "base_metric_id")
     rows.pop(None, None)
-    logic = {base: {statement(r["metric_sql_core"]).logic for r in rows[base]} - {None} for base in rows}
+    logic = {
+        base: {statement(r["metric_sql_core"]).logic for r in rows[base]} - {None} for base in rows
+    }
     usage = {base: len({row["dashboard_id"] for row in rows[base]} - {None}) for base in rows}
     expected = [
         {
@@ -114,6 +136,26 @@ def test_upstream_table_lineage(spark, data):
     assert_same_rows(relations.upstream_table_lineage(spark, data.dir), expected)
 
 
+def test_unread_table_loads(spark, data):
+    reads, feeds = reads_and_feeds(data)
+    needed = distances(set().union(*reads.values()), feeds)
+    jobs = [
+        j for j in data.sql(extraction_sql.JOB_HISTORY) if statement(j["query_text"]).well_formed
+    ]
+    expected = [
+        {
+            "source_table": table,
+            "load_count": len(loads),
+            "billed_bytes": sum(max(load["total_billed_bytes"] or 0, 0) for load in loads),
+            "slot_ms": sum(max(load["total_slot_ms"] or 0, 0) for load in loads),
+            "last_load_at": max(filter(None, (load["start_time"] for load in loads)), default=None),
+        }
+        for table, loads in grouped(jobs, lambda job: statement(job["query_text"]).target).items()
+        if table and table not in needed
+    ]
+    assert_same_rows(relations.unread_table_loads(spark, data.dir), expected)
+
+
 def test_rank_source_tables(spark, data):
     reads, feeds = reads_and_feeds(data)
     targets = {(report,): tables for report, tables in reads.items()} | feeds
@@ -135,7 +177,9 @@ def test_a_long_chain_is_one_family(spark):
 def test_shortest_paths_around_a_long_cycle(spark):
     ring = spark.createDataFrame([(n, (n + 1) % 40) for n in range(40)], "origin int, reaches int")
     expected = [
-        {"origin": a, "reaches": b, "depth": (b - a) % 40} for a in range(40) for b in range(40) if a != b
+        {
+            "origin": a, "reaches": b, "depth": (b - a) % 40
+        } for a in range(40) for b in range(40) if a != b
     ]
     assert_same_rows(graph.shortest_paths(ring), expected)
 
@@ -152,5 +196,7 @@ def test_similar_pairs_of_crowded_random_sets(spark, min_similarity):
     draw = random.Random(2)
     sets = {n: set(draw.sample(range(14), draw.randint(1, 11))) for n in range(250)}
     rows = [(owner, element) for owner, elements in sets.items() for element in elements]
-    found = similarity.similar_pairs(spark.createDataFrame(rows, "owner int, element int"), min_similarity, 2)
+    found = similarity.similar_pairs(
+        spark.createDataFrame(rows, "owner int, element int"), min_similarity, 2
+    )
     assert sorted(map(tuple, found.collect())) == list(all_similar_pairs(sets, min_similarity, 2))

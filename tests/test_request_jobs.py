@@ -88,7 +88,9 @@ def test_standardization_requests(spark, data):
         ids = {"metric_ids": [row["consolidated_metric_id"] for row in rows]}
         requests.append(key | ids | request(data, "standardization", **slots))
         packed.append(key | {"items": items})
-    assert_same_rows(batches.build_standardization_requests(spark, data.dir, None, settings), requests)
+    assert_same_rows(
+        batches.build_standardization_requests(spark, data.dir, None, settings), requests
+    )
     assert_same_rows(steps.packed_domain_metrics(spark, data.dir, settings), packed)
 
 

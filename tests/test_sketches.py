@@ -24,10 +24,14 @@ def test_report_viewers(spark, data):
 
 
 def test_large_audiences_ignore_repeats_and_layout(spark):
-    crowd = spark.range(120_000).selectExpr("CAST(id % 3 AS STRING) report_id", "CAST(id AS STRING) viewer")
+    crowd = spark.range(120_000).selectExpr(
+        "CAST(id % 3 AS STRING) report_id", "CAST(id AS STRING) viewer"
+    )
     odd = spark.createDataFrame([("nobody", None), ("blank", "")], crowd.schema.toNullable())
     once = dict(sketches.approx_report_viewers(crowd.union(odd).coalesce(1)).collect())
-    twice = dict(sketches.approx_report_viewers(crowd.union(odd).union(crowd).repartition(5)).collect())
+    twice = dict(
+        sketches.approx_report_viewers(crowd.union(odd).union(crowd).repartition(5)).collect()
+    )
     assert once == twice
     assert (once.pop("nobody"), once.pop("blank")) == (0, 1)
     assert all(is_close(estimate, 40_000) for estimate in once.values())
@@ -41,9 +45,13 @@ def test_rolling_audience(spark, data):
     ):
         audiences[row["business_domain"], row["event_time"].date()].add(row["viewer"].lower())
     estimates = rows_of(usage.approx_rolling_audience(spark, data.dir))
-    assert sorted((row["business_domain"], row["view_date"]) for row in estimates) == sorted(audiences)
+    assert sorted(
+        (row["business_domain"], row["view_date"]) for row in estimates
+    ) == sorted(audiences)
     for row in estimates:
-        days = [audiences[row["business_domain"], row["view_date"] - timedelta(n)] for n in range(28)]
+        days = [
+            audiences[row["business_domain"], row["view_date"] - timedelta(n)] for n in range(28)
+        ]
         assert is_close(row["day_viewers"], len(days[0]))
         assert is_close(row["rolling_viewers"], len(set().union(*days)))
 
@@ -51,7 +59,8 @@ def test_rolling_audience(spark, data):
 def test_runtime_percentiles(spark, data):
     jobs = data.sql(
         f"""SELECT report_id, (epoch_us(end_time) - epoch_us(start_time)) // 1000 AS ms
-        FROM ({extraction_sql.JOB_HISTORY}) WHERE report_id IS NOT NULL AND end_time >= start_time"""
+        FROM ({extraction_sql.JOB_HISTORY})
+        WHERE report_id IS NOT NULL AND end_time >= start_time"""
     )
     by_report = grouped(jobs, "report_id")
     estimates = rows_of(usage.approx_runtime_percentiles(spark, data.dir))
@@ -67,7 +76,9 @@ def test_runtime_percentiles(spark, data):
 
 def check_frequent(found, exact, min_share):
     total = exact.total()
-    assert {value for value, rows in exact.items() if rows >= min_share * total} <= {r[0] for r in found}
+    assert {
+        value for value, rows in exact.items() if rows >= min_share * total
+    } <= {r[0] for r in found}
     for value, estimate, total_rows in found:
         assert total_rows == total
         assert exact[value] >= 0.9 * min_share * total

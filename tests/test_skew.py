@@ -13,7 +13,9 @@ def lopsided(spark):
     """A third of the rows have key 0 and a third a null key. Adaptive execution cannot help."""
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
     with configured(spark, LARGE_SCALE | fixed):
-        yield spark.range(9_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key", "id")
+        yield spark.range(9_000).selectExpr(
+            "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END key", "id"
+        )
 
 
 def largest_share(rows):
@@ -24,7 +26,9 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
     lookup = spark.range(600).selectExpr("nullif(id % 300, 7) key", "id value")
-    assert_same_rows(skew_safe_join(lopsided, lookup, "key", how), lopsided.join(lookup, "key", how))
+    assert_same_rows(
+        skew_safe_join(lopsided, lookup, "key", how), lopsided.join(lookup, "key", how)
+    )
 
 
 def test_hot_keys_are_found_and_spread(spark, lopsided):

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, read_csv_folder
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
-    draw, pieces = random.Random(3), [*',"\\\n\r \t#\0é😀﻿', "\r\n", "NULL", "\\N", "x" * 3_000]
+    draw, pieces = random.Random(3), [*',"\\\n\r \t#\0é😀\ufeff', "\r\n", "NULL", "\\N", "x" * 3_000]
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randint(0, 4))) or None
@@ -37,7 +37,9 @@ def test_csv_keeps_lists_and_instants(spark, tmp_path):
 
 def test_an_empty_output_leaves_the_earlier_one_alone(spark, tmp_path):
     files.write_stage_outputs({"a": spark.range(1), "b": spark.range(1)}, str(tmp_path))
-    assert files.write_stage_outputs({"a": spark.range(0), "b": spark.range(2)}, str(tmp_path)) == ["b"]
+    assert files.write_stage_outputs(
+        {"a": spark.range(0), "b": spark.range(2)}, str(tmp_path)
+    ) == ["b"]
     assert [len(read_csv_folder(tmp_path / name)) for name in "ab"] == [1, 2]
 
 
@@ -60,10 +62,12 @@ def answer_line(key, text):
 
 
 LINES = {
-    answer_line("k", "{}  "): (False, "k", None, "{}  "),
+    answer_line("k", "{} \u2028"): (False, "k", None, "{} \u2028"),
     '{"response": "none", "request_key": 1, "error": {"code": 8}}': (False, "1", '{"code":8}', ""),
     ' {"response": {"candidates": []}}\r': (False, None, None, ""),
-    **dict.fromkeys(['{"request_key": "k', "{} {}", "[{}]", "null", "{'a': 1}"], (True, None, None, None)),
+    **dict.fromkeys(
+        ['{"request_key": "k', "{} {}", "[{}]", "null", "{'a': 1}"], (True, None, None, None)
+    ),
 }
 
 
@@ -90,7 +94,9 @@ def test_each_shard_is_sorted_once_as_it_lands(spark, tmp_path):
         land(tmp_path / "in", f"out/{stage}/predictions.jsonl", [*LINES, gave_up])
         stream = stream_predictions_jsonl(spark, str(tmp_path / "in"))
         answers = predictions.sort_prediction_lines(stream, str(tmp_path / "job")).drain()
-    counts = {(r.stage[0], r.status): r.line_count for r in predictions.count_lines(answers).collect()}
+    counts = {
+        (r.stage[0], r.status): r.line_count for r in predictions.count_lines(answers).collect()
+    }
     rejected = {(s, status): n for s in "ic" for status, n in (("broken_line", 5), ("no_json", 2))}
     assert counts == rejected | {("i", "ok"): 1, ("i", "generation_error"): 1, ("c", "ok"): 2}
 

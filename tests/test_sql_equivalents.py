@@ -50,6 +50,7 @@ EQUIVALENTS = {
     usage.attribute_jobs_to_views: usage_sql.ATTRIBUTED_JOBS,
     usage.repeated_query_cost: usage_sql.REPEATED_COST,
     usage.reservation_peak_load: usage_sql.PEAK_LOAD,
+    usage.metric_cost: usage_sql.METRIC_COST,
     usage.metric_audience: usage_sql.METRIC_AUDIENCE,
     steps.count_report_viewers: steps_sql.VIEWER_COUNTS,
     steps.owners_popular_reports: steps_sql.OWNERS_POPULAR_REPORTS,

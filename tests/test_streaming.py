@@ -61,7 +61,9 @@ def test_daily_cost_counts_each_entry_once(replay, flat):
     days = defaultdict(set)
     for row in flat:
         if None not in (row["report_id"], row["start_time"], row["end_time"]):
-            entry = (row["total_billed_bytes"], row["total_slot_ms"], row["entry_id"], row["start_time"])
+            entry = (
+                row["total_billed_bytes"], row["total_slot_ms"], row["entry_id"], row["start_time"]
+            )
             days[row["report_id"], row["start_time"].date()].add(entry)
     expected = [
         {
@@ -73,7 +75,9 @@ def test_daily_cost_counts_each_entry_once(replay, flat):
         }
         for (report, day), entries in days.items()
     ]
-    assert_same_rows(replay(lambda _, stream, folder: jobs.total_daily_cost(stream, folder)), expected)
+    assert_same_rows(
+        replay(lambda _, stream, folder: jobs.total_daily_cost(stream, folder)), expected
+    )
 
 
 def test_new_metrics_are_those_the_catalogue_lacks(spark, replay, awkward, flat):
@@ -104,7 +108,9 @@ def test_late_views_move_popularity_back(replay, awkward):
     visits = [row for row in awkward.sql(extraction_sql.VIEWS) if row["viewer"] is not None]
     expected = []
     for key, rows in grouped(visits, lambda row: tuple(row[name] for name in listing)).items():
-        firsts = sorted(min(r["event_time"] for r in own) for own in grouped(rows, "viewer").values())
+        firsts = sorted(
+            min(r["event_time"] for r in own) for own in grouped(rows, "viewer").values()
+        )
         if len(firsts) >= 3:
             expected.append(dict(zip(listing, key), viewers=len(firsts), popular_since=firsts[2]))
     popular = replay(lambda stream, _, folder: views.track_popular_reports(stream, folder))
