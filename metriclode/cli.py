@@ -1,4 +1,4 @@
-"""Run one batch job over a data folder."""
+"""Run one job over a data folder."""
 
 from __future__ import annotations
 
@@ -24,6 +24,7 @@ from metriclode.plans import (
     mining,
     relations,
     steps,
+    streams,
     usage,
 )
 from metriclode.session import build_session
@@ -39,6 +40,7 @@ _MODULES = (
     usage,
     relations,
     learning,
+    streams,
     steps,
 )
 
@@ -63,6 +65,10 @@ def _model_client(factory: str) -> ModelClient:
     return ModelClient(pkgutil.resolve_name(factory))
 
 
+def _repeating(interval: str) -> streams.Feed:
+    return streams.Feed(every=interval)
+
+
 # The flag for each job parameter that the command line can set. A job offers only its own.
 _OPTIONS = {
     "output_dir": ("--output-dir", {"help": "where the job saves its tables and its progress"}),
@@ -71,6 +77,7 @@ _OPTIONS = {
     "emails": ("--owners", {"nargs": "*", "help": "owners' addresses, in place of owner_list"}),
     "sql_file": ("--sql-file", {"help": "a SQL template of your own"}),
     "max_items": ("--max-items", {"type": int, "help": "most metrics in one request"}),
+    "feed": ("--every", {"type": _repeating, "help": "keep running, such as every '5 minutes'"}),
     "client": (
         "--model",
         {"type": _model_client, "required": True, "help": "package.module:make_model"},

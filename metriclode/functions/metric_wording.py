@@ -19,6 +19,7 @@ _IDIOMS: Sequence[Rule] = (
     (r"\A(?: \( ARG1 \)| ONE2) / 1000\z", " ARG1 ONE2 , in thousands"),
     (r"\A(?: \( ARG1 \)| ONE2) / 1000000\z", " ARG1 ONE2 , in millions"),
     (r" sum \((?: sum \( ARG1 \)| ARG2) \) over(?= \( order ) ONE", " running total of ARG1 ARG2"),
+    (r" avg \( ONE1 / ONE2 \)", " average ratio of ONE1 to ONE2"),
     (r" over \( \)", " across all rows"),
     (r" over(?= \() ONE", " over a window of rows"),
     (rf" case when{_PERIODS_AGO} = 0 then PART2 end", " PART2 , NAME1 to date"),

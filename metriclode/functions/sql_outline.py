@@ -5,8 +5,8 @@ as hexadecimal digits, and with its depth written after each bracket::
 
     SUM(IF(r = 'a', x, 0)) AS y   ->   SUM("1"IF("2"r = '276127', x, 0)"2")"1" AS y
 
-Nothing in it can be mistaken for a keyword, and a back-reference finds the bracket that closes
-another, however deeply the statement nests.
+Nothing in it can be mistaken for a keyword, and a pattern finds the bracket that closes
+another by its depth, however deeply the statement nests.
 """
 
 from __future__ import annotations

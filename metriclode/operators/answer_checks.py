@@ -175,12 +175,12 @@ def ground_model_metrics(metrics: DataFrame, facts: DataFrame) -> DataFrame:
         table_claims(asked("project_name"), asked("dataset_name"), F.col("table_name")),
     )
     metric_key = ["prediction_id", "metric_no", "dashboard_id", "metric_id"]
-    listed = materialize(metrics.select(*metric_key, "project_name", "dataset_name", "table_name"))
     checked = skew_safe_join(
-        listed.select(*metric_key, F.inline(reported)),
+        metrics.select(*metric_key, F.inline(reported)),
         evidence.withColumn("confirmed", F.col("kind")),
         ["dashboard_id", "kind", "value"],
         "left",
+        costly=True,
     )
     flags = {"has_sql": "sql", "alias_found": "alias", "table_found": "table"}
     return checked.groupBy(*metric_key).agg(
@@ -195,7 +195,7 @@ def overlooked_metrics(usable: DataFrame, mined: DataFrame) -> DataFrame:
     alias = F.lower("metric_id").alias("alias")
     listed = explode_identified_metrics(newest).select("prediction_id", alias)
     return (
-        skew_safe_join(materialize(mined), answered, "report_id")
+        skew_safe_join(mined, answered, "report_id", costly=True)
         .select("*", alias)
         .join(listed, ["prediction_id", "alias"], "left_anti")
         .select(*mined.columns, "prediction_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,17 @@ from metriclode.sources.workspace import materialize, reusable
 _ROW_COUNTS = ["dashboard_rows", "metric_rows", "consolidated_rows"]
 
 
+def catalog_row_counts(catalog: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows each dashboard or domain has in each table of a catalogue."""
+
+    def keys(name: str, table: DataFrame) -> DataFrame:
+        key = "dashboard_id" if "dashboard_id" in table.columns else "business_domain"
+        return table.select(F.lit(name).alias("output_table"), F.col(key).alias("request_key"))
+
+    rows = reduce(DataFrame.unionByName, (keys(name, table) for name, table in catalog.items()))
+    return rows.groupBy("output_table", "request_key").agg(F.count("*").alias("row_count"))
+
+
 def _rows_per_dashboard(
     dashboards: DataFrame, metrics: DataFrame, consolidated: DataFrame
 ) -> DataFrame:

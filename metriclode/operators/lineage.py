@@ -41,21 +41,18 @@ def upstream_table_lineage(reads: DataFrame) -> DataFrame:
     feeds = reads.where(~F.col("is_report")).select(
         F.col("reader").alias("origin"), F.col("source_table").alias("reaches")
     )
-    direct = reads.where("is_report").select(F.col("reader").alias("report_id"), "source_table")
-    indirect = skew_safe_join(
-        direct.withColumnRenamed("source_table", "origin"), shortest_paths(feeds), "origin"
-    ).select("report_id", F.col("reaches").alias("source_table"), "depth")
-    upstream = (
-        direct.withColumn("depth", F.lit(0))
-        .unionByName(indirect)
-        .groupBy("report_id", "source_table")
-        .agg(F.min("depth").alias("depth"))
+    direct = reads.where("is_report").select(
+        F.col("reader").alias("report_id"), F.col("source_table").alias("origin")
+    )
+    itself = direct.select("origin", F.col("origin").alias("reaches"), F.lit(0).alias("depth"))
+    filled = feeds.select(F.col("origin").alias("reaches"), F.lit(False).alias("is_origin"))
+    chains = skew_safe_join(
+        shortest_paths(feeds).unionByName(itself.distinct()), filled.distinct(), "reaches", "left"
     )
-    filled = feeds.select(F.col("origin").alias("source_table"), F.lit(False).alias("is_origin"))
     return (
-        skew_safe_join(upstream, filled.distinct(), "source_table", "left")
-        .select("report_id", "source_table", "depth", "is_origin")
-        .fillna({"is_origin": True})
+        skew_safe_join(direct, chains.fillna({"is_origin": True}), "origin")
+        .groupBy("report_id", F.col("reaches").alias("source_table"))
+        .agg(F.min("depth").alias("depth"), F.bool_and("is_origin").alias("is_origin"))
     )
 
 

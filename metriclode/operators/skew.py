@@ -36,17 +36,25 @@ def skew_safe_join(
     on: str | Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key of ``facts`` overloads a task.
 
     If either side is small enough to broadcast, this is a plain join. Otherwise the keys of
     ``facts`` are counted first. The rows of each hot key are spread over as many salts as it needs,
-    and only the lookup rows of hot keys are repeated. The salt is a hash of ``spread_by`` (all
-    columns by default), so a retried task sends every row the same way.
+    and only the lookup rows of hot keys are repeated. Both sides are shuffled afresh, so adaptive
+    execution can still split what no hash can, such as a flood of identical rows.
+
+    Args:
+        spread_by: The columns, all by default, whose hash is the salt. A retried task therefore
+            sends every row the same way.
+        costly: Store ``facts`` before counting its keys, instead of computing it twice.
     """
     key = [on] if isinstance(on, str) else list(on)
     if is_small(lookup) or is_small(facts):
         return facts.join(lookup, key, how)
+    if costly:
+        facts = materialize(facts)
     hot = materialize(hot_keys(facts, key))
     if hot.isEmpty():
         return facts.join(lookup, key, how)

@@ -75,8 +75,11 @@ def statement_facts(jobs: DataFrame) -> DataFrame:
 
 
 def shared_facts(facts: DataFrame, *names: str) -> DataFrame:
-    """Read the SQL once and store the named facts, for jobs that use them several times."""
-    return materialize(facts.select("report_id", "log_rows", *names))
+    """Read the SQL once and store the named facts, for jobs that use them several times.
+
+    Statements with equal facts, such as one chart run for different dates, become one row.
+    """
+    return materialize(facts.groupBy("report_id", *names).agg(F.sum("log_rows").alias("log_rows")))
 
 
 def canonicalize_queries(jobs: DataFrame) -> DataFrame:

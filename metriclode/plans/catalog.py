@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode import schemas
 from metriclode.functions.sql_outline import first_aggregate, sql_outline
 from metriclode.functions.sql_text import is_well_formed
 from metriclode.operators import answers, reports, requests, rule_catalog
+from metriclode.operators.catalog_checks import catalog_row_counts
 from metriclode.operators.catalog_updates import one_row_per_dashboard
 from metriclode.operators.inference import ModelClient
 from metriclode.operators.responders import (
@@ -53,11 +53,8 @@ def build_metric_catalog(
     """
     views, jobs = load_logs(spark, data_dir, settings)
     popular = reports.popular_listings(views, settings).select("report_id")
-    texts = skew_safe_join(
-        jobs.select("report_id", "query_text"), popular, "report_id", "left_semi"
-    )
     catalog = rule_catalog.build_metric_catalog(
-        report_statements(texts),
+        skew_safe_join(report_statements(jobs), popular, "report_id", "left_semi", costly=True),
         reusable(reports.report_names(views)),
         read_table(spark, data_dir, "domain_keywords"),
         settings.min_core_dashboards,
@@ -163,17 +160,6 @@ def _run_stage(
     return tables
 
 
-def catalog_row_counts(catalog: Catalog) -> DataFrame:
-    """How many rows each dashboard or domain has in each table of a catalogue."""
-
-    def keys(name: str, table: DataFrame) -> DataFrame:
-        key = "dashboard_id" if "dashboard_id" in table.columns else "business_domain"
-        return table.select(F.lit(name).alias("output_table"), F.col(key).alias("request_key"))
-
-    rows = reduce(DataFrame.unionByName, (keys(name, table) for name, table in catalog.items()))
-    return rows.groupBy("output_table", "request_key").agg(F.count("*").alias("row_count"))
-
-
 def run_catalog_stages(
     spark: SparkSession,
     data_dir: str,
@@ -237,15 +223,14 @@ def analyze_owner_reports(
     )
     write_stage_outputs(answers.stage_tables(newest, IDENTIFICATION), folder)
 
-    totals = Observation()
-    observed = _report_outcomes(batch, newest).observe(
-        totals,
+    outcomes = save_table(_report_outcomes(batch, newest), join_path(folder, "report_outcomes"))
+    totals = outcomes.agg(
         F.count("*").alias("requests"),
         F.count("prediction_id").alias("answers"),
         F.coalesce(F.sum("metric_count"), F.lit(0)).alias("metrics"),
     )
-    outcomes = save_table(observed, join_path(folder, "report_outcomes"))
-    _log.info("%(requests)d requests, %(answers)d answers, %(metrics)d metrics", totals.get)
+    write_csv(totals, join_path(folder, "run_summary"))
+    _log.info("%d requests, %d answers, %d metrics", *totals.first())
     return outcomes
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.operators import catalog_checks, catalog_updates, consolidation, standardization
@@ -121,13 +123,14 @@ def upsert_dashboards(
 def merge_metric_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored metrics of re-analysed dashboards, and save a log of the changes."""
+    """Replace the stored metrics of re-analysed dashboards, and add the changes to a log."""
     saved = catalog_updates.metric_entries(read_table(spark, data_dir, "saved_metrics"))
     folder = output_folder(spark, output_dir, "metric-merge")
     key = catalog_updates.METRIC_ENTRY_KEY
     table = _seeded_table(saved, join_path(folder, "stored_metrics"), key)
     listed = catalog_updates.newest_listed_metrics(load_usable(spark, data_dir, IDENTIFICATION))
     changes = catalog_updates.metric_changes(table.read(), listed)
-    logged = save_table(changes, join_path(folder, "metric_changes"))
+    this_merge = datetime.now(UTC).strftime("merged_at=%Y%m%dT%H%M%S%f")
+    logged = save_table(changes, join_path(folder, "metric_changes", this_merge))
     catalog_updates.apply_metric_changes(table, logged)
     return logged

@@ -131,12 +131,12 @@ def watch_new_metrics(
 
     def apply(batch: DataFrame, tag: str) -> None:
         texts = batch.groupBy("report_id", "query_text").agg(*span("received_at", "received_at"))
-        mined = metric_sightings(with_facts(texts)).groupBy(*key).agg(
-            *span("first_seen", "last_seen")
+        flagged = skew_safe_join(texts, listed, "report_id", "left").fillna(True)
+        sightings = metric_sightings(with_facts(flagged))
+        mined = sightings.groupBy(*key).agg(
+            *span("first_seen", "last_seen"), F.bool_or("report_is_new").alias("report_is_new")
         )
-        unknown = mined.join(known, key, "left_anti")
-        flagged = skew_safe_join(unknown, listed, "report_id", "left").fillna(True)
-        findings.merge(flagged, widen, tag, near=batch.select("report_id"))
+        findings.merge(mined.join(known, key, "left_anti"), widen, tag, near=batch[["report_id"]])
 
     texts = filter_labelled_jobs(deliveries).select("report_id", "query_text", "received_at")
     return RunningJob(for_each_batch(texts, apply, folder, every), findings.read)

@@ -2,6 +2,7 @@
 
 import inspect
 
+import pyarrow.parquet as pq
 import pytest
 
 from metriclode.cli import JOBS
@@ -13,13 +14,17 @@ FIXED_ROWS = {"extraction_funnel": 7, "domain_monthly_cost": 1}
 
 @pytest.fixture(scope="module")
 def empty(tiny, tmp_path_factory):
-    emptied = {name: [] for name in TABLES if name != "prompt_templates"}
-    return tiny.copy_with(tmp_path_factory.mktemp("empty"), **emptied)
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        table, location = tiny.arrow(name), folder / f"{name}.parquet"
+        location.mkdir()
+        pq.write_table(table if name == "prompt_templates" else table[:0], location / "0.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables(spark, empty, name):
     needs_model = "client" in inspect.signature(JOBS[name]).parameters
-    result = JOBS[name](spark, empty.dir, *[ModelClient(lambda: str)] * needs_model)
+    result = JOBS[name](spark, empty, *[ModelClient(lambda: str)] * needs_model)
     assert "void" not in result.schema.simpleString()
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)

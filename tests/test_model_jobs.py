@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from metriclode.operators import inference, responders
+from metriclode.operators.catalog_checks import catalog_row_counts
 from metriclode.operators.inference import ModelClient
 from metriclode.plans import batches, catalog, extraction_sql
 from metriclode.sources.tables import read_table
@@ -177,7 +178,7 @@ def test_a_resumed_run_skips_its_finished_stages(spark, tiny, tmp_path):
         catalog.run_model_stages(spark, tiny.dir, respond, str(tmp_path), run_id="july")
     tables = catalog.run_model_stages(spark, tiny.dir, respond, str(tmp_path), run_id="july")
     assert stages == ["identification", "consolidation", "consolidation", "standardization"]
-    assert_same_rows(catalog.catalog_row_counts(tables), expected_row_counts(tiny))
+    assert_same_rows(catalog_row_counts(tables), expected_row_counts(tiny))
     for name, table in tables.items():
         assert len(read_csv_folder(tmp_path / "july" / name)) == table.count()
 

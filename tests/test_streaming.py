@@ -6,11 +6,9 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from metriclode.plans import extraction_sql
-from metriclode.sources.tables import read_table, read_view_log
-from metriclode.streaming import jobs, runner, views
+from metriclode.plans import extraction_sql, streams
 from tests.plain_sql import statement
-from tests.support import assert_same_rows, grouped
+from tests.support import assert_same_rows, configured, grouped, rows_of
 
 
 @pytest.fixture
@@ -19,23 +17,20 @@ def replay(spark, awkward, tmp_path):
 
     def land(part: int) -> None:
         for name in ("view_log", "job_log"):
-            table = awkward.arrow(name)
-            (tmp_path / name).mkdir(exist_ok=True)
+            table, folder = awkward.arrow(name), tmp_path / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
             rows = list(range(part, len(table), 2))[::-1]
-            pq.write_table(table.take(rows), tmp_path / name / f"{part}.parquet")
-
-    def run(start):
-        def drain():
-            view_stream = runner.stream_views(spark, tmp_path / "view_log")
-            job_stream = runner.stream_jobs(spark, tmp_path / "job_log")
-            return start(view_stream, job_stream, str(tmp_path / "job")).drain()
+            pq.write_table(table.take(rows), folder / f"{part}.parquet")
 
+    def run(job):
+        arguments = {"output_dir": str(tmp_path / "job"), "feed": streams.Feed(str(tmp_path))}
         land(1)
-        drain()
+        job(spark, awkward.dir, **arguments)
         for finished in (tmp_path / "job" / "checkpoint" / "commits").iterdir():
             finished.unlink()
         land(0)
-        return drain()
+        with configured(spark, awkward.config):
+            return rows_of(job(spark, awkward.dir, **arguments))
 
     return run
 
@@ -48,13 +43,11 @@ def flat(awkward):
 def test_ingest_keeps_each_entrys_first_delivery(replay, flat):
     deliveries = grouped(flat, "entry_id").values()
     expected = [min(rows, key=lambda row: row["received_at"]) for rows in deliveries]
-    assert_same_rows(replay(lambda _, stream, folder: jobs.ingest_jobs(stream, folder)), expected)
+    assert_same_rows(replay(streams.stream_job_ingest), expected)
 
 
-def test_streamed_sample_equals_the_batch_sample(spark, replay, awkward):
-    view_log = read_view_log(spark, awkward.dir)
-    sample = replay(lambda _, stream, folder: jobs.sample_reports(stream, view_log, folder))
-    assert_same_rows(sample, awkward.sql(extraction_sql.SAMPLED_JOBS))
+def test_streamed_sample_equals_the_batch_sample(replay, awkward):
+    assert_same_rows(replay(streams.stream_report_sample), awkward.sql(extraction_sql.SAMPLED_JOBS))
 
 
 def test_daily_cost_counts_each_entry_once(replay, flat):
@@ -75,12 +68,10 @@ def test_daily_cost_counts_each_entry_once(replay, flat):
         }
         for (report, day), entries in days.items()
     ]
-    assert_same_rows(
-        replay(lambda _, stream, folder: jobs.total_daily_cost(stream, folder)), expected
-    )
+    assert_same_rows(replay(streams.stream_daily_report_cost), expected)
 
 
-def test_new_metrics_are_those_the_catalogue_lacks(spark, replay, awkward, flat):
+def test_new_metrics_are_those_the_catalogue_lacks(replay, awkward, flat):
     saved, seen = grouped(awkward.rows("saved_metrics"), "dashboard_id"), defaultdict(list)
     for row in flat:
         report, sql = row["report_id"], statement(row["query_text"])
@@ -98,9 +89,7 @@ def test_new_metrics_are_those_the_catalogue_lacks(spark, replay, awkward, flat)
         }
         for (report, core), times in seen.items()
     ]
-    catalogue = read_table(spark, awkward.dir, "saved_metrics")
-    findings = replay(lambda _, stream, folder: jobs.watch_new_metrics(stream, catalogue, folder))
-    assert_same_rows(findings, expected)
+    assert_same_rows(replay(streams.stream_new_metrics), expected)
 
 
 def test_late_views_move_popularity_back(replay, awkward):
@@ -113,8 +102,7 @@ def test_late_views_move_popularity_back(replay, awkward):
         )
         if len(firsts) >= 3:
             expected.append(dict(zip(listing, key), viewers=len(firsts), popular_since=firsts[2]))
-    popular = replay(lambda stream, _, folder: views.track_popular_reports(stream, folder))
-    assert_same_rows(popular, expected)
+    assert_same_rows(replay(streams.stream_popular_reports), expected)
 
 
 def test_views_and_jobs_match_whichever_comes_first(replay, awkward, flat):
@@ -129,4 +117,4 @@ def test_views_and_jobs_match_whichever_comes_first(replay, awkward, flat):
         if timedelta(0) <= job["start_time"] - view["event_time"] <= timedelta(seconds=60)
     }
     expected = [dict(zip(("event_id", "entry_id", "report_id", "event_time"), m)) for m in matches]
-    assert_same_rows(replay(views.match_views_to_jobs), expected)
+    assert_same_rows(replay(streams.stream_view_job_matches), expected)
