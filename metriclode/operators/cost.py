@@ -162,7 +162,7 @@ def metric_cost(deliveries: DataFrame) -> DataFrame:
         .agg(*charge_columns())
     )
     cores = F.array_distinct("metric_items.metric_sql_core")
-    shares = with_computed(with_facts(texts), cores=cores).withColumn(
+    shares = with_computed(with_facts(texts, "metric_items"), cores=cores).withColumn(
         "share", F.try_divide(F.col("billed_bytes").cast("decimal(26, 0)"), F.size("cores"))
     )
     return (

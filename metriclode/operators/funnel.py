@@ -33,8 +33,7 @@ def extraction_funnel(
 
 def _grade(views: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     popular, users = sampling.popular_and_known(views, settings)
-    listing_count = F.lit(1).cast("long") if settings.dedupe_reports else F.count("*")
-    listings = popular.groupBy("report_id").agg(listing_count.alias("listings"))
+    listings = popular.groupBy("report_id").agg(F.count("*").alias("listings"))
     known = users.withColumn("is_known", F.lit(True))
     with_user = sampling.join_users(jobs, known, settings.fold_case, "left")
     last_step = (

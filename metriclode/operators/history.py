@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metriclode.functions.audit import DAY, period_number
+from metriclode.functions.audit import HOUR, period_number
 from metriclode.functions.columns import let
 from metriclode.operators.jobs import report_jobs
 from metriclode.operators.metrics import metric_sightings
@@ -16,7 +16,7 @@ _METRIC = ["report_id", "metric_id"]
 _CORE = "metric_sql_core"
 
 
-def metric_definition_history(deliveries: DataFrame, period_length: int = DAY) -> DataFrame:
+def metric_definition_history(deliveries: DataFrame, period_length: int = HOUR) -> DataFrame:
     """One row per stretch of time in which a dashboard's metric kept the same calculation.
 
     A busy metric's jobs are never sorted in one task. Runs of equal calculations are found within
@@ -50,7 +50,7 @@ def _sightings(deliveries: DataFrame) -> DataFrame:
 
     jobs = report_jobs(deliveries, "start_time", "query_text").dropna(subset="start_time")
     metrics = let(F.sort_array("metrics"), first_of_each_alias)
-    return metric_sightings(with_facts(jobs).withColumn("metrics", metrics))
+    return metric_sightings(with_facts(jobs, "metrics").withColumn("metrics", metrics))
 
 
 def _runs_within_periods(sightings: DataFrame, period_length: int) -> DataFrame:

@@ -47,7 +47,7 @@ class ModelClient:
         threads: Calls in flight per task. Above 1 the model must be thread-safe.
         attempts: Tries per request before it counts as failed.
         retry_seconds: The wait before the second try, which doubles with each further one.
-        wave_size: Requests after which a restartable batch stores its answers.
+        wave_size: Requests per task after which a restartable batch stores its answers.
     """
 
     make_model: Callable[[], Model]
@@ -55,7 +55,7 @@ class ModelClient:
     threads: int = 1
     attempts: int = 1
     retry_seconds: float = 1.0
-    wave_size: int = 100_000
+    wave_size: int = 2_000
 
 
 def unpack_requests(requests: DataFrame) -> DataFrame:
@@ -99,12 +99,15 @@ def _caller(client: ModelClient) -> Callable[[_Batches], _Batches]:
     return call
 
 
+def _tasks(requests: DataFrame, client: ModelClient) -> int:
+    return client.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
+
 def _call_model(requests: DataFrame, client: ModelClient) -> DataFrame:
     schema = StructType(list(requests.drop(*_CALL_COLUMNS).schema))
     for name in _OUTCOME_COLUMNS:
         schema.add(name, "string")
-    tasks = client.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks).mapInArrow(_caller(client), schema)
+    return requests.repartition(_tasks(requests, client)).mapInArrow(_caller(client), schema)
 
 
 def batch_infer(requests: DataFrame, client: ModelClient, path: str) -> DataFrame:
@@ -132,7 +135,7 @@ def infer_in_waves(
     # Sorted by lot, the stored copy lets each wave skip the pages of all others.
     drawn = requests.withColumn("_lot", F.pmod(F.xxhash64(*key), F.lit(_LOTS)))
     pending = materialize(drawn.sortWithinPartitions("_lot"))
-    waves = math.ceil(pending.count() / client.wave_size)
+    waves = math.ceil(pending.count() / (client.wave_size * _tasks(requests, client)))
     for wave in range(waves):
         in_wave = F.col("_lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1)
         table.upsert(_call_model(pending.where(in_wave).drop("_lot"), client))

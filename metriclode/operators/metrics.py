@@ -1,6 +1,6 @@
 """Metrics and source tables, mined from statement facts without a model.
 
-The ``facts`` arguments are rows of :func:`metriclode.operators.statements.statement_facts`.
+``facts`` arguments come from :func:`metriclode.operators.statements.with_facts`.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from metriclode.operators.statements import with_well_formed
 from metriclode.sources.workspace import materialize
 
 METRIC_KEY = ["report_id", "metric_id", "metric_sql_core"]
+METRIC_SQL_FACTS = ["metric_items", "sources", "reads_whole_table"]
 
 
 def metric_sightings(facts: DataFrame, found_in: str = "metrics") -> DataFrame:

@@ -11,7 +11,7 @@ from metriclode.functions.sql_tables import table_path_pieces
 from metriclode.operators import consolidation, metrics, standardization
 from metriclode.operators.dashboards import SUMMARY_FACTS, summarize_dashboards
 from metriclode.operators.skew import skew_safe_join
-from metriclode.operators.statements import shared_facts, with_facts
+from metriclode.operators.statements import shared_facts
 from metriclode.settings import DEFAULTS
 from metriclode.sources.workspace import materialize
 
@@ -27,7 +27,7 @@ def build_metric_catalog(
     The SQL is read once. The tables have the names and main columns of those that a model fills.
     """
     extra_facts = ["metric_items", "is_risky", "reads_whole_table"]
-    facts = shared_facts(with_facts(statements), *SUMMARY_FACTS, *extra_facts)
+    facts = shared_facts(statements, *SUMMARY_FACTS, *extra_facts)
     summaries = materialize(summarize_dashboards(facts, names, keywords))
     dashboards = summaries.select("dashboard_id", "dashboard_name", "business_domain")
     summarized = skew_safe_join(

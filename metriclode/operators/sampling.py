@@ -38,7 +38,12 @@ def popular_and_known(
 ) -> tuple[DataFrame, DataFrame]:
     """The popular listings, limited to those of ``owners`` if given, and their viewers."""
     popular = reports.filter_by_owners(reusable(reports.popular_listings(views, settings)), owners)
-    return popular, reusable(reports.known_users(views, popular))
+    users = reusable(reports.known_users(views, popular))
+    return _first_listings(popular, 1) if settings.dedupe_reports else popular, users
+
+
+def _first_listings(popular: DataFrame, count: int) -> DataFrame:
+    return top_per_group(popular, ["report_id"], ["asset_title", "asset_owner"], count).drop("rank")
 
 
 def join_users(jobs: DataFrame, users: DataFrame, fold_case: bool, how: str) -> DataFrame:
@@ -110,13 +115,8 @@ def sample_pairs(jobs: DataFrame, popular: DataFrame, settings: Settings = DEFAU
     """
     size = settings.sample_size
     first_jobs = sample_per_report(jobs.withColumn("sample_key", sample_key(settings)), size)
-    first_labels = top_per_group(
-        _report_labels(popular),
-        ["report_id"],
-        ["report_name", "asset_owner"],
-        1 if settings.dedupe_reports else size,
-    )
-    return sample_per_report(first_jobs.join(first_labels.drop("rank"), "report_id"), size)
+    first_labels = _report_labels(_first_listings(popular, size))
+    return sample_per_report(first_jobs.join(first_labels, "report_id"), size)
 
 
 def project_sampled_jobs(pairs: DataFrame) -> DataFrame:

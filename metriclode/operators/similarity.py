@@ -99,7 +99,7 @@ def _similar_sets(sets: DataFrame, min_similarity: float, min_shared: int) -> Da
         return ranked.select(F.col("set_id").alias(name), "element")
 
     return (
-        skew_safe_join(candidates, elements_of("set_a"), "set_a")
+        skew_safe_join(elements_of("set_a"), candidates, "set_a")
         .join(elements_of("set_b"), ["set_b", "element"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_count"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from metriclode.functions.columns import null_safe_join
 from metriclode.sources.workspace import is_small, materialize
 
+# Salts land in random partitions, so several small ones per partition even out better than one.
+_SALTS_PER_PARTITION = 8
+
 
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over all cores, ahead of costly work on each row."""
@@ -24,10 +27,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     There are fewer such keys than twice the number of shuffle partitions, whatever the data.
     """
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    salts = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * slices)
-    return counts.select(*key, salts.alias("_salts")).where(F.col("_salts") > 1)
+    filled = F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * partitions
+    salts = F.least(F.ceil(filled * _SALTS_PER_PARTITION), "_rows")
+    return counts.where(filled > 0.5).select(*key, salts.alias("_salts"))
 
 
 def skew_safe_join(
@@ -42,12 +46,12 @@ def skew_safe_join(
 
     If either side is small enough to broadcast, this is a plain join. Otherwise the keys of
     ``facts`` are counted first. The rows of each hot key are spread over as many salts as it needs,
-    and only the lookup rows of hot keys are repeated. Both sides are shuffled afresh, so adaptive
-    execution can still split what no hash can, such as a flood of identical rows.
+    and only the lookup rows of hot keys are repeated.
 
     Args:
-        spread_by: The columns, all by default, whose hash is the salt. A retried task therefore
-            sends every row the same way.
+        spread_by: The columns, all by default, that are hashed into the salt. So is the number of
+            a row's input partition, which spreads even a flood of identical rows. Neither depends
+            on row order, so a retried task sends every row the same way.
         costly: Store ``facts`` before counting its keys, instead of computing it twice.
     """
     key = [on] if isinstance(on, str) else list(on)
@@ -64,7 +68,8 @@ def skew_safe_join(
         return tagged.withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(*(spread_by or facts.columns)), salts))
+    row_hash = F.xxhash64(F.spark_partition_id(), *(spread_by or facts.columns))
+    spread = salted(facts, F.pmod(row_hash, salts))
     repeated = salted(lookup.dropna(subset=key), F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
 

@@ -6,7 +6,9 @@ The count is a partial aggregation, which also keeps a hot statement or report o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions import sql_outline
@@ -18,6 +20,18 @@ from metriclode.operators.skew import top_per_group
 from metriclode.settings import DEFAULTS
 from metriclode.sources.workspace import materialize
 
+_FROM_TEXT = {"sources": source_tables, "query_shape": query_shape}
+_FROM_OUTLINE = {
+    "metric_items": sql_outline.named_metrics,
+    "functions": sql_outline.called_functions,
+    "joins": partial(sql_outline.keyword_count, keyword="join"),
+    "windows": partial(sql_outline.keyword_count, keyword="over"),
+    "whens": partial(sql_outline.keyword_count, keyword="when"),
+    "date_units": sql_outline.date_units,
+    "is_risky": sql_outline.has_risky_pattern,
+    "reads_whole_table": sql_outline.reads_whole_table,
+}
+
 
 def report_statements(jobs: DataFrame) -> DataFrame:
     """One row per report and text that it ran, with the number of ``log_rows``."""
@@ -35,10 +49,8 @@ def readable(statements: DataFrame) -> DataFrame:
     return with_well_formed(statements).where("well_formed").drop("well_formed")
 
 
-def with_facts(statements: DataFrame) -> DataFrame:
-    """Keep the well-formed statements and add everything that can be read from each.
-
-    Spark computes only the facts that are used later:
+def with_facts(statements: DataFrame, *names: str) -> DataFrame:
+    """Keep the well-formed statements, and add the named facts about each.
 
     - ``metrics``: distinct records of ``metric_id`` and ``metric_sql_core``;
     - ``metric_items``: the same with ``nested_column``, once per SELECT item;
@@ -47,38 +59,25 @@ def with_facts(statements: DataFrame) -> DataFrame:
     - ``date_units``, ``is_risky``, ``reads_whole_table`` and ``query_shape``.
     """
     text, outline = F.col("query_text"), F.col("_outline")
-    facts = {
-        "metric_items": sql_outline.named_metrics(outline),
-        "sources": source_tables(text),
-        "functions": sql_outline.called_functions(outline),
-        "joins": sql_outline.keyword_count(outline, "join"),
-        "windows": sql_outline.keyword_count(outline, "over"),
-        "whens": sql_outline.keyword_count(outline, "when"),
-        "date_units": sql_outline.date_units(outline),
-        "is_risky": sql_outline.has_risky_pattern(outline),
-        "reads_whole_table": sql_outline.reads_whole_table(outline),
-        "query_shape": query_shape(text),
-    }
-    metrics = F.transform("metric_items", lambda item: item.dropFields("nested_column"))
-    return (
-        readable(statements)
-        .withColumn("_outline", sql_outline.sql_outline(text))
-        .withColumns(facts)
-        .withColumn("metrics", F.array_distinct(metrics))
-        .drop("_outline")
-    )
 
+    def read(name: str) -> Column:
+        return _FROM_TEXT[name](text) if name in _FROM_TEXT else _FROM_OUTLINE[name](outline)
 
-def statement_facts(jobs: DataFrame) -> DataFrame:
-    """:func:`with_facts` for every distinct statement of every report."""
-    return with_facts(report_statements(jobs))
+    direct = ["metric_items" if name == "metrics" else name for name in names]
+    outlined = readable(statements).withColumn("_outline", sql_outline.sql_outline(text))
+    facts = outlined.withColumns({name: read(name) for name in dict.fromkeys(direct)})
+    if "metrics" in names:
+        metrics = F.transform("metric_items", lambda item: item.dropFields("nested_column"))
+        facts = facts.withColumn("metrics", F.array_distinct(metrics))
+    return facts.select(*statements.columns, *names)
 
 
-def shared_facts(facts: DataFrame, *names: str) -> DataFrame:
+def shared_facts(statements: DataFrame, *names: str) -> DataFrame:
     """Read the SQL once and store the named facts, for jobs that use them several times.
 
     Statements with equal facts, such as one chart run for different dates, become one row.
     """
+    facts = with_facts(statements, *names)
     return materialize(facts.groupBy("report_id", *names).agg(F.sum("log_rows").alias("log_rows")))
 
 

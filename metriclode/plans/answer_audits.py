@@ -30,16 +30,16 @@ def ground_model_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Catch made-up metrics and tables by comparing them with the SQL that really ran."""
-    return answer_checks.ground_model_metrics(
-        _listed_metrics(spark, data_dir), load_facts(spark, data_dir, settings)
-    )
+    facts = load_facts(spark, data_dir, settings, "metric_items", "sources")
+    return answer_checks.ground_model_metrics(_listed_metrics(spark, data_dir), facts)
 
 
 def overlooked_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the metrics that dashboards really run but that the model left out of its answer."""
-    mined = identify_metrics(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, "metrics")
+    mined = identify_metrics(facts)
     return answer_checks.overlooked_metrics(load_usable(spark, data_dir, IDENTIFICATION), mined)
 
 

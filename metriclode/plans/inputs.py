@@ -38,9 +38,14 @@ def load_sample(
     return sampling.sample_popular_report_jobs(views, deliveries, settings, owners)
 
 
-def load_facts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """What each report's distinct statements hold."""
-    return statements.statement_facts(load_jobs(spark, data_dir, settings))
+def load_statements(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Each report's distinct statements, with the number of their log rows."""
+    return statements.report_statements(load_jobs(spark, data_dir, settings))
+
+
+def load_facts(spark: SparkSession, data_dir: str, settings: Settings, *names: str) -> DataFrame:
+    """The well-formed statements, with the named facts about each."""
+    return statements.with_facts(load_statements(spark, data_dir, settings), *names)
 
 
 def load_predictions(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from metriclode.learning import (
 )
 from metriclode.learning.models import training_rows
 from metriclode.learning.topics import discover_topics
+from metriclode.operators.dashboards import COMPLEXITY_FACTS
 from metriclode.plans.inputs import load_facts, load_jobs, load_saved_catalog
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.filesystem import join_path
@@ -60,9 +61,8 @@ def learn_complexity_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn to score a dashboard's logged SQL as the model did."""
-    examples = complexity_score.examples(
-        load_facts(spark, data_dir, settings), read_table(spark, data_dir, "saved_metrics")
-    )
+    facts = load_facts(spark, data_dir, settings, *COMPLEXITY_FACTS)
+    examples = complexity_score.examples(facts, read_table(spark, data_dir, "saved_metrics"))
     path = _model_path(spark, output_dir, "complexity_score")
     return complexity_score.predict(complexity_score.fit(training_rows(examples), path), examples)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metriclode.operators import dashboards, history, metrics, statements
 from metriclode.operators.jobs import filter_labelled_jobs
 from metriclode.operators.reports import report_names
-from metriclode.plans.inputs import load_facts, load_jobs, load_sample, load_views
+from metriclode.plans.inputs import load_facts, load_jobs, load_sample, load_statements, load_views
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.tables import read_table
 from metriclode.sources.workspace import reusable
@@ -24,7 +24,7 @@ def sample_query_shapes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pick each report's most frequent statements that differ in more than their values."""
-    facts = load_facts(spark, data_dir, settings)
+    facts = load_facts(spark, data_dir, settings, "query_shape")
     return statements.sample_query_shapes(facts, settings.sample_size)
 
 
@@ -32,7 +32,8 @@ def identify_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every distinct metric variant that each dashboard computes."""
-    return metrics.identify_metrics(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, "metrics")
+    return metrics.identify_metrics(facts)
 
 
 def assign_base_metric(
@@ -53,7 +54,8 @@ def flag_governance_issues(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Label each metric as hard-coded logic, an anti-pattern, or free of issues."""
-    return metrics.flag_governance_issues(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, "metrics", "is_risky")
+    return metrics.flag_governance_issues(facts)
 
 
 def hardcoded_value_inventory(
@@ -67,14 +69,16 @@ def build_metric_sql(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write a stand-alone query for each metric against its primary table."""
-    return metrics.build_metric_sql(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, *metrics.METRIC_SQL_FACTS)
+    return metrics.build_metric_sql(facts)
 
 
 def extract_source_tables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the warehouse tables that each dashboard reads."""
-    return metrics.extract_source_tables(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, "sources")
+    return metrics.extract_source_tables(facts)
 
 
 def classify_business_domain(
@@ -93,22 +97,25 @@ def score_complexity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score each dashboard's SQL from 1 to 10 by its functions, joins, windows and CASE logic."""
-    return dashboards.score_complexity(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, *dashboards.COMPLEXITY_FACTS)
+    return dashboards.score_complexity(facts)
 
 
 def infer_date_grain(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the time grain that each dashboard's SQL uses most."""
-    return dashboards.infer_date_grain(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, "date_units")
+    return dashboards.infer_date_grain(facts)
 
 
 def summarize_dashboards(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Summarize each dashboard's sources, domain, grain, metrics and scores."""
+    counted = load_statements(spark, data_dir, settings)
     return dashboards.summarize_dashboards(
-        statements.shared_facts(load_facts(spark, data_dir, settings), *dashboards.SUMMARY_FACTS),
+        statements.shared_facts(counted, *dashboards.SUMMARY_FACTS),
         reusable(report_names(load_views(spark, data_dir, settings))),
         read_table(spark, data_dir, "domain_keywords"),
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.operators import lineage, relations
-from metriclode.operators.metrics import build_metric_sql
+from metriclode.operators.metrics import METRIC_SQL_FACTS, build_metric_sql
 from metriclode.operators.reports import report_directory
-from metriclode.operators.statements import report_statements
-from metriclode.plans.inputs import load_facts, load_jobs, load_views
+from metriclode.plans.inputs import load_facts, load_jobs, load_statements, load_views
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.tables import read_table
 
@@ -17,7 +16,7 @@ def near_duplicate_dashboards(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_similarity: float = 0.7
 ) -> DataFrame:
     """Find the pairs of dashboards that compute nearly the same metrics from the same tables."""
-    metric_sql = build_metric_sql(load_facts(spark, data_dir, settings))
+    metric_sql = build_metric_sql(load_facts(spark, data_dir, settings, *METRIC_SQL_FACTS))
     return relations.near_duplicate_dashboards(metric_sql, min_similarity)
 
 
@@ -25,7 +24,7 @@ def redundant_dashboards(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the dashboards that could be retired because a more viewed one computes the same."""
-    metric_sql = build_metric_sql(load_facts(spark, data_dir, settings))
+    metric_sql = build_metric_sql(load_facts(spark, data_dir, settings, *METRIC_SQL_FACTS))
     directory = report_directory(load_views(spark, data_dir, settings))
     return relations.redundant_dashboards(metric_sql, directory)
 
@@ -34,7 +33,7 @@ def report_copy_families(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group the dashboards that descend from one another, by the chart queries they still share."""
-    return relations.report_copy_families(report_statements(load_jobs(spark, data_dir, settings)))
+    return relations.report_copy_families(load_statements(spark, data_dir, settings))
 
 
 def metric_families(spark: SparkSession, data_dir: str) -> DataFrame:

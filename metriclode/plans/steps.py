@@ -162,7 +162,7 @@ def data_source_lists(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each dashboard's source tables as one text."""
-    facts = inputs.load_facts(spark, data_dir, settings)
+    facts = inputs.load_facts(spark, data_dir, settings, "sources")
     return dashboards.list_data_sources(metrics.extract_source_tables(facts))
 
 
@@ -170,7 +170,7 @@ def consolidation_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How much each dashboard would gain from merging its mined metric variants."""
-    mined = metrics.identify_metrics(inputs.load_facts(spark, data_dir, settings))
+    mined = metrics.identify_metrics(inputs.load_facts(spark, data_dir, settings, "metrics"))
     return dashboards.score_consolidation(metrics.assign_base_metric(mined))
 
 

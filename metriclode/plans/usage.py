@@ -10,7 +10,7 @@ from metriclode.operators import cost, sketches, usage
 from metriclode.operators.metrics import identify_metrics
 from metriclode.operators.reports import report_directory
 from metriclode.operators.statements import shared_facts
-from metriclode.plans.inputs import load_facts, load_jobs, load_logs, load_views
+from metriclode.plans.inputs import load_facts, load_jobs, load_logs, load_statements, load_views
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.files import save_table
 from metriclode.sources.filesystem import join_path
@@ -72,7 +72,8 @@ def attribute_jobs_to_views(
 
 def metric_audience(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the people who see each calculation, to decide which to standardize first."""
-    metrics = identify_metrics(load_facts(spark, data_dir, settings))
+    facts = load_facts(spark, data_dir, settings, "metrics")
+    metrics = identify_metrics(facts)
     return usage.metric_audience(metrics, load_views(spark, data_dir, settings))
 
 
@@ -80,7 +81,7 @@ def source_table_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the dashboards, calculations and people that a change to each table would affect."""
-    facts = shared_facts(load_facts(spark, data_dir, settings), "sources", "metrics")
+    facts = shared_facts(load_statements(spark, data_dir, settings), "sources", "metrics")
     return usage.source_table_impact(facts, load_views(spark, data_dir, settings))
 
 

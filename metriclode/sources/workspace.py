@@ -5,9 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.sources.files import save_table
@@ -31,22 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return join_path(shared_folder(spark), "metriclode", f"{purpose}-{uuid.uuid4().hex}")
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose for a job's outputs, or a new one in the shared folder."""
     if chosen is not None:
         return str(chosen)
-    folder = join_path(shared_folder(spark), "metriclode", f"{job}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, job)
     _log.info("%s writes to %s", job, folder)
     return folder
 
 
-@cache
-def _scratch_folder(context: SparkContext, parent: str) -> str:
-    folder = join_path(parent, "metriclode", f"scratch-{uuid.uuid4().hex}")
-    Location(SparkSession(context), folder).create_temporary()
-    return folder
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a written copy, which lasts until the application ends.
 
@@ -54,8 +49,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     columnar and has a measured size, so later steps prune it and choose their joins by it.
     """
     spark = rows.sparkSession
-    scratch = _scratch_folder(spark.sparkContext, shared_folder(spark))
-    return save_table(rows, join_path(scratch, uuid.uuid4().hex))
+    folder = _new_folder(spark, "scratch")
+    Location(spark, folder).create_temporary()
+    return save_table(rows, folder)
 
 
 def is_small(rows: DataFrame) -> bool:

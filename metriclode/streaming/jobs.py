@@ -132,7 +132,7 @@ def watch_new_metrics(
     def apply(batch: DataFrame, tag: str) -> None:
         texts = batch.groupBy("report_id", "query_text").agg(*span("received_at", "received_at"))
         flagged = skew_safe_join(texts, listed, "report_id", "left").fillna(True)
-        sightings = metric_sightings(with_facts(flagged))
+        sightings = metric_sightings(with_facts(flagged, "metrics"))
         mined = sightings.groupBy(*key).agg(
             *span("first_seen", "last_seen"), F.bool_or("report_is_new").alias("report_is_new")
         )

@@ -38,6 +38,13 @@ def test_hot_keys_are_found_and_spread(spark, lopsided):
     assert largest_share(skew_safe_join(lopsided, lookup, "key", "left")) < 0.2
 
 
+def test_identical_rows_are_spread_too(spark, lopsided):
+    copies = spark.range(0, 9_000, 1, 90).selectExpr("IF(id % 3 = 0, 0, id) key")
+    assert largest_share(
+        skew_safe_join(copies, lopsided.select(F.col("id").alias("key")), "key")
+    ) < 0.2
+
+
 def test_running_totals_equal_a_window_without_its_hot_task(lopsided):
     totals = running_total(lopsided, ["key"], [F.desc("id")], F.col("id") % 5, "total")
     window = Window.partitionBy("key").orderBy(F.desc("id"))
