@@ -28,7 +28,9 @@ def build_metric_catalog(
     """
     extra_facts = ["metric_items", "is_risky", "reads_whole_table"]
     facts = shared_facts(statements, *SUMMARY_FACTS, *extra_facts)
-    summaries = materialize(summarize_dashboards(facts, names, keywords))
+    # Summaries are copied onto every metric, so they must not hold the list of all sources.
+    summaries = summarize_dashboards(facts, names, keywords).drop("primary_data_sources")
+    summaries = materialize(summaries)
     dashboards = summaries.select("dashboard_id", "dashboard_name", "business_domain")
     summarized = skew_safe_join(
         _variants(facts), summaries, "dashboard_id", spread_by=["metric_id"]

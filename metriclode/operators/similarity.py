@@ -124,19 +124,21 @@ def most_similar(items: DataFrame, min_similarity: float) -> DataFrame:
     """
     meeting_point = ["scope", "token"]
     tails = _tails(items, min_similarity)
-    targets = (
+    # Tails are several times their items, so both sides are stored to have a measured size.
+    targets = materialize(
         tails.where("is_target")
         .groupBy(*meeting_point, F.col("tail").alias("target_tail"))
         .agg(
             F.min_by("item", F.struct("size", "item")).alias("target"),
             F.min("size").alias("target_size"),
         )
-        # Spark's estimate ignores that tails are several times their items; never broadcast them.
-        .hint("merge")
+    )
+    probes = materialize(
+        tails.where(~F.col("is_target")).select(*meeting_point, "item", "size", "tail")
     )
     shared = F.size(F.array_intersect("tail", "target_tail"))
     best = (
-        skew_safe_join(tails.where(~F.col("is_target")), targets, meeting_point, spread_by=["item"])
+        skew_safe_join(fill_cores(probes), targets, meeting_point, spread_by=["item"])
         .withColumn("similarity", _jaccard(shared, "size", "target_size"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("scope", "item")

@@ -44,7 +44,7 @@ def skew_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key of ``facts`` overloads a task.
 
-    If either side is small enough to broadcast, this is a plain join. Otherwise the keys of
+    A side within the session's broadcast threshold is broadcast. Otherwise the keys of
     ``facts`` are counted first. The rows of each hot key are spread over as many salts as it needs,
     and only the lookup rows of hot keys are repeated.
 
@@ -55,8 +55,10 @@ def skew_safe_join(
         costly: Store ``facts`` before counting its keys, instead of computing it twice.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup) or is_small(facts):
-        return facts.join(lookup, key, how)
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    if is_small(facts):
+        return (F.broadcast(facts) if how == "inner" else facts).join(lookup, key, how)
     if costly:
         facts = materialize(facts)
     hot = materialize(hot_keys(facts, key))

@@ -92,7 +92,7 @@ ANSWERS = [
             "dashboard_summary": _SUMMARY,
             "metrics": [None, json.dumps(_METRIC), _METRIC, 3, {}, {"metric_name": " ' 😀 "}],
             "dashboard_analysis_and_consolidation": {
-                "dashboard_summary": {"Z": None, "a": {"b": ["'", 1.5]}},
+                "dashboard_summary": {"Z": None, "a": {"b": ["'é😀", 1.5]}},
                 "consolidated_metrics": _CONSOLIDATED,
             },
             "domain_metric_recommendations": {"recommended_metrics": [[], {"metric_type": {}}]},

@@ -34,7 +34,9 @@ def dig(value, *path):
 def as_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    # Spark spells characters beyond 16 bits, such as emoji, as escapes in nested JSON text.
+    return re.sub(r"[^\0-\uffff]", lambda found: json.dumps(found[0])[1:-1], text)
 
 
 def as_count(value) -> int | None:

@@ -204,6 +204,7 @@ def test_build_metric_catalog(spark, data, tmp_path):
     assert all(row["metric_name"] and row["business_description"] for row in library)
 
     saved = {table.name: read_csv_folder(table) for table in tmp_path.iterdir()}
+    assert "primary_data_sources" not in saved["metrics"][0]
     assert {name: len(rows) for name, rows in saved.items()} == {
         "dashboards": len(popular & set(grains(data))),
         "metrics": len(variants),

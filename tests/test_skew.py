@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from metriclode.operators.skew import hot_keys, running_total, skew_safe_join
-from tests.support import LARGE_SCALE, assert_same_rows, configured
+from tests.support import LARGE_SCALE, assert_same_rows, configured, plan_of
 
 
 @pytest.fixture
@@ -45,6 +45,12 @@ def test_identical_rows_are_spread_too(spark, lopsided):
     ) < 0.2
 
 
+def test_a_side_found_small_stays_broadcast_whatever_the_optimizer_decides_later(spark):
+    joined = skew_safe_join(spark.range(1_000), spark.range(10), "id", "left_semi")
+    with configured(spark, LARGE_SCALE):
+        assert "BroadcastHashJoin" in plan_of(joined)
+
+
 def test_running_totals_equal_a_window_without_its_hot_task(lopsided):
     totals = running_total(lopsided, ["key"], [F.desc("id")], F.col("id") % 5, "total")
     window = Window.partitionBy("key").orderBy(F.desc("id"))
