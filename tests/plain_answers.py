@@ -31,12 +31,16 @@ def dig(value, *path):
     return value
 
 
+def _escaped(character: re.Match) -> str:
+    return json.dumps(character[0])[1:-1].upper().replace("U", "u")
+
+
 def as_text(value) -> str | None:
     if value is None or isinstance(value, str):
         return value
     text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
     # Spark spells characters beyond 16 bits, such as emoji, as escapes in nested JSON text.
-    return re.sub(r"[^\0-\uffff]", lambda found: json.dumps(found[0])[1:-1], text)
+    return re.sub(r"[^\0-\uffff]", _escaped, text)
 
 
 def as_count(value) -> int | None:
