@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from metriclode.functions.columns import labels_where
 from metriclode.operators.skew import skew_safe_join
 from metriclode.operators.standardization import dashboard_domains
-from metriclode.sources.workspace import materialize, reusable
+from metriclode.sources.sizes import reusable
+from metriclode.sources.workspace import materialize
 
 _ROW_COUNTS = ["dashboard_rows", "metric_rows", "consolidated_rows"]
 

@@ -15,26 +15,44 @@ def connected_families(memberships: DataFrame) -> DataFrame:
     """Give each ``node`` the ``family_id``, the smallest node, of all that links chain it to.
 
     Nodes that share a non-null ``link`` are each tied to the smallest of them, not to one another,
-    so there are never more edges than memberships. The graph is then contracted until no edge is
-    left. Each pass shrinks it by a constant factor, so even one long chain takes few passes.
+    so there are never more edges than memberships.
     """
     memberships = materialize(memberships.select("node", "link").distinct())
     linked = memberships.dropna(subset="link")
     anchors = linked.groupBy("link").agg(F.min("node").alias("other"))
-    edges = _simple_edges(skew_safe_join(linked, anchors, "link"))
+    labels = component_labels(skew_safe_join(linked, anchors, "link"))
+    nodes = memberships.select("node").distinct().withColumn("label", F.col("node"))
+    labelled = materialize(relabel(nodes, "label", labels))
+    names = labelled.groupBy("label").agg(F.min("node").alias("family_id"))
+    return skew_safe_join(labelled, names, "label").select("node", "family_id")
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """Give every ``node`` on an edge (``node``, ``other``) one node of its component as ``label``.
 
+    The graph is contracted until no edge is left. Each pass shrinks it by a constant factor, so
+    even one long chain takes few passes.
+    """
+    edges = _simple_edges(pairs)
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         passes.append(_contract(edges, seed=len(passes)))
-        edges = _simple_edges(_relabel(_relabel(edges, "node", passes[-1]), "other", passes[-1]))
+        edges = _simple_edges(relabel(relabel(edges, "node", passes[-1]), "other", passes[-1]))
+    if not passes:
+        return edges.toDF("node", "label")
+    # The passes are combined from the last, smallest one back to the first.
+    return reduce(lambda later, sooner: materialize(relabel(sooner, "label", later)), passes[::-1])
 
-    labelled = memberships.select("node").distinct().withColumn("label", F.col("node"))
-    if passes:
-        # The passes are combined from the last, smallest one back to the first.
-        final = reduce(lambda later, sooner: _relabel(sooner, "label", later), reversed(passes))
-        labelled = materialize(_relabel(labelled, "label", final))
-    names = labelled.groupBy("label").agg(F.min("node").alias("family_id"))
-    return skew_safe_join(labelled, names, "label").select("node", "family_id")
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their stored ``labels``, where they have one.
+
+    Both sides reach this join through a shuffle of their own, so Spark's adaptive execution splits
+    the partition of a node that very many rows name.
+    """
+    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
+    joined = rows.join(lookup, column, "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
@@ -42,13 +60,6 @@ def _simple_edges(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    joined = skew_safe_join(rows, lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with a node of the same family, such that many share a label.
 
@@ -65,7 +76,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     pointers = materialize(both_ways.groupBy("node").agg(lowest_neighbour.alias("label")))
     walks = pointers
     for _ in range(3):
-        walks = _relabel(walks.withColumn("previous", F.col("label")), "label", pointers)
+        walks = relabel(walks.withColumn("previous", F.col("label")), "label", pointers)
     lower = F.least(ranked("previous"), ranked("label"))["id"]
     return materialize(walks.select("node", lower.alias("label")))
 

@@ -16,7 +16,8 @@ from metriclode.operators.jobs import (
 from metriclode.operators.skew import number_rows, skew_safe_join, top_per_group
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.keyed_table import KeyedTable
-from metriclode.sources.workspace import materialize, reusable
+from metriclode.sources.sizes import reusable
+from metriclode.sources.workspace import materialize
 
 SAMPLE_COLUMNS = [
     "job_id",

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import null_safe_join
-from metriclode.sources.workspace import is_small, materialize
+from metriclode.sources.sizes import broadcast_threshold, estimated_bytes, is_small
+from metriclode.sources.workspace import materialize
 
 # Salts land in random partitions, so several small ones per partition even out better than one.
 _SALTS_PER_PARTITION = 8
@@ -16,8 +17,10 @@ _SALTS_PER_PARTITION = 8
 
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over all cores, ahead of costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if len(scan.inputFiles()) < cores and estimated_bytes(scan) <= cores * split_bytes:
         return scan.repartition(cores)
     return scan
 
@@ -44,7 +47,7 @@ def skew_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no key of ``facts`` overloads a task.
 
-    A side within the session's broadcast threshold is broadcast. Otherwise the keys of
+    A side whose measured size allows it is broadcast. Otherwise the keys of
     ``facts`` are counted first. The rows of each hot key are spread over as many salts as it needs,
     and only the lookup rows of hot keys are repeated.
 
@@ -58,12 +61,15 @@ def skew_safe_join(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     if is_small(facts):
-        return (F.broadcast(facts) if how == "inner" else facts).join(lookup, key, how)
+        if how == "inner":
+            return F.broadcast(facts).join(lookup, key, how)
+        return _shuffle_join(facts, lookup, key, how)
     if costly:
         facts = materialize(facts)
-    hot = materialize(hot_keys(facts, key))
-    if hot.isEmpty():
-        return facts.join(lookup, key, how)
+    counted = hot_keys(facts, key)
+    if not (found := counted.toArrow()).num_rows:
+        return _shuffle_join(facts, lookup, key, how)
+    hot = facts.sparkSession.createDataFrame(found, counted.schema)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         tagged = null_safe_join(side, F.broadcast(hot), key, "left")
@@ -76,6 +82,12 @@ def skew_safe_join(
     return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def _shuffle_join(facts: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A join in which Spark does not broadcast a side that only looks small when compressed."""
+    looks_small = min(map(estimated_bytes, (facts, lookup))) <= broadcast_threshold(facts)
+    return facts.join(lookup.hint("merge") if looks_small else lookup, key, how)
+
+
 def top_per_group(
     rows: DataFrame,
     key: Sequence[str],
@@ -86,8 +98,12 @@ def top_per_group(
     """The first ``count`` rows of every group, numbered from 1 in the column ``rank``.
 
     Spark plans this as a window group limit: each task keeps only its own first rows of a group
-    before the shuffle, so a hot group is never gathered in one place.
+    before the shuffle, so a hot group is never gathered in one place. For a ``count`` beyond
+    Spark's threshold for that plan, the groups are sorted across the cluster instead.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = number_rows(rows, key, order, rank).where(F.col(rank) <= count)
+        return ranked.withColumn(rank, F.col(rank).cast("int"))
     number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 

@@ -11,7 +11,8 @@ from metriclode.operators.jobs import report_jobs
 from metriclode.operators.metrics import extract_source_tables, metric_sightings
 from metriclode.operators.reports import report_names, report_viewers
 from metriclode.operators.skew import skew_safe_join
-from metriclode.sources.workspace import materialize, reusable
+from metriclode.sources.sizes import reusable
+from metriclode.sources.workspace import materialize
 
 
 def combined_audience(uses: DataFrame, views: DataFrame, subject: str) -> DataFrame:

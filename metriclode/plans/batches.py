@@ -13,8 +13,9 @@ from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.files import save_table, write_requests_jsonl, write_stage_outputs
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.prediction_files import read_predictions_jsonl
+from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import materialize, output_folder, reusable
+from metriclode.sources.workspace import materialize, output_folder
 from metriclode.vocabulary import CONSOLIDATION, IDENTIFICATION, STANDARDIZATION
 
 

@@ -35,8 +35,9 @@ from metriclode.sources.files import (
     write_stage_outputs,
 )
 from metriclode.sources.filesystem import is_complete, join_path, mark_complete
+from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import materialize, output_folder, reusable
+from metriclode.sources.workspace import materialize, output_folder
 from metriclode.vocabulary import CONSOLIDATION, IDENTIFICATION, STAGES, STANDARDIZATION
 
 _log = logging.getLogger(__name__)

@@ -20,8 +20,9 @@ from metriclode.operators.dashboards import COMPLEXITY_FACTS
 from metriclode.plans.inputs import load_facts, load_jobs, load_saved_catalog
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.filesystem import join_path
+from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import output_folder, reusable
+from metriclode.sources.workspace import output_folder
 
 
 def _model_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

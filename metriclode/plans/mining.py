@@ -9,8 +9,8 @@ from metriclode.operators.jobs import filter_labelled_jobs
 from metriclode.operators.reports import report_names
 from metriclode.plans.inputs import load_facts, load_jobs, load_sample, load_statements, load_views
 from metriclode.settings import DEFAULTS, Settings
+from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import reusable
 
 
 def canonicalize_queries(

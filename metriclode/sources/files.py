@@ -28,15 +28,25 @@ _CSV_DIALECT = {
 }
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Replace the Parquet table at ``path``, and mark it complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(str(path), mode="overwrite", partitionBy=partition_by)
+    writer.options(**options or {}).parquet(str(path), mode="overwrite", partitionBy=partition_by)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    write_parquet(rows, path, partition_by)
+    write_parquet(rows, path, partition_by, options)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
     return stored.select(*rows.columns) if partition_by else stored
 

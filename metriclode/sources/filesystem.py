@@ -33,17 +33,35 @@ class Location:
         """The path from the file system's root, without scheme and host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._files.create(self._path).close()
+    def uri(self) -> str:
+        """The path with its scheme and host."""
+        return self._files.makeQualified(self._path).toString()
 
-    def create_temporary(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def write(self, content: bytes = b"") -> None:
+        """Create a small file, by default an empty marker."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+
+class TemporaryFolder(Location):
+    """A folder that is created here, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
+        self.path = path
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True if whatever wrote this folder ran to its end."""
@@ -52,4 +70,4 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in this folder has been written."""
-    Location(spark, join_path(folder, SUCCESS_MARKER)).touch()
+    Location(spark, join_path(folder, SUCCESS_MARKER)).write()

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from metriclode.functions.columns import null_safe_join
 from metriclode.sources.files import write_parquet
 from metriclode.sources.filesystem import Location, is_complete, join_path
-from metriclode.sources.workspace import is_small
+from metriclode.sources.sizes import is_small
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{32}")
 _SNAPSHOT = "snapshot"

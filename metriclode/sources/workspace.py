@@ -5,14 +5,30 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.sources.files import save_table
-from metriclode.sources.filesystem import Location, join_path
+from metriclode.sources.filesystem import TemporaryFolder, join_path
 
 _log = logging.getLogger(__name__)
 
+# Nothing can need a plan's shuffle files once its rows are written.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
+
+@cache
+def _local_fallback() -> str:
+    return tempfile.mkdtemp(prefix="metriclode-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -25,8 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="metriclode-"))
-    return context.getCheckpointDir()
+    return _local_fallback()
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,24 +57,57 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from a written copy, which lasts until the application ends.
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder, which lasts until its :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, _new_folder(spark, "scratch"))
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block of code makes, when that block ends."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to a block of code, and restore the earlier ones after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute rows once and continue from a copy, written with the given Parquet ``options``.
 
     The copy survives the loss of any executor and cuts the lineage. Unlike a checkpoint it is
     columnar and has a measured size, so later steps prune it and choose their joins by it.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "scratch")
-    Location(spark, folder).create_temporary()
-    return save_table(rows, folder)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """True if Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read several times: materialized, unless their input is small."""
-    return rows if is_small(rows) else materialize(rows)
+    folder = scratch_folder(rows.sparkSession)
+    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        stored = save_table(rows, folder.path, options=options)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
