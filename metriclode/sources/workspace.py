@@ -57,10 +57,11 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new shared folder, which lasts until its :func:`scratch_scope` or the application ends."""
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> TemporaryFolder:
+    """A new shared folder that ends with the application or, if ``scoped``, with its scope."""
     folder = TemporaryFolder(spark, _new_folder(spark, "scratch"))
-    _scope.get([]).append(folder)
+    if scoped:
+        _scope.get([]).append(folder)
     return folder
 
 
