@@ -1,10 +1,11 @@
-"""Small numpy idioms for ragged data, and a compact binary form for shuffling whole arrays."""
+"""Small numpy idioms for ragged data, and compact binary forms to shuffle and store it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -42,11 +43,57 @@ def is_first(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
-def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal integers, with its place."""
-    starts = np.flatnonzero(is_first(values)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(values)]):
-        yield int(values[start]), slice(start, stop)
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal rows."""
+    starts = np.flatnonzero(is_first(*columns))
+    return starts, np.diff(starts, append=len(columns[0]))
+
+
+def stable_order(*columns: np.ndarray) -> np.ndarray:
+    """The permutation that sorts rows of non-negative integers, keeping ties in their order.
+
+    Beyond 16 bits numpy sorts values several times faster than indices. So each pass sorts as many
+    key bits as fit into 64 beside the row's position, starting with the least significant.
+    """
+    if len(columns) == 1 and columns[0].max(initial=0) < 1 << 16:
+        return np.argsort(columns[0].astype(np.uint16), kind="stable")
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    low = len(positions).bit_length()
+    digits: list[np.ndarray] = []
+    used = 64
+    for column in reversed(columns):
+        rest, bits = column.astype(np.uint64), int(column.max(initial=0)).bit_length()
+        while bits:
+            if used == 64:
+                digits.append(np.zeros_like(positions))
+                used = low
+            digits[-1] |= rest << np.uint64(used)
+            taken = min(bits, 64 - used)
+            rest >>= np.uint64(taken)
+            used, bits = used + taken, bits - taken
+    order = None
+    for digit in digits:
+        keys = (digit if order is None else digit[order]) | positions
+        keys.sort()
+        moved = (keys & np.uint64((1 << low) - 1)).view(np.int64)
+        order = moved if order is None else order[moved]
+    return positions.view(np.int64) if order is None else order
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's index among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+class Finder:
+    """A hash table of distinct integers. Calling it gives each query's index, or -1."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._index = pd.Index(keys)
+
+    def __call__(self, queries: np.ndarray) -> np.ndarray:
+        return self._index.get_indexer(queries)
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
@@ -54,11 +101,48 @@ def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def as_binary(data: np.ndarray, sizes: Sequence[int]) -> pa.Array:
+    """Consecutive stretches of an array's memory, ``sizes`` bytes long, as binary values."""
+    offsets = pa.array(offsets_of(sizes), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(data)])
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     """The length of each Arrow list, 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def to_blobs(values: np.ndarray, lengths: Sequence[int], width: int) -> pa.Array:
+    """Consecutive runs of integers as binary values, keeping the low ``width`` bytes of each.
+
+    Spark shuffles such a run as one row, instead of paying a row's overhead for every integer.
+    """
+    wide = np.ascontiguousarray(values, "<u8").view(np.uint8)
+    data = np.empty(len(values) * width, np.uint8)
+    for significance in range(width):
+        data[significance::width] = wide[significance::8]
+    return as_binary(data, np.asarray(lengths) * width)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that :func:`to_blobs` wrote, and how many each row holds."""
+    data, offsets = bytes_of(blobs)
+    values = np.zeros(len(data) // width, "<i8")
+    for significance in range(width):
+        values.view(np.uint8)[significance::8] = data[significance::width]
+    return values, np.diff(offsets) // width
+
+
+def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values, and their offsets. Null counts as empty."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers. The constants are those of SplitMix64."""
     values = values.astype(np.uint64)
@@ -98,9 +182,3 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     for significance, plane in enumerate(planes):
         values.view(np.uint8)[significance::8] = plane
     return (np.cumsum(values) if ascending else values).view(dtype)
-
-
-def unpack_all(column: pa.Array, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
-    """The integers of a whole column of packed arrays, and how many came from each row."""
-    parts = [unpack(packed, dtype) for packed in column.to_pylist()]
-    return np.concatenate([np.zeros(0, dtype), *parts]), np.array([*map(len, parts)], np.int64)

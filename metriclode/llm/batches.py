@@ -13,13 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metriclode.llm.columns import CarriedColumns
 from metriclode.sources.filesystem import Location, join_path
 from metriclode.sources.workspace import scratch_folder
 
+BINARY, DOUBLE, LONG = pa.binary(), pa.float64(), pa.int64()
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -40,11 +42,11 @@ def ship_library(spark: SparkSession) -> None:
 
 
 class Layout:
-    """The columns that a task returns, as Spark and Arrow each describe them."""
+    """The columns that a task returns, by name and Arrow type."""
 
-    def __init__(self, columns: str | StructType) -> None:
-        self.spark = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        self.arrow = to_arrow_schema(self.spark)
+    def __init__(self, **columns: pa.DataType) -> None:
+        self.arrow = pa.schema(columns)
+        self.spark = from_arrow_schema(self.arrow)
 
     def of_columns(self, *columns: Sequence) -> pa.RecordBatch:
         """A batch of the given columns, in order."""
@@ -54,9 +56,43 @@ class Layout:
         """A batch of the given rows."""
         return self.of_columns(*list(zip(*rows)) or [[]] * len(self.arrow))
 
-    def table(self, rows: Iterable[Sequence]) -> pa.Table:
-        """A table of the given rows."""
-        return pa.Table.from_batches([self.of_rows(rows)])
+
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    layout: Layout,
+) -> DataFrame:
+    """Turn each partition's batches into batches of another layout."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(batches), layout.spark)
+
+
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.RecordBatch], layout: Layout
+) -> DataFrame:
+    """Turn each group, whose size the caller has bounded, into one batch."""
+    ship_library(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(compute(group)), layout.spark)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table, pa.Table], pa.RecordBatch],
+    layout: Layout,
+) -> DataFrame:
+    """Turn the rows that two tables have for each key, both bounded in size, into one batch."""
+    ship_library(left.sparkSession)
+    both = left.groupBy(key).cogroup(right.groupBy(key))
+    return both.applyInArrow(lambda ours, theirs: pa.table(compute(ours, theirs)), layout.spark)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows as Python values, one at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
 
 
 def bounded_batches(
@@ -98,14 +134,14 @@ def map_column(
     carried = CarriedColumns(table, source)
     passed = [field for field in carried.rows.schema if keep_source or field.name != source]
     added = StructType.fromDDL(results)
-    layout = Layout(StructType([*passed, *added]))
+    schema = StructType([*passed, *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, source, limit):
-            kept = (batch.column(field.name) for field in passed)
-            yield layout.of_columns(*kept, *compute(batch.column(source)))
+            kept = [batch.column(field.name) for field in passed]
+            yield pa.record_batch([*kept, *compute(batch[source])], schema=to_arrow_schema(schema))
 
-    return carried.restore(carried.rows.mapInArrow(extend, layout.spark), added.names)
+    return carried.restore(carried.rows.mapInArrow(extend, schema), added.names)
 
 
 class Memo(dict):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metriclode.functions.columns import with_computed
 from metriclode.llm.columns import CarriedColumns, text_or_empty, without_blanks
-from metriclode.operators.skew import skew_safe_join
+from metriclode.llm.keepers import by_id, choose_keepers
 from metriclode.sources.workspace import materialize
 
 # Surviving groups reach the scan as a bitmap of 2**26 bits, at most 2**20 rows of two integers.
@@ -54,7 +54,7 @@ def mark_exact_copies(docs: DataFrame, prefix_bytes: int = 64, keep_text: bool =
     alone = hashed.where(~F.col("shared")).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    grouped = _choose_keepers(hashed.where("shared"))
+    grouped = choose_keepers(hashed.where("shared"), "digest", -F.col("code_points"), by_id())
     return carried.restore(alone, _RESULTS).union(carried.restore(grouped, _RESULTS))
 
 
@@ -84,15 +84,3 @@ def _mark_shared(rows: DataFrame, profiles: DataFrame, *key: str) -> DataFrame:
 
 def _only_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
-def _choose_keepers(candidates: DataFrame) -> DataFrame:
-    # The number is stored, so it tells repeated rows apart in the same way on every retry.
-    numbered = materialize(candidates.withColumn("row", F.monotonically_increasing_id()))
-    preference = F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", "row")
-    groups = numbered.groupBy("digest").agg(
-        F.count("*").alias("group_size"), F.min(preference).alias("keeper")
-    )
-    return skew_safe_join(numbered, groups, "digest", spread_by=["row"]).withColumns(
-        {"keep_id": F.col("keeper.doc_id"), "kept": F.col("keeper.row") == F.col("row")}
-    )
