@@ -9,18 +9,27 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode.llm import bpe
 from metriclode.llm.columns import text_or_empty, without_blanks
 from metriclode.llm.exact_dedup import mark_exact_copies
+from metriclode.llm.html_extraction import extract_main_text
+from metriclode.llm.katz import fit_katz, score_corpus
+from metriclode.llm.language_id import fit_identifier, identify_languages
 from metriclode.llm.mixing import mix_sources
+from metriclode.llm.near_dedup import find_near_copies
 from metriclode.llm.quality import assess_quality
+from metriclode.llm.secret_scan import CREDENTIAL, KINDS, scan_secrets
+from metriclode.llm.token_shards import read_token_shards, write_token_shards
+from metriclode.llm.word_ids import encode_corpus
 from metriclode.operators.skew import fill_cores
 from metriclode.sources.tables import table_location
+from metriclode.sources.workspace import output_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +42,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, by the wrapper that is inferred for its host."""
+    return extract_main_text(fill_cores(spark.read.parquet(table_location(data_dir, "pages"))))
+
+
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a mixture as large as the corpus, with more even sources."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
@@ -54,6 +68,29 @@ def bpe_round_trip(
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles and a similarity of 0.8."""
+    return find_near_copies(read_documents(spark, data_dir)).drop("text_md5")
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus.
+
+    A document whose ``doc_id`` is null belongs to no fold, and is held out.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    corpus = encode_corpus(docs, is_training=_fold(10) != 0)
+    return score_corpus(corpus, fit_katz(corpus)).select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.vocabulary.frequencies.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its number of boilerplate lines, and whether it stays."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
@@ -66,3 +103,54 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text", digest)
     marked = mark_exact_copies(docs, keep_text=False)
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_shard_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Store the corpus as compressed token shards, and read back each document's place and CRC."""
+    folder = output_folder(spark, output_dir, "token_shards")
+    tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    write_token_shards(read_documents(spark, data_dir), folder, tokenizer)
+    stored = read_token_shards(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    def number_of(kind: str) -> Column:
+        found = F.filter("secrets", lambda secret: secret["kind"] == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    known_shapes = F.filter("secrets", lambda secret: secret["kind"] != CREDENTIAL)
+    return scan_secrets(docs, keep_text=False).select(
+        "doc_id",
+        *(number_of(kind) for kind in KINDS if kind != CREDENTIAL),
+        F.sha2(listed(known_shapes), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.cost").alias("max_log10_guesses"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that learned from two thirds of the corpus.
+
+    A document whose ``doc_id`` is null belongs to no fold, and is held out.
+    """
+    held_out = F.coalesce(_fold(3) == 1, F.lit(True)).alias("held_out")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out)
+    model = fit_identifier(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), model, keep_text=False).drop("probabilities")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
