@@ -8,130 +8,144 @@ tax rate are kept. What no pattern fits stays as it is, so equal logic always ha
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import let
-from metriclode.functions.sql_text import spaced_tokens, unescape_spaces
-
-_MAX_NESTING = 8
-
-
-def _bracketed(levels: int) -> str:
-    inner = f"|{_bracketed(levels - 1)}" if levels > 1 else ""
-    return rf" \((?: [^ ()][^ ]*+{inner})*+ \)"
-
-
-_GROUP = _bracketed(_MAX_NESTING)
-_CLAUSE = r"(?:case|when|then|else|end|as)(?![^ ])"
-_KEYWORD = rf"{_CLAUSE}|(?:distinct|over|and|or|not|in|is|like|between|by)(?![^ ])"
-_OPERAND = rf"""(?: (?!{_KEYWORD})[\w'"`][^ ]*+(?:{_GROUP}(?: over{_GROUP})?+)?+|{_GROUP})"""
+from metriclode.functions.rewriting import (
+    Rule,
+    compile_pattern,
+    rewrite,
+    rule_tokens,
+    tagged,
+    untagged,
+)
+from metriclode.functions.sql_text import unescape_spaces
 
-# What the placeholders of a rule match. Every token is matched with the space before it.
-_PLACEHOLDERS = {
-    "ARG": rf"(?: (?!as )[^ (),][^ ]*+|{_GROUP})++",  # a whole argument of a call
-    "PART": rf"(?: (?!{_CLAUSE})[^ (),][^ ]*+|{_GROUP})++",  # a condition or result of a CASE
-    "ONE": _OPERAND,  # a column, a value, a call or something in brackets
-    "NAME": r" [a-z_]\w*+",
-}
-_STARTS = r"(?<=\A| \(| ,| when| then| else| distinct)"
-_ENDS = r"(?= \)| ,| when | then | else | end(?![^ ])|\z)"
+_START = r"\A| \(| ,| when| then| else| distinct"
+_END = r" \)| ,| when | then | else | end(?![^ ])|\z"
 _NOT_A_CALL = r"(?<=\A|[^\w`]| when| then| else| distinct| and| or)"
-_NULLS_IGNORABLE = r"(?<!avg \(|min \(|max \(|count \(|distinct)"
 _DECIMAL_TYPE = "(?:numeric|bignumeric|float64|double|decimal)"
-
-Rule = tuple[str, str]
+_NULL_GUARD = "(?:coalesce|ifnull|nvl)"
+# A zero in place of a null changes these aggregates, so a guard anywhere inside them is kept. It is
+# written in capitals while the rules run, which hides it from them.
+_COUNTS_NULLS_OUT = "(?:avg|min|max|count|approx_count_distinct)"
+_KEPT_GUARD = " COALESCE"
+
+_KEEP_GUARDS: Rule = (
+    rf'(?<call> {_COUNTS_NULLS_OUT} \("(?<level>\d++)"'
+    rf'(?: (?!\)"\k<level>"|{_NULL_GUARD} \()[^ ]++)*+) {_NULL_GUARD}(?= \()',
+    "${call}" + _KEPT_GUARD,
+)
 
 # Rewrites that leave a value as it is, or change only its precision and its handling of nulls.
-SPELLINGS: Sequence[Rule] = (
+_SPELLINGS: Sequence[Rule] = (
     (r" round \( ARG1(?: , \d+)? \)", " ( ARG1 )"),
     (rf" (?:safe_|try_)?cast \( ARG1 as {_DECIMAL_TYPE} \)", " ( ARG1 )"),
-    (rf"{_NULLS_IGNORABLE} (?:coalesce|ifnull|nvl) \( ARG1 , 0(?:\.0+)? \)", " ( ARG1 )"),
+    (rf" {_NULL_GUARD} \( ARG1 , 0(?:\.0+)? \)", " ( ARG1 )"),
     (r" (?:safe|ieee|try)_divide \( ARG1 , ARG2 \)", " ( ( ARG1 ) / ( ARG2 ) )"),
     (r" / nullif \( ARG1 , 0(?:\.0+)? \)", " / ( ARG1 )"),
     (r" iff? \( ARG1 , ARG2 , ARG3 \)", " case when ARG1 then ARG2 else ARG3 end"),
     (r" else null end(?![^ ])", " end"),
     (r" !=", " <>"),
     (
-        r" case when ONE1 <?> 0 then((?: ONE \*)*+) ONE2 / ONE1(?: else 0)? end",
-        " ($2 ONE2 / ONE1 )",
+        r" case when ONE1 <?> 0 then(?<factors>(?: ONE \*)*+) ONE2 / ONE1(?: else 0)? end",
+        " (${factors} ONE2 / ONE1 )",
+    ),
+    (
+        r" case when ONE1 = 0 then (?:0|null) else(?<factors>(?: ONE \*)*+) ONE2 / ONE1 end",
+        " (${factors} ONE2 / ONE1 )",
     ),
     (
-        r" case when ONE1 = 0 then (?:0|null) else((?: ONE \*)*+) ONE2 / ONE1 end",
-        " ($2 ONE2 / ONE1 )",
+        r" sum \( case(?<cases>(?: when PART then PART)++) else 0 end \)",
+        " sum ( case${cases} end )",
     ),
-    (r" sum \( case((?: when PART then PART)++) else 0 end \)", " sum ( case$1 end )"),
     (r" (?:sum|count) \( case when PART1 then 1 end \)", " countif ( PART1 )"),
     (r" (?:sum|count) \( 1 \)", " count ( * )"),
     (r" approx_count_distinct \(", " count ( distinct"),
-    (rf"{_STARTS} \( ARG1 \){_ENDS}", " ARG1"),
+    (rf"(?<={_START}) \( ARG1 \)(?={_END})", " ARG1"),
     (rf"{_NOT_A_CALL} \( ONE1 \)", " ONE1"),
     (rf"{_NOT_A_CALL}(?<!/) \( ONE1 / ONE2 \)", " ONE1 / ONE2"),
     (r"(?<!/) sum \( ARG1 \) / count \((?: \*| ARG1) \)(?! over)", " avg ( ARG1 )"),
 )
 
-# Rewrites that drop a unit (percent, thousands) or regroup a sum.
+# Rewrites that drop a unit (percent, thousands), regroup a sum, or open brackets inside a run of
+# one associative operator.
+_UNIT = r"10{2,9}(?:\.0+)?(?![^ ])"
 _PRESENTATION: Sequence[Rule] = (
-    (r"\A 10{2,9}(?:\.0+)? \*(?= ONE(?: [*/] ONE)*+\z)", ""),
-    (r"\A( ONE(?: [*/] ONE){0,9}) [*/] 10{2,9}(?:\.0+)?(?=(?: [*/] ONE)*+\z)", "$1"),
-    (r" sum \( ONE1 (\+|-(?= ONE \))) ARG2 \)(?! over)", " ( sum ( ONE1 ) $2 sum ( ARG2 ) )"),
+    (rf"\A {_UNIT} \*(?= PRODUCT\z)", ""),
+    (rf"\A(?<head> ONE(?: [*/](?! {_UNIT}) ONE)*+) [*/] {_UNIT}(?=(?: [*/] ONE)*+\z)", "${head}"),
+    (
+        r" sum \( PRODUCT1 (?<sign>\+|-(?= PRODUCT \))) SUM2 \)(?! over)",
+        " ( sum ( PRODUCT1 ) ${sign} sum ( SUM2 ) )",
+    ),
+    (rf"{_NOT_A_CALL}(?<![/%]) \( PRODUCT1 \)", " PRODUCT1"),
+    (rf"(?<={_START}| \+) \( SUM1 \)(?={_END}| [-+] )", " SUM1"),
+    (rf"(?<={_START}| and| or) \( ALL1 \)(?={_END}| and | or )", " ALL1"),
+    (rf"(?<={_START}| or) \( PART1 \)(?={_END}| or )", " PART1"),
 )
 
+# The commutative operators, tightest first: their operands, and what may stand around a run.
+_COMMUTATIVE = (
+    ("*", " ONE", rf"{_NOT_A_CALL}(?<![*/%])", ""),
+    ("+", " PRODUCT", rf"{_NOT_A_CALL}(?<![-+*/%])", "(?! [*/%])"),
+    ("=", " SUM", rf"{_NOT_A_CALL}(?<![-+*/%|])", "(?! [-+*/%|])"),
+    ("<>", " SUM", rf"{_NOT_A_CALL}(?<![-+*/%|])", "(?! [-+*/%|])"),
+    (",", " ARG", r"(?<= in \()", r"(?= \))"),
+    ("and", " TEST", rf"(?<={_START}| or)", rf"(?={_END}| or )"),
+    ("or", " ALL", rf"(?<={_START})", rf"(?={_END})"),
+)
 
-def _compile(rule: Rule) -> Rule:
-    """Expand placeholders. A numbered one captures at first, and must match the same text later."""
-    seen: set[str] = set()
-
-    def expand(found: re.Match) -> str:
-        name, shape = found[1] + found[2], _PLACEHOLDERS[found[1]]
-        if not found[2]:
-            return shape
-        if name in seen:
-            return rf"\k<{name}>(?![^ ])"
-        seen.add(name)
-        return f"(?<{name}>{shape})"
 
-    placeholder = re.compile(rf" ({'|'.join(_PLACEHOLDERS)})(\d?)")
-    pattern, replacement = rule
-    return placeholder.sub(expand, pattern), placeholder.sub(r"${\1\2}", replacement)
+def plainly_spelled(logic: Column, more_rules: Sequence[Rule] = ()) -> Column:
+    """The tokens of a logic without rounding, casts, needless guards and needless brackets."""
+    tokens = rewrite(rewrite(rule_tokens(logic), [_KEEP_GUARDS]), [*more_rules, *_SPELLINGS])
+    return F.replace(tokens, F.lit(_KEPT_GUARD), F.lit(_KEPT_GUARD.lower()))
 
 
-def rewrite(tokens: Column, rules: Sequence[Rule], passes: int = 4) -> Column:
-    """Apply rules in order to tokens that each follow a space, again while that changes them."""
+def _sort_runs(tokens: Column, operator: str, operand: str, before: str, after: str) -> Column:
+    """Sort each outermost run of operands that a commutative operator joins."""
+    run = rf"{before}{operand}(?: \Q{operator}\E{operand})++{after}"
+    # The first alternative takes the tokens that start no run, and the second is then the run.
+    pieces = F.lit(compile_pattern(rf"((?!{run}) [^ ]*+)|{run}"))
 
-    def one_pass(versions: Column, _: Column) -> Column:
-        text = versions[0]
-        for rule in rules:
-            text = F.regexp_replace(text, *_compile(rule))
-        return F.when(versions[0] == versions[1], versions).otherwise(F.array(text, versions[0]))
+    def in_order(piece: Column, other_token: Column) -> Column:
+        operands = F.sort_array(F.regexp_extract_all(piece, F.lit(compile_pattern(operand)), 0))
+        return F.when(other_token == "", F.array_join(operands, f" {operator}")).otherwise(piece)
 
-    return F.aggregate(F.lit([0] * passes), F.array(tokens, F.lit("")), one_pass)[0]
+    def sort_all(text: Column) -> Column:
+        found = (F.regexp_extract_all(text, pieces, group) for group in (0, 1))
+        ordered = F.array_join(F.zip_with(*found, in_order), "")
+        return F.when(text.contains(f" {operator} "), ordered).otherwise(text)
 
+    return let(tokens, sort_all)
 
-def rule_tokens(logic: Column) -> Column:
-    """An expression in the form that :func:`rewrite` works on."""
-    return F.concat(F.lit(" "), spaced_tokens(logic))
 
+def _sort_operands(tokens: Column) -> Column:
+    """Sort all commutative runs, starting inside the deepest brackets."""
 
-def _sort_operands(tokens: Column, operator: str, before: str, after: str) -> Column:
-    """Sort each outermost run of operands that a commutative operator joins."""
-    separator = f" {operator}"
-    run = rf"{_NOT_A_CALL}{before}{_OPERAND}(?:{re.escape(separator)}{_OPERAND})++{after}"
-    runs_and_rest = F.lit(rf"({run})|( [^ ]*+)")
+    def sort_content(content: Column) -> Column:
+        for commutative in _COMMUTATIVE:
+            content = _sort_runs(content, *commutative)
+        return content
 
-    def in_order(found: Column, rest: Column) -> Column:
-        operands = F.sort_array(F.regexp_extract_all(found, F.lit(_OPERAND), 0))
-        return F.concat(F.array_join(operands, separator), rest)
+    def sort_level(text: Column, depth: Column) -> Column:
+        borders = F.format_string(r'(?<= \("%1$d")|(?= \)"%1$d")', depth)
+        # Cut at both ends of their contents, only the pieces between brackets hold none of them.
+        pieces = F.transform(
+            F.split(text, borders),
+            lambda piece: F.when(F.rlike(piece, borders), piece).otherwise(sort_content(piece)),
+        )
+        return F.array_join(pieces, "")
 
-    def sort_all(text: Column) -> Column:
-        runs, rest = (F.regexp_extract_all(text, runs_and_rest, group) for group in (1, 2))
-        ordered = F.array_join(F.zip_with(runs, rest, in_order), "")
-        return F.when(text.contains(separator), ordered).otherwise(text)
+    def inside_out(text: Column) -> Column:
+        depths = F.regexp_extract_all(text, F.lit(r' \("(\d++)"'), 1).cast("array<int>")
+        return F.aggregate(F.sequence(F.array_max(depths), F.lit(1)), text, sort_level)
 
-    return let(tokens, sort_all)
+    bracketed = tagged(F.concat(F.lit(" ("), tokens, F.lit(" )")))
+    return F.regexp_replace(untagged(let(bracketed, inside_out)), r"\A \(| \)\z", "")
 
 
 def metric_meaning(logic: Column) -> Column:
@@ -139,9 +153,4 @@ def metric_meaning(logic: Column) -> Column:
 
     ``round ( safe_divide ( sum ( b * a ) , sum ( c ) ) , 2 )`` gives ``sum ( a * b ) / sum ( c )``.
     """
-    tokens = rewrite(rule_tokens(logic), [*_PRESENTATION, *SPELLINGS], passes=_MAX_NESTING)
-    tokens = _sort_operands(tokens, ",", r"(?<= in \()", r"(?= \))")
-    tokens = _sort_operands(tokens, "=", r"(?<![-+*/|])", r"(?! [-+*/|])")
-    tokens = _sort_operands(tokens, "*", r"(?<![*/])", "")
-    tokens = _sort_operands(tokens, "+", r"(?<![-+*/])", r"(?! [*/])")
-    return unescape_spaces(F.ltrim(tokens))
+    return unescape_spaces(F.ltrim(_sort_operands(plainly_spelled(logic, _PRESENTATION))))

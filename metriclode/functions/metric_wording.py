@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metriclode.functions.metric_meaning import SPELLINGS, Rule, rewrite, rule_tokens
+from metriclode.functions.metric_meaning import plainly_spelled
 from metriclode.functions.metric_rules import PERIODS
+from metriclode.functions.rewriting import Rule, rewrite
 from metriclode.functions.sql_text import unescape_spaces
 
 _PERIODS_AGO = r" date_diff \( current_date(?: \( \))? , ARG , NAME1 \)"
@@ -53,8 +55,12 @@ _OPERATORS: Sequence[Rule] = (
     (r" < ", " is below "),
     (r" >= ", " is at least "),
     (r" <= ", " is at most "),
+)
+# Names become words outside quotes, and punctuation gets the spacing of prose.
+_TIDYING = (
     (r"""\G((?: ['"][^ ]*+|[^_`])*+)[_`]""", "$1 "),
     (r" +([,)])|(\() +", "$1$2"),
+    (" +", " "),
 )
 
 # Aliases that a BI tool or the warehouse made up, such as c_f79, qt_x8k2, f0_ or n.
@@ -66,9 +72,10 @@ _MACHINE_ALIAS = (
 
 def phrase(logic: Column) -> Column:
     """A noun phrase: ``sum ( if ( is_ly , cost , 0 ) )`` gives ``total cost, last year``."""
-    words = rewrite(rewrite(rule_tokens(logic), SPELLINGS), _IDIOMS, passes=1)
-    words = rewrite(rewrite(words, _CALLS), _OPERATORS, passes=1)
-    return unescape_spaces(F.trim(F.regexp_replace(words, " +", " ")))
+    words = reduce(rewrite, (_IDIOMS, _CALLS, _OPERATORS), plainly_spelled(logic))
+    for pattern, replacement in _TIDYING:
+        words = F.regexp_replace(words, pattern, replacement)
+    return unescape_spaces(F.trim(words))
 
 
 def sentence(words: Column) -> Column:

@@ -22,6 +22,7 @@ from metriclode.functions.sql_text import (
     QUOTED,
     WORD,
     fold_case,
+    is_well_formed,
     is_word,
 )
 
@@ -49,16 +50,18 @@ _LIST_END = _word(
     r"(?:group|order)\s++by|limit\s++\d++",
     r'except(?:\s++(?:distinct|all|select)|\s*+\("\d++"\s*+select)',
 )
+# After a dot that is not a number's, even a keyword is the name of a column.
+_NEVER_AN_END = r"distinct\s++from|\d++\.?+|\.\s*+\w*+"
 _SELECT_LIST = (
-    rf"(?i)select(?<!\wselect)(?!\w)\s*+(?:{_word('distinct')})?+"
-    rf"(?=((?:[^\w();]++|{_BRACKETED}|distinct\s++from|(?!{_LIST_END})\w++)*+))"
+    rf"(?i)select(?<![\w.]select)(?!\w)\s*+(?:{_word('distinct')})?+"
+    rf"(?=((?:[^\w();.]++|{_BRACKETED}|{_NEVER_AN_END}|(?!{_LIST_END})\w++)*+))"
 )
 _ITEM = rf"(?:[^,(]++|{_BRACKETED})++"
 _AGGREGATE_CALL = rf"(?i){_word(*AGGREGATES)}\s*+\("
 _NEXT_UNQUALIFIED_TOKEN = (
     rf"""(?s)\G\s*+(?:{WORD}\s*+\.\s*+)*+({WORD}|{NUMBER}|'\w++'|{OPERATOR}|.)(?:"\d++")?"""
 )
-_NESTED_COLUMN = rf"\.(?<=\w\s{{0,80}}\.)\s*+{WORD}\s*+\."
+_NESTED_COLUMN = rf"\w\s*+\.\s*+{WORD}\s*+\."
 _CALL = rf"(?<!\w)({WORD})\s*+\("
 _DATE_UNIT = (
     rf'(?i)(?<!\w)(?=(?:extract\s*+\("\d++"|(?:date|datetime|timestamp)_trunc\s*+\('
@@ -67,11 +70,7 @@ _DATE_UNIT = (
 
 
 def sql_outline(text: Column) -> Column:
-    """The outline of a well-formed text.
-
-    The text is cut at every bracket. A piece that follows ``cuts`` brackets, ``opened`` of them
-    opening ones, lies at depth ``opened - (cuts - opened)``.
-    """
+    """The outline of a well-formed text."""
 
     def hide(stretch: Column) -> Column:
         is_quoted = F.substring(stretch, 1, 1).isin("'", '"', "`")
@@ -81,15 +80,27 @@ def sql_outline(text: Column) -> Column:
             .otherwise(stretch)
         )
 
+    stretches = F.regexp_extract_all(text, F.lit(_STRETCH), 0)
+    return with_depths(F.array_join(F.transform(stretches, hide), ""))
+
+
+def with_depths(code: Column, lead: str = "") -> Column:
+    """Write its depth, in double quotes, after every bracket that follows ``lead``.
+
+    The code is cut at those brackets. A piece that follows ``cuts`` of them, ``opened`` of them
+    opening ones, lies at depth ``opened - (cuts - opened)``.
+    """
+
     def cut_at_closing(part: Column, opened: Column) -> Column:
         def piece(code: Column, closed: Column) -> Column:
             return F.struct(code.alias("code"), opened.alias("opened"), closed.alias("closed"))
 
-        return F.transform(F.split(part, r"\)"), piece)
+        return F.transform(F.split(part, rf"{lead}\)"), piece)
 
     def with_bracket(piece: Column, cuts: Column) -> Column:
         def tagged(bracket: str, depth: Column) -> Column:
-            return F.concat(F.lit(f'{bracket}"'), depth.cast("string"), F.lit('"'), piece["code"])
+            start = F.lit(f'{lead}{bracket}"')
+            return F.concat(start, depth.cast("string"), F.lit('"'), piece["code"])
 
         depth = 2 * piece["opened"] - cuts
         return (
@@ -98,8 +109,7 @@ def sql_outline(text: Column) -> Column:
             .otherwise(tagged(")", depth + 1))
         )
 
-    code = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_STRETCH), 0), hide), "")
-    pieces = F.flatten(F.transform(F.split(code, r"\("), cut_at_closing))
+    pieces = F.flatten(F.transform(F.split(code, rf"{lead}\("), cut_at_closing))
     return F.array_join(F.transform(pieces, with_bracket), "")
 
 
@@ -154,6 +164,11 @@ def first_aggregate(outline: Column) -> Column:
     return F.get(F.array_compact(_aggregate_items(outline)), 0)["metric_sql_core"]
 
 
+def core_of_query(text: Column) -> Column:
+    """The :func:`first_aggregate` of an untrusted text; null if it is broken or has none."""
+    return F.when(is_well_formed(text), first_aggregate(sql_outline(text)))
+
+
 def _distinct_words(outline: Column, pattern: str, group: int) -> Column:
     words = F.regexp_extract_all(outline, F.lit(pattern), group)
     return F.array_distinct(F.transform(words, lambda word: F.lower(word)))

@@ -18,7 +18,7 @@ def _phrase(words: str) -> str:
 
 
 _PIECE = rf"(?:(?:\w++|-(?!-))++|{BACKTICKED})"
-_NAME = rf"{_PIECE}(?:\s*+\.\s*+{_PIECE})*+"
+_NAME = rf"{_PIECE}(?:{GAP}\.{GAP}{_PIECE})*+"
 _TABLE_PATH = r"\A[\w-]++(?:\.[\w-]++){0,2}\z"
 
 # FROM also occurs inside EXTRACT(part FROM date) and IS [NOT] DISTINCT FROM.
@@ -26,9 +26,11 @@ _FROM_IN_EXPRESSION = (
     rf"{_phrase('extract')}\({GAP}{WORD}{GAP}(?:\([^()]*+\){GAP})?{_phrase('from')}"
     rf"|{_phrase('is')}(?:{_phrase('not')})?{_phrase('distinct from')}"
 )
+# The fields of a name may themselves be called "from" or "join".
+_FIELDS = rf"(?:\s*+\.\s*+{WORD})*+"
 _OTHER_TEXT = (
-    rf"""[^a-z_'"`/-]++|{_FROM_IN_EXPRESSION}|(?!(?:from|join)(?!\w)){WORD}"""
-    rf"|{QUOTED}|{COMMENT}|[/-]"
+    rf"""[^a-z_'"`/-]++|{_FROM_IN_EXPRESSION}|(?!(?:from|join)(?!\w)){WORD}{_FIELDS}"""
+    rf"|(?:{QUOTED}){_FIELDS}|{COMMENT}|[/-]"
 )
 _NEXT_SOURCE = rf"(?is)\G(?:{_OTHER_TEXT})*+{_phrase('from|join')}(?:({_NAME})(?!{GAP}\())?"
 
@@ -46,7 +48,7 @@ _LOAD_TARGET = (
 
 
 def _plain_name(name: Column) -> Column:
-    return F.regexp_replace(name, r"`|(?<!\s)\s*+(\.)\s*+", "$1")
+    return F.regexp_replace(name, rf"(?s)`|(?<!\s){GAP}(\.){GAP}", "$1")
 
 
 def source_tables(text: Column) -> Column:

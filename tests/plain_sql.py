@@ -59,30 +59,49 @@ class Statement:
             place += 1
         return [*items, range(start, place)]
 
+    def _is_field(self, place: int) -> bool:
+        return self.at(place - 1) == "." and not self.at(place - 2).isdigit()
+
     def _ends_select_list(self, place: int) -> bool:
         token = self.at(place)
+        if self._is_field(place):
+            return False
         if token == "from":
             return self.at(place - 1) != "distinct"
         if token == "except":
             return self.at(place + 1) != "("
         return token in (";", "union", "intersect", "where", "group", "having", "order", "limit")
 
-    @property
-    def metric_items(self) -> list[tuple[str, str, bool]]:
-        """Alias, core and whether a column has two qualifiers, for each metric."""
+    def _aggregate_items(self) -> list[range]:
         found = []
         for place in (n for n, token in enumerate(self.tokens) if token == "select"):
             start = place + 1 + (self.at(place + 1) == "distinct")
             for item in self._items(start, self._ends_select_list):
                 tokens = [self.at(n) for n in item]
                 calls = any(a in _AGGREGATES and b == "(" for a, b in pairwise(tokens))
-                if not calls or "select" in tokens or tokens[-2] != "as":
-                    continue
-                nested = any(self.at(n) == self.at(n + 2) == "." for n in item)
-                alias = self.found[item[-1]][0].strip("`")
-                found.append((alias, self.unqualified(item[:-2]), nested))
+                if calls and "select" not in tokens:
+                    found.append(item)
         return found
 
+    @property
+    def first_aggregate(self) -> str | None:
+        if not self.well_formed or not (items := self._aggregate_items()):
+            return None
+        return self.unqualified(items[0][:-2] if self.at(items[0][-2]) == "as" else items[0])
+
+    @property
+    def metric_items(self) -> list[tuple[str, str, bool]]:
+        """Alias, core and whether a column has two qualifiers, for each metric."""
+        return [
+            (
+                self.found[item[-1]][0].strip("`"),
+                self.unqualified(item[:-2]),
+                any(self.at(n) == self.at(n + 2) == "." for n in item),
+            )
+            for item in self._aggregate_items()
+            if self.at(item[-2]) == "as"
+        ]
+
     @property
     def metrics(self) -> set[tuple[str, str]]:
         return {(alias, core) for alias, core, _ in self.metric_items}
@@ -113,7 +132,7 @@ class Statement:
         names = [
             self._name_at(place + 1)
             for place, token in enumerate(self.tokens)
-            if token in ("from", "join") and place not in not_clauses
+            if token in ("from", "join") and place not in not_clauses and not self._is_field(place)
         ]
         tables = [name for name, after in names if name and after != "("]
         return list(dict.fromkeys(name for name in tables if name.lower() not in defined))

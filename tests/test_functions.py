@@ -71,6 +71,8 @@ def test_metrics_are_whole_aggregate_items_with_an_alias(evaluate):
         "SELECT (SUM(t.a) + 1) / 2 AS Half, SUM(b) c, d AS e": [("Half", "( sum ( a ) + 1 ) / 2")],
         "SELECT 1 + (SELECT MAX(a) FROM u) AS x, CAST(MIN(b) AS INT64) FROM t": [],
         "SELECT DISTINCT COUNT(*) AS `All Rows` FROM t, u AS v": [("All Rows", "count ( * )")],
+        "SELECT e.from, COUNT(*) AS n FROM p.d.mail e GROUP BY 1": [("n", "count ( * )")],
+        "SELECT e . where, MAX(a) AS m, 1. FROM t, UNNEST(MIN(b)) AS u": [("m", "max ( a )")],
     }
     found = evaluate(lambda text: named_metrics(sql_outline(text)), expected)
     assert {text: [metric[:2] for metric in metrics] for text, metrics in found.items()} == expected
@@ -78,18 +80,42 @@ def test_metrics_are_whole_aggregate_items_with_an_alias(evaluate):
     assert evaluate(lambda text: first_aggregate(sql_outline(text)), unnamed) == unnamed
 
 
+def test_a_nested_column_is_seen_across_any_white_space(evaluate):
+    expected = {f"SELECT SUM(t{' ' * 500}.rec.x) AS a": [True], "SELECT SUM(t . x) AS a": [False]}
+    assert evaluate(lambda t: named_metrics(sql_outline(t)).nested_column, expected) == expected
+
+
 def test_tables_read_and_written(evaluate):
     sources = {
         "SELECT 1 FROM /* x */ `a-1`.B.c JOIN a-1.B.c JOIN`d` ON valid_from = 1": ["a-1.B.c", "d"],
         "WITH RECURSIVE `R` AS (SELECT 1 FROM r) SELECT 1 FROM f(1) JOIN (SELECT 1 FROM t)": ["t"],
         "SELECT 1 FROM b WINDOW a AS (ORDER BY x), b AS (ORDER BY y)": ["b"],
+        "SELECT e.from AS sender FROM p /* a.b */ .d. -- c\n t e": ["p.d.t"],
     }
     assert evaluate(source_tables, sources) == sources
     targets = {"insert into `a.b` (c) values (1)": "a.b", "CREATE VIEW v": None, "SELECT 1": None}
     assert evaluate(load_target, targets) == targets
 
 
+def nested(levels, around, inner):
+    return inner if not levels else around.format(nested(levels - 1, around, inner))
+
+
 SAME_MEANING = [
+    [
+        nested(30, "ABS({})", "SUM(p * q)"),
+        f"ROUND({nested(30, 'ABS({})', 'SUM(q * p)')}, 2)",
+        nested(30, "ROUND(ABS({}), 1)", "SUM(q * p)"),
+    ],
+    [nested(30, "F(1 + 2 * {})", "MAX(z)"), nested(30, "F({} * 2 + 1)", "MAX(z)")],
+    ["SUM(price * qty) * 1.1", "SUM(qty * price) * 1.1", "1.1 * SUM(qty * price)"],
+    ["SUM(a + b) + SUM(c)", "SUM(b + a) + SUM(c)", "SUM(c) + (SUM(a) + SUM(b))"],
+    ["SUM(a * b + c)", "SUM(c + b * a)"],
+    ["MIN((a * b) * c)", "MIN(b * (c * a))"],
+    ["COUNTIF(a = 1 AND b = 2)", "COUNTIF(b = 2 AND a = 1)", "COUNTIF((2 = b) AND (a = 1))"],
+    ["COUNTIF(a AND b OR c)", "COUNTIF(c OR (b AND a))"],
+    ["COUNTIF(a BETWEEN 9 AND 10 AND b)", "COUNTIF(b AND a BETWEEN 9 AND 10)"],
+    ["AVG(a + COALESCE(b, 0))", "AVG(IFNULL(b, 0) + a)"],
     ["SUM(a)", "ROUND(COALESCE(SUM(CAST(IFNULL(t.a, 0) AS NUMERIC)), 0), 2)", "(SUM((a)))"],
     [
         "SUM(a) / SUM(b)",
@@ -123,6 +149,18 @@ SAME_MEANING = [
             "MAX(b + a * c)",
             "MAX((a + b) * c)",
             "AVG(COALESCE(a, 0))",
+            "AVG(a + b)",
+            "AVG(COALESCE(a, 0) + COALESCE(b, 0))",
+            "COUNTIF(a AND (b OR c))",
+            "COUNTIF(a OR b AND c)",
+            "COUNTIF(NOT a AND b)",
+            "COUNTIF(NOT b AND a)",
+            "COUNTIF(NOT (a AND b))",
+            "COUNTIF(a BETWEEN 10 AND 9 AND b)",
+            "MAX(a / (b * c))",
+            "MAX(a / b * c)",
+            "MAX(a - (b + c))",
+            "MAX(a - b + c)",
             "COUNT(a)",
             "SUM(IF(r = 'X', a, 0))",
             "SUM(IF(r = 'round ( x )', a, 0))",
