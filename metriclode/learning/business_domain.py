@@ -1,18 +1,24 @@
-"""Classify dashboards into business domains by their words, with naive Bayes."""
+"""Classify dashboards into business domains by their words, with naive Bayes.
+
+The model is a table with a row for every word that training saw, and is applied by a join.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from metriclode.learning import models
 from metriclode.learning.dashboard_words import dashboard_words
 from metriclode.operators.skew import skew_safe_join
+from metriclode.sources.files import save_table
 from metriclode.sources.workspace import materialize
 from metriclode.vocabulary import BUSINESS_DOMAINS
 
-_VOCABULARY_SIZE = 3_000
+_SMOOTHING = 0.3
+_FALLBACK = "other"
+# Every dashboard has the empty word. Its row holds how common each domain is.
+_EVERYONE = ""
 
 
 def examples(dashboards: DataFrame, metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,19 +35,33 @@ def examples(dashboards: DataFrame, metrics: DataFrame) -> tuple[DataFrame, Data
     return materialize(everyone), dashboard_words(dashboards, metrics, fields)
 
 
-def fit(training: DataFrame, words: DataFrame, path: str) -> PipelineModel:
-    """Fit and save a classifier."""
-    seen = skew_safe_join(words, training.select("dashboard_id"), "dashboard_id", "left_semi")
-    vocabulary = list(models.commonest_words(seen, _VOCABULARY_SIZE))
-    bags = models.with_bag_of_words(training, words, "dashboard_id", vocabulary)
-    learner = NaiveBayes(smoothing=0.3)
-    return models.save_model(models.fit_classifier(bags, vocabulary, learner, "other"), path)
+def fit(training: DataFrame, words: DataFrame, path: str) -> DataFrame:
+    """Save each ``word`` with its log-likelihood under every domain; null for an unseen domain."""
+    per_domain = [F.count_if(F.col("label") == name).alias(name) for name in BUSINESS_DOMAINS]
+    labelled = skew_safe_join(words, training.select("dashboard_id", "label"), "dashboard_id")
+    uses = materialize(labelled.groupBy("word").agg(*per_domain))
+    size, *totals = uses.agg(F.count("*"), *map(F.sum, BUSINESS_DOMAINS)).first()
 
+    def likelihood(name: str, total: int | None) -> Column:
+        share = (F.col(name) + _SMOOTHING) / ((total or 0) + _SMOOTHING * max(size, 1))
+        return models.in_millionths(F.log(share)).alias(name)
 
-def predict(model: PipelineModel, dashboards: DataFrame, words: DataFrame) -> DataFrame:
-    """Add ``predicted_domain``."""
-    vocabulary = getattr(model.stages[0], "vocabulary", [])
-    scored = model.transform(
-        models.with_bag_of_words(dashboards, words, "dashboard_id", vocabulary)
+    priors = training.agg(*per_domain).select(
+        F.lit(_EVERYONE), *(models.in_millionths(F.log(name)) for name in BUSINESS_DOMAINS)
     )
-    return scored.select(*dashboards.columns, scored["predicted"].alias("predicted_domain"))
+    likelihoods = uses.select("word", *map(likelihood, BUSINESS_DOMAINS, totals))
+    return save_table(likelihoods.union(priors), path)
+
+
+def predict(model: DataFrame, dashboards: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``predicted_domain``, which is ``other`` if there was nothing to learn from."""
+    empty_words = dashboards.select("dashboard_id", F.lit(_EVERYONE).alias("word"))
+    evidence = skew_safe_join(words.unionByName(empty_words), model, "word")
+
+    def standing(name: str) -> Column:
+        was_seen = F.count(name) == F.count("*")
+        return F.when(was_seen, F.struct(F.sum(name).alias("score"), F.lit(name).alias("domain")))
+
+    best = F.coalesce(F.greatest(*map(standing, BUSINESS_DOMAINS))["domain"], F.lit(_FALLBACK))
+    predicted = evidence.groupBy("dashboard_id").agg(best.alias("predicted_domain"))
+    return dashboards.join(predicted, "dashboard_id")

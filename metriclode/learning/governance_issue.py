@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from metriclode.learning import models
 from metriclode.sources.workspace import materialize
 from metriclode.vocabulary import GOVERNANCE_ISSUES
 
-_VOCABULARY_SIZE = 500
+# Every construct is hashed into one of these features, however rare it is.
+_HASHED_FEATURES = 1 << 13
 _KEYWORDS = ("case", "when", "then", "else", "end", "distinct", "like", "between", "and", "or")
 
 
@@ -53,12 +55,11 @@ def fit(training: DataFrame, path: str) -> PipelineModel:
     builds = materialize(
         training.groupBy(_constructs(F.col("metric_sql_core")).alias("words"), "label").count()
     )
-    words = builds.select(F.explode("words").alias("word"))
-    vocabulary = list(models.commonest_words(words, _VOCABULARY_SIZE))
+    hasher = HashingTF(numFeatures=_HASHED_FEATURES, inputCol="words", outputCol="features")
     learner = DecisionTreeClassifier(
         weightCol="count", maxDepth=6, minWeightFractionPerNode=0.002, seed=0
     )
-    return models.save_model(models.fit_classifier(builds, vocabulary, learner, "none"), path)
+    return models.save_model(models.fit_classifier(builds, hasher, learner, "none"), path)
 
 
 def predict(model: PipelineModel, metrics: DataFrame) -> DataFrame:

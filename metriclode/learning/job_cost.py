@@ -2,13 +2,16 @@
 
 Cost is roughly a product of table size, date range and query structure, so its logarithm is fitted
 linearly. The words in table names (events, daily, snapshot) stand in for their size, which carries
-over to tables that training never saw.
+over to tables that training never saw. Every word has its effect in a table, and the regression
+weighs a few summaries of a query's effects.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import let
@@ -16,16 +19,37 @@ from metriclode.functions.sql_outline import keyword_count, sql_outline
 from metriclode.functions.sql_tables import source_tables
 from metriclode.learning import models
 from metriclode.operators.jobs import report_jobs
+from metriclode.operators.skew import skew_safe_join
+from metriclode.sources.files import save_table
+from metriclode.sources.filesystem import join_path
 from metriclode.sources.workspace import materialize
 
-_VOCABULARY_SIZE = 300
-_MIN_WORD_USES = 20
+# A word's effect starts from this many imagined jobs on which it had none.
+_PRIOR_USES = 5
+_SUMMARIES = {
+    f"{role}_{summary.__name__}": (role, summary)
+    for role in ("from", "also", "pool")
+    for summary in (F.sum, F.min, F.max)
+}
 _CLAUSES = ("select", "join", "over", "when", "distinct", "where")
 _FIGURES = ["has_dates", "log_days", "log_length", *(f"log_{clause}" for clause in _CLAUSES)]
 _DATE_LITERAL = r"""['"](\d{4}-\d\d-\d\d)"""
 _LOG_MS_RANGE = (0.0, 40.0)
 
 
+class CostModel(NamedTuple):
+    """Each ``word`` with its ``effect`` on the log cost, and the regression that uses them."""
+
+    effects: DataFrame
+    regression: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CostModel:
+        """The model that :func:`fit` saved."""
+        effects = spark.read.parquet(join_path(path, "word_effects"))
+        return cls(effects, PipelineModel.load(join_path(path, "regression")))
+
+
 def _table_words(text: Column) -> Column:
     def words(path: Column, place: Column) -> Column:
         role = F.when(place == 0, "from ").otherwise("also ")
@@ -64,19 +88,38 @@ def examples(deliveries: DataFrame) -> DataFrame:
     return materialize(with_features(labelled))
 
 
-def fit(training: DataFrame, path: str) -> PipelineModel:
-    """Fit and save a regression."""
-    words = training.select(F.explode("words").alias("word"))
-    vocabulary = list(models.commonest_words(words, _VOCABULARY_SIZE, _MIN_WORD_USES))
-    encoder = models.word_vectorizer(vocabulary, "word_flags")
-    model = models.fit_regression(training, ["word_flags", *_FIGURES], 0.0, [encoder])
-    return models.save_model(model, path)
+def _with_effects(featured: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add the summaries of each row's word effects. Equal lists of words are looked up once."""
+    uses = featured.select("words").distinct().withColumn("word", F.explode("words"))
+    word, effect = F.col("word"), F.col("effect")
+    summaries = (
+        (summary(F.when(word.startswith(role), effect)) / models.MILLION).alias(name)
+        for name, (role, summary) in _SUMMARIES.items()
+    )
+    known = materialize(skew_safe_join(uses, effects, "word").groupBy("words").agg(*summaries))
+    return skew_safe_join(featured, known, "words", "left").fillna(0.0, list(_SUMMARIES))
+
+
+def fit(training: DataFrame, path: str) -> CostModel:
+    """Fit and save a model. A word's effect is the mean of what the figures leave unexplained."""
+    explained = models.fit_regression(training, _FIGURES, 0.0).transform(training)
+    rest = models.in_millionths(F.col("label") - F.col("predicted"))
+    effects = (
+        explained.select(F.explode(F.array_distinct("words")).alias("word"), rest.alias("rest"))
+        .groupBy("word")
+        .agg(F.round(F.sum("rest") / (F.count("*") + _PRIOR_USES)).cast("long").alias("effect"))
+    )
+    effects = save_table(effects, join_path(path, "word_effects"))
+    inputs = [*_FIGURES, *_SUMMARIES]
+    regression = models.fit_regression(_with_effects(training, effects), inputs, 0.0)
+    return CostModel(effects, models.save_model(regression, join_path(path, "regression")))
 
 
-def predict(model: PipelineModel, featured: DataFrame) -> DataFrame:
+def predict(model: CostModel, featured: DataFrame) -> DataFrame:
     """Replace the columns of :func:`with_features` by ``predicted_slot_ms``."""
     lowest, highest = map(F.lit, _LOG_MS_RANGE)
     # Three decimals hide the order in which tasks happened to add up their sums.
     log_ms = F.round(F.least(F.greatest("predicted", lowest), highest), 3)
     kept = featured.drop("label", "words", *_FIGURES).columns
-    return model.transform(featured).select(*kept, F.exp(log_ms).alias("predicted_slot_ms"))
+    scored = model.regression.transform(_with_effects(featured, model.effects))
+    return scored.select(*kept, F.exp(log_ms).alias("predicted_slot_ms"))

@@ -1,21 +1,17 @@
-"""What the learners share: the held-out split, bags of words, and two kinds of MLlib pipeline."""
+"""What the learners share: the held-out split, repeatable sums, and two kinds of MLlib pipeline."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    IndexToString,
-    SQLTransformer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MILLION = 1_000_000
+
 _RIDGE_PENALTY = 0.001
 
 
@@ -37,29 +33,9 @@ def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("label").isNotNull() & ~F.col("is_test"))
 
 
-def commonest_words(words: DataFrame, size: int, min_count: int = 1) -> dict[str, int]:
-    """A model's vocabulary: at most ``size`` values of ``word``, with their counts."""
-    counted = words.groupBy("word").count().where(F.col("count") >= min_count)
-    return dict(counted.orderBy(F.desc("count"), "word").take(size))
-
-
-def with_bag_of_words(
-    rows: DataFrame, words: DataFrame, key: str, vocabulary: Sequence[str]
-) -> DataFrame:
-    """Add the array ``words``. It holds only known words, so the vocabulary bounds its size."""
-    listed = rows.sparkSession.createDataFrame(
-        pa.table({"word": pa.array(vocabulary, pa.string())})
-    )
-    known = words.join(F.broadcast(listed), "word", "left_semi")
-    bags = known.groupBy(key).agg(F.collect_set("word").alias("words"))
-    return rows.join(bags, key, "left").withColumn("words", F.coalesce("words", F.array()))
-
-
-def word_vectorizer(vocabulary: Sequence[str], output: str = "features") -> Transformer:
-    """Turns ``words`` into a sparse vector of zeros and ones."""
-    return CountVectorizerModel.from_vocabulary(
-        list(vocabulary) or [""], "words", output, binary=True
-    )
+def in_millionths(value: Column) -> Column:
+    """A number as an integer, whose sums do not depend on the order in which tasks add them."""
+    return F.round(value * MILLION).cast("long")
 
 
 def _constant(value: str) -> PipelineModel:
@@ -69,33 +45,28 @@ def _constant(value: str) -> PipelineModel:
 
 
 def fit_classifier(
-    training: DataFrame, vocabulary: Sequence[str], learner: Estimator, fallback: str
+    training: DataFrame, vectorizer: Transformer, learner: Estimator, fallback: str
 ) -> PipelineModel:
-    """Learn ``label`` from ``words``; without training rows, always predict ``fallback``.
+    """Learn ``label`` from a vectorizer's features; without training rows, predict ``fallback``.
 
     The labels must come from a small fixed list.
     """
     labels = sorted(row.label for row in training.select("label").distinct().collect())
     if len(labels) < 2:
         return _constant(f"'{(labels or [fallback])[0]}'")
-    vectorizer = word_vectorizer(vocabulary)
     numbered = training.withColumn("_class", F.array_position(F.lit(labels), F.col("label")) - 1)
     fitted = learner.setParams(labelCol="_class").fit(vectorizer.transform(numbered))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return PipelineModel([vectorizer, fitted, names])
 
 
-def fit_regression(
-    training: DataFrame, inputs: Sequence[str], fallback: float, encoders: Sequence[
-        Transformer
-    ] = ()
-) -> PipelineModel:
+def fit_regression(training: DataFrame, inputs: Sequence[str], fallback: float) -> PipelineModel:
     """Learn ``label`` by ridge regression in one pass; without rows, predict ``fallback``."""
     if training.isEmpty():
         return _constant(f"CAST({fallback} AS DOUBLE)")
-    stages = [*encoders, VectorAssembler(inputCols=list(inputs), outputCol="features")]
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     learner = LinearRegression(predictionCol="predicted", regParam=_RIDGE_PENALTY, solver="normal")
-    return PipelineModel([*stages, learner.fit(PipelineModel(stages).transform(training))])
+    return PipelineModel([assembler, learner.fit(assembler.transform(training))])
 
 
 def save_model(model: PipelineModel, path: str) -> PipelineModel:

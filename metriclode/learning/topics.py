@@ -1,26 +1,23 @@
-"""Cluster dashboards into subject areas: k-means on the TF-IDF vectors of their words."""
+"""Cluster dashboards into subject areas: spherical k-means on the TF-IDF vectors of their words.
 
-from __future__ import annotations
+Vectors and centres are both tables with one row per word, so every word takes part, however many
+there are. All sums are of integers, so the result does not depend on how the work is divided.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metriclode.functions.columns import heaviest
 from metriclode.functions.metric_rules import PERIODS
 from metriclode.functions.sql_outline import DATE_UNITS
-from metriclode.learning import models
 from metriclode.learning.dashboard_words import dashboard_words
-from metriclode.operators.skew import top_per_group
-from metriclode.sources.workspace import materialize
+from metriclode.operators.skew import skew_safe_join, top_per_group
+from metriclode.sources.workspace import materialize, release
 
-_VOCABULARY_SIZE = 2_000
-_MIN_WORD_SHARE = 0.005
 _TERMS_PER_TOPIC = 5
-_DASHBOARDS_PER_TASK = 20_000
+_UNIT = 10_000
 
 # Words of SQL and of metric naming, which say how a figure is computed and not what it is about.
 _STOP_WORDS = (
@@ -31,49 +28,83 @@ _STOP_WORDS = (
 
 
 def discover_topics(
-    dashboards: DataFrame, metrics: DataFrame, topics: int = 30, seed: int = 42
+    dashboards: DataFrame, metrics: DataFrame, topics: int = 30, seed: int = 42, iterations: int = 5
 ) -> DataFrame:
-    """Give each dashboard that has metrics a ``topic_no`` and that topic's typical words."""
+    """Give each dashboard that has metrics a ``topic_no`` and that topic's typical words.
+
+    A dashboard that shares no word with any topic is put in topic 0.
+    """
     everyone = materialize(metrics.select("dashboard_id").dropna().distinct())
-    total = everyone.count()
     words = dashboard_words(dashboards, metrics, ["metric_id", "metric_sql_core", "table_name"])
-    counts = models.commonest_words(
-        words.where(~F.col("word").isin(_STOP_WORDS)),
-        _VOCABULARY_SIZE,
-        min_count=math.ceil(_MIN_WORD_SHARE * total),
-    )
-    bags = models.with_bag_of_words(everyone, words, "dashboard_id", list(counts))
-    if topics > 1 and total > 1 and counts:
-        rarity = {word: math.log1p(total / count) for word, count in counts.items()}
-        # K-means seeds itself per partition, so the layout is fixed by the data alone.
-        layout = bags.repartition(math.ceil(total / _DASHBOARDS_PER_TASK), "dashboard_id")
-        assigned = _cluster(layout.sortWithinPartitions("dashboard_id"), rarity, topics, seed)
-    else:
-        assigned = bags.withColumn("topic_no", F.lit(0))
-    assigned = materialize(assigned.select("dashboard_id", "topic_no", "words"))
+    telling = words.where(~F.col("word").isin(_STOP_WORDS))
+    vectors = _vectors(skew_safe_join(telling, everyone, "dashboard_id", "left_semi"), everyone)
+
+    assigned = _seeds(vectors, topics, seed)
+    for _ in range(iterations):
+        centres = _centres(vectors, assigned)
+        release(assigned)
+        assigned = _nearest(vectors, centres)
+        release(centres)
+    assigned = everyone.join(assigned, "dashboard_id", "left").fillna({"topic_no": 0})
+    terms = _typical_terms(skew_safe_join(vectors, assigned, "dashboard_id"))
     # There is one row of terms per topic.
-    return assigned.join(F.broadcast(_typical_terms(assigned)), "topic_no", "left").select(
+    return assigned.join(F.broadcast(terms), "topic_no", "left").select(
         "dashboard_id", "topic_no", F.coalesce("topic_terms", F.array()).alias("topic_terms")
     )
 
 
-def _cluster(bags: DataFrame, rarity: dict[str, float], topics: int, seed: int) -> DataFrame:
-    encoders = [
-        models.word_vectorizer(list(rarity), "flags"),
-        ElementwiseProduct(scalingVec=list(rarity.values()), inputCol="flags", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    vectors = PipelineModel(encoders).transform(bags)
-    # The block solver fails when there are fewer distinct dashboards than topics.
-    k_means = KMeans(k=topics, seed=seed, solver="row", predictionCol="topic_no")
-    return k_means.fit(vectors).transform(vectors)
+def _normalized(weights: DataFrame, key: str) -> DataFrame:
+    """Scale the integer ``weight`` of each key's words to a vector of fixed length."""
+    weights = materialize(weights)
+    squares = F.sum(F.col("weight").cast("decimal(18, 0)") * F.col("weight"))
+    lengths = weights.groupBy(key).agg(F.sqrt(squares).alias("length"))
+    scaled = F.ceil(F.col("weight") / F.col("length") * _UNIT).alias("weight")
+    normalized = materialize(skew_safe_join(weights, lengths, key).select(key, "word", scaled))
+    release(weights)
+    return normalized
+
+
+def _vectors(words: DataFrame, everyone: DataFrame) -> DataFrame:
+    rarity = F.ceil(F.log1p(everyone.count() / F.count("*")) * _UNIT).alias("weight")
+    weighted = skew_safe_join(words, words.groupBy("word").agg(rarity), "word")
+    return _normalized(weighted, "dashboard_id")
+
+
+def _seeds(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Random dashboards with different words, one for each topic."""
+    drawn = (
+        vectors.groupBy("dashboard_id")
+        .agg(F.bit_xor(F.xxhash64(F.lit(seed), "word")).alias("draw"))
+        .groupBy("draw")
+        .agg(F.min("dashboard_id").alias("dashboard_id"))
+        .orderBy("draw")
+        .limit(topics)
+    )
+    in_order = drawn.agg(F.sort_array(F.collect_list("dashboard_id")).alias("seeds"))
+    return materialize(in_order.select(F.posexplode("seeds").alias("topic_no", "dashboard_id")))
+
+
+def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
+    members = skew_safe_join(vectors, assigned, "dashboard_id")
+    sums = members.groupBy("topic_no", "word").agg(F.sum("weight").alias("weight"))
+    return _normalized(sums, "topic_no")
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    return materialize(
+        skew_safe_join(vectors, centres.withColumnRenamed("weight", "pull"), "word")
+        .groupBy("dashboard_id", "topic_no")
+        .agg(F.sum(F.col("weight") * F.col("pull")).alias("cosine"))
+        .groupBy("dashboard_id")
+        .agg(heaviest("topic_no", "cosine").alias("topic_no"))
+    )
 
 
-def _typical_terms(assigned: DataFrame) -> DataFrame:
+def _typical_terms(uses: DataFrame) -> DataFrame:
     """The words that are both frequent in a topic and found mostly there."""
-    uses = assigned.select("topic_no", F.explode("words").alias("word")).groupBy("topic_no", "word")
     overall = F.sum("count").over(Window.partitionBy("word"))
-    scored = uses.count().withColumn("score", F.col("count") * (F.col("count") / overall))
+    counted = uses.groupBy("topic_no", "word").count()
+    scored = counted.withColumn("score", F.col("count") * (F.col("count") / overall))
     best = top_per_group(scored, ["topic_no"], [F.desc("score"), "word"], _TERMS_PER_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return best.groupBy("topic_no").agg(in_order.alias("topic_terms"))

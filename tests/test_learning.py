@@ -8,11 +8,13 @@ from statistics import fmean, median
 import pytest
 from pyspark.ml import PipelineModel
 
-from metriclode.learning import governance_issue
+from metriclode.learning import business_domain, governance_issue, job_cost
+from metriclode.learning.topics import discover_topics
 from metriclode.plans import extraction_sql, governance_sql, learning
 from metriclode.vocabulary import BUSINESS_DOMAINS, GOVERNANCE_ISSUES
+from tests.plain_answers import dig
 from tests.plain_sql import readable_runs
-from tests.support import Dataset, assert_same_rows, grouped, pick, rows_of
+from tests.support import LARGE_SCALE, Dataset, assert_same_rows, configured, grouped, pick, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +142,7 @@ def test_topics_follow_the_domains_they_never_saw(spark, large):
         learning.learn_governance_issue,
         learning.learn_base_metric,
         learning.learn_complexity_score,
+        learning.learn_job_cost,
         learning.discover_dashboard_topics,
     ],
     ids=lambda job: job.__name__,
@@ -149,8 +152,15 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, tiny, tmp_pat
         rows = reversed(tiny.rows(table))
         return [row | labels if held_out(row["dashboard_id"]) else row for row in rows]
 
+    log = tiny.rows("job_log")[::-1]
+    for details in filter(None, (dig(row, "payload", "job") for row in log)):
+        labels = grouped(dig(details, "config", "labels") or [], "key")["report_id"]
+        if held_out(dig(labels, 0, "value")) and dig(details, "stats", "total_slot_ms"):
+            details["stats"]["total_slot_ms"] *= 1_000
+
     other = tiny.copy_with(
         tmp_path,
+        job_log=log,
         saved_dashboards=relabelled("saved_dashboards", business_domain="hr"),
         saved_metrics=relabelled(
             "saved_metrics",
@@ -159,7 +169,48 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, tiny, tmp_pat
             complexity_score="10",
         ),
     )
-    assert_same_rows(job(spark, other.dir).drop("label"), job(spark, tiny.dir).drop("label"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        changed = rows_of(job(spark, other.dir).drop("label", "total_slot_ms"))
+    assert_same_rows(changed, job(spark, tiny.dir).drop("label", "total_slot_ms"))
+
+
+def test_a_rare_word_decides_a_domain_among_thousands_of_common_ones(spark, tmp_path):
+    common = spark.range(40_000).selectExpr("string(id % 10) dashboard_id", "hex(id div 10) word")
+    words = common.union(spark.createDataFrame([("0", "payslip"), ("new", "payslip")]))
+    training = spark.range(10).selectExpr(
+        "string(id) dashboard_id", "IF(id < 4, 'hr', 'sales') label"
+    )
+    business_domain.fit(training, words, str(tmp_path))
+    unseen = spark.createDataFrame([("new",), ("wordless",)], "dashboard_id string")
+    predicted = business_domain.predict(spark.read.parquet(str(tmp_path)), unseen, words)
+    assert dict(predicted.collect()) == {"new": "hr", "wordless": "sales"}
+
+
+def test_a_rarely_read_table_has_its_own_cost(spark, tmp_path):
+    jobs = spark.range(1_200).selectExpr(
+        "printf('SELECT 1 FROM t%03d', id % 400) query_text",
+        "'pool' reservation",
+        "double(id % 400 % 7) label",
+    )
+    featured = job_cost.with_features(jobs.withColumn("expected", jobs.label))
+    job_cost.fit(featured, str(tmp_path))
+    model = job_cost.CostModel.load(spark, str(tmp_path))
+    for expected, slot_ms in job_cost.predict(model, featured).collect():
+        assert math.log(slot_ms) == pytest.approx(expected, abs=0.05)
+
+
+def test_a_small_subject_area_keeps_its_own_words(spark):
+    metrics = spark.range(1_000).selectExpr(
+        "string(id) dashboard_id",
+        "IF(id < 2, 'beehive', 'invoice') metric_id",
+        "'' metric_sql_core",
+        "'' table_name",
+        "'' dashboard_name",
+    )
+    with configured(spark, LARGE_SCALE):
+        rows = rows_of(discover_topics(metrics, metrics, topics=2, iterations=2))
+    sizes = Counter(tuple(row["topic_terms"]) for row in rows)
+    assert sizes == {("beehive",): 2, ("invoice",): 998}
 
 
 def test_fallbacks_when_everything_is_held_out(spark, tiny, tmp_path):
