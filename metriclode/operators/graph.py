@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from metriclode.operators.skew import skew_safe_join
-from metriclode.sources.workspace import materialize
+from metriclode.sources.workspace import materialize, release
 
 
 def connected_families(memberships: DataFrame) -> DataFrame:
@@ -81,25 +81,42 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(walks.select("node", lower.alias("label")))
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """The fewest directed edges (``depth``) from each ``origin`` to each other node it ``reaches``.
+def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fewest directed edges (``depth``) to each node that an ``origin`` ``reaches``.
 
-    The length that is covered doubles with every pass: a shortest path that is longer than the
-    known ones starts with one of exactly the greatest known length. Cycles end by themselves.
+    Each origin begins, at depth 0, at the nodes that it reaches in ``starts``. ``edges`` lead from
+    a node, their ``origin``, to another. Only pairs that belong to the result are ever formed.
+
+    Every pass follows all edges from the pairs that have just improved, until none does. So that a
+    long chain takes few passes, each node also has one shortcut, whose length doubles every pass.
     """
-    paths, length = edges.select("origin", "reaches", F.lit(1).alias("depth")), 1
-    while not (longest := paths.where(F.col("depth") == length)).isEmpty():
-        heads = longest.select("origin", F.col("reaches").alias("via"))
-        extended = skew_safe_join(heads, paths.withColumnRenamed("origin", "via"), "via").select(
-            "origin", "reaches", (F.col("depth") + length).alias("depth")
-        )
-        paths = materialize(
-            paths.unionByName(extended.where(F.col("origin") != F.col("reaches")))
-            .groupBy("origin", "reaches")
-            .agg(F.min("depth").alias("depth"))
-        )
-        length *= 2
-    return paths
+
+    def follow(paths: DataFrame, steps: DataFrame, length: int) -> DataFrame:
+        arrived = paths.select("origin", F.col("reaches").alias("via"), "depth")
+        moved = skew_safe_join(arrived, steps.withColumnRenamed("origin", "via"), "via")
+        return moved.select("origin", "reaches", (F.col("depth") + length).alias("depth"))
+
+    def best_of(known: DataFrame, *found: DataFrame) -> DataFrame:
+        new = (paths.withColumn("is_new", F.lit(True)) for paths in found)
+        candidates = reduce(DataFrame.unionByName, new, known.withColumn("is_new", F.lit(False)))
+        best = F.min(F.struct("depth", "is_new")).alias("best")
+        shortest = candidates.groupBy("origin", "reaches").agg(best)
+        return materialize(shortest.select("origin", "reaches", "best.*"))
+
+    edges = materialize(edges.select("origin", "reaches"))
+    at_start = starts.select("origin", "reaches", F.lit(0).alias("depth"))
+    paths = best_of(at_start.limit(0), at_start)
+    shortcuts = edges.groupBy("origin").agg(F.min("reaches").alias("reaches"))
+    length, longest = 1, edges.count()
+    while not (frontier := paths.where("is_new")).isEmpty():
+        found, outdated = [follow(frontier, edges, 1)], (paths, shortcuts)
+        if (length := 2 * length) <= longest:
+            doubled = follow(shortcuts.withColumn("depth", F.lit(0)), shortcuts, 0)
+            shortcuts = materialize(doubled.drop("depth"))
+            found.append(follow(paths, shortcuts, length))
+        paths = best_of(paths, *found)
+        release(*outdated)
+    return paths.drop("is_new")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -9,7 +9,7 @@ from metriclode.functions.columns import with_computed, with_each
 from metriclode.functions.sql_tables import load_target, source_tables
 from metriclode.functions.sql_text import is_well_formed
 from metriclode.operators.cost import CHARGES, charge_columns
-from metriclode.operators.graph import page_rank, shortest_paths
+from metriclode.operators.graph import distances_from, page_rank
 from metriclode.operators.jobs import current_jobs
 from metriclode.operators.skew import skew_safe_join
 from metriclode.operators.statements import readable
@@ -38,24 +38,22 @@ def upstream_table_lineage(reads: DataFrame) -> DataFrame:
 
     ``is_origin`` marks the tables that no logged load fills. ``reads`` is :func:`dependencies`.
     """
-    feeds = reads.where(~F.col("is_report")).select(
-        F.col("reader").alias("origin"), F.col("source_table").alias("reaches")
-    )
-    direct = reads.where("is_report").select(
-        F.col("reader").alias("report_id"), F.col("source_table").alias("origin")
-    )
-    itself = direct.select("origin", F.col("origin").alias("reaches"), F.lit(0).alias("depth"))
+    feeds = _edges(reads, of_reports=False)
     filled = feeds.select(F.col("origin").alias("reaches"), F.lit(False).alias("is_origin"))
-    chains = skew_safe_join(
-        shortest_paths(feeds).unionByName(itself.distinct()), filled.distinct(), "reaches", "left"
-    )
-    return (
-        skew_safe_join(direct, chains.fillna({"is_origin": True}), "origin")
-        .groupBy("report_id", F.col("reaches").alias("source_table"))
-        .agg(F.min("depth").alias("depth"), F.bool_and("is_origin").alias("is_origin"))
+    upstream = distances_from(_edges(reads, of_reports=True), feeds)
+    return skew_safe_join(upstream, filled.distinct(), "reaches", "left").select(
+        F.col("origin").alias("report_id"),
+        F.col("reaches").alias("source_table"),
+        "depth",
+        F.coalesce("is_origin", F.lit(True)).alias("is_origin"),
     )
 
 
+def _edges(reads: DataFrame, of_reports: bool) -> DataFrame:
+    chosen = reads.where(F.col("is_report") == of_reports)
+    return chosen.select(F.col("reader").alias("origin"), F.col("source_table").alias("reaches"))
+
+
 def rank_source_tables(reads: DataFrame, iterations: int = 20) -> DataFrame:
     """Score each table by how much reporting rests on it, and count its direct ``dependents``."""
     table, report = "table:", "report:"
@@ -84,5 +82,8 @@ def unread_table_loads(deliveries: DataFrame) -> DataFrame:
         .groupBy(target.alias("source_table"))
         .agg(*charge_columns("load_count"), F.max("start_time").alias("last_load_at"))
     )
-    needed = upstream_table_lineage(dependencies(deliveries)).select("source_table").distinct()
-    return loads.join(needed, "source_table", "left_anti")
+    reads = dependencies(deliveries)
+    # All reports count as one origin, so the search keeps a set of tables and forms no pairs.
+    starts = _edges(reads, of_reports=True).withColumn("origin", F.lit("any report"))
+    needed = distances_from(starts, _edges(reads, of_reports=False))
+    return loads.join(needed.withColumnRenamed("reaches", "source_table"), "source_table", "anti")

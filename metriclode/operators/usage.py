@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metriclode.functions.audit import MILLISECOND, SECOND, normalize_user, period_number, whole
@@ -14,40 +15,73 @@ from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.sizes import reusable
 from metriclode.sources.workspace import materialize
 
+_BUSY_REPORTS = 12
+
 
 def combined_audience(uses: DataFrame, views: DataFrame, subject: str) -> DataFrame:
-    """The exact number of people who use any of each subject's reports; nobody gives no row.
+    """The exact number of people who use any of each subject's reports.
+
+    Listing every subject's viewers would multiply a busy report's subjects by its audience. So
+    people are counted in three disjoint parts, and only the last is listed:
 
-    Listing every subject's viewers would multiply the busiest report's subjects by its audience.
-    So each subject takes the audience of its largest report as a ready count, and lists only the
-    viewers of its other reports, to add those who are not in the largest.
+    - those who use one of the subject's *busy* reports, by classes of people who use the same ones;
+    - the others who use its largest remaining report, by that report's counts per class;
+    - those who use only its other reports.
 
     Args:
-        uses: Rows of ``subject`` and ``report_id``, each pair once. They are read twice.
+        uses: Rows of ``subject`` and ``report_id``, each pair once.
     """
-    pairs = uses.select(subject, "report_id")
+    pairs = materialize(uses.select(subject, "report_id"))
     audience = reusable(report_viewers(views))
-    sizes = audience.groupBy("report_id").agg(F.count("*").alias("viewers"))
-    largest = materialize(
+    sizes = materialize(audience.groupBy("report_id").agg(F.count("*").alias("viewers")))
+    bit = _busy_report_bit(pairs, sizes)
+    people = materialize(audience.groupBy("viewer").agg(F.bit_or(bit).alias("used")))
+    quiet = materialize(skew_safe_join(audience.where(bit == 0), people, "viewer"))
+    subjects = materialize(
         skew_safe_join(pairs, sizes, "report_id")
+        .withColumn("quiet_report", F.when(bit == 0, F.col("report_id")))
         .groupBy(subject)
-        .agg(heaviest("report_id", "viewers").alias("largest"), F.max("viewers").alias("viewers"))
+        .agg(F.bit_or(bit).alias("busy"), heaviest("quiet_report", "viewers").alias("largest"))
     )
-    others = skew_safe_join(pairs, largest.select(subject, "largest"), subject).where(
-        F.col("report_id") != F.col("largest")
-    )
-    elsewhere = skew_safe_join(audience, others, "report_id").select(subject, "largest", "viewer")
-    additional = elsewhere.distinct().join(
-        audience.withColumnRenamed("report_id", "largest"), ["largest", "viewer"], "left_anti"
+    is_uncounted = F.col("used").bitwiseAND(F.col("busy")) == 0
+
+    classes = quiet.groupBy(F.col("report_id").alias("largest"), "used").count()
+    on_largest = skew_safe_join(subjects, classes, "largest").where(is_uncounted)
+    others = skew_safe_join(pairs.where(bit == 0), subjects, subject)
+    others = others.where(F.col("report_id") != F.col("largest"))
+    elsewhere = (
+        skew_safe_join(quiet, others, "report_id")
+        .where(is_uncounted)
+        .select(subject, "largest", "viewer")
+        .distinct()
+        .join(quiet.withColumnRenamed("report_id", "largest"), ["largest", "viewer"], "left_anti")
     )
     return (
-        largest.select(subject, "viewers")
-        .unionByName(additional.select(subject, F.lit(1).alias("viewers")))
+        subjects.select(subject, _busy_audience(people).alias("viewers"))
+        .union(on_largest.select(subject, "count"))
+        .union(elsewhere.select(subject, F.lit(1)))
         .groupBy(subject)
         .agg(F.sum("viewers").alias("viewers"))
     )
 
 
+def _busy_report_bit(pairs: DataFrame, sizes: DataFrame) -> Column:
+    """A bit of its own for each of the reports with the most subjects times viewers; else 0."""
+    products = pairs.groupBy("report_id").count().join(sizes, "report_id")
+    busiest = products.orderBy((F.col("count") * F.col("viewers")).desc(), "report_id")
+    bit = F.lit(0)
+    for place, report in enumerate(busiest.take(_BUSY_REPORTS)):
+        bit = F.when(F.col("report_id") == report.report_id, 1 << place).otherwise(bit)
+    return bit
+
+
+def _busy_audience(people: DataFrame) -> Column:
+    """How many people use any of the reports in ``busy``. There are at most 4,096 such sets."""
+    used, sizes = (column.to_numpy() for column in people.groupBy("used").count().toArrow())
+    audiences = (np.arange(1 << _BUSY_REPORTS)[:, None] & used != 0) @ sizes
+    return F.from_json(F.lit(str(audiences.tolist())), "array<long>")[F.col("busy")]
+
+
 def metric_audience(metrics: DataFrame, views: DataFrame) -> DataFrame:
     """The reports, aliases and people behind each calculation."""
     core = "metric_sql_core"

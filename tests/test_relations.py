@@ -8,6 +8,7 @@ import pytest
 
 from metriclode.operators import graph, similarity
 from metriclode.plans import extraction_sql, relations
+from metriclode.sources.workspace import materialize
 from tests.plain_sql import readable_runs, statement
 from tests.support import assert_same_rows, grouped, rows_of
 
@@ -174,14 +175,20 @@ def test_a_long_chain_is_one_family(spark):
     assert sizes == {0: 3_000, -1: 1, -2: 1}
 
 
-def test_shortest_paths_around_a_long_cycle(spark):
-    ring = spark.createDataFrame([(n, (n + 1) % 40) for n in range(40)], "origin int, reaches int")
-    expected = [
-        {
-            "origin": a, "reaches": b, "depth": (b - a) % 40
-        } for a in range(40) for b in range(40) if a != b
-    ]
-    assert_same_rows(graph.shortest_paths(ring), expected)
+def test_distances_along_a_long_cycle_take_few_passes_and_no_closure(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", measured)
+    targets = {n: {(n + 1) % 400} for n in range(400)} | {20: {21, 90}}
+    edges = [(node, target) for node in targets for target in targets[node]]
+    starts, ring = (spark.createDataFrame(r, "origin int, reaches int") for r in ([(-1, 7)], edges))
+    found = {row.reaches: row.depth for row in graph.distances_from(starts, ring).collect()}
+    assert found == distances([7], targets)
+    assert max(sizes) <= len(edges) and len(sizes) < 40
 
 
 def test_page_rank_of_a_graph_whose_flow_ends_early(spark):

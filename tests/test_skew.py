@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from metriclode.operators.skew import hot_keys, running_total, skew_safe_join
+from metriclode.operators.skew import hot_keys, running_total, skew_safe_join, top_per_group
+from metriclode.sources.sizes import broadcast_threshold, estimated_bytes, is_small
+from metriclode.sources.workspace import materialize
 from tests.support import LARGE_SCALE, assert_same_rows, configured, plan_of
 
 
@@ -56,3 +58,18 @@ def test_running_totals_equal_a_window_without_its_hot_task(lopsided):
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     assert_same_rows(totals, lopsided.withColumn("total", F.sum(F.col("id") % 5).over(window)))
     assert largest_share(totals.where("total >= 0")) < 0.3
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    texts = materialize(spark.range(100_000).withColumn("sql", F.repeat(F.lit("SELECT 1 "), 500)))
+    assert estimated_bytes(texts) < broadcast_threshold(texts)
+    assert "Broadcast" not in plan_of(skew_safe_join(texts, texts, "id"))
+    assert "Broadcast" not in plan_of(skew_safe_join(spark.range(9), texts, "id", "left"))
+    assert is_small(materialize(texts.limit(100)))
+
+
+def test_a_large_top_count_does_not_gather_a_hot_group(lopsided):
+    top = top_per_group(lopsided, ["key"], ["id"], 2_500)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert_same_rows(top, lopsided.withColumn("rank", rank).where("rank <= 2500"))
+    assert largest_share(top) < 0.3
