@@ -17,7 +17,7 @@ from metriclode.functions.audit import (
 )
 from metriclode.functions.columns import is_blank, labels_where
 from metriclode.settings import DEFAULTS, JOB_FIELD_PATHS
-from metriclode.sources.keyed_table import KeyedTable
+from metriclode.sources.keyed_table import KeyedTable, by_hash
 
 COST_FIGURES = ["total_slot_ms", "total_processed_bytes", "total_billed_bytes"]
 
@@ -124,6 +124,6 @@ def upsert_job_history(deliveries: DataFrame, path: str) -> KeyedTable:
         return F.when(new > old, incoming).otherwise(stored).withField("first_received_at", first)
 
     jobs = current_jobs(deliveries)
-    history = KeyedTable(deliveries.sparkSession, path, jobs.schema, ["job_id"])
+    history = KeyedTable(deliveries.sparkSession, path, jobs.schema, ["job_id"], by_hash("job_id"))
     history.merge(jobs, resolve, near=deliveries.select("job_id"))
     return history

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from metriclode.functions.audit import utc_midnight
 from metriclode.operators import funnel, jobs, reports, sampling
-from metriclode.plans.inputs import load_jobs, load_logs, load_sample, load_views
+from metriclode.plans.inputs import load_jobs, load_logs, load_recent_logs, load_sample, load_views
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources import templates
 from metriclode.sources.files import save_table
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.keyed_table import KeyedTable
+from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_job_log, read_table, read_view_log
 from metriclode.sources.workspace import materialize, output_folder
 
@@ -25,7 +26,8 @@ def sample_popular_report_jobs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Draw a repeatable sample of each popular report's recent jobs, and export it sorted."""
-    sample = sampling.order_samples(load_sample(spark, data_dir, settings))
+    # Sorting first samples its input, which would otherwise be computed twice.
+    sample = sampling.order_samples(reusable(load_sample(spark, data_dir, settings)))
     return save_table(sample, join_path(output_folder(spark, output_dir, "extraction"), "sample"))
 
 
@@ -40,7 +42,7 @@ def sample_jobs_at_random(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Sample each popular report's jobs afresh for a seed, every candidate with the same chance."""
-    return sampling.sample_jobs_at_random(*load_logs(spark, data_dir, settings), settings)
+    return sampling.sample_jobs_at_random(*load_recent_logs(spark, data_dir, settings), settings)
 
 
 def refresh_job_sample(
@@ -77,7 +79,7 @@ def extraction_funnel(
 
 def popular_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the reports that enough people have used, under each popular title and owner."""
-    return reports.popular_listings(read_view_log(spark, data_dir), settings)
+    return reports.popular_listings(read_view_log(spark, data_dir, settings), settings)
 
 
 def report_directory(
@@ -120,7 +122,7 @@ def validate_job_log(
     One pass writes both, as the subfolders ``verdict=clean`` and ``verdict=quarantine``.
     """
     paths = settings.job_paths
-    checked = jobs.with_problems(read_job_log(spark, data_dir, paths), paths, settings.label_key)
+    checked = jobs.with_problems(read_job_log(spark, data_dir, settings), paths, settings.label_key)
     verdict = F.when(F.size("problems") > 0, "quarantine").otherwise("clean")
     path = join_path(output_folder(spark, output_dir, "job-validation"), "checked_job_log")
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metriclode.functions.audit import lookback_cutoff
 from metriclode.operators import answers, jobs, reports, sampling, standardization, statements
 from metriclode.operators.skew import fill_cores
 from metriclode.settings import Settings
@@ -14,15 +15,33 @@ from metriclode.sources.templates import prompt_template, read_prompt_file
 
 def load_views(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The view log, with each row's ``report_id``."""
-    return reports.with_report_id(read_view_log(spark, data_dir), settings.report_prefixes)
+    view_log = read_view_log(spark, data_dir, settings)
+    return reports.with_report_id(view_log, settings.report_prefixes)
 
 
 def load_jobs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The job log, one flat row per delivery."""
-    job_log = read_job_log(spark, data_dir, settings.job_paths)
+    job_log = read_job_log(spark, data_dir, settings)
     return jobs.flatten_job_log(job_log, settings.job_paths, settings.label_key)
 
 
+def load_recent_jobs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The deliveries within the look-back window. No earlier partition of the log is opened."""
+    job_log = read_job_log(spark, data_dir, settings)
+    if settings.job_date_column:
+        cutoff = lookback_cutoff(settings.months, settings.as_of)
+        job_log = job_log.where(F.col(settings.job_date_column) >= cutoff)
+    deliveries = jobs.flatten_job_log(job_log, settings.job_paths, settings.label_key)
+    return jobs.filter_recent_jobs(deliveries, settings.months, settings.as_of)
+
+
+def load_recent_logs(
+    spark: SparkSession, data_dir: str, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """What an extraction draws on: the whole view log, and the recent deliveries."""
+    return load_views(spark, data_dir, settings), load_recent_jobs(spark, data_dir, settings)
+
+
 def load_logs(
     spark: SparkSession, data_dir: str, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +53,7 @@ def load_sample(
     spark: SparkSession, data_dir: str, settings: Settings, owners: DataFrame | None = None
 ) -> DataFrame:
     """The sampled jobs of the popular reports."""
-    views, deliveries = load_logs(spark, data_dir, settings)
+    views, deliveries = load_recent_logs(spark, data_dir, settings)
     return sampling.sample_popular_report_jobs(views, deliveries, settings, owners)
 
 

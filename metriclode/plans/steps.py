@@ -36,7 +36,7 @@ def owners_popular_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The popular listings that belong to someone on the owner list."""
-    popular = reports.popular_listings(read_view_log(spark, data_dir), settings)
+    popular = reports.popular_listings(read_view_log(spark, data_dir, settings), settings)
     return reports.filter_by_owners(popular, read_table(spark, data_dir, "owner_list"))
 
 
@@ -44,21 +44,20 @@ def views_of_popular_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The view log rows of the popular reports."""
-    views = read_view_log(spark, data_dir)
+    views = read_view_log(spark, data_dir, settings)
     popular = reports.popular_listings(views, settings)
     return reports.views_of_popular_reports(views, popular).select(*views.columns)
 
 
 def known_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The people whose jobs the extraction considers: the viewers of any popular report."""
-    views = read_view_log(spark, data_dir)
+    views = read_view_log(spark, data_dir, settings)
     return reports.known_users(views, reports.popular_listings(views, settings))
 
 
 def recent_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The deliveries within the look-back window."""
-    deliveries = inputs.load_jobs(spark, data_dir, settings)
-    return jobs.filter_recent_jobs(deliveries, settings.months, settings.as_of)
+    return inputs.load_recent_jobs(spark, data_dir, settings)
 
 
 def labelled_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,7 +67,7 @@ def labelled_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def eligible_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recent, labelled deliveries of known users."""
-    views, deliveries = inputs.load_logs(spark, data_dir, settings)
+    views, deliveries = inputs.load_recent_logs(spark, data_dir, settings)
     _, users = sampling.popular_and_known(views, settings)
     return sampling.eligible_jobs(deliveries, users, settings)
 
@@ -77,7 +76,7 @@ def sample_candidates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every pair of eligible job and popular listing that a sample could hold."""
-    views, deliveries = inputs.load_logs(spark, data_dir, settings)
+    views, deliveries = inputs.load_recent_logs(spark, data_dir, settings)
     return sampling.project_sampled_jobs(sampling.candidate_pairs(views, deliveries, settings))
 
 
@@ -85,7 +84,7 @@ def ranked_candidates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The sample candidates, each with its place in its report's sampling order."""
-    views, deliveries = inputs.load_logs(spark, data_dir, settings)
+    views, deliveries = inputs.load_recent_logs(spark, data_dir, settings)
     pairs = sampling.candidate_pairs(views, deliveries, settings)
     return sampling.rank_jobs_by_hash(pairs, settings).select(*sampling.SAMPLE_COLUMNS, "sample_no")
 

@@ -75,3 +75,23 @@ TABLES = {
     "domain_keywords": "keyword string, business_domain string",
     "prompt_templates": "stage string, template_text string",
 }
+
+# For each saved table: the CSV folder that a model stage writes it to, and that folder's columns.
+SAVED_OUTPUTS = {
+    "saved_dashboards": ("dashboards", TABLES["saved_dashboards"]),
+    "saved_metrics": (
+        "metrics",
+        """prediction_id bigint, metric_no int, dashboard_id string, metric_id string,
+        base_metric_id string, metric_name string, business_description string,
+        project_name string, dataset_name string, table_name string, sql_logic string,
+        governance_issue string, prompt_version string, primary_data_sources string,
+        complexity_score int, consolidation_score int, score_reasoning string,
+        total_metrics_identified int, date_grain string""",
+    ),
+    "saved_consolidated": (
+        "consolidated_metrics",
+        """prediction_id bigint, metric_no int, dashboard_id string, consolidated_metric_id string,
+        metric_name string, business_description string, consolidated_sql_core string,
+        source_metric_ids array<string>, data_sources string""",
+    ),
+}

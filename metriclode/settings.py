@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 
 # Where each column of the flat job table lives in the nested warehouse audit log.
 JOB_FIELD_PATHS = {
@@ -36,7 +36,7 @@ class Settings:
     """Log layout, extraction rules and model options shared by all jobs.
 
     Attributes:
-        as_of: The reporting date. It is pinned, not "today", so that reruns agree.
+        as_of: The reporting date; today in UTC by default.
         months: Calendar months to look back from ``as_of``.
         min_viewers: Distinct viewers that make a report popular.
         sample_size: Jobs kept per report.
@@ -47,6 +47,11 @@ class Settings:
         dedupe_reports: Keep one title and owner per report, so that a renamed report does not
             fill its sample with copies of one job.
         report_prefixes: Address prefixes that are removed to get a bare report id.
+        view_log: The log's path, or without a slash its name in the session's catalog. By default
+            it lies in the data folder.
+        job_log: The same for the job log.
+        job_date_column: A partition column of the job log that holds the UTC date of receipt. The
+            extraction then opens no day before its look-back window.
         label_key: The job label that holds the report id.
         field_paths: Overrides of :data:`JOB_FIELD_PATHS` for logs that nest differently.
         min_core_dashboards: Dashboards that make a metric core to its domain.
@@ -57,7 +62,7 @@ class Settings:
         max_output_tokens: Answer length limit of model requests.
     """
 
-    as_of: date = date(2024, 8, 31)
+    as_of: date = field(default_factory=lambda: datetime.now(UTC).date())
     months: int = 6
     min_viewers: int = 3
     sample_size: int = 6
@@ -66,6 +71,9 @@ class Settings:
     fold_case: bool = False
     dedupe_reports: bool = False
     report_prefixes: Sequence[str] = REPORT_PREFIXES
+    view_log: str | None = None
+    job_log: str | None = None
+    job_date_column: str | None = None
     label_key: str = "report_id"
     field_paths: Mapping[str, str] = field(default_factory=dict)
     min_core_dashboards: int = 2
@@ -89,4 +97,5 @@ class Settings:
         return {**JOB_FIELD_PATHS, **self.field_paths}
 
 
-DEFAULTS = Settings()
+# What a job uses if it is given no settings at all. The date is fixed, so that such calls agree.
+DEFAULTS = Settings(as_of=date(2024, 8, 31))

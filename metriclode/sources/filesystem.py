@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from itertools import count
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -16,7 +20,8 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -27,7 +32,32 @@ class Location:
         """The names directly inside this folder, in ascending order; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        inside = self._uris(self._files.listStatus(self._path))
+        return sorted(uri.rpartition("/")[2] for uri in inside)
+
+    def descendants(self) -> Iterator[str]:
+        """The relative paths of all files and folders below this one, hidden ones included."""
+        pattern = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.uri())
+        for depth in count(1):
+            found = self._files.globStatus(self._hadoop.fs.Path(pattern + "/*" * depth))
+            if not (uris := self._uris(found)):
+                return
+            yield from ("/".join(uri.split("/")[-depth:]) for uri in uris)
+
+    def is_file(self) -> bool:
+        """True for a file, and false for a folder."""
+        return self._files.getFileStatus(self._path).isFile()
+
+    def close_file_system(self) -> None:
+        """Make the next user of this scheme and host open it anew, with current settings."""
+        self._files.close()
+
+    def _uris(self, statuses: Sequence | None) -> list[str]:
+        """All paths cross over from the JVM as one text, instead of in several calls each."""
+        if not statuses:
+            return []
+        paths = self._hadoop.fs.FileUtil.stat2Paths(statuses)
+        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme and host."""
@@ -37,6 +67,10 @@ class Location:
         """The path with its scheme and host."""
         return self._files.makeQualified(self._path).toString()
 
+    def encoded_uri(self) -> str:
+        """:meth:`uri` with its special characters percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def write(self, content: bytes = b"") -> None:
         """Create a small file, by default an empty marker."""
         stream = self._files.create(self._path)

@@ -2,29 +2,61 @@
 
 from __future__ import annotations
 
+import operator
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metriclode.functions.audit import period_number
 from metriclode.functions.columns import null_safe_join
 from metriclode.sources.files import write_parquet
-from metriclode.sources.filesystem import Location, is_complete, join_path
-from metriclode.sources.sizes import is_small
+from metriclode.sources.filesystem import SUCCESS_MARKER, Location, join_path
+from metriclode.sources.sizes import broadcast_threshold, estimated_bytes
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{32}")
+_PART = "table_part"
 _SNAPSHOT = "snapshot"
-_MAX_BROADCAST_KEYS = 500_000
+_PARTS_PER_COMPACTION = 4
+_MAX_PUSHED_RANGES = 32
+_MAX_BROADCAST_HASHES = 500_000
+
+
+class Partitioning(NamedTuple):
+    """How a table is divided: a row's partition ``number`` follows from one key ``column``."""
+
+    column: str
+    number: Column
+    is_hashed: bool
+
+
+def by_hash(column: str, partitions: int = 16) -> Partitioning:
+    """Partitions for a key that has no useful order."""
+    return Partitioning(column, F.pmod(F.xxhash64(column), F.lit(partitions)), True)
+
+
+def by_range(column: str, width: int, value: Column | None = None) -> Partitioning:
+    """Partitions of ``width`` consecutive values, for a key that grows with time.
+
+    Their numbers wrap around after 1,024, so that scattered values cannot make countless files.
+
+    Args:
+        value: The column as an integer, if it is not one.
+    """
+    period = period_number(F.col(column) if value is None else value, width)
+    return Partitioning(column, F.pmod(period, F.lit(1_024)), False)
 
 
 class _Load(NamedTuple):
     number: int
     tag: str
-    path: str
+    folders: dict[int, str]
 
 
 class AppendTable:
@@ -35,8 +67,9 @@ class AppendTable:
     time is assumed.
 
     Args:
-        compact_after: Loads after which the table is rewritten as one snapshot to keep reads
-            quick. Subfolders older than the last snapshot are no longer read and may be expired.
+        partitioning: With one, a change reads and compacts only the partitions that it touches.
+        compact_after: Loads after which a partition is rewritten as a snapshot to keep reads quick.
+            Its folders in earlier loads are then no longer read and may be expired.
     """
 
     def __init__(
@@ -45,14 +78,16 @@ class AppendTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        compact_after: int = 200,
+        partitioning: Partitioning | None = None,
+        compact_after: int = 100,
     ) -> None:
         self._spark = spark
         self._path = str(path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
+        self._partitioning = partitioning
         self._compact_after = compact_after
-        self._known_complete: set[str] = set()
+        self._complete: dict[str, _Load] = {}
 
     def exists(self) -> bool:
         """True once a load has been completed."""
@@ -62,38 +97,64 @@ class AppendTable:
         """True if the most recent load carries this tag."""
         return any(load.tag == tag for load in self._loads()[-1:])
 
-    def read(self, within: Column | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(self, near: DataFrame | None = None, margin: int = 0) -> DataFrame:
         """The current rows; an empty table before the first load.
 
         Args:
-            within: A condition on key columns, which lets the scan skip files and row groups.
-            near: The values of some key columns that the caller needs. If they are few and the
-                table is large, all other rows are dropped as they are scanned.
+            near: The values of the partitioning column that the caller needs. Other partitions are
+                not opened, and other rows may be left out.
+            margin: Also needed are all values this close to those; at most half a range's width.
         """
-        return self._visible(self._scanner(within, near)(self._loads()))
+        history = self._history()
+        if near is None or self._partitioning is None or not history:
+            return self._current(history.values(), self._scan)
+        column, number, is_hashed = self._partitioning
+        low = high = F.col(column)
+        if margin:
+            near = near.withColumn(column, F.explode(F.array(low - margin, high + margin)))
+            low, high = low - margin, high + margin
+        spans = near.groupBy(number).agg(F.min(low), F.max(high), F.count("*")).collect()
+        touched = [history[part] for part, *_ in spans if part in history]
+        stored = self._scan(folder for folders in touched for folder in folders)
+        is_large = estimated_bytes(stored) > broadcast_threshold(stored)
+
+        def scan(folders: Iterable[str]) -> DataFrame:
+            rows = self._scan(folders)
+            if len(spans) <= _MAX_PUSHED_RANGES:
+                ranges = (F.col(column).between(first, last) for _, first, last, _ in spans)
+                rows = rows.where(reduce(operator.or_, ranges, F.isnull(column)))
+            if is_hashed and is_large and sum(span[-1] for span in spans) <= _MAX_BROADCAST_HASHES:
+                wanted = F.broadcast(near.select(F.xxhash64(column).alias("_wanted")))
+                rows = rows.join(wanted, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+            return rows
+
+        return self._current(touched, scan)
 
     def last_load(self) -> DataFrame:
         """The rows that the most recent load inserted or changed."""
-        return self._visible(self._scan(self._loads()[-1:]))
+        folders = (folder for load in self._loads()[-1:] for folder in load.folders.values())
+        return self._visible(self._scan(folders))
 
     def insert_new(
-        self,
-        rows: DataFrame,
-        tag: str | None = None,
-        within: Column | None = None,
-        near: DataFrame | None = None,
+        self, rows: DataFrame, tag: str | None = None, near: DataFrame | None = None
     ) -> None:
-        """Append the rows whose key is not stored yet. ``within`` and ``near`` must cover them."""
+        """Append the rows whose key is not stored yet. ``near`` must cover them."""
         if self.exists():
-            stored = self.read(within, near).select(*self._key)
-            rows = null_safe_join(rows, stored, self._key, "left_anti")
+            rows = null_safe_join(rows, self.read(near).select(*self._key), self._key, "left_anti")
         self._load(rows.withColumn("_deleted", F.lit(False)), tag)
 
+    def _current(
+        self, histories: Iterable[list[str]], scan: Callable[[Iterable[str]], DataFrame]
+    ) -> DataFrame:
+        return self._visible(scan(folder for folders in histories for folder in folders))
+
     def _load(self, changes: DataFrame, tag: str | None) -> None:
         if self.is_loaded(tag):
             return
-        if len(self._loads()) >= self._compact_after:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), _SNAPSHOT)
+        longest = sorted(self._history().values(), key=len)[-_PARTS_PER_COMPACTION:]
+        if crowded := [folders for folders in longest if len(folders) >= self._compact_after]:
+            snapshot = self._current(crowded, self._scan)
+            self._write(snapshot.withColumn("_deleted", F.lit(False)), _SNAPSHOT)
         self._write(changes, tag or "load")
 
     def _write(self, changes: DataFrame, tag: str) -> None:
@@ -102,37 +163,38 @@ class AppendTable:
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
         load = F.lit(number).cast("long").alias("_load")
-        write_parquet(
-            changes.select(*self._schema.names, "_deleted", load), join_path(self._path, name)
-        )
+        rows = changes.select(*self._schema.names, "_deleted", load)
+        if self._partitioning:
+            rows = rows.withColumn(_PART, self._partitioning.number).hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART, self._partitioning.column)
+        write_parquet(rows, join_path(self._path, name), self._partitioning and _PART)
 
     def _loads(self) -> list[_Load]:
-        """The complete loads since the last snapshot, oldest first."""
-        loads: list[_Load] = []
-        for name in reversed(Location(self._spark, self._path).names()):
-            match, path = _FOLDER_NAME.fullmatch(name), join_path(self._path, name)
-            if match and (name in self._known_complete or is_complete(self._spark, path)):
-                self._known_complete.add(name)
-                loads.insert(0, _Load(int(match[1]), match[2], path))
-                if match[2] == _SNAPSHOT:
-                    break
-        return loads
-
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
+        """The complete loads, oldest first."""
+        for name in Location(self._spark, self._path).names():
+            if name in self._complete or not (match := _FOLDER_NAME.fullmatch(name)):
+                continue
+            path = join_path(self._path, name)
+            if SUCCESS_MARKER in (inside := Location(self._spark, path).names()):
+                parts = (part for part in inside if part.startswith(f"{_PART}="))
+                folders = {int(part.split("=")[1]): join_path(path, part) for part in parts}
+                folders = folders if self._partitioning else {0: path}
+                self._complete[name] = _Load(int(match[1]), match[2], folders)
+        return [self._complete[name] for name in sorted(self._complete)]
+
+    def _history(self) -> dict[int, list[str]]:
+        """Each partition's folders since its last snapshot, oldest first."""
+        history = defaultdict(list)
+        for load in self._loads():
+            for part, folder in load.folders.items():
+                if load.tag == _SNAPSHOT:
+                    history[part].clear()
+                history[part].append(folder)
+        return history
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_deleted", "boolean").add("_load", "long")
-        return self._spark.read.schema(schema).parquet(*(load.path for load in loads))
-
-    def _scanner(
-        self, within: Column | None, near: DataFrame | None
-    ) -> Callable[[Sequence[_Load]], DataFrame]:
-        is_worthwhile = near is not None and not is_small(self._scan(self._loads()))
-        is_few = is_worthwhile and near.distinct().count() <= _MAX_BROADCAST_KEYS
-
-        def scan(loads: Sequence[_Load]) -> DataFrame:
-            rows = self._scan(loads) if within is None else self._scan(loads).where(within)
-            return rows.join(F.broadcast(near.distinct()), near.columns, "semi") if is_few else rows
-
-        return scan
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self._schema.names)
@@ -145,17 +207,6 @@ class KeyedTable(AppendTable):
     Keys must not be null.
     """
 
-    def read(self, within: Column | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The current rows of each key; see :meth:`AppendTable.read`."""
-        scan, loads = self._scanner(within, near), self._loads()
-        current = scan(loads[:1])
-        if len(loads) > 1:
-            # The first load is the bulk of the table. It is filtered, but never ranked.
-            changes = scan(loads[1:])
-            current = current.join(changes.select(*self._key), self._key, "left_anti")
-            current = current.unionByName(changes if len(loads) == 2 else self._latest(changes))
-        return self._visible(current)
-
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, tag: str | None = None
     ) -> None:
@@ -171,7 +222,6 @@ class KeyedTable(AppendTable):
         rows: DataFrame,
         resolve: Callable[[Column, Column], Column],
         tag: str | None = None,
-        within: Column | None = None,
         near: DataFrame | None = None,
     ) -> None:
         """Insert new keys and combine known ones, writing only the rows that change.
@@ -179,18 +229,26 @@ class KeyedTable(AppendTable):
         Args:
             rows: At most one row per key.
             resolve: Gives the record to keep from the stored and the incoming record.
-            within: As for :meth:`read`; all of ``rows`` must meet it.
             near: As for :meth:`read`; it must cover all of ``rows``.
         """
         if self.exists():
             record = F.struct(*self._schema.names)
-            stored = self.read(within, near).select(*self._key, record.alias("_old"))
+            stored = self.read(near).select(*self._key, record.alias("_old"))
             paired = rows.select(*self._key, record.alias("_new")).join(stored, self._key, "left")
             old, new = F.col("_old"), F.col("_new")
             kept = F.when(old.isNull(), new).otherwise(resolve(old, new))
             rows = paired.where(~kept.eqNullSafe(old)).select(kept.alias("_kept")).select("_kept.*")
         self.upsert(rows, tag=tag)
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_load")))
-        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _current(
+        self, histories: Iterable[list[str]], scan: Callable[[Iterable[str]], DataFrame]
+    ) -> DataFrame:
+        # A partition's first folder holds the bulk of it. That is filtered, but never ranked.
+        current = scan(folders[0] for folders in histories)
+        if later := [folder for folders in histories for folder in folders[1:]]:
+            changes = scan(later)
+            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_load")))
+            latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            current = current.join(changes.select(*self._key), self._key, "left_anti")
+            current = current.unionByName(latest)
+        return self._visible(current)

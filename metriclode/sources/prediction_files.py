@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from metriclode.functions.columns import with_computed
 from metriclode.functions.json_nodes import STRICT, sole_object
-from metriclode.sources.filesystem import Location
+from metriclode.sources.filesystem import Location, join_path
 
 _SHARD_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
-_SHARD_MARK = "predictions"
+_SHARD_MARK, _SHARD_END = "predictions", ".jsonl"
+
+# The paths that Spark's file sources pass over, by the name of a folder or of the file itself.
+_HIDDEN = re.compile(
+    r"(?:^|/)(?:\.|_(?!metadata|common_metadata)[^=/]*/|_[^=/]*\Z)|\._COPYING_/", re.DOTALL
+)
 
 # The response stays JSON text, because a typed one would be lost over any mistyped part of it.
 _LINE = "request_key string, error string, response string"
@@ -20,33 +29,72 @@ _TEXT_PATH = "$.candidates[0].content.parts[0].text"
 def read_predictions_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-blank line of every prediction shard below ``folder``.
 
-    A shard is a ``.jsonl`` file whose path below the folder contains ``predictions``. A line that
-    is not one JSON object is kept with ``is_broken`` set and its ``raw_line``; it never affects
-    another line.
+    A shard is a ``.jsonl`` file whose path below the folder contains ``predictions``, even if a
+    name on the way starts with a dot or an underscore. A line that is not one JSON object is kept
+    with ``is_broken`` set and its ``raw_line``; it never affects another line.
     """
-    return _parse_lines(spark.read.options(**_SHARD_OPTIONS).text(str(folder)), folder)
+    return _parse_lines(_shard_lines(spark, spark.read, folder))
 
 
 def stream_predictions_jsonl(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """:func:`read_predictions_jsonl` as a stream that picks up shards as they land."""
-    reader = spark.readStream.options(**_SHARD_OPTIONS)
+    """:func:`read_predictions_jsonl` as a stream that picks up shards as they land.
+
+    Of the :func:`hidden_shards` it knows those that are there now. To take up later ones, resume
+    the query with a new stream.
+    """
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _parse_lines(reader.text(str(folder)), folder)
+    return _parse_lines(_shard_lines(spark, reader, folder))
+
+
+def hidden_shards(spark: SparkSession, folder: str) -> set[str]:
+    """The relative paths of the shards that Spark's own listing leaves out."""
+    return {
+        path
+        for path in Location(spark, folder).descendants()
+        if _SHARD_MARK in path and path.endswith(_SHARD_END) and _HIDDEN.search(path)
+        if Location(spark, join_path(folder, path)).is_file()
+    }
 
 
-def _parse_lines(lines: DataFrame, folder: str) -> DataFrame:
-    root = Location(lines.sparkSession, folder).absolute_path().rstrip("/") + "/"
+def _shard_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """The ``file_path`` and ``raw_line`` of all lines of the ``.jsonl`` files below a folder.
+
+    Hidden shards are read in place, under plain names that Hadoop's view file system gives them.
+    """
+    root, reader = Location(spark, folder), reader.options(**_SHARD_OPTIONS)
+    uri, line = F.col("_metadata.file_path"), F.col("value").alias("raw_line")
     # The file's URI is percent-encoded, but a plus sign in it is a plus sign.
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[\w+.-]+:(?://[^/]*)?", "")
+    encoded = F.regexp_replace(uri, r"\A[\w+.-]+:(?://[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    shard_lines = lines.select(
-        F.substr(absolute, F.lit(len(root) + 1)).alias("file_path"),
-        F.col("value").alias("raw_line"),
-    ).where(F.col("file_path").contains(_SHARD_MARK) & F.col("raw_line").rlike(r"(?U)\S"))
+    relative = F.substr(absolute, F.lit(len(root.absolute_path().rstrip("/")) + 2))
+    visible = reader.text(str(folder)).select(relative.alias("file_path"), line)
+
+    if not (hidden := hidden_shards(spark, folder)) and not visible.isStreaming:
+        return visible
+    # A stream must always have both sources, and a mount table must not be empty.
+    links = {"folder": root.encoded_uri()} | {
+        path.encode().hex() + _SHARD_END: Location(spark, join_path(folder, path)).encoded_uri()
+        for path in sorted(hidden)
+    }
+    table = f"shards-{hashlib.sha256(root.uri().encode()).hexdigest()[:16]}"
+    for name, target in links.items():
+        spark.conf.set(f"fs.viewfs.mounttable.{table}.link./{name}", target)
+    # A view that was opened earlier would not know the newer links.
+    Location(spark, f"viewfs://{table}/").close_file_system()
+    reader.option("fs.viewfs.impl.disable.cache", True)
+    original = F.unhex(F.regexp_extract(uri, r"(\w+)\.\w+\z", 1)).cast("string")
+    return visible.union(reader.text(f"viewfs://{table}/*{_SHARD_END}").select(original, line))
+
 
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    is_shard = F.col("file_path").contains(_SHARD_MARK)
+    shard_lines = lines.where(is_shard & F.col("raw_line").rlike(r"(?U)\S"))
     record = F.from_json(sole_object(F.col("raw_line"), STRICT), _LINE, STRICT)
     text = F.coalesce(F.get_json_object("record.response", _TEXT_PATH), F.lit(""))
     intact = F.col("record").isNotNull()

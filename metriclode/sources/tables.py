@@ -1,14 +1,20 @@
-"""The input tables, read from a folder that holds one Parquet file or folder per table."""
+"""The input tables, read from a folder that holds one Parquet file or folder per table.
 
-from __future__ import annotations
+The saved catalogue may instead be there as the CSV folders that this library writes, and the logs
+may lie elsewhere or be tables of the session's catalog.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metriclode import schemas
-from metriclode.settings import JOB_FIELD_PATHS
-from metriclode.sources.filesystem import join_path
+from metriclode.functions.sql_outline import core_of_query
+from metriclode.settings import DEFAULTS, Settings
+from metriclode.sources.files import read_csv
+from metriclode.sources.filesystem import Location, join_path
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -18,17 +24,36 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of :data:`metriclode.schemas.TABLES`, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_location(data_dir, name))
+    location = table_location(data_dir, name)
+    if name in schemas.SAVED_OUTPUTS and not Location(spark, location).exists():
+        return _read_saved_output(spark, data_dir, name)
+    return spark.read.schema(schemas.TABLES[name]).parquet(location)
 
 
-def read_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_view_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The BI tool's audit log: who opened which report."""
-    return read_table(spark, data_dir, "view_log")
+    source = settings.view_log or table_location(data_dir, "view_log")
+    return _read_log(spark, source, schemas.VIEW_LOG)
+
+
+def read_job_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The warehouse's nested audit log, with any partition columns."""
+    source = settings.job_log or table_location(data_dir, "job_log")
+    return _read_log(spark, source, schemas.job_log_schema(settings.job_paths))
+
+
+def _read_log(spark: SparkSession, source: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(source) if "/" in source else spark.table(source)
 
 
-def read_job_log(
-    spark: SparkSession, data_dir: str, paths: Mapping[str, str] = JOB_FIELD_PATHS
-) -> DataFrame:
-    """The warehouse's nested audit log. Fields outside ``paths`` are never read."""
-    schema = schemas.job_log_schema(paths)
-    return spark.read.schema(schema).parquet(table_location(data_dir, "job_log"))
+def _read_saved_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A saved table from a stage's CSV. It is empty if only other stages have written theirs."""
+    output, columns = schemas.SAVED_OUTPUTS[name]
+    present = set(Location(spark, folder).names())
+    if output not in present and present & dict(schemas.SAVED_OUTPUTS.values()).keys():
+        return spark.createDataFrame([], schemas.TABLES[name]).limit(0)
+    rows = read_csv(spark, join_path(folder, output), columns)
+    if "sql_logic" in rows.columns:
+        rows = rows.withColumn("metric_sql_core", core_of_query(F.col("sql_logic")))
+    wanted = StructType.fromDDL(schemas.TABLES[name])
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in wanted))

@@ -19,15 +19,18 @@ from metriclode.operators.standardization import with_logic
 from metriclode.operators.statements import with_facts
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.filesystem import join_path
-from metriclode.sources.keyed_table import AppendTable, KeyedTable
+from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_hash, by_range
 from metriclode.sources.workspace import materialize
-from metriclode.streaming.runner import RunningJob, for_each_batch, value_range
+from metriclode.streaming.runner import RunningJob, for_each_batch
+
+_ENTRIES_PER_PARTITION = 1 << 22
+_DAYS_PER_PARTITION = 7
 
 
 def ingest_jobs(deliveries: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep a flat table that holds each audit entry once, as it was first received."""
-    path = join_path(folder, "entries")
-    entries = KeyedTable(deliveries.sparkSession, path, deliveries.schema, ["entry_id"])
+    path, by_entry = join_path(folder, "entries"), by_range("entry_id", _ENTRIES_PER_PARTITION)
+    entries = KeyedTable(deliveries.sparkSession, path, deliveries.schema, ["entry_id"], by_entry)
 
     def received_first(stored: Column, incoming: Column) -> Column:
         return F.when(incoming["received_at"] < stored["received_at"], incoming).otherwise(stored)
@@ -35,7 +38,7 @@ def ingest_jobs(deliveries: DataFrame, folder: str, every: str | None = None) ->
     def apply(batch: DataFrame, tag: str) -> None:
         first = F.min_by(F.struct(*batch.drop("entry_id").columns), "received_at").alias("first")
         arrivals = batch.groupBy("entry_id").agg(first).select("entry_id", "first.*")
-        entries.merge(arrivals, received_first, tag, within=value_range(batch, "entry_id"))
+        entries.merge(arrivals, received_first, tag, near=batch)
 
     return RunningJob(for_each_batch(deliveries, apply, folder, every), entries.read)
 
@@ -56,12 +59,13 @@ def sample_reports(
     recent = filter_labelled_jobs(filter_recent_jobs(deliveries, settings.months, settings.as_of))
     columns = [*sampling.SAMPLE_COLUMNS, "sample_key"]
     schema = sampling.sample_pairs(recent, popular, settings).select(*columns).schema
-    sample = KeyedTable(views.sparkSession, join_path(folder, "sample"), schema, ["report_id"])
+    path = join_path(folder, "sample")
+    sample = KeyedTable(views.sparkSession, path, schema, ["report_id"], by_hash("report_id"))
 
     def apply(batch: DataFrame, tag: str) -> None:
         eligible = sampling.jobs_by_known_viewers(batch, users, settings.fold_case)
         arrivals = sampling.sample_pairs(eligible, popular, settings).select(*columns)
-        stored = sample.read(near=batch.select("report_id"))
+        stored = sample.read(near=batch.select("report_id").distinct())
         contenders = arrivals.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
@@ -93,13 +97,16 @@ def total_daily_cost(deliveries: DataFrame, folder: str, every: str | None = Non
             total = total.withField(name, stored[name] + incoming[name])
         return total
 
-    seen = AppendTable(spark, join_path(folder, "entries"), charges.schema, charges.columns)
-    days = KeyedTable(spark, join_path(folder, "daily_cost"), per_day(charges).schema, day_key)
+    by_entry = by_range("entry_id", _ENTRIES_PER_PARTITION)
+    by_day = by_range("job_date", _DAYS_PER_PARTITION, F.unix_date("job_date"))
+    seen_path, days_path = join_path(folder, "entries"), join_path(folder, "daily_cost")
+    seen = AppendTable(spark, seen_path, charges.schema, charges.columns, by_entry)
+    days = KeyedTable(spark, days_path, per_day(charges).schema, day_key, by_day)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        seen.insert_new(batch.distinct(), tag, within=value_range(batch, "entry_id"))
+        seen.insert_new(batch.distinct(), tag, near=batch)
         additions = per_day(seen.last_load())
-        days.merge(additions, add, tag, within=value_range(additions, "job_date"))
+        days.merge(additions, add, tag, near=additions)
 
     return RunningJob(for_each_batch(charges, apply, folder, every), days.read)
 
@@ -119,6 +126,7 @@ def watch_new_metrics(
         """report_id string, metric_sql_core string, first_seen timestamp, last_seen timestamp,
         report_is_new boolean""",
         key,
+        by_hash("report_id"),
     )
 
     def span(first: str, last: str) -> list[Column]:
@@ -136,7 +144,8 @@ def watch_new_metrics(
         mined = sightings.groupBy(*key).agg(
             *span("first_seen", "last_seen"), F.bool_or("report_is_new").alias("report_is_new")
         )
-        findings.merge(mined.join(known, key, "left_anti"), widen, tag, near=batch[["report_id"]])
+        reports = batch.select("report_id").distinct()
+        findings.merge(mined.join(known, key, "left_anti"), widen, tag, near=reports)
 
     texts = filter_labelled_jobs(deliveries).select("report_id", "query_text", "received_at")
     return RunningJob(for_each_batch(texts, apply, folder, every), findings.read)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metriclode import schemas
@@ -14,6 +13,7 @@ from metriclode.operators.jobs import flatten_job_log
 from metriclode.operators.reports import with_report_id
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.filesystem import join_path
+from metriclode.sources.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,13 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, every: str | None
 ) -> StreamingQuery:
-    """:func:`start` a stream that passes each micro-batch and its tag to ``apply``."""
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch{number}"))
-    return start(writer, folder, every)
+    """:func:`start` a stream that passes each micro-batch and its tag to ``apply``.
 
+    The scratch tables that a batch makes are removed when it ends.
+    """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(rows, f"batch{number}")
 
-def value_range(batch: DataFrame, name: str, margin: int = 0) -> Column:
-    """A condition for the values that a batch's column spans, by which stored files are skipped."""
-    low, high = batch.agg(F.min(name), F.max(name)).first()
-    if low is None:
-        return F.lit(False)
-    return F.col(name).between(F.lit(low) - margin, F.lit(high) + margin)
+    return start(stream.writeStream.foreachBatch(handle), folder, every)

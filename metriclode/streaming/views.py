@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metriclode.functions.audit import SECOND, normalize_user, period_number
+from metriclode.functions.audit import DAY, SECOND, normalize_user, period_number
 from metriclode.functions.columns import fingerprint, let
 from metriclode.operators.reports import LISTING, filter_popular_reports
 from metriclode.operators.skew import top_per_group
 from metriclode.settings import DEFAULTS
 from metriclode.sources.filesystem import join_path
-from metriclode.sources.keyed_table import AppendTable, KeyedTable
-from metriclode.streaming.runner import RunningJob, for_each_batch, value_range
+from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_hash, by_range
+from metriclode.sources.workspace import materialize
+from metriclode.streaming.runner import RunningJob, for_each_batch
+
+_PARTITION_LENGTH = 7 * DAY
 
 
 def track_popular_reports(
@@ -56,13 +59,15 @@ def track_popular_reports(
         viewers = stored["viewers"] + incoming["viewers"]
         return stored.withField("earliest", earliest).withField("viewers", viewers)
 
-    seen = AppendTable(spark, join_path(folder, "viewers"), visits[visit_key].schema, visit_key)
+    seen_path, listings_path = join_path(folder, "viewers"), join_path(folder, "listings")
+    seen = AppendTable(spark, seen_path, visits[visit_key].schema, visit_key, by_hash("viewer"))
     schema = summarize(visits, seen.read()).schema
-    listings = KeyedTable(spark, join_path(folder, "listings"), schema, ["listing_id"])
+    listings = KeyedTable(spark, listings_path, schema, ["listing_id"], by_hash("listing_id"))
 
     def apply(batch: DataFrame, tag: str) -> None:
-        seen.insert_new(batch[visit_key].distinct(), tag, near=batch[visit_key])
-        listings.merge(summarize(batch, seen.last_load()), combine, tag, near=batch[["listing_id"]])
+        visited = batch[visit_key].distinct()
+        seen.insert_new(visited, tag, near=visited)
+        listings.merge(summarize(batch, seen.last_load()), combine, tag, near=visited)
 
     def read() -> DataFrame:
         since = F.get("earliest", min_viewers - 1)["event_time"].alias("popular_since")
@@ -98,20 +103,21 @@ def match_views_to_jobs(
     arrivals = marks(views, True, "event_id", "viewer", "event_time").unionByName(
         marks(deliveries, False, "entry_id", "username", "start_time")
     )
-    timeline = AppendTable(spark, join_path(folder, "timeline"), arrivals.schema, arrivals.columns)
+    by_time = by_range("instant", max(_PARTITION_LENGTH, 2 * span))
+    timeline_path, matches_path = join_path(folder, "timeline"), join_path(folder, "matches")
+    timeline = AppendTable(spark, timeline_path, arrivals.schema, arrivals.columns, by_time)
     schema = "event_id bigint, entry_id bigint, report_id string, instant bigint"
-    matches = AppendTable(spark, join_path(folder, "matches"), schema, ["event_id", "entry_id"])
+    matches = AppendTable(spark, matches_path, schema, ["event_id", "entry_id"], by_time)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        nearby = value_range(batch, "instant", margin=span)
-        timeline.insert_new(batch.distinct(), tag, within=nearby)
-        pairs = _close_pairs(timeline.last_load(), timeline.read(nearby), span)
-        matches.insert_new(pairs, tag, within=nearby)
+        timeline.insert_new(batch.distinct(), tag, near=batch)
+        new = timeline.last_load()
+        pairs = materialize(_close_pairs(new, timeline.read(near=new, margin=span), span))
+        matches.insert_new(pairs, tag, near=pairs)
 
     def read() -> DataFrame:
-        return matches.read().withColumn(
-            "event_time", F.timestamp_micros("instant")
-        ).drop("instant")
+        timed = matches.read().withColumn("event_time", F.timestamp_micros("instant"))
+        return timed.drop("instant")
 
     return RunningJob(for_each_batch(arrivals, apply, folder, every), read)
 

@@ -1,6 +1,7 @@
 """The extraction's options, its saved outputs and the shape of its plan."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from metriclode import Settings
 from metriclode.operators import sampling
 from metriclode.plans import extraction, extraction_sql, steps_sql
 from metriclode.plans.inputs import load_sample
+from metriclode.settings import DEFAULTS
 from tests.awkward_data import job, view
 from tests.support import assert_same_rows, grouped, plan_of, rows_of
 
@@ -38,13 +40,13 @@ def renamed_report(tiny, tmp_path_factory):
     ],
 )
 def test_sample_options(spark, renamed_report, options, rows, jobs):
-    sample = rows_of(load_sample(spark, renamed_report.dir, Settings(**options)))
+    sample = rows_of(load_sample(spark, renamed_report.dir, replace(DEFAULTS, **options)))
     assert (len(sample), len(grouped(sample, "job_id"))) == (rows, jobs)
 
 
 def test_each_order_and_seed_picks_other_jobs(spark, renamed_report):
     def picked(order, seed):
-        settings = Settings(sample_order=order, seed=seed, dedupe_reports=True)
+        settings = replace(DEFAULTS, sample_order=order, seed=seed, dedupe_reports=True)
         return frozenset(
             grouped(rows_of(load_sample(spark, renamed_report.dir, settings)), "job_id")
         )
@@ -61,7 +63,7 @@ def test_the_export_is_in_reading_order(spark, tiny, tmp_path):
 
 
 def test_the_date_filter_reaches_the_scan_and_groups_are_cut_before_the_shuffle(spark, tiny):
-    plan = plan_of(load_sample(spark, tiny.dir, Settings()))
+    plan = plan_of(load_sample(spark, tiny.dir, DEFAULTS))
     assert "GreaterThanOrEqual(received_at" in plan
     assert "6, Partial" in plan and "Python" not in plan
 

@@ -2,15 +2,16 @@
 
 import json
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from metriclode.plans import batches
+from metriclode.plans import batches, streams
 from metriclode.sources import files, templates, workspace
-from metriclode.sources.keyed_table import AppendTable, KeyedTable
+from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_range
 from metriclode.sources.prediction_files import read_predictions_jsonl, stream_predictions_jsonl
 from metriclode.streaming import predictions
 from tests.support import assert_same_rows, read_csv_folder
@@ -71,6 +72,18 @@ LINES = {
 }
 
 
+ODD_NAMES = [
+    "b1/predictions.jsonl",
+    "_retry/predictions.jsonl",
+    "b1/_predictions.jsonl",
+    ".b2/predictions.jsonl",
+    "_try=2/.a b+%é/predictions.jsonl/1.jsonl",
+    "_try=2/_predictions=1.jsonl",
+    "_metadata/predictions.jsonl",
+    "_metadata_predictions.jsonl",
+]
+
+
 def land(root, name, lines):
     (root / name).parent.mkdir(parents=True, exist_ok=True)
     (root / name).write_text("\n".join(lines), encoding="utf-8", newline="")
@@ -78,8 +91,9 @@ def land(root, name, lines):
 
 def test_only_shards_are_read_and_broken_lines_are_kept(spark, tmp_path):
     root = tmp_path / "all predictions+%"
-    shards = ["out/a b+c%20é/predictions-1.jsonl", "out/run=2/predictions/deep/1.jsonl"]
-    for name in [*shards, "out/errors.jsonl", "out/Predictions.jsonl", "out/predictions.jsonl.tmp"]:
+    shards = ["out/a b+c%20é/predictions-1.jsonl", "out/run=2/predictions/deep/1.jsonl", *ODD_NAMES]
+    others = ["out/errors.jsonl", "out/Predictions.jsonl", "out/predictions.jsonl.tmp", "_a.jsonl"]
+    for name in shards + others:
         land(root, name, [*LINES, "", " \t"])
     expected = [(shard, *row) for shard in shards for row in LINES.values()]
     loaded = batches.load_prediction_files(spark, str(root)).collect()
@@ -101,6 +115,15 @@ def test_each_shard_is_sorted_once_as_it_lands(spark, tmp_path):
     assert counts == rejected | {("i", "ok"): 1, ("i", "generation_error"): 1, ("c", "ok"): 2}
 
 
+def test_a_stream_reads_each_hidden_shard_once(spark, tmp_path):
+    for wave in (ODD_NAMES[:1], ODD_NAMES[1:3], ODD_NAMES[3:]):
+        for name in wave:
+            land(tmp_path / "in", name, [answer_line("k", "{}")])
+        counts = streams.stream_prediction_files(spark, str(tmp_path / "in"), str(tmp_path / "job"))
+    lines = {row.file_path: row.line_count for row in counts.collect()}
+    assert lines == dict.fromkeys(ODD_NAMES, 1)
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "key int, value int")
@@ -124,6 +147,27 @@ def test_loads_replace_delete_and_compact(spark, pairs, tmp_path):
     assert len(list(tmp_path.glob("*snapshot*"))) == 1
 
 
+def test_a_change_reads_and_compacts_only_its_own_partitions(spark, pairs, tmp_path):
+    def opened():
+        schema, parts = "key int, value int", by_range("key", 100)
+        return KeyedTable(spark, tmp_path, schema, ["key"], parts, compact_after=3)
+
+    def partitions(paths):
+        return {int(re.search(r"table_part=(\d+)", str(path))[1]) for path in paths}
+
+    opened().upsert(pairs(*((key, 0) for key in range(0, 1_000, 50))))
+    for value in range(1, 5):
+        opened().merge(recent := pairs((950, value)), F.greatest, near=recent)
+    assert partitions(tmp_path.glob("*snapshot*/*/*.parquet")) == {9}
+
+    with_late_row = opened().read(near=pairs((950, 0), (50, 0)))
+    assert partitions(with_late_row.inputFiles()) == {0, 9}
+    assert sorted(map(tuple, with_late_row.collect())) == [(50, 0), (950, 4)]
+    around = opened().read(near=pairs((110, 0)), margin=45)
+    assert {100, 150} <= {row.key for row in around.collect()} < {50, 100, 150, 200, 250}
+    assert dict(content(opened())) == dict.fromkeys(range(0, 1_000, 50), 0) | {950: 4}
+
+
 def test_a_load_that_fails_midway_changes_nothing(spark, pairs, tmp_path):
     table = KeyedTable(spark, tmp_path, "key int, value int", ["key"])
     table.upsert(pairs((1, 1)))

@@ -2,11 +2,14 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from metriclode.plans import extraction_sql, streams
+from metriclode.sources.workspace import materialize, shared_folder
+from metriclode.streaming import runner
 from tests.plain_sql import statement
 from tests.support import assert_same_rows, configured, grouped, rows_of
 
@@ -118,3 +121,20 @@ def test_views_and_jobs_match_whichever_comes_first(replay, awkward, flat):
     }
     expected = [dict(zip(("event_id", "entry_id", "report_id", "event_time"), m)) for m in matches]
     assert_same_rows(replay(streams.stream_view_job_matches), expected)
+
+
+def test_micro_batches_leave_no_scratch_tables_behind(spark, tiny, tmp_path):
+    def scratch_tables():
+        return set(Path(shared_folder(spark)).glob("*/scratch-*"))
+
+    (log := tmp_path / "view_log").mkdir()
+    for part in range(3):
+        pq.write_table(tiny.arrow("view_log").slice(part, 1), log / f"{part}.parquet")
+    before, during = scratch_tables(), []
+
+    def apply(batch, _):
+        during.append((materialize(batch).count(), len(scratch_tables() - before)))
+
+    views = runner.stream_views(spark, str(log), files_per_batch=1)
+    runner.for_each_batch(views, apply, str(tmp_path / "job"), None).awaitTermination()
+    assert during == [(1, 1)] * 3 and scratch_tables() == before
