@@ -48,6 +48,7 @@ class ModelClient:
         attempts: Tries per request before it counts as failed.
         retry_seconds: The wait before the second try, which doubles with each further one.
         wave_size: Requests per task after which a restartable batch stores its answers.
+        tolerated_failures: Failed requests with which a stage of a catalogue run still finishes.
     """
 
     make_model: Callable[[], Model]
@@ -56,6 +57,7 @@ class ModelClient:
     attempts: int = 1
     retry_seconds: float = 1.0
     wave_size: int = 2_000
+    tolerated_failures: int = 0
 
 
 def unpack_requests(requests: DataFrame) -> DataFrame:

@@ -40,14 +40,15 @@ def domain_definitions(consolidated: DataFrame, dashboards: DataFrame) -> DataFr
     return with_logic(placed, "consolidated_sql_core")
 
 
-def _dashboard_counts(definitions: DataFrame, key: list[str]) -> DataFrame:
+def dashboard_counts(definitions: DataFrame, key: list[str]) -> DataFrame:
+    """The number of distinct dashboards for each value of ``key``."""
     return definitions.groupBy(*key).agg(F.count_distinct("dashboard_id").alias("dashboard_count"))
 
 
 def match_equivalent_metrics(definitions: DataFrame) -> DataFrame:
     """Each metric with the number of dashboards in its domain that share its logic."""
     members = materialize(definitions.select(*_MEMBER_KEY).distinct())
-    return skew_safe_join(members, _dashboard_counts(members, DEFINITION_KEY), DEFINITION_KEY)
+    return skew_safe_join(members, dashboard_counts(members, DEFINITION_KEY), DEFINITION_KEY)
 
 
 def classify_metric_type(
@@ -118,7 +119,7 @@ def metric_name_conflicts(definitions: DataFrame) -> DataFrame:
         )
         .where(F.col("definition_count") > 1)
     )
-    return conflicts.join(_dashboard_counts(uses, name_key), name_key).select(
+    return conflicts.join(dashboard_counts(uses, name_key), name_key).select(
         *name_key, "definition_count", "dashboard_count", "leading_logic", "leading_dashboards"
     )
 
@@ -158,13 +159,13 @@ def match_metrics_by_meaning(definitions: DataFrame) -> DataFrame:
     group_key = ["business_domain", "meaning"]
     understood = materialize(skew_safe_join(members, meanings, "logic"))
     groups = (
-        _dashboard_counts(understood, [*group_key, "logic"])
+        dashboard_counts(understood, [*group_key, "logic"])
         .groupBy(*group_key)
         .agg(
             F.count("*").alias("spelling_count"),
             heaviest("logic", "dashboard_count").alias("preferred_logic"),
         )
-        .join(_dashboard_counts(understood, group_key), group_key)
+        .join(dashboard_counts(understood, group_key), group_key)
     )
     return skew_safe_join(understood, groups, group_key).select(
         "business_domain",
@@ -186,7 +187,7 @@ def suggest_core_metrics(
 ) -> DataFrame:
     """For each dashboard-specific logic, its domain's core logic with most tokens in common."""
     typed = materialize(
-        _dashboard_counts(definitions, DEFINITION_KEY).select(
+        dashboard_counts(definitions, DEFINITION_KEY).select(
             F.col("business_domain").alias("scope"),
             F.col("logic").alias("item"),
             F.array_distinct(sql_tokens(F.col("logic"))).alias("tokens"),

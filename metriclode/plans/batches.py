@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode.operators import answers, inference, requests
 from metriclode.operators.inference import ModelClient
 from metriclode.operators.responders import requests_folder
+from metriclode.plans.governance import build_governed_library
 from metriclode.plans.inputs import load_sample, load_template, load_triaged, load_usable
 from metriclode.settings import DEFAULTS, Settings
-from metriclode.sources.files import save_table, write_requests_jsonl, write_stage_outputs
+from metriclode.sources.files import (
+    save_table,
+    write_csv,
+    write_requests_jsonl,
+    write_stage_outputs,
+)
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.prediction_files import read_predictions_jsonl
-from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
 from metriclode.sources.workspace import materialize, output_folder
 from metriclode.vocabulary import CONSOLIDATION, IDENTIFICATION, STANDARDIZATION
@@ -36,39 +43,54 @@ def build_identification_requests(
     return _write_batch(batch, IDENTIFICATION, output_dir)
 
 
+def _later_batch(
+    spark: SparkSession,
+    stage: str,
+    data_dir: str,
+    catalog_dir: str | None,
+    settings: Settings,
+    max_items: int | None = None,
+) -> DataFrame:
+    """The requests of the second or third stage, with the ``sql_cores`` that each one holds."""
+    saved = partial(read_table, spark, catalog_dir or data_dir)
+    shared = saved("saved_dashboards"), load_template(spark, data_dir, stage, settings), settings
+    if stage == CONSOLIDATION:
+        return requests.consolidation_requests(saved("saved_metrics"), *shared, max_items)
+    return requests.standardization_requests(saved("saved_consolidated"), *shared)
+
+
 def build_consolidation_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     max_items: int | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Write the second stage's batch: one request per dashboard, holding its saved metrics.
 
     Args:
         max_items: Split dashboards with more metrics than this over several requests.
+        catalog_dir: Where the first stage's answers were ingested to, if not to ``data_dir``.
     """
-    batch = requests.consolidation_requests(
-        read_table(spark, data_dir, "saved_metrics"),
-        read_table(spark, data_dir, "saved_dashboards"),
-        load_template(spark, data_dir, CONSOLIDATION, settings),
-        settings,
-        max_items,
-    )
-    return _write_batch(batch, CONSOLIDATION, output_dir)
+    batch = _later_batch(spark, CONSOLIDATION, data_dir, catalog_dir, settings, max_items)
+    return _write_batch(batch.drop("sql_cores"), CONSOLIDATION, output_dir)
 
 
 def build_standardization_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
-    """Write the third stage's batch: each domain's consolidated metrics, in prompt-sized chunks."""
-    batch = requests.standardization_requests(
-        read_table(spark, data_dir, "saved_consolidated"),
-        read_table(spark, data_dir, "saved_dashboards"),
-        load_template(spark, data_dir, STANDARDIZATION, settings),
-        settings,
-    )
-    return _write_batch(batch, STANDARDIZATION, output_dir)
+    """Write the third stage's batch: each domain's consolidated metrics, in prompt-sized chunks.
+
+    Args:
+        catalog_dir: Where the earlier stages' answers were ingested to, if not to ``data_dir``.
+    """
+    batch = _later_batch(spark, STANDARDIZATION, data_dir, catalog_dir, settings)
+    return _write_batch(batch.drop("sql_cores"), STANDARDIZATION, output_dir)
 
 
 def batch_infer(
@@ -121,7 +143,8 @@ def _ingest(
     folder = output_folder(spark, output_dir, f"{stage}-results")
     triaged = load_triaged(spark, data_dir, stage).drop("json_text")
     usable, _ = answers.split_bad_responses(triaged, join_path(folder, stage, "answers"))
-    tables = {name: reusable(table) for name, table in answers.stage_tables(usable, stage).items()}
+    # The parsed tables are stored, so that checking, writing and returning them parses only once.
+    tables = {name: materialize(rows) for name, rows in answers.stage_tables(usable, stage).items()}
     write_stage_outputs(tables, folder)
     return tables
 
@@ -147,6 +170,29 @@ def ingest_standardization_results(
     return _ingest(spark, data_dir, STANDARDIZATION, output_dir)["domain_recommendations"]
 
 
+def chain_saved_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Ingest the first two stages' answers, and run the later jobs on the CSV files that they save.
+
+    Returns how often each ``sql_core`` reached each ``next_job`` under each ``group_key``.
+    """
+    folder = output_folder(spark, output_dir, "chained-stages")
+    for stage in (IDENTIFICATION, CONSOLIDATION):
+        for name, table in _ingest(spark, data_dir, stage, folder).items():
+            if table.isEmpty():
+                write_csv(table, join_path(folder, name))
+
+    counts = build_governed_library(spark, folder, folder, settings).select(
+        F.lit("library"), "business_domain", "governed_sql_core", "member_count"
+    )
+    for stage in (CONSOLIDATION, STANDARDIZATION):
+        batch = _write_batch(_later_batch(spark, stage, data_dir, folder, settings), stage, folder)
+        items = batch.select(F.lit(stage), "request_key", F.explode("sql_cores"))
+        counts = counts.union(items.groupBy(*items.columns).count())
+    return counts.toDF("next_job", "group_key", "sql_core", "item_count")
+
+
 def identified_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each dashboard's id, name and domain from the first stage's answers."""
     return answers.distinct_dashboards(load_usable(spark, data_dir, IDENTIFICATION))

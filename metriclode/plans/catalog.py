@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import uuid
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode import schemas
-from metriclode.functions.sql_outline import first_aggregate, sql_outline
-from metriclode.functions.sql_text import is_well_formed
-from metriclode.operators import answers, reports, requests, rule_catalog
+from metriclode.functions.sql_outline import core_of_query
+from metriclode.operators import answers, reconciliation, reports, requests, rule_catalog
 from metriclode.operators.catalog_checks import catalog_row_counts
 from metriclode.operators.catalog_updates import one_row_per_dashboard
 from metriclode.operators.inference import ModelClient
+from metriclode.operators.jobs import filter_labelled_jobs
 from metriclode.operators.responders import (
     Responder,
     live_answers,
@@ -23,7 +24,7 @@ from metriclode.operators.responders import (
     requests_folder,
 )
 from metriclode.operators.skew import skew_safe_join
-from metriclode.operators.standardization import dashboard_domains
+from metriclode.operators.standardization import dashboard_domains, domain_definitions
 from metriclode.operators.statements import report_statements
 from metriclode.plans.inputs import load_logs, load_sample, load_template
 from metriclode.settings import DEFAULTS, Settings
@@ -32,9 +33,8 @@ from metriclode.sources.files import (
     save_table,
     write_csv,
     write_requests_jsonl,
-    write_stage_outputs,
 )
-from metriclode.sources.filesystem import is_complete, join_path, mark_complete
+from metriclode.sources.filesystem import Location, is_complete, join_path, mark_complete
 from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
 from metriclode.sources.workspace import materialize, output_folder
@@ -54,8 +54,9 @@ def build_metric_catalog(
     """
     views, jobs = load_logs(spark, data_dir, settings)
     popular = reports.popular_listings(views, settings).select("report_id")
+    texts = filter_labelled_jobs(jobs).select("report_id", "query_text")
     catalog = rule_catalog.build_metric_catalog(
-        skew_safe_join(report_statements(jobs), popular, "report_id", "left_semi", costly=True),
+        report_statements(skew_safe_join(texts, reusable(popular), "report_id", "left_semi")),
         reusable(reports.report_names(views)),
         read_table(spark, data_dir, "domain_keywords"),
         settings.min_core_dashboards,
@@ -73,15 +74,20 @@ def run_model_stages(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     run_id: str | None = None,
+    reconcile: bool = False,
 ) -> Catalog:
     """Run the extraction and the three model stages, and save the five tables as CSV.
 
-    Everything goes to ``<output_dir>/<run_id>``, so a run never sees another run's outputs. Calling
-    this again with the same ``run_id`` resumes it after its last finished stage.
+    Everything goes to ``<output_dir>/<run_id>``, so a run never sees another run's outputs.
+
+    Args:
+        run_id: Names the run to start or resume. By default the latest run in ``output_dir`` with
+            this input and these settings is resumed if it is unfinished; else a new one starts.
+        reconcile: Merge the answers to a group's chunks: one consolidated metric per dashboard and
+            base id, and one recommendation per domain and logic.
     """
-    run_dir = join_path(
-        output_folder(spark, output_dir, "model-catalog"), run_id or uuid.uuid4().hex
-    )
+    folder = output_folder(spark, output_dir, "model-catalog")
+    run_dir = join_path(folder, run_id or _current_run(spark, folder, f"{data_dir} {settings}"))
     _log.info("catalogue run in %s", run_dir)
     prompts = {stage: load_template(spark, data_dir, stage, settings) for stage in STAGES}
     catalog: Catalog = {}
@@ -102,20 +108,43 @@ def run_model_stages(
     def to_standardize() -> DataFrame:
         domains = dashboard_domains(catalog["dashboards"])
         return requests.standardization_requests(
-            catalog["consolidated_metrics"], domains, prompts[STANDARDIZATION], settings
+            catalog["consolidated_metrics"], domains, prompts[STANDARDIZATION], settings, reconcile
         )
 
-    catalog |= _run_stage(spark, IDENTIFICATION, to_identify, respond, run_dir)
-    catalog |= _run_stage(spark, CONSOLIDATION, to_consolidate, respond, run_dir)
-    catalog |= _run_stage(spark, STANDARDIZATION, to_standardize, respond, run_dir)
+    def merged(name: str, table: DataFrame) -> DataFrame:
+        if reconcile and name == "consolidated_metrics":
+            return reconciliation.merge_consolidated_metrics(materialize(table), catalog["metrics"])
+        if reconcile and name == "domain_recommendations":
+            return _reconciled_library(table, catalog, run_dir)
+        return table
+
+    for stage, make_requests in zip(STAGES, (to_identify, to_consolidate, to_standardize)):
+        catalog |= _run_stage(spark, stage, make_requests, respond, merged, run_dir)
+    mark_complete(spark, run_dir)
     return catalog
 
 
+def _current_run(spark: SparkSession, folder: str, description: str) -> str:
+    """Runs are numbered, separately for each description of their input."""
+    prefix = f"run-{hashlib.sha256(description.encode()).hexdigest()[:8]}-"
+    found = (re.fullmatch(rf"{prefix}(\d+)", name) for name in Location(spark, folder).names())
+    number = max((int(match[1]) for match in found if match), default=1)
+    number += is_complete(spark, join_path(folder, f"{prefix}{number:05d}"))
+    return f"{prefix}{number:05d}"
+
+
+def _reconciled_library(recommendations: DataFrame, catalog: Catalog, run_dir: str) -> DataFrame:
+    judged = materialize(reconciliation.with_recommended_logic(recommendations))
+    unreadable = judged.where(F.isnull("logic")).drop("logic")
+    write_csv(unreadable, join_path(run_dir, "recommendations_without_logic"))
+    definitions = domain_definitions(catalog["consolidated_metrics"], catalog["dashboards"])
+    return reconciliation.reconcile_recommendations(judged.dropna(subset="logic"), definitions)
+
+
 def _with_core(metrics: DataFrame) -> DataFrame:
     """The first stage returns whole queries, but the second compares their expressions."""
     query = F.col("sql_logic")
-    core = F.when(is_well_formed(query), first_aggregate(sql_outline(query)))
-    return metrics.withColumn("metric_sql_core", F.coalesce(core, query))
+    return metrics.withColumn("metric_sql_core", F.coalesce(core_of_query(query), query))
 
 
 def _no_answers(spark: SparkSession) -> DataFrame:
@@ -137,6 +166,7 @@ def _run_stage(
     stage: str,
     make_requests: Callable[[], DataFrame],
     respond: Responder,
+    finish: Callable[[str, DataFrame], DataFrame],
     run_dir: str,
 ) -> Catalog:
     folder = join_path(run_dir, stage)
@@ -145,14 +175,16 @@ def _run_stage(
         names = answers.STAGE_TABLES[stage]
         return {name: spark.read.parquet(join_path(folder, name)) for name in names}
 
-    write_requests_jsonl(make_requests(), requests_folder(folder))
+    # Stored answers belong to the requests as they were first written, even if the logs have grown.
+    if not is_complete(spark, requests_folder(folder)):
+        write_requests_jsonl(make_requests(), requests_folder(folder))
     if read_requests_jsonl(spark, requests_folder(folder)).isEmpty():
         _log.warning("%s is skipped because it has no input", stage)
         usable = _no_answers(spark)
     else:
         usable = _usable_answers(spark, stage, respond, folder)
     tables = {
-        name: save_table(table, join_path(folder, name))
+        name: save_table(finish(name, table), join_path(folder, name))
         for name, table in answers.stage_tables(usable, stage).items()
     }
     for name, table in tables.items():
@@ -183,9 +215,14 @@ def build_catalog_with_model(
     settings: Settings = DEFAULTS,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Build the catalogue by calling a model at each stage; return the recommended definitions."""
-    catalog = run_model_stages(spark, data_dir, live_answers(client), output_dir, settings, run_id)
-    return catalog["domain_recommendations"]
+    """Build the catalogue by calling a model at each stage; return the recommended definitions.
+
+    Raises:
+        FailedCalls: If calls fail. The same call then resends only those and carries on.
+    """
+    respond = live_answers(client)
+    saved = run_model_stages(spark, data_dir, respond, output_dir, settings, run_id, reconcile=True)
+    return saved["domain_recommendations"]
 
 
 def analyze_owner_reports(
@@ -222,7 +259,8 @@ def analyze_owner_reports(
     newest = materialize(
         answers.latest_answers(_usable_answers(spark, IDENTIFICATION, respond, stage_folder))
     )
-    write_stage_outputs(answers.stage_tables(newest, IDENTIFICATION), folder)
+    for name, table in answers.stage_tables(newest, IDENTIFICATION).items():
+        write_csv(table, join_path(folder, name))
 
     outcomes = save_table(_report_outcomes(batch, newest), join_path(folder, "report_outcomes"))
     totals = outcomes.agg(

@@ -5,16 +5,31 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from metriclode.operators import catalog_checks, catalog_updates, consolidation, standardization
-from metriclode.plans.inputs import load_definitions, load_saved_catalog, load_usable, load_views
+from pyspark.sql import functions as F
+
+from metriclode.operators import (
+    catalog_checks,
+    catalog_updates,
+    consolidation,
+    reconciliation,
+    standardization,
+)
+from metriclode.operators.answers import explode_domain_recommendations
+from metriclode.operators.metrics import identify_metrics
+from metriclode.plans.inputs import (
+    load_definitions,
+    load_facts,
+    load_saved_catalog,
+    load_usable,
+    load_views,
+)
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.files import read_dashboards_csv, save_table, write_csv
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.keyed_table import KeyedTable
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import output_folder
-from metriclode.vocabulary import IDENTIFICATION
+from metriclode.sources.workspace import materialize, output_folder
+from metriclode.vocabulary import IDENTIFICATION, STANDARDIZATION
 
 
 def consolidate_metrics(
@@ -51,6 +66,41 @@ def build_governed_library(
     return save_table(library, join_path(folder, "domain_recommendations"))
 
 
+def _current_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    listed = explode_domain_recommendations(load_usable(spark, data_dir, STANDARDIZATION))
+    latest = reconciliation.latest_per_request(listed, read_table(spark, data_dir, "predictions"))
+    return reconciliation.with_recommended_logic(latest)
+
+
+def reconcile_domain_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the third stage's answers into one definition per calculation, and flag conflicts.
+
+    Of each request only the latest answer counts. Recommendations whose SQL is missing or broken
+    are saved apart, as ``recommendations_without_logic``.
+    """
+    folder = output_folder(spark, output_dir, "reconciled-library")
+    current, has_logic = materialize(_current_recommendations(spark, data_dir)), ~F.isnull("logic")
+    unreadable = current.where(~has_logic).drop("logic")
+    save_table(unreadable, join_path(folder, "recommendations_without_logic"))
+    merged = reconciliation.reconcile_recommendations(
+        current.where(has_logic), load_definitions(spark, data_dir)
+    )
+    return save_table(merged, join_path(folder, "domain_recommendations"))
+
+
+def audit_library_adoption(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the metrics that dashboards really run against their domain's recommended ones."""
+    return reconciliation.library_adoption(
+        identify_metrics(load_facts(spark, data_dir, settings, "metrics")),
+        read_table(spark, data_dir, "saved_dashboards"),
+        materialize(_current_recommendations(spark, data_dir).dropna(subset="logic")),
+    )
+
+
 def metric_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that stand for different calculations within one domain."""
     return standardization.metric_name_conflicts(load_definitions(spark, data_dir))

@@ -3,6 +3,7 @@
 import json
 import logging
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,9 @@ from metriclode.operators import inference, responders
 from metriclode.operators.catalog_checks import catalog_row_counts
 from metriclode.operators.inference import ModelClient
 from metriclode.plans import batches, catalog, extraction_sql
+from metriclode.settings import DEFAULTS
 from metriclode.sources.tables import read_table
+from metriclode.vocabulary import STAGES
 from tests import plain_answers as plain
 from tests.support import assert_same_rows, grouped, read_csv_folder, read_jsonl_folder, rows_of
 
@@ -25,7 +28,7 @@ ANSWER_TO_ANY_STAGE = json.dumps(
             "consolidated_metrics": [{"consolidated_metric_id": "merged_cost"}],
         },
         "domain_metric_recommendations": {
-            "recommended_metrics": [{"domain_metric_id": "the_cost"}]
+            "recommended_metrics": [{"metric_name": "Cost", "governed_sql_core": "SUM(cost)"}]
         },
     }
 )
@@ -188,13 +191,92 @@ def test_a_live_model_is_fed_each_stages_output(spark, tiny, calls, tmp_path):
     (row,) = catalog.build_catalog_with_model(
         spark, tiny.dir, client, str(tmp_path), run_id="a"
     ).collect()
-    assert (row.business_domain, row.domain_metric_id) == ("finance", "the_cost")
+    assert (row.business_domain, row.metric_name) == ("finance", "Cost")
     reports = len(grouped(tiny.sql(extraction_sql.SAMPLED_JOBS), "report_id"))
     assert asked(calls).total() == 2 * reports + 1
     for stage, fed in (("consolidation", "sum ( cost )"), ("standardization", "merged_cost")):
         assert str(read_jsonl_folder(tmp_path / "a" / stage / "requests")).count(fed) == reports
 
 
+def test_after_an_outage_the_same_call_resends_only_what_failed(spark, tiny, calls, tmp_path):
+    def run(is_down):
+        def answer(prompt, *_, text=ANSWER_TO_ANY_STAGE):
+            if is_down(prompt):
+                raise ConnectionError("no service")
+            return text
+
+        calls.write_text("")
+        client = logging_client(calls, answer)
+        return catalog.build_catalog_with_model(spark, tiny.dir, client, str(tmp_path / "out"))
+
+    reports = sorted(grouped(tiny.sql(extraction_sql.SAMPLED_JOBS), "report_id"))
+    with pytest.raises(responders.FailedCalls, match=f"{len(reports)} identification.*no service"):
+        run(lambda prompt: True)
+    with pytest.raises(responders.FailedCalls, match="^1 identification"):
+        run(lambda prompt: reports[0] in prompt)
+    assert run(lambda prompt: False).count() == 1
+    assert asked(calls).total() == 1 + len(reports) + 1
+    [folder] = (tmp_path / "out").iterdir()
+    assert sorted(row["dashboard_id"] for row in read_csv_folder(folder / "metrics")) == reports
+
+    with pytest.raises(responders.FailedCalls):
+        run(lambda prompt: True)
+    assert len(list((tmp_path / "out").iterdir())) == 2
+
+
+def test_answers_to_small_chunks_are_merged(spark, tiny, calls, tmp_path):
+    def answer(prompt, *_):
+        items = json.loads(prompt)
+        variants = [
+            {"metric_id": f"{base}{n}", "base_metric_id": base, "sql_logic": f"SELECT SUM({base})"}
+            for base, count in (("a", 1), ("b", 2), ("c", 5))
+            for n in range(count)
+        ]
+        merged = [
+            {
+                "consolidated_metric_id": f"{base}-{len(items)}",
+                "consolidated_sql_core": f"SUM({base})",
+                "source_metric_ids": [i["metric_id"] for i in items if i["base_metric_id"] == base],
+            }
+            for base in {item.get("base_metric_id") for item in items} - {None}
+        ]
+        cores = [item.get("consolidated_sql_core") for item in items]
+        kinds = ["dashboard_specialized_metric", "domain_core_metric"]
+        advice = [{"governed_sql_core": c, "metric_type": kinds[cores.count(c) > 1]} for c in cores]
+        return json.dumps(
+            {
+                "dashboard_summary": {"business_domain": "hr"},
+                "metrics": variants,
+                "dashboard_analysis_and_consolidation": {"consolidated_metrics": merged},
+                "domain_metric_recommendations": {"recommended_metrics": advice},
+            }
+        )
+
+    slots = zip(STAGES, ("{sql_samples}", "{all_metrics_json}", "{all_metrics_json}"))
+    templates = [{"stage": stage, "template_text": slot} for stage, slot in slots]
+    data = tiny.copy_with(tmp_path, prompt_templates=templates)
+    settings = replace(DEFAULTS, chunk_size=2)
+    library = catalog.build_catalog_with_model(
+        spark, data.dir, logging_client(calls, answer), str(tmp_path), settings, "run"
+    )
+    reports = len(grouped(tiny.sql(extraction_sql.SAMPLED_JOBS), "report_id"))
+    found = library.select("governed_sql_core", "metric_type", "dashboard_count").collect()
+    assert sorted(found) == [(f"sum ( {base} )", "domain_core_metric", reports) for base in "abc"]
+    consolidated = read_csv_folder(tmp_path / "run" / "consolidated_metrics")
+    sources = Counter(" ".join(json.loads(row["source_metric_ids"])) for row in consolidated)
+    assert sources == dict.fromkeys(["a0", "b0 b1", "c0 c1 c2 c3 c4"], reports)
+
+
+def test_an_owner_run_without_answers_leaves_no_earlier_metrics(spark, tiny, tmp_path):
+    predictions = read_table(spark, tiny.dir, "predictions")
+    for recorded, has_answers in ((predictions, True), (predictions.limit(0), False)):
+        respond = responders.recorded_answers(recorded)
+        catalog.analyze_owner_reports(spark, tiny.dir, str(tmp_path), emails=[], respond=respond)
+        [summary] = read_csv_folder(tmp_path / "run_summary")
+        assert len(read_csv_folder(tmp_path / "metrics")) == int(summary["metrics"])
+        assert bool(read_csv_folder(tmp_path / "dashboards")) == has_answers
+
+
 def test_analyze_owner_reports(spark, data, tmp_path, caplog):
     newest = plain.newest(plain.usable(data, "identification"))
     expected = [

@@ -1,13 +1,15 @@
 """Batch files against prompts filled by Python's own formatting."""
 
 import json
+from collections import defaultdict
+from dataclasses import replace
 from itertools import batched
 
 import pytest
 
-from metriclode import Settings
 from metriclode.operators.requests import CONSOLIDATED_FIELDS, METRIC_FIELDS, SAMPLE_FIELDS
 from metriclode.plans import batches, extraction_sql, steps, steps_sql
+from metriclode.settings import DEFAULTS
 from metriclode.sources.templates import BUNDLED_TEMPLATES
 from tests.support import assert_same_rows, grouped, pick, read_jsonl_folder, rows_of
 
@@ -70,17 +72,26 @@ def test_consolidation_requests(spark, data):
 
 
 def test_a_large_dashboard_is_split_by_concept(spark, data):
-    order = ["base_metric_id", *METRIC_FIELDS]
-    expected = [
-        key | {"items": as_json(rows, METRIC_FIELDS)}
-        for key, rows in chunks(data.sql(steps_sql.NAMED_METRICS), "dashboard_id", order, 7)
-    ]
-    packed = steps.packed_dashboard_metrics(spark, data.dir, Settings(chunk_size=7))
+    expected = []
+    for dashboard, rows in grouped(data.sql(steps_sql.NAMED_METRICS), "dashboard_id").items():
+        concepts = grouped(in_order(rows, ["base_metric_id", *METRIC_FIELDS]), "base_metric_id")
+        by_chunk, placed = defaultdict(list), 0
+        for piece in (piece for variants in concepts.values() for piece in batched(variants, 7)):
+            by_chunk[placed // 7 + 1] += piece
+            placed += len(piece)
+        assert all(len(items) < 14 for items in by_chunk.values())
+        expected += [
+            {"request_key": dashboard, "chunk_no": number, "items": as_json(items, METRIC_FIELDS)}
+            for number, items in by_chunk.items()
+            if dashboard is not None
+        ]
+    packed = steps.packed_dashboard_metrics(spark, data.dir, replace(DEFAULTS, chunk_size=7))
     assert_same_rows(packed.drop("dashboard_name"), expected)
 
 
 def test_standardization_requests(spark, data):
-    settings, order = Settings(chunk_size=23), ["consolidated_sql_core", *CONSOLIDATED_FIELDS]
+    settings = replace(DEFAULTS, chunk_size=23)
+    order = ["consolidated_sql_core", *CONSOLIDATED_FIELDS]
     requests, packed = [], []
     for key, rows in chunks(data.sql(steps_sql.DOMAIN_METRICS), "business_domain", order, 23):
         items = as_json(rows, CONSOLIDATED_FIELDS)
@@ -97,7 +108,9 @@ def test_standardization_requests(spark, data):
 @pytest.mark.parametrize("stage", BUILDERS)
 def test_a_batch_file_replaces_the_one_before(spark, tiny, tmp_path, stage):
     BUILDERS[stage](spark, tiny.dir, str(tmp_path))
-    bundled = Settings(prompt_dir=str(BUNDLED_TEMPLATES), temperature=0, max_output_tokens=64)
+    bundled = replace(
+        DEFAULTS, prompt_dir=str(BUNDLED_TEMPLATES), temperature=0, max_output_tokens=64
+    )
     batch = rows_of(BUILDERS[stage](spark, tiny.dir, str(tmp_path), bundled))
     expected = [
         {
