@@ -8,6 +8,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from metriclode.operators.inference import ModelClient
 from metriclode.plans import (
     answer_audits,
+    archive,
     batches,
     catalog,
     extraction,
@@ -32,6 +34,7 @@ from metriclode.settings import Settings
 
 _MODULES = (
     extraction,
+    archive,
     mining,
     batches,
     catalog,
@@ -73,7 +76,9 @@ def _repeating(interval: str) -> streams.Feed:
 _OPTIONS = {
     "output_dir": ("--output-dir", {"help": "where the job saves its tables and its progress"}),
     "settings": ("--settings", {"type": _read_settings, "help": "a JSON file of Settings fields"}),
-    "run_id": ("--run-id", {"help": "name of the run; give it again to resume"}),
+    "run_id": ("--run-id", {"help": "name of the run; by default an unfinished one is resumed"}),
+    "catalog_dir": ("--catalog-dir", {"help": "the output folder of the earlier stages"}),
+    "table_prefix": ("--table-prefix", {"help": "start of the tables' names, such as 'audit.'"}),
     "emails": ("--owners", {"nargs": "*", "help": "owners' addresses, in place of owner_list"}),
     "sql_file": ("--sql-file", {"help": "a SQL template of your own"}),
     "max_items": ("--max-items", {"type": int, "help": "most metrics in one request"}),
@@ -93,7 +98,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", help="a new folder for the result, which is otherwise shown")
-        for parameter in inspect.signature(job).parameters:
+        parameters = inspect.signature(job).parameters
+        if "settings" in parameters:
+            command.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
+        for parameter in parameters:
             if parameter in _OPTIONS:
                 flag, details = _OPTIONS[parameter]
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
@@ -104,6 +112,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     arguments = vars(_parser().parse_args(argv))
     job, destination = JOBS[arguments.pop("job")], arguments.pop("save")
+    if "as_of" in arguments:
+        settings = arguments.get("settings", Settings())
+        arguments["settings"] = replace(settings, as_of=arguments.pop("as_of") or settings.as_of)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("metriclode").setLevel(logging.INFO)
     result = job(build_session(), **arguments)

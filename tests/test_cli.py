@@ -1,10 +1,12 @@
 import json
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from metriclode import cli
 from metriclode.plans.steps_sql import VIEWER_COUNTS
+from tests.awkward_data import job
 
 
 def test_a_job_runs_with_settings_from_a_file(spark, tiny, tmp_path):
@@ -19,3 +21,13 @@ def test_a_model_job_needs_a_model(capsys):
     with pytest.raises(SystemExit):
         cli.main(["batch_infer", "somewhere"])
     assert "--model" in capsys.readouterr().err
+
+
+def test_the_window_ends_today_unless_a_date_is_given(spark, tiny, tmp_path):
+    def recent(name, *options):
+        cli.main(["recent_jobs", data.dir, "--save", str(tmp_path / name), *options])
+        return sorted(pq.read_table(tmp_path / name)["entry_id"].to_pylist())
+
+    log = [job(1, "r"), job(2, "r", received_at=datetime.now(UTC))]
+    data = tiny.copy_with(tmp_path, job_log=log)
+    assert (recent("today"), recent("then", "--as-of", "2024-08-31")) == ([2], [1, 2])
