@@ -129,7 +129,7 @@ def map_column(
     keep_source: bool = True,
     limit: int = 1 << 21,
 ) -> DataFrame:
-    """Add the columns ``results`` (in DDL), which ``compute`` derives from batches of ``source``."""
+    """Add the ``results`` (in DDL), which ``compute`` derives from batches of ``source``."""
     ship_library(table.sparkSession)
     carried = CarriedColumns(table, source)
     passed = [field for field in carried.rows.schema if keep_source or field.name != source]

@@ -81,7 +81,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Codec:
-    """One worker's encoder and decoder. Bytes are Latin-1 characters here, to suit the automaton."""
+    """One worker's encoder and decoder. The automaton sees bytes as Latin-1 characters."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         fields = vocabulary.rank_lines.split()

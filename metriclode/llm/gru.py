@@ -52,7 +52,7 @@ class Network(NamedTuple):
         return self._softmax(states)
 
     def gradient(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-        """The mean cross-entropy over all bytes, and its gradient by backpropagation through time."""
+        """The cross-entropy per byte, and its gradient by backpropagation through time."""
         traces: tuple[list, list] = ([], [])
         states = [self._scan(d, symbols[way], traces[d]) for d, way in enumerate(_DIRECTIONS)]
         predicted = self._softmax(states)

@@ -102,7 +102,7 @@ def pattern_matches(value: str, words: Mapping[str, float]) -> Iterator[Segment]
 
 
 def word_candidates(value: str) -> Iterator[tuple[int, int, str]]:
-    """The stretches that would be words, in lower case and undisguised, if a dictionary had them."""
+    """The stretches to look up in a dictionary, in lower case and undisguised."""
     plain = "".join(character.lower()[0] for character in value).translate(_UNDISGUISED)
     for letters in re.finditer(r"[^\W\d_]+", plain):
         for start in range(*letters.span()):

@@ -69,7 +69,7 @@ class Term:
             waiting += term.children[::-1]
 
     def pattern(self) -> str:
-        """The regular expression for the term's content, such as ``(<li>#text</li>)+(<p></p>)?``."""
+        """The regular expression for the content, such as ``(<li>#text</li>)+(<p></p>)?``."""
         parts, in_group = [], False
         for term in self.children:
             part = TEXT if term.label == TEXT else f"<{term.label}>{term.pattern()}</{term.tag}>"

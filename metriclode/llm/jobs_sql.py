@@ -56,8 +56,8 @@ WITH docs AS MATERIALIZED (
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
            coalesce(n_dup_lines, 0) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
            coalesce(n_removed_lines, 0) AS n_removed_lines,
-           coalesce(length(text) + 1 - removed_chars < greatest(50, 0.2 * (length(text) + 1)), false)
-               AS depleted
+           coalesce(length(text) + 1 - removed_chars < greatest(50, 0.2 * (length(text) + 1)),
+                    false) AS depleted
     FROM docs LEFT JOIN line_counts USING (doc) LEFT JOIN repeats USING (doc)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

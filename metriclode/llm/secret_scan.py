@@ -41,7 +41,8 @@ _SHAPES = (
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.:)]))"""
 # Places that expect a credential: a setting, an option, a sentence, an HTTP header and a URL.
 _CONTEXTS = (
-    r"(?i:pass(?:word|wd|phrase|code|\b)|pwd|secret|token|credential|(?:api|access|private)[-_]?key)"
+    r"(?i:pass(?:word|wd|phrase|code|\b)|pwd|secret|token|credential"
+    r"|(?:api|access|private)[-_]?key)"
     r"""(?:[-_]\w{1,20})?["']? *(?:=>|:=|[:=]) *""" + _VALUE,
     r"(?i:--(?:password|token|secret|api-key)) +" + _VALUE,
     r"(?i:pass(?:word|phrase|code) (?:is|was)):? +" + _VALUE,

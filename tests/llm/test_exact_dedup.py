@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_the_job_agrees_with_sql(spark, corpus):
-    assert_same_rows(jobs.exact_duplicates(spark, corpus.dir), corpus.sql(jobs_sql.EXACT_DUPLICATES))
+    marked = jobs.exact_duplicates(spark, corpus.dir)
+    assert_same_rows(marked, corpus.sql(jobs_sql.EXACT_DUPLICATES))
 
 
 @pytest.mark.parametrize("sieve_bits", [26, 1])

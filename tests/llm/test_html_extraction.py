@@ -80,7 +80,8 @@ def test_a_merged_wrapper_accepts_every_page(seed):
 
     def markup(depth):
         tags = chance.choices(["div", "ul", "h2", "section"], k=chance.randrange(5))
-        return "".join(f"<{t}>{markup(depth - 1) if depth else chance.random()}</{t}>" for t in tags)
+        contents = (markup(depth - 1) if depth else chance.random() for _ in tags)
+        return "".join(f"<{tag}>{content}</{tag}>" for tag, content in zip(tags, contents))
 
     pages = [markup(1) for _ in range(6)]
     pattern = wrapper_of([wrapper_of(pages[:3]), wrapper_of(pages[3:])]).pattern()
@@ -122,7 +123,7 @@ def test_a_wrapper_stays_bounded_and_its_pages_whole(monkeypatch):
 
 def test_a_hot_host_and_odd_rows(spark, without_broadcasts):
     long_text = prose(1, 20_000)
-    cases = [(i, f"https://A.example:80/{i}", unmarked_page(i), expected_text(i)) for i in range(1, 60)]
+    cases = [(i, f"//A.example:80/{i}", unmarked_page(i), expected_text(i)) for i in range(1, 60)]
     cases += [
         *cases[:2],
         (1, "//b.example", "<p>" + long_text.replace(" ", "<p>"), long_text),

@@ -94,7 +94,8 @@ def test_the_plain_model_is_normalised(fitted):
 
 def test_split_and_copied_shards_score_like_one_table(spark, fitted):
     model, plain = fitted
-    texts = zipf_texts(40, seed=0) + zipf_texts(400, seed=1) + ["BUY it now", "buy it w0 new w1", ""]
+    texts = zipf_texts(40, seed=0) + zipf_texts(400, seed=1)
+    texts += ["BUY it now", "buy it w0 new w1", ""]
     assert scores_of(spark, model, texts) == pytest.approx([*map(plain.score, texts)], rel=1e-6)
 
 

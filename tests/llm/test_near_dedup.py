@@ -39,7 +39,8 @@ def all_pairs_classes(docs):
     }
     mass, label = {text: sum(weights[text].values()) for text in texts}, {t: t for t in texts}
     for a, b in combinations(texts, 2):
-        common = sum(min(weights[a][s], weights[b][s]) for s in weights[a].keys() & weights[b].keys())
+        shared = weights[a].keys() & weights[b].keys()
+        common = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in shared)
         if common / (mass[a] + mass[b] - common) >= 0.8:
             label = {text: label[a] if own == label[b] else own for text, own in label.items()}
     for members in grouped(docs, lambda doc: label[doc["text"] or ""]).values():

@@ -7,7 +7,15 @@ import pytest
 
 import corpus_pipeline
 from metriclode.llm import jobs
-from tests.llm.corpora import DOCUMENTS, dataset, document, frame, odd_documents, prose, with_clashes
+from tests.llm.corpora import (
+    DOCUMENTS,
+    dataset,
+    document,
+    frame,
+    odd_documents,
+    prose,
+    with_clashes,
+)
 from tests.support import pick, rows_of
 
 
@@ -30,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         results.append(docs := rows_of(result))
     cleaned, unique, distinct, mixed, encoded = (Counter(r["doc_id"] for r in x) for x in results)
 
-    assert cleaned == Counter([*range(66), 100, 101, 102, None, None, *[9007] * 3, -(2**63), 2**63 - 1])
+    odd_ids = [None, None, 9007, 9007, 9007, -(2**63), 2**63 - 1]
+    assert cleaned == Counter([*range(66), 100, 101, 102, *odd_ids])
     assert all(banner not in r["text"] and r["n_chars"] == len(r["text"]) for r in results[0])
     assert cleaned - unique == Counter([100, 9007])
     assert unique - distinct == Counter([102])

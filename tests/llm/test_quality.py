@@ -54,5 +54,6 @@ def test_frequent_lines_go_only_on_their_own_host(spark, without_broadcasts):
 def test_a_line_in_many_documents_goes_however_large_the_host(spark):
     rows = [document(i, prose(i) + f"\n{NOTICE}" * (i < 4) + "\nhi" * (i < 3)) for i in range(60)]
     judged = rows_of(assess_quality(frame(spark, rows), QualityRules(max_line_documents=3)))
-    assert {row["doc_id"]: row["n_removed_lines"] for row in judged} == {i: i < 4 for i in range(60)}
+    removed = {row["doc_id"]: row["n_removed_lines"] for row in judged}
+    assert removed == {i: i < 4 for i in range(60)}
     assert all(row["kept"] for row in judged)
