@@ -89,92 +89,86 @@ def _link_vectors(vectors: DataFrame, rules: NearCopyRules) -> DataFrame:
 
     Every join here is between stored tables, which lets adaptive execution split a hot key.
     """
-    everyone = vectors.select("node", F.explode("buckets").alias("bucket"))
+    everyone = vectors.select("node", "size", F.explode("buckets").alias("bucket"))
     hubs = materialize(
         everyone.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.min("node").alias("other"))
+        .agg(F.count("*").alias("members"), F.min("node").alias("hub"))
         .where(F.col("members") > 1)
-        .drop("members")
     )
-    members = materialize(everyone.join(hubs, "bucket"))
-    areas = component_labels(members).withColumnRenamed("label", "area")
-    sizes = vectors.select("node", (F.col("size") + rules.bands).alias("size"))
-    nodes = _in_chunks(sizes.join(areas, "node"), ["area"], rules)
-
-    placed = materialize(members.join(nodes.select("node", "chunk"), "node"))
-    guests = placed.select(F.explode(F.array("node", "other")).alias("node"), "chunk")
-    first_tiles = guests.select(
-        "node", F.col("node").alias("label"), F.col("chunk").alias("tile"), "chunk"
+    nodes = materialize(
+        everyone.join(hubs, "bucket")
+        .groupBy("node", (F.col("size") + rules.bands).alias("size"))
+        .agg(F.collect_list("bucket").alias("buckets"), F.collect_set("hub").alias("hubs"))
     )
-    links = _verify(first_tiles, vectors, rules)
-    labels = component_labels(links)
-
-    unsettled = _unsettled_members(placed, labels)
-    if unsettled.isEmpty():
-        return labels
-    more = _verify(_remaining_tiles(unsettled, nodes, rules), vectors, rules)
-    return labels if more.isEmpty() else component_labels(labels.toDF("node", "other").union(more))
+    # Two steps to the smallest hub lead most texts that share a bucket into the same area.
+    downhill = nodes.select("node", F.array_min("hubs").alias("label"))
+    areas = relabel(nodes.withColumn("area", F.array_min("hubs")), "area", downhill)
+    placed = _in_chunks(areas, ["area"], rules)
+
+    guests = placed.select(F.explode(F.array_append("hubs", F.col("node"))).alias("node"), "chunk")
+    tiles = guests.withColumns({"label": F.col("node"), "tile": F.col("chunk")})
+    links = _verify(tiles, vectors, rules)
+    roots = links.groupBy("node").agg(F.min("other").alias("label"))
+    placed = materialize(_labelled(placed, "label", roots))
+    members = placed.withColumn("bucket", F.explode("buckets"))
+    if not (divided := _divided_buckets(members)).isEmpty():
+        links = links.union(_verify(_remaining_tiles(members, divided, rules), vectors, rules))
+    return component_labels(links)
 
 
 def _in_chunks(nodes: DataFrame, group: list[str], rules: NearCopyRules) -> DataFrame:
     """Give each node a ``chunk``: large groups are cut up, and small ones share theirs."""
     nodes = materialize(nodes)
-    parts = F.ceil(F.sum("size") / rules.tile_shingles).alias("parts")
-    groups = materialize(nodes.groupBy(*group).agg(parts))
+    groups = materialize(nodes.groupBy(*group).agg(F.sum("size").alias("group_size")))
     cores = nodes.sparkSession.sparkContext.defaultParallelism
-    total = nodes.agg(F.sum("size")).first()[0] or 0
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
     shared_chunks = max(math.ceil(2 * total / rules.tile_shingles), cores)
-    own = F.xxhash64(*group, F.pmod(F.xxhash64("node"), "parts"))
-    chunk = F.when(F.col("parts") > 1, own).otherwise(F.pmod(F.xxhash64(*group), shared_chunks))
-    return materialize(nodes.join(groups, group).withColumn("chunk", chunk).drop("parts"))
-
-
-def _unsettled_members(placed: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that span both several chunks and several classes.
-
-    ``is_outsider`` marks those that are not in the bucket's largest class.
-    """
-    spread = materialize(
-        placed.groupBy("bucket")
-        .agg((F.min("chunk") < F.max("chunk")).alias("is_spread"))
-        .where("is_spread")
-    )
-    members = placed.select("bucket", "node").join(spread, "bucket", "left_semi")
-    members = materialize(_labelled(members, "label", labels))
-    largest = F.max(F.struct("count", "label"))["label"]
-    divided = materialize(
-        members.groupBy("bucket", "label")
-        .count()
+    parts = F.ceil(F.col("group_size") / rules.tile_shingles)
+    own = F.xxhash64(*group, F.pmod(F.xxhash64("node"), parts))
+    chunk = F.when(parts > 1, own).otherwise(F.pmod(F.xxhash64(*group), shared_chunks))
+    return nodes.join(groups, group).withColumn("chunk", chunk).drop("group_size")
+
+
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span both several chunks and several classes, with their ``largest``."""
+    largest = F.max(F.struct("size", "label")).alias("largest")
+    extent = [F.min("first").alias("first"), F.max("last").alias("last")]
+    return materialize(
+        members.withColumns({"first": F.col("chunk"), "last": F.col("chunk")})
+        .groupBy("bucket", "label")
+        .agg(F.sum("size").alias("size"), *extent)
         .groupBy("bucket")
-        .agg(F.count("*").alias("classes"), largest.alias("largest"))
-        .where(F.col("classes") > 1)
+        .agg(F.count("*").alias("count"), largest, *extent)
+        .where((F.col("count") > 1) & (F.col("first") < F.col("last")))
+        .select("bucket", "largest")
     )
-    is_outsider = (F.col("label") != F.col("largest")).alias("is_outsider")
-    return materialize(members.join(divided, "bucket").select(*members.columns, is_outsider))
 
 
-def _remaining_tiles(unsettled: DataFrame, nodes: DataFrame, rules: NearCopyRules) -> DataFrame:
+def _remaining_tiles(members: DataFrame, divided: DataFrame, rules: NearCopyRules) -> DataFrame:
     """Tiles of two chunks each, in which every outsider meets all members of its bucket.
 
-    A large class gets chunks of its own, so that the outsiders are in as few chunks as possible.
+    An outsider is not in the bucket's largest class. A large class gets chunks of its own, so that
+    the outsiders are in as few chunks as possible.
     """
-    involved = unsettled.select("node", "label").distinct().join(nodes.drop("chunk"), "node")
-    involved = materialize(involved)
-    is_large = F.sum("size") > rules.tile_shingles / 2
-    own_chunks = F.when(is_large, F.col("label")).otherwise(F.lit(b"")).alias("large_class")
-    classes = materialize(involved.groupBy("label").agg(own_chunks))
-    chunks = _in_chunks(involved.join(classes, "label"), ["area", "large_class"], rules)
-
-    members = materialize(unsettled.join(chunks.select("node", "chunk"), "node"))
-    hosts = materialize(
-        members.groupBy("bucket", F.col("chunk").alias("host")).agg(
-            F.some("is_outsider").alias("has_outsider")
+    is_outsider = F.col("label") != F.col("largest.label")
+    is_large = ~is_outsider & (F.col("largest.size") > rules.tile_shingles / 2)
+    involved = (
+        members.join(divided, "bucket")
+        .groupBy("node", "label", "size", "area")
+        .agg(
+            F.collect_list(F.struct("bucket", is_outsider.alias("is_outsider"))).alias("seats"),
+            F.when(F.some(is_large), F.col("label")).otherwise(F.lit(b"")).alias("large_class"),
         )
     )
-    visits = members.where("is_outsider").join(hosts, "bucket")
-    returns = members.where(~F.col("is_outsider")).join(hosts.where("has_outsider"), "bucket")
+    chunked = materialize(_in_chunks(involved, ["area", "large_class"], rules))
+    seats = chunked.select("node", "label", "chunk", F.inline("seats"))
+    has_outsider = F.some("is_outsider").alias("has_outsider")
+    hosts = materialize(seats.groupBy("bucket", F.col("chunk").alias("host")).agg(has_outsider))
+    # Outsiders visit every chunk of their bucket, and the others only the chunks with an outsider.
+    welcomes = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("has_outsider"))))
+    visits = seats.join(hosts.withColumn("is_outsider", welcomes), ["bucket", "is_outsider"])
     tile = F.xxhash64(F.least("chunk", "host"), F.greatest("chunk", "host"))
-    return visits.union(returns).select("node", "label", tile.alias("tile"), "chunk")
+    return visits.select("node", "label", tile.alias("tile"), "chunk")
 
 
 def _verify(tiles: DataFrame, vectors: DataFrame, rules: NearCopyRules) -> DataFrame:
@@ -184,11 +178,12 @@ def _verify(tiles: DataFrame, vectors: DataFrame, rules: NearCopyRules) -> DataF
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.RecordBatch:
-    """Join the labels of all texts that share a bucket and are similar enough.
+    """Link the labels of texts that share a bucket and are similar enough to their smallest one.
 
     Texts that are already joined are not compared. Nor, in a tile of two chunks, are texts of the
     same chunk: they meet in that chunk's own tile.
     """
+    tile = tile.sort_by("label")
     vectors = _Vectors(tile)
     labels = tile["label"].combine_chunks().dictionary_encode()
     label, root = labels.indices.to_numpy(), np.arange(len(labels.dictionary))
@@ -201,8 +196,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.RecordBatch:
         others = np.unique(others[is_partner[others] & (root[label[others]] != own)])
         if len(others) and len(similar := vectors.similar(text, others, threshold)):
             joined = np.zeros(len(root), bool)
-            joined[root[label[similar]]] = True
-            root[joined[root]] = own
+            joined[own] = joined[root[label[similar]]] = True
+            root[joined[root]] = joined.argmax()
     moved = np.flatnonzero(root != np.arange(len(root)))
     return _LINKS.of_columns(labels.dictionary.take(moved), labels.dictionary.take(root[moved]))
 
