@@ -13,10 +13,11 @@ from metriclode.operators.jobs import (
     filter_recent_jobs,
     report_jobs,
 )
+from metriclode.operators.sieve import mark_possible_matches
 from metriclode.operators.skew import number_rows, skew_safe_join, top_per_group
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.keyed_table import KeyedTable
-from metriclode.sources.sizes import reusable
+from metriclode.sources.sizes import is_small, reusable
 from metriclode.sources.workspace import materialize
 
 SAMPLE_COLUMNS = [
@@ -142,10 +143,23 @@ def sample_popular_report_jobs(
         owners: Limits the reports, and with them the known users, to those of these addresses.
     """
     popular, users = popular_and_known(views, settings, owners)
+    if not is_small(users):
+        jobs = _likely_sampled(jobs, users, settings)
     candidates = eligible_jobs(jobs, users, settings)
     return project_sampled_jobs(sample_pairs(candidates, popular, settings))
 
 
+def _likely_sampled(jobs: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+    """All jobs that the sample will hold, and few others, found without shuffling any SQL text."""
+    key = ["report_id", "sample_key"]
+    keyed = filter_recent_jobs(jobs, settings.months, settings.as_of)
+    keyed = keyed.withColumn("sample_key", sample_key(settings))
+    narrow = eligible_jobs(keyed.select(*key, "job_id", "username", "received_at"), users, settings)
+    first = top_per_group(narrow.select(*key), ["report_id"], ["sample_key"], settings.sample_size)
+    marked = mark_possible_matches(keyed, first.select(*key), "is_likely")
+    return materialize(marked.where("is_likely").select(*jobs.columns))
+
+
 def sample_cleaned_report_jobs(
     views: DataFrame, jobs: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
