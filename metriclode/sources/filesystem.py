@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +18,8 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(str(path))
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -35,29 +33,29 @@ class Location:
         inside = self._uris(self._files.listStatus(self._path))
         return sorted(uri.rpartition("/")[2] for uri in inside)
 
-    def descendants(self) -> Iterator[str]:
-        """The relative paths of all files and folders below this one, hidden ones included."""
-        pattern = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.uri())
-        for depth in count(1):
-            found = self._files.globStatus(self._hadoop.fs.Path(pattern + "/*" * depth))
-            if not (uris := self._uris(found)):
-                return
-            yield from ("/".join(uri.split("/")[-depth:]) for uri in uris)
-
-    def is_file(self) -> bool:
-        """True for a file, and false for a folder."""
-        return self._files.getFileStatus(self._path).isFile()
+    def files(self) -> Iterator[str]:
+        """The relative paths of all files below this folder, hidden ones included."""
+        folders = [("", self._path)] if self.exists() else []
+        for prefix, folder in folders:
+            statuses = self._files.listStatus(folder)
+            for place, (uri, facts) in enumerate(zip(self._uris(statuses), self._texts(statuses))):
+                path = prefix + uri.rpartition("/")[2]
+                if "; isDirectory=true" in facts:
+                    folders.append((f"{path}/", statuses[place].getPath()))
+                else:
+                    yield path
 
     def close_file_system(self) -> None:
         """Make the next user of this scheme and host open it anew, with current settings."""
         self._files.close()
 
-    def _uris(self, statuses: Sequence | None) -> list[str]:
-        """All paths cross over from the JVM as one text, instead of in several calls each."""
-        if not statuses:
-            return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(statuses)
-        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+    def _uris(self, statuses: Sequence) -> list[str]:
+        return self._texts(getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+    def _texts(self, array: Sequence) -> list[str]:
+        """A Java array crosses over as one text, instead of in several calls per element."""
+        joined = self._jvm.scala.Predef.genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
 
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme and host."""

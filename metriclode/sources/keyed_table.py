@@ -178,6 +178,9 @@ class AppendTable:
             if SUCCESS_MARKER in (inside := Location(self._spark, path).names()):
                 parts = (part for part in inside if part.startswith(f"{_PART}="))
                 folders = {int(part.split("=")[1]): join_path(path, part) for part in parts}
+                is_flat = any(part.endswith(".parquet") for part in inside)
+                if is_flat if self._partitioning else folders:
+                    raise ValueError(f"{path} was written with another partitioning")
                 folders = folders if self._partitioning else {0: path}
                 self._complete[name] = _Load(int(match[1]), match[2], folders)
         return [self._complete[name] for name in sorted(self._complete)]

@@ -54,9 +54,8 @@ def hidden_shards(spark: SparkSession, folder: str) -> set[str]:
     """The relative paths of the shards that Spark's own listing leaves out."""
     return {
         path
-        for path in Location(spark, folder).descendants()
+        for path in Location(spark, folder).files()
         if _SHARD_MARK in path and path.endswith(_SHARD_END) and _HIDDEN.search(path)
-        if Location(spark, join_path(folder, path)).is_file()
     }
 
 

@@ -53,7 +53,7 @@ def reusable(rows: DataFrame) -> DataFrame:
 def _scanned_tables(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """The file-backed tables that a plan reads, each with its size on disk."""
     spark = rows.sparkSession
-    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.nodeName() in ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation"):

@@ -80,6 +80,7 @@ ODD_NAMES = [
     "_try=2/.a b+%é/predictions.jsonl/1.jsonl",
     "_try=2/_predictions=1.jsonl",
     "_metadata/predictions.jsonl",
+    "run-2024-09-01T10:30:00Z/_predictions.jsonl",
     "_metadata_predictions.jsonl",
 ]
 
@@ -166,6 +167,8 @@ def test_a_change_reads_and_compacts_only_its_own_partitions(spark, pairs, tmp_p
     around = opened().read(near=pairs((110, 0)), margin=45)
     assert {100, 150} <= {row.key for row in around.collect()} < {50, 100, 150, 200, 250}
     assert dict(content(opened())) == dict.fromkeys(range(0, 1_000, 50), 0) | {950: 4}
+    with pytest.raises(ValueError, match="another partitioning"):
+        KeyedTable(spark, tmp_path, "key int, value int", ["key"]).read()
 
 
 def test_a_load_that_fails_midway_changes_nothing(spark, pairs, tmp_path):
