@@ -147,7 +147,8 @@ def map_column(
 class Memo(dict):
     """A dictionary that computes missing values, and starts afresh when it is full.
 
-    Unlike ``functools.lru_cache`` it does no bookkeeping on a hit.
+    Unlike ``functools.lru_cache`` it does no bookkeeping on a hit. An entry takes up as much of
+    ``capacity`` as ``weigh`` says of its key, 1 by default.
     """
 
     def __init__(

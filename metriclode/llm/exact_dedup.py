@@ -7,16 +7,15 @@ shared. All other documents are known to be unique, and pass without being hashe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import with_computed
 from metriclode.llm.columns import CarriedColumns, text_or_empty, without_blanks
 from metriclode.llm.keepers import by_id, choose_keepers
+from metriclode.operators.sieve import mark_possible_matches
 from metriclode.sources.workspace import materialize
 
-# Surviving groups reach the scan as a bitmap of 2**26 bits, at most 2**20 rows of two integers.
-_SIEVE_BITS = 26
 _RESULTS = ("keep_id", "group_size", "kept")
 
 
@@ -67,20 +66,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 def _mark_shared(rows: DataFrame, profiles: DataFrame, *key: str) -> DataFrame:
     """Set ``shared`` where several ``profiles`` have the row's key.
 
-    The repeated keys are broadcast as a bitmap of fixed size. A key that meets another one's bit is
-    marked needlessly; that costs a hash, and the next step finds it alone.
+    A few other rows are marked too. That costs a hash each, and the next step finds them alone.
     """
-    slot = F.shiftrightunsigned(F.xxhash64(*key), 64 - _SIEVE_BITS)
-    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
     repeated = profiles.groupBy(*key).count().where(F.col("count") > 1)
-    sieve = repeated.groupBy(word.alias("word")).agg(F.bit_or(_only_bit(bit)).alias("bits"))
-    return (
-        rows.withColumn("word", word)
-        .join(F.broadcast(sieve), "word", "left")
-        .withColumn("shared", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False)))
-        .drop("word", "bits")
-    )
-
-
-def _only_bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return mark_possible_matches(rows, repeated.select(*key), "shared")

@@ -41,7 +41,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     ``html_wrappers.loads(wrapper).pattern()`` shows its regular expression.
     """
     partial = map_batches(_with_host(pages).dropna(subset="host"), _fold_pages, _WRAPPERS)
-    salted = partial.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS)))
+    salt = F.spark_partition_id() % _MERGE_SALTS
+    salted = partial.withColumn("salt", salt).repartition("host", "salt")
     merged = map_batches(salted.sortWithinPartitions("host", "wrapper"), _merge, _WRAPPERS)
     by_host = merged.repartition("host").sortWithinPartitions("host", "wrapper")
     return materialize(map_batches(by_host, _merge, _WRAPPERS))

@@ -50,7 +50,7 @@ _CONTEXTS = (
     r"://[^\s:/@]*:([^\s/@]+)@",
 )
 # A variable, a template slot or a call names a secret without holding it.
-_REFERENCE = re.compile(r"\$[A-Z_]+$|[$%#]?[{(<]|[\w.]+[(\[]$")
+_INDIRECTION = re.compile(r"\$[A-Z_]+$|[$%#]?[{(<]|[\w.]+[(\[]$")
 
 _SHAPE_PATTERNS = [(kind, re.compile(shape, re.ASCII), least) for kind, shape, least in _SHAPES]
 _CONTEXT_PATTERN = re.compile("|".join(_CONTEXTS), re.ASCII)
@@ -130,7 +130,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
                 yield kind, *match.span(), match[1]
     for match in _CONTEXT_PATTERN.finditer(text):
         value, span = match[match.lastindex], match.span(match.lastindex)
-        if covered.count(0, *span) and not _REFERENCE.match(value):
+        if covered.count(0, *span) and not _INDIRECTION.match(value):
             yield CREDENTIAL, *span, value
 
 

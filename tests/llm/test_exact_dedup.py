@@ -15,7 +15,7 @@ def test_the_job_agrees_with_sql(spark, corpus):
 
 @pytest.mark.parametrize("sieve_bits", [26, 1])
 def test_each_step_separates_what_the_one_before_could_not(spark, monkeypatch, sieve_bits):
-    monkeypatch.setattr("metriclode.llm.exact_dedup._SIEVE_BITS", sieve_bits)
+    monkeypatch.setattr("metriclode.operators.sieve._SLOT_BITS", sieve_bits)
     texts = {1: "abcd", 2: "a b\ncd", 3: "ab c\td", 4: "abce", 5: "xbcd", 6: "abcde", 7: "ab cd"}
     docs = frame(spark, [document(*pair) for pair in [*texts.items(), (None, "abcd  ")]])
     marked = rows_of(mark_exact_copies(docs, prefix_bytes=2))
