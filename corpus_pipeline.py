@@ -16,7 +16,8 @@ from metriclode.llm.mixing import mix_sources
 from metriclode.llm.near_dedup import drop_near_copies
 from metriclode.llm.quality import filter_by_quality
 from metriclode.operators.skew import fill_cores
-from metriclode.sources.workspace import materialize, release
+from metriclode.sources.files import save_table
+from metriclode.sources.workspace import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the cluster's shared folder and read again for the next
     stage, so a lost executor never repeats an earlier stage.
     """
-    stored = jobs.read_documents(spark, sf_dir)
+    docs, earlier = jobs.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        result = materialize(stage(spark, fill_cores(stored), sf_dir))
-        release(stored)
-        stored = result
-    return stored
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            docs = fill_cores(save_table(stage(spark, docs, sf_dir), folder.path))
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return spark.read.parquet(folder.path)
