@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +45,13 @@ _TAG_BYTES = 4
 _PIECES_PER_SHARD = 2
 _MAX_HEAVY_SHARDS = 10_000
 _REQUEST_BATCH_BYTES = 1 << 20
+# The senders of rows about split contexts. A counter gets all offers of weights first.
+_OFFER, _REQUEST = 0, 1
 
 # A run of n-grams on its way to a shard. The tags are counts, or places of documents in a block.
 _GRAMS = Layout(shard=LONG, block=LONG, grams=BINARY, tags=BINARY)
 _SHARDS = Layout(shard=LONG, tokens=LONG, counts_of_counts=pa.list_(LONG), levels=pa.list_(BINARY))
 _SCORES = Layout(block=LONG, place=LONG, score=DOUBLE)
-# A part of a document's score, or else a split context whose weight its shard did not have.
-_PARTS = Layout(block=LONG, place=LONG, score=DOUBLE, counter=LONG, missing=LONG)
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class Sharding:
         return np.append(table, 1).take(ids, mode="clip")
 
     def shard_of(self, frequencies: Frequencies, near: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The shard, within its wave, of each n-gram that ends in the words ``near`` and ``ids``."""
+        """The shard, within its wave, of each n-gram that ends in ``near`` and ``ids``."""
         piece = ids % self.pieces(frequencies, near)
         return (arrays.share_of(arrays.mix(near), self.shards) + piece) % self.shards
 
@@ -172,12 +173,9 @@ def score_corpus(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
     documents = corpus.documents()
     tokens = documents.agg(F.sum("n_tokens")).first()[0] or 0
     parts = [_score_wave(corpus, model, wave, tokens) for wave in range(model.sharding.waves)]
-    scores = _sum_by_document(reduce(DataFrame.union, parts))
-    return documents.join(scores, ["block", "place"]).drop("block", "place")
-
-
-def _sum_by_document(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("block", "place").agg(F.sum("score").alias("score"))
+    key = ["block", "place"]
+    scores = reduce(DataFrame.union, parts).groupBy(*key).agg(F.sum("score").alias("score"))
+    return documents.join(scores, key).drop(*key)
 
 
 def _id_bytes(frequencies: Frequencies) -> int:
@@ -302,58 +300,84 @@ def _weigh_wave(counts: DataFrame, sharding: Sharding, smoothing: Smoothing) ->
 
 
 def _score_wave(corpus: EncodedCorpus, model: KatzModel, wave: int, tokens: int) -> DataFrame:
-    """A task loads a shard and then streams its requests, so they need not fit into memory."""
+    """A task loads a shard and then streams its requests, so they need not fit into memory.
+
+    It returns packed rows of two kinds: parts of one block's scores, and questions to a ``counter``
+    about split contexts that only other shards can have a weight for.
+    """
     sharding, frequencies = model.sharding, model.vocabulary.frequencies
     smoothing = Smoothing(frequencies, model.losses)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, evaluator = None, None
-        for batch in bounded_batches(batches, "tags", _REQUEST_BATCH_BYTES):
-            for rows in map(batch.slice, *arrays.runs(batch["shard"].to_numpy())):
-                if (shard := rows["shard"][0].as_py()) != loaded:
-                    levels = ngram_tables.unpack_levels(rows["levels"][0].as_py() or [])
-                    loaded, evaluator = shard, Evaluator(levels, smoothing)
+        for parts in _stretches(batches, "shard", "tags"):
+            evaluator = None
+            for rows in parts:
+                evaluator = evaluator or Evaluator(
+                    ngram_tables.unpack_levels(rows["levels"][0].as_py() or []), smoothing
+                )
                 requests = rows.slice(rows["block"].null_count)
                 yield from _evaluate(requests, evaluator, sharding, frequencies)
 
+    def add_up(parts: pa.Table) -> pa.RecordBatch:
+        places, _ = arrays.from_blobs(parts["keys"], _TAG_BYTES)
+        sums = np.bincount(places, arrays.bytes_of(parts["amounts"])[0].view(np.float64))
+        return _SCORES.of_columns(pa.repeat(parts["block"][0], len(sums)), range(len(sums)), sums)
+
     table, requests = model.tables[wave], _send_grams(corpus, sharding, wave, count=False)
     together = _with_copies(table, requests, sharding, frequencies.tokens, tokens)
     in_order = together.repartition("shard", "copy").sortWithinPartitions("shard", "block")
-    parts = materialize(
-        map_batches(in_order, score, _PARTS)
-        .groupBy("block", "place", "counter", "missing")
-        .agg(F.sum("score").alias("score"), F.count("*").alias("times"))
-    )
-    settled = parts.where(F.isnull("missing")).select(*_SCORES.spark.names)
-    fetched = _fetch_weights(parts.dropna(subset="missing"), table, sharding, frequencies)
-    scores = materialize(_sum_by_document(settled.union(fetched)))
-    release(parts)
+    found = materialize(map_batches(in_order, score, QUESTIONS), arrays.PACKED_TABLE)
+    fetched = _fetch_weights(found.dropna(subset="counter"), table, sharding, frequencies)
+    parts = found.where(F.isnull("counter")).union(fetched)
+    scores = materialize(map_groups(parts, "block", add_up, _SCORES))
+    release(found)
     return scores
 
 
+def _stretches(
+    batches: Iterator[pa.RecordBatch], key: str, sized_by: str
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The rows of each ``key`` of a sorted partition, in batches of bounded size."""
+    parts = (
+        part
+        for batch in bounded_batches(batches, sized_by, _REQUEST_BATCH_BYTES)
+        for part in map(batch.slice, *arrays.runs(batch[key].to_numpy()))
+    )
+    return (same for _, same in groupby(parts, lambda part: part[key][0].as_py()))
+
+
+def _score_parts(blocks: np.ndarray, places: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of a block, with the sum of each run of a document."""
+    documents, _ = arrays.runs(blocks, places)
+    starts, sizes = arrays.runs(blocks[documents])
+    sums = np.add.reduceat(scores, documents)
+    return QUESTIONS.of_columns(
+        pa.nulls(len(starts), LONG),
+        blocks[documents[starts]],
+        arrays.to_blobs(places[documents], sizes, _TAG_BYTES),
+        arrays.as_binary(sums, sizes * sums.itemsize),
+    )
+
+
 def _evaluate(
     requests: pa.RecordBatch, evaluator: Evaluator, sharding: Sharding, frequencies: Frequencies
 ) -> Iterator[pa.RecordBatch]:
     grams, places, sizes = _received(requests, sharding, frequencies)
     blocks = np.repeat(requests["block"].to_numpy(), sizes)
-    contexts, (starts, _) = evaluator.find_contexts(grams[:-1]), arrays.runs(blocks, places)
-    scores = np.add.reduceat(evaluator.log_probability(contexts, grams[-1]), starts)
-    nothing = pa.nulls(len(starts), LONG)
-    yield _PARTS.of_columns(blocks[starts], places[starts], scores, nothing, nothing)
+    contexts = evaluator.find_contexts(grams[:-1])
+    yield _score_parts(blocks, places, evaluator.log_probability(contexts, grams[-1]))
 
     unsure = np.flatnonzero((contexts[-1] < 0) & sharding.is_split(frequencies, grams[0]))
-    hashes = 0
+    hashes, documents = 0, np.column_stack([blocks[unsure], places[unsure]])
     for older, context in zip(grams[:-1, unsure], contexts[1:, unsure]):
         hashes = _context_hash(hashes, older)
-        token, missing = unsure[context < 0], hashes[context < 0]
-        asked = arrays.share_of(missing, sharding.counters.number), missing.view(np.int64)
-        yield _PARTS.of_columns(blocks[token], places[token], pa.nulls(len(token), DOUBLE), *asked)
+        yield sharding.counters.ask(_REQUEST, hashes[context < 0], documents[context < 0])
 
 
 def _fetch_weights(
-    misses: DataFrame, table: DataFrame, sharding: Sharding, frequencies: Frequencies
+    questions: DataFrame, table: DataFrame, sharding: Sharding, frequencies: Frequencies
 ) -> DataFrame:
-    """What the backoff weights that only other shards hold add to the documents' scores."""
+    """The parts of scores that come from the weights of split contexts in other shards."""
     counters = sharding.counters
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,23 +385,32 @@ def _fetch_weights(
             levels = ngram_tables.unpack_levels(shard["levels"])
             split, hashes = _split_contexts(levels, sharding, frequencies)
             weights = np.concatenate([level.backoff for level in levels])
-            yield counters.ask(shard["shard"], hashes, weights[split])
-
-    def settle(asked: pa.Table, offered: pa.Table) -> pa.RecordBatch:
-        if not len(asked) or not len(offered):
-            return _SCORES.of_rows([])
-        repeated_hashes, repeated_weights = counters.read(offered)
-        hashes, index = arrays.factorize(repeated_hashes)
-        # The extra, last weight is that of contexts which no shard has.
-        weights = np.ones(len(hashes) + 1)
-        weights[index] = repeated_weights[:, 0]
-        block, place, missing, times = (
-            asked[name].to_numpy() for name in ("block", "place", "missing", "times")
-        )
-        found = weights[arrays.Finder(hashes)(missing)]
-        return _SCORES.of_columns(block, place, times * np.log10(found))
-
-    return map_cogroups(misses, map_batches(table, offer, QUESTIONS), "counter", settle, _SCORES)
+            yield counters.ask(_OFFER, hashes, weights[split])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _stretches(batches, "counter", "keys"):
+            offers, log_weight = [], None
+            for rows in parts:
+                if offered := np.count_nonzero(rows["block"].to_numpy() == _OFFER):
+                    offers.append(rows[:offered])
+                if offers and offered < len(rows):
+                    if log_weight is None:
+                        log_weight = _log_weights(*counters.read(pa.concat_batches(offers)))
+                    hashes, documents = counters.read(rows[offered:])
+                    where = documents.astype(np.int64).T
+                    where, sums = ngram_tables.sum_equal_rows(where, log_weight(hashes))
+                    yield _score_parts(*where, sums)
+
+    together = map_batches(table, offer, QUESTIONS).union(questions).repartition("counter")
+    return map_batches(together.sortWithinPartitions("counter", "block"), settle, QUESTIONS)
+
+
+def _log_weights(hashes: np.ndarray, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A look-up of log10 weights, which gives 0 for a context that no shard has."""
+    distinct, index = arrays.factorize(hashes)
+    find, logs = arrays.Finder(distinct), np.zeros(len(distinct) + 1)
+    logs[index] = np.log10(weights[:, 0])
+    return lambda contexts: logs[find(contexts)]
 
 
 def _with_copies(
