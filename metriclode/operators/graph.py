@@ -88,34 +88,31 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     a node, their ``origin``, to another. Only pairs that belong to the result are ever formed.
 
     Every pass follows all edges from the pairs that have just improved, until none does. So that a
-    long chain takes few passes, each node also has one shortcut, whose length doubles every pass.
+    long chain takes few passes, each pass gives every node a shortcut twice as long as its last.
     """
 
-    def follow(paths: DataFrame, steps: DataFrame, length: int) -> DataFrame:
-        arrived = paths.select("origin", F.col("reaches").alias("via"), "depth")
+    def follow(paths: DataFrame, steps: DataFrame) -> DataFrame:
+        arrived = paths.select("origin", "reaches", "depth").toDF("origin", "via", "so_far")
         moved = skew_safe_join(arrived, steps.withColumnRenamed("origin", "via"), "via")
-        return moved.select("origin", "reaches", (F.col("depth") + length).alias("depth"))
+        return moved.select("origin", "reaches", (F.col("so_far") + F.col("depth")).alias("depth"))
 
-    def best_of(known: DataFrame, *found: DataFrame) -> DataFrame:
-        new = (paths.withColumn("is_new", F.lit(True)) for paths in found)
-        candidates = reduce(DataFrame.unionByName, new, known.withColumn("is_new", F.lit(False)))
+    def best_of(known: DataFrame, found: DataFrame) -> DataFrame:
+        old, new = known.withColumn("is_new", F.lit(False)), found.withColumn("is_new", F.lit(True))
         best = F.min(F.struct("depth", "is_new")).alias("best")
-        shortest = candidates.groupBy("origin", "reaches").agg(best)
+        shortest = old.unionByName(new).groupBy("origin", "reaches").agg(best)
         return materialize(shortest.select("origin", "reaches", "best.*"))
 
-    edges = materialize(edges.select("origin", "reaches"))
+    steps = materialize(edges.select("origin", "reaches", F.lit(1).alias("depth")))
     at_start = starts.select("origin", "reaches", F.lit(0).alias("depth"))
     paths = best_of(at_start.limit(0), at_start)
-    shortcuts = edges.groupBy("origin").agg(F.min("reaches").alias("reaches"))
-    length, longest = 1, edges.count()
+    shortcuts = steps.groupBy("origin", "depth").agg(F.min("reaches").alias("reaches"))
+    length, longest = 1, steps.count()
     while not (frontier := paths.where("is_new")).isEmpty():
-        found, outdated = [follow(frontier, edges, 1)], (paths, shortcuts)
-        if (length := 2 * length) <= longest:
-            doubled = follow(shortcuts.withColumn("depth", F.lit(0)), shortcuts, 0)
-            shortcuts = materialize(doubled.drop("depth"))
-            found.append(follow(paths, shortcuts, length))
-        paths = best_of(paths, *found)
-        release(*outdated)
+        if (length := 2 * length) <= longest and not shortcuts.isEmpty():
+            shortcuts = materialize(follow(shortcuts, shortcuts))
+            steps = steps.unionByName(shortcuts)
+        paths, outdated = best_of(paths, follow(frontier, steps)), paths
+        release(outdated)
     return paths.drop("is_new")
 
 
