@@ -32,6 +32,7 @@ from metriclode.sources.files import (
     read_requests_jsonl,
     save_table,
     write_csv,
+    write_each,
     write_requests_jsonl,
 )
 from metriclode.sources.filesystem import Location, is_complete, join_path, mark_complete
@@ -61,9 +62,7 @@ def build_metric_catalog(
         read_table(spark, data_dir, "domain_keywords"),
         settings.min_core_dashboards,
     )
-    folder = output_folder(spark, output_dir, "rule-catalog")
-    for name, table in catalog.items():
-        write_csv(table, join_path(folder, name))
+    write_each(catalog, output_folder(spark, output_dir, "rule-catalog"), write_csv)
     return catalog["domain_recommendations"]
 
 
@@ -183,12 +182,9 @@ def _run_stage(
         usable = _no_answers(spark)
     else:
         usable = _usable_answers(spark, stage, respond, folder)
-    tables = {
-        name: save_table(finish(name, table), join_path(folder, name))
-        for name, table in answers.stage_tables(usable, stage).items()
-    }
-    for name, table in tables.items():
-        write_csv(table, join_path(run_dir, name))
+    parsed = answers.stage_tables(usable, stage)
+    tables = write_each({name: finish(name, parsed[name]) for name in parsed}, folder, save_table)
+    write_each(tables, run_dir, write_csv)
     mark_complete(spark, folder)
     return tables
 
@@ -259,8 +255,7 @@ def analyze_owner_reports(
     newest = materialize(
         answers.latest_answers(_usable_answers(spark, IDENTIFICATION, respond, stage_folder))
     )
-    for name, table in answers.stage_tables(newest, IDENTIFICATION).items():
-        write_csv(table, join_path(folder, name))
+    write_each(answers.stage_tables(newest, IDENTIFICATION), folder, write_csv)
 
     outcomes = save_table(_report_outcomes(batch, newest), join_path(folder, "report_outcomes"))
     totals = outcomes.agg(

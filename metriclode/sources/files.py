@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
@@ -81,19 +83,29 @@ def read_dashboards_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.TABLES["saved_dashboards"])
 
 
+def write_each[Outcome](
+    tables: Mapping[str, DataFrame], folder: str, write: Callable[[DataFrame, str], Outcome]
+) -> dict[str, Outcome]:
+    """Write each table under its name. The jobs run side by side, to keep the cluster busy."""
+    with ThreadPoolExecutor() as pool:
+        started = {
+            name: pool.submit(
+                inheritable_thread_target(rows.sparkSession)(write), rows, join_path(folder, name)
+            )
+            for name, rows in tables.items()
+        }
+    return {name: job.result() for name, job in started.items()}
+
+
 def write_stage_outputs(tables: Mapping[str, DataFrame], folder: str) -> list[str]:
     """Write each table as CSV under its name, and return the names that were written.
 
     An empty table is skipped, so a batch that failed as a whole does not wipe out earlier results.
     """
-    written = []
-    for name, rows in tables.items():
-        if rows.isEmpty():
-            _log.warning("%s is empty; its earlier output is left as it is", name)
-            continue
-        write_csv(rows, join_path(folder, name))
-        written.append(name)
-    return written
+    filled = {name: rows for name, rows in tables.items() if not rows.isEmpty()}
+    for name in tables.keys() - filled.keys():
+        _log.warning("%s is empty; its earlier output is left as it is", name)
+    return list(write_each(filled, folder, write_csv))
 
 
 def write_requests_jsonl(requests: DataFrame, path: str) -> None:
