@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,20 @@ from metriclode.llm.columns import CarriedColumns, text_or_empty
 from metriclode.llm.keepers import by_id, choose_keepers
 from metriclode.llm.shingle_vectors import ROUNDING, NearCopyRules, candidate_vectors
 from metriclode.operators.graph import component_labels, relabel
+from metriclode.operators.sieve import mark_possible_matches
 from metriclode.sources.workspace import materialize, release
 
 _LINKS = Layout(node=BINARY, other=BINARY)
 _ROW_OVERHEAD_BYTES = 32
 
 
+class _Chunking(NamedTuple):
+    """The ``size`` at which a group is cut up, and the number of chunks ``shared`` by the rest."""
+
+    size: float
+    shared: int
+
+
 def find_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
     """The ``class_id``, ``class_size`` and ``kept`` of every row of ``doc_id`` and ``text``.
 
@@ -62,17 +71,20 @@ def find_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) ->
 def drop_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
     """The rows that :func:`find_near_copies` keeps, with the input's columns."""
     carried, key = CarriedColumns(docs, "doc_id", "text"), ["doc_id", "text_md5"]
-    rows = carried.rows.withColumn("text_md5", F.md5(text_or_empty()))
     copies = find_near_copies(docs, rules).where(F.col("class_size") > 1)
     losers = materialize(
         copies.groupBy(*key)
         .agg(F.every("kept").alias("all_stay"), F.some("kept").alias("one_stays"))
         .where(~F.col("all_stay"))
     )
-    kept = null_safe_join(rows, losers, key, "left_anti")
+    # Only rows that may have lost take part in the join, so most texts are never shuffled.
+    marked = mark_possible_matches(carried.rows, losers.select("doc_id"), "is_suspect")
+    suspects = marked.where("is_suspect").withColumn("text_md5", F.md5(text_or_empty()))
+    kept = null_safe_join(suspects, losers, key, "left_anti")
     if not (repeated := losers.where("one_stays")).isEmpty():
-        kept = kept.union(null_safe_join(rows, repeated, key, "left_semi").dropDuplicates(key))
-    return carried.restore(kept)
+        once = null_safe_join(suspects, repeated, key, "left_semi").dropDuplicates(key)
+        kept = kept.unionByName(once)
+    return carried.restore(kept).union(carried.restore(marked.where(~F.col("is_suspect"))))
 
 
 def _digest() -> Column:
@@ -103,7 +115,8 @@ def _link_vectors(vectors: DataFrame, rules: NearCopyRules) -> DataFrame:
     # Two steps to the smallest hub lead most texts that share a bucket into the same area.
     downhill = nodes.select("node", F.array_min("hubs").alias("label"))
     areas = relabel(nodes.withColumn("area", F.array_min("hubs")), "area", downhill)
-    placed = _in_chunks(areas, ["area"], rules)
+    chunking = _plan_chunks(nodes, rules)
+    placed = _in_chunks(areas, ["area"], chunking)
 
     guests = placed.select(F.explode(F.array_append("hubs", F.col("node"))).alias("node"), "chunk")
     tiles = guests.withColumns({"label": F.col("node"), "tile": F.col("chunk")})
@@ -112,20 +125,25 @@ def _link_vectors(vectors: DataFrame, rules: NearCopyRules) -> DataFrame:
     placed = materialize(_labelled(placed, "label", roots))
     members = placed.withColumn("bucket", F.explode("buckets"))
     if not (divided := _divided_buckets(members)).isEmpty():
-        links = links.union(_verify(_remaining_tiles(members, divided, rules), vectors, rules))
+        links = links.union(_verify(_remaining_tiles(members, divided, chunking), vectors, rules))
     return component_labels(links)
 
 
-def _in_chunks(nodes: DataFrame, group: list[str], rules: NearCopyRules) -> DataFrame:
+def _plan_chunks(nodes: DataFrame, rules: NearCopyRules) -> _Chunking:
+    """Tiles shrink, down to an eighth, where full ones would leave cores idle."""
+    total = nodes.agg(F.sum("size")).first()[0] or 1
+    even_share = total / (4 * nodes.sparkSession.sparkContext.defaultParallelism)
+    size = min(max(even_share, rules.tile_shingles / 8), rules.tile_shingles)
+    return _Chunking(size, math.ceil(2 * total / size))
+
+
+def _in_chunks(nodes: DataFrame, group: list[str], chunking: _Chunking) -> DataFrame:
     """Give each node a ``chunk``: large groups are cut up, and small ones share theirs."""
     nodes = materialize(nodes)
     groups = materialize(nodes.groupBy(*group).agg(F.sum("size").alias("group_size")))
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    total = groups.agg(F.sum("group_size")).first()[0] or 0
-    shared_chunks = max(math.ceil(2 * total / rules.tile_shingles), cores)
-    parts = F.ceil(F.col("group_size") / rules.tile_shingles)
+    parts = F.ceil(F.col("group_size") / chunking.size)
     own = F.xxhash64(*group, F.pmod(F.xxhash64("node"), parts))
-    chunk = F.when(parts > 1, own).otherwise(F.pmod(F.xxhash64(*group), shared_chunks))
+    chunk = F.when(parts > 1, own).otherwise(F.pmod(F.xxhash64(*group), chunking.shared))
     return nodes.join(groups, group).withColumn("chunk", chunk).drop("group_size")
 
 
@@ -144,14 +162,14 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, divided: DataFrame, rules: NearCopyRules) -> DataFrame:
+def _remaining_tiles(members: DataFrame, divided: DataFrame, chunking: _Chunking) -> DataFrame:
     """Tiles of two chunks each, in which every outsider meets all members of its bucket.
 
     An outsider is not in the bucket's largest class. A large class gets chunks of its own, so that
     the outsiders are in as few chunks as possible.
     """
     is_outsider = F.col("label") != F.col("largest.label")
-    is_large = ~is_outsider & (F.col("largest.size") > rules.tile_shingles / 2)
+    is_large = ~is_outsider & (F.col("largest.size") > chunking.size / 2)
     involved = (
         members.join(divided, "bucket")
         .groupBy("node", "label", "size", "area")
@@ -160,7 +178,7 @@ def _remaining_tiles(members: DataFrame, divided: DataFrame, rules: NearCopyRule
             F.when(F.some(is_large), F.col("label")).otherwise(F.lit(b"")).alias("large_class"),
         )
     )
-    chunked = materialize(_in_chunks(involved, ["area", "large_class"], rules))
+    chunked = materialize(_in_chunks(involved, ["area", "large_class"], chunking))
     seats = chunked.select("node", "label", "chunk", F.inline("seats"))
     has_outsider = F.some("is_outsider").alias("has_outsider")
     hosts = materialize(seats.groupBy("bucket", F.col("chunk").alias("host")).agg(has_outsider))

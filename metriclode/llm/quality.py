@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from metriclode.functions.columns import let, null_safe_join, with_computed
 from metriclode.llm.columns import BLANKS, CarriedColumns, text_or_empty, without_blanks, words_of
+from metriclode.operators.sieve import mark_possible_matches
 from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.workspace import materialize, release
 
@@ -73,8 +74,11 @@ def assess_quality(
     carried = CarriedColumns(docs, "doc_id", "text", host)
     text = text_or_empty()
     rows = carried.rows.withColumn("version", F.xxhash64(F.isnull(host), host, text))
-    removals = _removed_lines(rows, host, rules)
-    judged = null_safe_join(_with_measures(rows), removals, ["doc_id", "version"], "left")
+    removals, key = _removed_lines(rows, host, rules), ["doc_id", "version"]
+    # Only documents that may lose a line take part in the join, so most texts are never shuffled.
+    marked = mark_possible_matches(rows, removals.select(*key), "is_affected")
+    judged = null_safe_join(_with_measures(marked.where("is_affected")), removals, key, "left")
+    judged = judged.unionByName(_with_measures(marked.where(~F.col("is_affected"))), True)
 
     n_words, left = F.col("n_words"), F.col("all_chars") - F.col("removed_chars")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
