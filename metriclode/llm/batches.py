@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 from weakref import WeakSet
 
@@ -41,6 +43,20 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+@lru_cache(maxsize=1)
+def worker_tool[Tool](make: Callable[[Hashable], Tool], definition: Hashable) -> Tool:
+    """The one costly object, with all that it has memoised, that a worker keeps between tasks."""
+    return make(definition)
+
+
+def _make_room() -> None:
+    """A task that loads a whole group first frees what earlier kinds of task have kept."""
+    if worker_tool.cache_info().currsize:
+        worker_tool.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 class Layout:
     """The columns that a task returns, by name and Arrow type."""
 
@@ -71,8 +87,13 @@ def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.RecordBatch], layout: Layout
 ) -> DataFrame:
     """Turn each group, whose size the caller has bounded, into one batch."""
+
+    def apply(group):
+        _make_room()
+        return pa.table(compute(group))
+
     ship_library(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(compute(group)), layout.spark)
+    return rows.groupBy(key).applyInArrow(apply, layout.spark)
 
 
 def map_cogroups(
@@ -83,9 +104,13 @@ def map_cogroups(
     layout: Layout,
 ) -> DataFrame:
     """Turn the rows that two tables have for each key, both bounded in size, into one batch."""
+
+    def apply(ours, theirs):
+        _make_room()
+        return pa.table(compute(ours, theirs))
+
     ship_library(left.sparkSession)
-    both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda ours, theirs: pa.table(compute(ours, theirs)), layout.spark)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, layout.spark)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -13,7 +13,6 @@ import math
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from metriclode.llm.arrays import as_lists, list_lengths
-from metriclode.llm.batches import Memo, map_column
+from metriclode.llm.batches import Memo, map_column, worker_tool
 
 # The split pattern that was published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,7 +60,7 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array) -> Sequence[pa.Array]:
-        codec = _codec(shared.value)
+        codec = worker_tool(Codec, shared.value)
         ids = codec.encode(texts)
         return (ids, codec.decode(ids)) if decode else (ids,)
 
@@ -75,9 +74,11 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives no bytes. A list that holds null or an unknown id gives null.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    return map_column(
-        rows, "token_ids", lambda ids: [_codec(shared.value).decode(ids)], "decoded binary"
-    )
+
+    def compute(ids: pa.Array) -> Sequence[pa.Array]:
+        return [worker_tool(Codec, shared.value).decode(ids)]
+
+    return map_column(rows, "token_ids", compute, "decoded binary")
 
 
 class Codec:
@@ -162,9 +163,3 @@ class Codec:
     def _longest_proper_prefix(self, token: str) -> int:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((self._ranks[p] for p in prefixes if p in self._ranks), self._none)
-
-
-@lru_cache(maxsize=1)
-def _codec(vocabulary: Vocabulary) -> Codec:
-    """A Python worker keeps its codec, with all that it has memoised, from task to task."""
-    return Codec(vocabulary)

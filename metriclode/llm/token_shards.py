@@ -20,10 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode.llm import arrays
-from metriclode.llm.batches import BINARY, LONG, Layout, bounded_batches, each_row, map_batches
+from metriclode.llm.batches import (
+    BINARY,
+    LONG,
+    Layout,
+    bounded_batches,
+    each_row,
+    map_batches,
+    worker_tool,
+)
 from metriclode.llm.columns import CarriedColumns
 from metriclode.llm.grammar import Grammar, compress
-from metriclode.llm.tokenizing import worker_tokenizer
+from metriclode.llm.tokenizing import BatchTokenizer
 from metriclode.operators.skew import running_total
 from metriclode.sources.files import save_table, write_parquet
 from metriclode.sources.filesystem import join_path
@@ -59,7 +67,7 @@ def write_token_shards(
 
     def compress_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", shard_bytes):
-            ids, lengths = worker_tokenizer(shared.value).encode(batch["text"])
+            ids, lengths = worker_tool(BatchTokenizer, shared.value).encode(batch["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             packed = map(arrays.pack, compress(ids))
             yield _SHARDS.of_rows([(len(ids), batch["doc_id"].to_pylist(), lengths + 1, *packed)])

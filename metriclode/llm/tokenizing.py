@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-import re
 from array import array
-from functools import lru_cache
+from itertools import accumulate
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from metriclode.llm import arrays
-from metriclode.llm.batches import Memo
 from metriclode.llm.columns import BLANKS
 
-_MEMO_BYTES = 160 << 20
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MEMO_BYTES, _BYTES_PER_ENTRY = 160 << 20, 110
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -33,7 +34,15 @@ def _byte_class(byte: int) -> int:
     return _SOLID
 
 
+def _byte_level_alphabet() -> str:
+    """Visible Latin-1 characters stand for their byte, and those from U+0100 on for the others."""
+    is_invisible = [byte == 0x20 or not chr(byte).isprintable() for byte in range(256)]
+    stand_ins = zip(range(256), accumulate(is_invisible, initial=0x100))
+    return "".join(chr(stand_in if is_invisible[byte] else byte) for byte, stand_in in stand_ins)
+
+
 _BYTE_CLASSES = bytes(map(_byte_class, range(256)))
+_ALPHABET = _byte_level_alphabet()
 
 
 class BatchTokenizer:
@@ -50,8 +59,8 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._spelling = Memo(self._spell, capacity=256)
-        self._chunks = Memo(self._encode_chunk, _MEMO_BYTES, lambda chunk: 120 + 3 * len(chunk))
+        self._chunks: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. Null counts as empty."""
@@ -59,9 +68,7 @@ class BatchTokenizer:
         if self._can_cut:
             borders = _safe_borders(data, offsets)
             chunks = arrays.as_binary(data, np.diff(borders)).dictionary_encode()
-            distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-            encoded = pa.array([*map(self._chunks.__getitem__, distinct)], pa.binary())
-            ids, ends = arrays.bytes_of(encoded.take(chunks.indices))
+            ids, ends = arrays.bytes_of(self._recall(chunks.dictionary).take(chunks.indices))
             ends = ends[np.searchsorted(borders, offsets)]
         else:
             encoded = [self._encode_whole(text or "") for text in texts.to_pylist()]
@@ -71,22 +78,29 @@ class BatchTokenizer:
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. The memo starts afresh when it is full."""
+        if self._memo_bytes > _MEMO_BYTES:
+            self._chunks, self._memo_bytes = {}, 0
+        keys = chunks.to_numpy(zero_copy_only=False)
+        known = pa.array([*map(self._chunks.get, keys)], pa.binary())
+        is_new = known.is_null()
+        fresh = self._encode_chunks(new := chunks.filter(is_new))
+        self._chunks.update(zip(keys[is_new.to_numpy(False)], fresh.to_numpy(False)))
+        self._memo_bytes += new.nbytes + fresh.nbytes + _BYTES_PER_ENTRY * len(new)
+        return pc.replace_with_mask(known, is_new, fresh)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """A plain word needs no further splitting, so it goes straight to the library's model."""
-        if not _LATIN_WORD.fullmatch(text := chunk.decode()):
-            return self._encode_whole(text)
-        tokens = self._model.tokenize(text.translate(self._spelling))
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def _spell(self, code_point: int) -> str:
-        """How the byte-level alphabet writes a character."""
-        return self._tokenizer.pre_tokenizer.pre_tokenize_str(chr(code_point))[0][0]
-
-
-@lru_cache(maxsize=1)
-def worker_tokenizer(definition: str) -> BatchTokenizer:
-    """A Python worker keeps its tokenizer, with all that it has memoised, from task to task."""
-    return BatchTokenizer(definition)
+        is_word = pc.match_substring_regex(chunks.cast(pa.string()), _LATIN_WORD)
+        ids, ends, tokenize, id_of = array("I"), [0], self._model.tokenize, attrgetter("id")
+        for chunk, is_plain in zip(chunks.to_numpy(False), is_word.to_numpy(False).tolist()):
+            if is_plain:
+                ids.extend(map(id_of, tokenize(codecs.charmap_decode(chunk, None, _ALPHABET)[0])))
+            else:
+                ids.frombytes(self._encode_whole(chunk.decode()))
+            ends.append(len(ids))
+        return arrays.as_binary(np.array(ids, np.uint32), np.diff(ends) * ids.itemsize)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
