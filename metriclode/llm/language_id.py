@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from metriclode.llm import arrays, gru
 from metriclode.llm.batches import map_column
 from metriclode.llm.columns import CarriedColumns, text_or_empty
-from metriclode.operators.skew import top_per_group
+from metriclode.operators.skew import skew_safe_join, top_per_group
+from metriclode.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -71,7 +72,13 @@ def fit_identifier(labelled: DataFrame, training: Training = Training()) -> Lang
         .rows.where(F.col("lang").isNotNull() & _has_letter())
         .select("lang", pick.alias("pick"), excerpt.alias("excerpt"))
     )
-    ranked = top_per_group(usable, ["lang"], ["pick"], training.rows_per_language)
+    # Only about twice the wanted texts of a language reach its ranking, however large the corpus.
+    share = 2.0 * training.rows_per_language / F.approx_count_distinct("pick")
+    shares = materialize(usable.groupBy("lang").agg(share.alias("share")))
+    drawn = skew_safe_join(usable, shares, "lang").where(
+        F.col("pick") / 2.0**64 + 0.5 < F.col("share")
+    )
+    ranked = top_per_group(drawn.distinct(), ["lang"], ["pick"], training.rows_per_language)
     sample = ranked.orderBy("rank", "lang").limit(training.max_rows).toArrow()
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
