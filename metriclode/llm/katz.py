@@ -261,17 +261,16 @@ def _context_hash(shorter: np.ndarray | int, older: np.ndarray) -> np.ndarray:
     return arrays.mix(shorter + older.astype(np.uint64))
 
 
-def _split_contexts(
+def _split_part(
     levels: Sequence[Level], sharding: Sharding, frequencies: Frequencies
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a shard's contexts, level after level, are split, and a hash of each of those."""
-    is_split = [sharding.is_split(frequencies, levels[0].older)]
-    hashes = [_context_hash(0, levels[0].older)]
-    for level in levels[1:]:
-        is_split.append(is_split[-1][level.parent])
+) -> tuple[list[Level], np.ndarray]:
+    """A shard's split contexts, and their hashes. They come first, as frequent words do."""
+    count = np.count_nonzero(sharding.is_split(frequencies, levels[0].older))
+    split = ngram_tables.first_contexts(levels, count)
+    hashes = [_context_hash(0, split[0].older)]
+    for level in split[1:]:
         hashes.append(_context_hash(hashes[-1][level.parent], level.older))
-    split = np.flatnonzero(np.concatenate(is_split))
-    return split, np.concatenate(hashes)[split]
+    return split, np.concatenate(hashes)
 
 
 def _weigh_wave(counts: DataFrame, sharding: Sharding, smoothing: Smoothing) -> DataFrame:
@@ -280,18 +279,18 @@ def _weigh_wave(counts: DataFrame, sharding: Sharding, smoothing: Smoothing) ->
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in each_row(batches):
             levels = ngram_tables.unpack_levels(shard["levels"])
-            split, hashes = _split_contexts(levels, sharding, smoothing.frequencies)
-            sums = np.concatenate(smoothing.context_sums(levels))
-            yield counters.ask(shard["shard"], hashes, sums[split])
+            split, hashes = _split_part(levels, sharding, smoothing.frequencies)
+            sums = np.concatenate(smoothing.context_sums(split))
+            yield counters.ask(shard["shard"], hashes, sums)
 
     def weigh(stored: pa.Table, answers: pa.Table) -> pa.RecordBatch:
         [shard] = stored.to_pylist()
         levels = ngram_tables.unpack_levels(shard["levels"])
-        split, hashes = _split_contexts(levels, sharding, smoothing.frequencies)
-        sums = np.concatenate(smoothing.context_sums(levels))
-        sums[split] = counters.receive(answers, hashes, sums.shape[1])
-        by_level = np.split(sums, np.cumsum([len(level.older) for level in levels[:-1]]))
-        weighed = ngram_tables.with_backoff_weights(levels, by_level)
+        split, hashes = _split_part(levels, sharding, smoothing.frequencies)
+        sums, complete = smoothing.context_sums(levels), counters.receive(answers, hashes, 3)
+        for own, whole in zip(sums, np.split(complete, np.cumsum([len(s.older) for s in split]))):
+            own[: len(whole)] = whole
+        weighed = ngram_tables.with_backoff_weights(levels, sums)
         return _SHARDS.of_rows([(shard | {"levels": ngram_tables.pack_levels(weighed)}).values()])
 
     answers = counters.sum_up(map_batches(counts, ask, QUESTIONS))
@@ -383,9 +382,8 @@ def _fetch_weights(
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in each_row(batches):
             levels = ngram_tables.unpack_levels(shard["levels"])
-            split, hashes = _split_contexts(levels, sharding, frequencies)
-            weights = np.concatenate([level.backoff for level in levels])
-            yield counters.ask(_OFFER, hashes, weights[split])
+            split, hashes = _split_part(levels, sharding, frequencies)
+            yield counters.ask(_OFFER, hashes, np.concatenate([level.backoff for level in split]))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in _stretches(batches, "counter", "keys"):

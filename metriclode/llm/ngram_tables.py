@@ -19,6 +19,7 @@ RELIABLE_COUNT = 6
 
 _FALLBACK_DISCOUNT = 0.5
 _ASCENDING = ("parent", "context")
+_PER_GRAM = ("context", "word", "count")
 
 
 class Level(NamedTuple):
@@ -77,6 +78,17 @@ def build_levels(grams: Sequence[np.ndarray], counts: np.ndarray) -> list[Level]
     return levels
 
 
+def first_contexts(levels: Sequence[Level], count: int) -> list[Level]:
+    """The part of a shard that lies below its first ``count`` contexts of one word."""
+    parts = []
+    for level in levels:
+        count = np.searchsorted(level.parent, count) if parts else count
+        grams = np.searchsorted(level.context, count)
+        ends = (grams if name in _PER_GRAM else count for name in Level._fields)
+        parts.append(Level(*(values[:end] for values, end in zip(level, ends))))
+    return parts
+
+
 def counts_of_counts(counts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """How many n-grams occur 0, 1, ... times, up to the first reliable count."""
     capped = np.minimum(counts, RELIABLE_COUNT + 1)
