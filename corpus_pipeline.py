@@ -19,6 +19,8 @@ from metriclode.operators.skew import fill_cores
 from metriclode.sources.files import save_table
 from metriclode.sources.workspace import scratch_folder, scratch_scope
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and depleted documents. The others lose their boilerplate lines."""
@@ -44,7 +46,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids``, ``n_tokens`` and whether it ``round_trips``."""
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and whether it ``round_trips``.
+
+    By now the executors' heaps have grown to their limit, which leaves little room beside them. So
+    the session is set to hand texts to Python in small batches, unless it names a size already.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
     vocabulary = bpe.Vocabulary.read(jobs.tokenizer_file(jobs.RANK_FILE))
     carried = CarriedColumns(docs, "text")
     encoded = bpe.encode_texts(carried.rows, vocabulary, decode=True).withColumns(
