@@ -96,6 +96,17 @@ class Finder:
         return self._index.get_indexer(queries)
 
 
+def find_sorted(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query's index among distinct ascending keys, or -1.
+
+    This builds no table, and beats a :class:`Finder` where neighbouring queries are close.
+    """
+    if not len(keys):
+        return np.full(len(queries), -1)
+    places = np.searchsorted(keys, queries)
+    return np.where(keys.take(places, mode="clip") == queries, places, -1)
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
     """Consecutive runs of ``values`` as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

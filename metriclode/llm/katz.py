@@ -66,6 +66,10 @@ class Sharding:
     piece_tokens: int
     waves: int
 
+    def wave_of(self, near: np.ndarray) -> np.ndarray:
+        """The wave of the n-grams after each word. Numpy vectorizes ``//`` but not ``%``."""
+        return near - near // self.waves * self.waves
+
     def pieces(self, frequencies: Frequencies, ids: np.ndarray) -> np.ndarray:
         """Over how many shards the n-grams after each word are spread."""
         frequent = frequencies.sizes[frequencies.counts > self.piece_tokens].sum()
@@ -189,7 +193,7 @@ def _send_grams(corpus: EncodedCorpus, sharding: Sharding, wave: int, count: boo
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
             ids, lengths = arrays.unpack(block["ids"]), np.array(block["n_tokens"])
-            is_wanted = np.roll(ids, 1) % sharding.waves == wave
+            is_wanted = np.roll(sharding.wave_of(ids) == wave, 1)
             if count:
                 is_wanted &= np.repeat(block["is_training"], lengths)
             grams = _grams_at(ids, np.flatnonzero(is_wanted), sharding.order)
@@ -291,7 +295,8 @@ def _weigh_wave(counts: DataFrame, sharding: Sharding, smoothing: Smoothing) ->
         for own, whole in zip(sums, np.split(complete, np.cumsum([len(s.older) for s in split]))):
             own[: len(whole)] = whole
         weighed = ngram_tables.with_backoff_weights(levels, sums)
-        return _SHARDS.of_rows([(shard | {"levels": ngram_tables.pack_levels(weighed)}).values()])
+        shard["levels"] = ngram_tables.repack_weights(shard["levels"], weighed)
+        return _SHARDS.of_rows([shard.values()])
 
     answers = counters.sum_up(map_batches(counts, ask, QUESTIONS))
     answers = answers.withColumnRenamed("block", "shard")
@@ -363,11 +368,14 @@ def _evaluate(
 ) -> Iterator[pa.RecordBatch]:
     grams, places, sizes = _received(requests, sharding, frequencies)
     blocks = np.repeat(requests["block"].to_numpy(), sizes)
+    order = arrays.stable_order(*grams[:-1])
+    grams, scores = grams.take(order, axis=1), np.empty(len(order))
     contexts = evaluator.find_contexts(grams[:-1])
-    yield _score_parts(blocks, places, evaluator.log_probability(contexts, grams[-1]))
+    scores[order] = evaluator.log_probability(contexts, grams[-1])
+    yield _score_parts(blocks, places, scores)
 
     unsure = np.flatnonzero((contexts[-1] < 0) & sharding.is_split(frequencies, grams[0]))
-    hashes, documents = 0, np.column_stack([blocks[unsure], places[unsure]])
+    hashes, documents = 0, np.column_stack([blocks[order[unsure]], places[order[unsure]]])
     for older, context in zip(grams[:-1, unsure], contexts[1:, unsure]):
         hashes = _context_hash(hashes, older)
         yield sharding.counters.ask(_REQUEST, hashes[context < 0], documents[context < 0])

@@ -20,6 +20,7 @@ RELIABLE_COUNT = 6
 _FALLBACK_DISCOUNT = 0.5
 _ASCENDING = ("parent", "context")
 _PER_GRAM = ("context", "word", "count")
+_WEIGHTS = ("total", "backoff")
 
 
 class Level(NamedTuple):
@@ -36,13 +37,25 @@ class Level(NamedTuple):
 
 def pack_levels(levels: Sequence[Level]) -> list[bytes]:
     """A shard's arrays in their stored form."""
+    return [_pack(name, values) for name, values in _named_arrays(levels)]
+
+
+def repack_weights(packed: Sequence[bytes], levels: Sequence[Level]) -> list[bytes]:
+    """The stored form of levels that were ``packed`` before they got their weights."""
     return [
-        arrays.pack(values.view(np.uint32) if name == "backoff" else values, name in _ASCENDING)
-        for level in levels
-        for name, values in level._asdict().items()
+        _pack(name, values) if name in _WEIGHTS else stored
+        for stored, (name, values) in zip(packed, _named_arrays(levels))
     ]
 
 
+def _named_arrays(levels: Sequence[Level]) -> list[tuple[str, np.ndarray]]:
+    return [named for level in levels for named in level._asdict().items()]
+
+
+def _pack(name: str, values: np.ndarray) -> bytes:
+    return arrays.pack(values.view(np.uint32) if name == "backoff" else values, name in _ASCENDING)
+
+
 def unpack_levels(packed: Sequence[bytes]) -> list[Level]:
     """The levels that :func:`pack_levels` was given."""
     fields = len(Level._fields)
@@ -141,8 +154,9 @@ class Smoothing(NamedTuple):
                 below = self.word_probability(level.word)
             else:
                 lower = levels[length - 2]
-                find = arrays.Finder(lower.context * stride + lower.word)
-                counts = lower.count[find(level.parent[level.context] * stride + level.word)]
+                shorter = level.parent[level.context] * stride + level.word
+                found = arrays.find_sorted(lower.context * stride + lower.word, shorter)
+                counts = lower.count[found]
                 below = counts - self.lost(length - 1, counts)
             parts = (level.count, self.lost(length, level.count), below)
             sums.append(np.column_stack([np.bincount(level.context, part) for part in parts]))
@@ -169,20 +183,20 @@ def _with_reserve(total: np.ndarray, lost: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Evaluator:
-    """The probabilities of the n-grams that belong to one shard."""
+    """The probabilities of the n-grams that belong to one shard. It is fastest on sorted ones."""
 
     def __init__(self, levels: Sequence[Level], smoothing: Smoothing) -> None:
         self._levels, self._smoothing = levels, smoothing
         self._stride = stride = smoothing.frequencies.ids
-        self._contexts = [arrays.Finder(level.parent * stride + level.older) for level in levels]
-        self._grams = [arrays.Finder(level.context * stride + level.word) for level in levels]
+        self._contexts = [level.parent * stride + level.older for level in levels]
+        self._grams = [level.context * stride + level.word for level in levels]
 
     def find_contexts(self, history: np.ndarray) -> np.ndarray:
         """For each length from 0, the index of every history's context, or -1 if it is not here."""
         contexts = np.full((len(history) + 1, history.shape[1]), -1)
         contexts[0] = 0
-        for length, (find, older) in enumerate(zip(self._contexts, history), 1):
-            contexts[length] = find(contexts[length - 1] * self._stride + older)
+        for length, (keys, older) in enumerate(zip(self._contexts, history), 1):
+            contexts[length] = arrays.find_sorted(keys, contexts[length - 1] * self._stride + older)
         return contexts
 
     def log_probability(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -194,7 +208,7 @@ class Evaluator:
         if not (length := len(contexts) - 1):
             return self._smoothing.word_probability(words)
         level, context = self._levels[length - 1], contexts[length]
-        gram = self._grams[length - 1](context * self._stride + words)
+        gram = arrays.find_sorted(self._grams[length - 1], context * self._stride + words)
         counts = level.count[gram]
         result = (counts - self._smoothing.lost(length, counts)) / level.total[context]
 

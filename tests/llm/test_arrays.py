@@ -28,6 +28,14 @@ def test_packed_arrays_come_back(values, ascending):
     assert arrays.unpack(packed, np.uint64).tolist() == values
 
 
+@quickly
+@given(st.sets(st.integers(0, 30)), st.lists(st.integers(-5, 35)))
+def test_sorted_keys_are_found_and_missing_ones_are_not(keys, queries):
+    places = {key: place for place, key in enumerate(sorted(keys))}
+    found = arrays.find_sorted(np.array([*places], np.int64), np.array(queries, np.int64))
+    assert found.tolist() == [places.get(query, -1) for query in queries]
+
+
 def test_blobs_come_back_from_a_slice():
     blobs = arrays.to_blobs(np.array([7, 1, 2**24 - 1, 5]), [1, 0, 3], width=3)
     values, lengths = arrays.from_blobs(blobs[1:], width=3)
