@@ -33,14 +33,15 @@ def is_small(rows: DataFrame) -> bool:
     """True if the rows are within the broadcast threshold, and still bounded when decompressed.
 
     Repeated text compresses thousands of times, so Spark's estimate alone proves nothing. It is
-    scaled by how much the tables behind it grow when they are read.
+    scaled by how much the tables behind it grow when they are read. Dropping columns earns no
+    discount, because those that remain may hold nearly all the bytes.
     """
     limit, estimate = broadcast_threshold(rows), estimated_bytes(rows)
     if estimate > limit:
         return False
     raw_limit = limit * _RAW_ALLOWANCE
     return all(
-        stored <= raw_limit and estimate * _expansion(table, stored) <= raw_limit
+        stored <= raw_limit and max(estimate, stored) * _expansion(table, stored) <= raw_limit
         for table, stored in _scanned_tables(rows)
     )
 

@@ -68,6 +68,12 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
     assert is_small(materialize(texts.limit(100)))
 
 
+def test_dropping_light_columns_does_not_make_a_heavy_one_small(spark):
+    light = {f"flag_{number}": F.lit("") for number in range(30)}
+    texts = spark.range(100_000).withColumn("sql", F.repeat(F.lit("SELECT 1 "), 500))
+    assert not is_small(materialize(texts.withColumns(light)).select("id", "sql"))
+
+
 def test_a_large_top_count_does_not_gather_a_hot_group(lopsided):
     top = top_per_group(lopsided, ["key"], ["id"], 2_500)
     rank = F.row_number().over(Window.partitionBy("key").orderBy("id"))
