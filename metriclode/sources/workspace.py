@@ -79,11 +79,9 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings to a block of code, and restore the earlier ones after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def restoring(spark: SparkSession, *keys: str) -> Iterator[None]:
+    """Undo whatever a block of code does to the named session settings."""
+    earlier = {key: spark.conf.get(key, None) for key in keys}
     try:
         yield
     finally:
@@ -94,6 +92,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to a block of code, and restore the earlier ones after it."""
+    with restoring(spark, *settings):
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+
+
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once and continue from a copy, written with the given Parquet ``options``.
 
