@@ -17,7 +17,7 @@ from metriclode.llm.near_dedup import drop_near_copies
 from metriclode.llm.quality import filter_by_quality
 from metriclode.operators.skew import fill_cores
 from metriclode.sources.files import save_table
-from metriclode.sources.workspace import scratch_folder, scratch_scope
+from metriclode.sources.workspace import restoring, scratch_folder, scratch_scope
 
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -77,12 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's ``documents``.
 
     Each result is written as Parquet to the cluster's shared folder and read again for the next
-    stage, so a lost executor never repeats an earlier stage.
+    stage, so a lost executor never repeats an earlier stage. The session keeps its own settings.
     """
     docs, earlier = jobs.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         folder = scratch_folder(spark)
-        with scratch_scope():
+        with scratch_scope(), restoring(spark, _BATCH_SIZE_SETTING):
             docs = fill_cores(save_table(stage(spark, docs, sf_dir), folder.path))
         if earlier:
             earlier.remove()

@@ -48,6 +48,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(r["round_trips"] and r["n_tokens"] == len(r["token_ids"]) > 0 for r in results[-1])
 
 
+def test_a_run_encodes_its_documents_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    docs = [document(i, prose(i)) for i in range(5)]
+    encoded = rows_of(corpus_pipeline.run(session, dataset(tmp_path, docs).dir))
+    assert sorted(row["doc_id"] for row in encoded if row["round_trips"]) == [*range(5)]
+    assert session.conf.getAll == settings
+
+
 @pytest.mark.parametrize(
     "job",
     [
