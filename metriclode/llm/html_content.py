@@ -22,6 +22,17 @@ def main_text(page: Term, wrapper: Term) -> str:
     return _Reading(page, wrapper).text()
 
 
+def _prose(terms: list[Term]) -> Iterator[Term]:
+    for term in terms:
+        if (term.label == TEXT or term.tag in FLOW_TAGS) and not term.label.endswith(FURNITURE):
+            yield term
+
+
+def _varying_chars(term: Term) -> float:
+    """Unlinked text counts for less the fewer wordings it has on the pages that show it."""
+    return (term.chars - term.link_chars) * min(term.variety / term.page_variety, 1) ** 2
+
+
 class _Reading:
     """A page, each of whose terms is judged by what its slot held on all pages of the host."""
 
@@ -31,7 +42,11 @@ class _Reading:
     def text(self) -> str:
         path = max(self._containers((self._page,)), key=self._weight)
         body = self._slot(path[-1])
-        return " ".join(text for part in self._region(path) for text in self._texts(part, body))
+        # A rotating notice makes copies of one article differ, but not their running text.
+        bulk = max(_prose(body.children), key=_varying_chars, default=body)
+        variety = min(body.variety, bulk.variety)
+        parts = self._region(path)
+        return " ".join(text for part in parts for text in self._texts(part, body, variety))
 
     def _slot(self, node: Term) -> Term:
         return self._slots.get(node, node)
@@ -54,12 +69,8 @@ class _Reading:
 
     def _weight(self, path: Path) -> float:
         """How much varying, unlinked running text a container usually holds directly."""
-        slot, variety = self._slot(path[-1]), len(self._slot(self._page).digests)
-        prose = sum(
-            (term.chars - term.link_chars) * min(len(term.digests) / max(variety, 1), 1) ** 2
-            for term in slot.children
-            if (term.label == TEXT or term.tag in FLOW_TAGS) and not term.label.endswith(FURNITURE)
-        )
+        slot = self._slot(path[-1])
+        prose = sum(map(_varying_chars, _prose(slot.children)))
         is_marked_up = any(node.tag in _ARTICLE_TAGS for node in path)
         has_headline = any(term.tag == "h1" for term in slot.children)
         return (prose / max(slot.count, 1) + 1) * _MARKED_UP_BONUS ** (is_marked_up + has_headline)
@@ -94,23 +105,23 @@ class _Reading:
         if node.tag != "h1":
             found = [headline for child in node.children for headline in self._headlines(child)]
             is_header = node.label.endswith(HEADER)
-            return [h for h in found if not is_header or len(self._slot(h).digests) > 1]
+            return [h for h in found if not is_header or self._slot(h).variety > 1]
         slot = self._slot(node)
-        return [node] if len(slot.digests) > 1 or len(self._slot(self._page).digests) == 1 else []
+        return [node] if slot.variety > 1 or self._slot(self._page).variety == 1 else []
 
-    def _texts(self, node: Term, body: Term) -> Iterator[str]:
+    def _texts(self, node: Term, body: Term, variety: int) -> Iterator[str]:
         slot = self._slot(node)
         if node.tag == "h1":
             yield from (inner.text for inner in node.walk() if inner.text)
         elif node.label.endswith(HEADER):
             headlines = (inner for inner in node.walk() if inner.tag == "h1")
-            yield from (text for headline in headlines for text in self._texts(headline, body))
+            yield from (text for h in headlines for text in self._texts(h, body, variety))
         elif node.label == TEXT:
             is_usual = 2 * slot.count >= body.count
-            is_template = is_usual and _TEMPLATE_RATIO * len(slot.digests) <= len(body.digests)
+            is_template = is_usual and _TEMPLATE_RATIO * slot.variety <= variety
             if not is_template and slot.link_chars <= _MAX_LINK_SHARE * slot.chars:
                 yield node.text
         elif node.tag != "article" and not self._is_furniture(node):
             # An article inside the article is a reader's comment on it.
             for child in node.children:
-                yield from self._texts(child, body)
+                yield from self._texts(child, body, variety)

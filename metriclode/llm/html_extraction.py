@@ -28,7 +28,8 @@ from metriclode.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BATCH_BYTES = 2 << 20
-_TERMS_PER_TASK = 100_000
+# A task that holds more than this hands its partial wrappers on, and starts new ones.
+_TERMS_PER_TASK, _HASHES_PER_TASK = 100_000, 1_200_000
 _MERGE_SALTS = 64
 
 _WRAPPERS = Layout(host=pa.string(), wrapper=BINARY)
@@ -45,7 +46,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     salted = partial.withColumn("salt", salt).repartition("host", "salt")
     merged = map_batches(salted.sortWithinPartitions("host", "wrapper"), _merge, _WRAPPERS)
     by_host = merged.repartition("host").sortWithinPartitions("host", "wrapper")
-    return materialize(map_batches(by_host, _merge, _WRAPPERS))
+    return materialize(map_batches(by_host, lambda rows: _merge(rows, is_last=True), _WRAPPERS))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -82,18 +83,22 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "html", _BATCH_BYTES):
         for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             html_wrappers.generalize(wrappers[host], parse_page(markup))
-        if sum(map(html_wrappers.prune, wrappers.values())) > _TERMS_PER_TASK:
+        terms = sum(map(html_wrappers.prune, wrappers.values()))
+        hashes = [len(t.digests) + len(t.pages) for own in wrappers.values() for t in own.walk()]
+        if terms > _TERMS_PER_TASK or sum(hashes) > _HASHES_PER_TASK:
             yield stored()
             wrappers.clear()
     yield stored()
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch], is_last: bool = False) -> Iterator[pa.RecordBatch]:
     for host, rows in groupby(each_row(batches), itemgetter("host")):
         wrapper = html_wrappers.loads(next(rows)["wrapper"])
         for row in rows:
             html_wrappers.generalize(wrapper, html_wrappers.loads(row["wrapper"]))
             html_wrappers.prune(wrapper)
+        if is_last:
+            html_wrappers.settle(wrapper)
         yield _WRAPPERS.of_rows([(host, html_wrappers.dumps(wrapper))])
 
 

@@ -19,6 +19,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from metriclode.llm import distinct
+
 TEXT = "#text"
 # The tags of running text. They are told apart by their label alone; all others also by content.
 FLOW_TAGS = frozenset(
@@ -27,8 +29,6 @@ FLOW_TAGS = frozenset(
 # The labels that say nothing about what an element is for.
 _ANONYMOUS = frozenset(("div", "section", "table", "tbody", "tr", "td"))
 
-# A slot needs no more different texts than this to show that it varies.
-_MAX_DIGESTS = 12
 _MAX_VARIANTS = 8
 # These bound a wrapper, not a page. What a wrapper lacks is judged on the page's own evidence.
 _MAX_SIBLINGS, _MAX_TERMS = 256, 4_000
@@ -41,7 +41,8 @@ class Term:
     Attributes:
         repeats: The term is in a repeated group, which goes on if it is ``joined`` to the next.
         count: How often it occurred; ``chars`` and ``link_chars`` add up all text inside it.
-        digests: Hashes of its first few different texts.
+        digests: A sketch of its different texts; ``pages`` is one of the pages it occurred on.
+        settled: The counts of those two sketches, once :func:`settle` has replaced them.
         text: In a page, the text itself.
     """
 
@@ -55,12 +56,26 @@ class Term:
     digests: set[int] = field(default_factory=set)
     children: list[Term] = field(default_factory=list)
     text: str = ""
+    pages: set[int] | None = None
+    settled: tuple[int, int] | None = None
 
     @property
     def tag(self) -> str:
         """A label is a tag, then any name and any hint, with spaces between."""
         return self.label.partition(" ")[0]
 
+    @property
+    def variety(self) -> int:
+        """How many different texts it held."""
+        return self.settled[0] if self.settled else distinct.count(self.digests)
+
+    @property
+    def page_variety(self) -> int:
+        """On how many different pages it occurred."""
+        if self.settled:
+            return self.settled[1]
+        return distinct.count(self.pages) if self.pages else 1
+
     def walk(self) -> Iterator[Term]:
         """This term and all inside it, in page order."""
         waiting = [self]
@@ -84,31 +99,46 @@ class Term:
 def dumps(wrapper: Term) -> bytes:
     """A wrapper in its stored form."""
 
-    def plain(term: Term) -> list:
+    def plain(term: Term, around: set[int] | None) -> list:
         facts = [term.optional, term.repeats, term.joined, term.count, term.chars, term.link_chars]
-        return [term.label, *facts, sorted(term.digests), [*map(plain, term.children)]]
+        # Most terms occur on the same pages as the term around them.
+        pages = None if term.pages in (None, around) else distinct.smallest(term.pages)
+        children = [plain(child, term.pages) for child in term.children]
+        return [term.label, *facts, distinct.smallest(term.digests), children, pages, term.settled]
 
-    return zlib.compress(json.dumps(plain(wrapper)).encode())
+    return zlib.compress(json.dumps(plain(wrapper, None)).encode())
 
 
 def loads(stored: bytes) -> Term:
     """The wrapper that :func:`dumps` was given."""
 
-    def built(plain: list) -> Term:
-        *facts, digests, children = plain
-        return Term(*facts, set(digests), [*map(built, children)])
+    def built(plain: list, around: list[int] | None) -> Term:
+        *facts, digests, children, pages, settled = plain
+        pages = pages or around
+        term = Term(*facts, set(digests), [built(child, pages) for child in children])
+        term.pages, term.settled = pages and set(pages), settled and tuple(settled)
+        return term
+
+    return built(json.loads(zlib.decompress(stored)), None)
+
 
-    return built(json.loads(zlib.decompress(stored)))
+def settle(wrapper: Term) -> None:
+    """Replace the sketches of a finished wrapper by their counts, which is all that pages need."""
+    for term in wrapper.walk():
+        term.settled, term.pages = (term.variety, term.page_variety), None
+        if term.variety > 1:
+            term.digests = set()
 
 
-def generalize(wrapper: Term, sample: Term) -> None:
-    """Change a wrapper so that it also accepts what the sample does."""
+def generalize(wrapper: Term, sample: Term, pages: set[int] | None = None) -> None:
+    """Change a wrapper so that it also accepts what the sample, a part of ``pages``, does."""
     terms, is_new = wrapper.children, wrapper.count == 0
     wrapper.count += sample.count
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
-    if (room := _MAX_DIGESTS - len(wrapper.digests)) > 0:
-        wrapper.digests.update(sorted(sample.digests - wrapper.digests)[:room])
+    pages, wrapper.pages = sample.pages or pages or sample.digests, wrapper.pages or set()
+    distinct.add(wrapper.digests, sample.digests)
+    distinct.add(wrapper.pages, pages)
     if not terms and not sample.children:
         return
 
@@ -121,7 +151,7 @@ def generalize(wrapper: Term, sample: Term) -> None:
             inside = before >= 0 and terms[before].joined
             term = aligner.insert(Term(child.label, inside or not is_new, inside, inside))
         _allow_step(terms, before, aligner.position)
-        generalize(term, child)
+        generalize(term, child, pages)
         term.optional |= child.optional
         if child.repeats:
             group.append(term)

@@ -121,6 +121,44 @@ def test_a_wrapper_stays_bounded_and_its_pages_whole(monkeypatch):
     assert main_text(parse_page(pages[7]), wrapper) == "t7 rare7"
 
 
+def page_with_notice(seed, wording):
+    return unmarked_page(seed).replace("Please tell your friends", f"Offer number {wording}")
+
+
+def extracted(spark, pages):
+    rows = [(i, f"//a.example/{i}", page) for i, page in enumerate(pages)]
+    texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row["text"] for row in sorted(rows_of(texts), key=lambda row: row["page_id"])]
+
+
+def test_a_notice_with_many_wordings_is_template_text(spark):
+    pages = [page_with_notice(seed, seed % 20) for seed in range(1, 301)]
+    assert extracted(spark, pages) == [*map(expected_text, range(1, 301))]
+
+
+def test_a_long_rotating_block_does_not_outweigh_the_article():
+    pages = [
+        f"<div class=a><p>{prose(i, 40)}</div><div class=b><p>{prose(1_000 + i % 60, 200)}</div>"
+        for i in range(320)
+    ]
+    assert main_text(parse_page(pages[7]), wrapper_of(pages)) == prose(7, 40)
+
+
+def test_an_article_that_is_served_with_many_notices_is_kept():
+    pages = [page_with_notice(seed, wording) for seed in range(1, 31) for wording in range(20)]
+    assert main_text(parse_page(pages[0]), wrapper_of(pages)) == expected_text(1)
+
+
+@pytest.mark.parametrize(("texts", "error"), [(4_000, 0), (30_000, 0.05)])
+def test_texts_are_counted_over_all_pages_however_they_are_split(texts, error):
+    pages = ["".join(f"<p>text {i + k}" for k in range(100)) for i in range(0, texts, 100)]
+    whole, merged = wrapper_of(pages), wrapper_of([wrapper_of(pages[10:]), wrapper_of(pages[:30])])
+    html_wrappers.settle(merged)
+    slot = html_wrappers.loads(html_wrappers.dumps(merged)).children[0]
+    assert slot.variety == whole.children[0].variety == pytest.approx(texts, rel=error)
+    assert slot.page_variety == len(pages)
+
+
 def test_a_hot_host_and_odd_rows(spark, without_broadcasts):
     long_text = prose(1, 20_000)
     cases = [(i, f"//A.example:80/{i}", unmarked_page(i), expected_text(i)) for i in range(1, 60)]
