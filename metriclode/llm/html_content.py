@@ -70,10 +70,14 @@ class _Reading:
     def _weight(self, path: Path) -> float:
         """How much varying, unlinked running text a container usually holds directly."""
         slot = self._slot(path[-1])
-        prose = sum(map(_varying_chars, _prose(slot.children)))
+        # What the wrapper has never seen counts as it would on a page without a wrapper.
+        known = [] if slot is path[-1] else slot.children
+        unseen = [node for node in path[-1].children if not known or node not in self._slots]
+        prose = sum(map(_varying_chars, _prose(known))) / max(slot.count, 1)
+        prose += sum(map(_varying_chars, _prose(unseen)))
         is_marked_up = any(node.tag in _ARTICLE_TAGS for node in path)
-        has_headline = any(term.tag == "h1" for term in slot.children)
-        return (prose / max(slot.count, 1) + 1) * _MARKED_UP_BONUS ** (is_marked_up + has_headline)
+        has_headline = any(term.tag == "h1" for term in known + unseen)
+        return (prose + 1) * _MARKED_UP_BONUS ** (is_marked_up + has_headline)
 
     def _region(self, path: Path) -> list[Term]:
         """The body with all that belongs to it: its article element, or else its headline."""
@@ -107,7 +111,7 @@ class _Reading:
             is_header = node.label.endswith(HEADER)
             return [h for h in found if not is_header or self._slot(h).variety > 1]
         slot = self._slot(node)
-        return [node] if slot.variety > 1 or self._slot(self._page).variety == 1 else []
+        return [node] if slot.variety > 1 or slot.page_variety == 1 else []
 
     def _texts(self, node: Term, body: Term, variety: int) -> Iterator[str]:
         slot = self._slot(node)

@@ -1,8 +1,8 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
 Every task folds its own pages into one partial wrapper per host, and those are merged in two
-steps. So inference shuffles no page, and a host with a third of all pages costs one small row per
-task. The pages then meet their host's wrapper in a join that salts hot hosts.
+steps. So inference shuffles no page, and a host with a third of all pages costs one row per task.
+The pages then meet their host's wrapper in a join that salts hot hosts.
 """
 
 from __future__ import annotations
@@ -83,9 +83,8 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "html", _BATCH_BYTES):
         for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             html_wrappers.generalize(wrappers[host], parse_page(markup))
-        terms = sum(map(html_wrappers.prune, wrappers.values()))
         hashes = [len(t.digests) + len(t.pages) for own in wrappers.values() for t in own.walk()]
-        if terms > _TERMS_PER_TASK or sum(hashes) > _HASHES_PER_TASK:
+        if len(hashes) > _TERMS_PER_TASK or sum(hashes) > _HASHES_PER_TASK:
             yield stored()
             wrappers.clear()
     yield stored()
@@ -96,7 +95,6 @@ def _merge(batches: Iterator[pa.RecordBatch], is_last: bool = False) -> Iterator
         wrapper = html_wrappers.loads(next(rows)["wrapper"])
         for row in rows:
             html_wrappers.generalize(wrapper, html_wrappers.loads(row["wrapper"]))
-            html_wrappers.prune(wrapper)
         if is_last:
             html_wrappers.settle(wrapper)
         yield _WRAPPERS.of_rows([(host, html_wrappers.dumps(wrapper))])
@@ -104,10 +102,11 @@ def _merge(batches: Iterator[pa.RecordBatch], is_last: bool = False) -> Iterator
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     load = lru_cache(maxsize=128)(html_wrappers.loads)
-    for batch in bounded_batches(batches, "html", _BATCH_BYTES):
-        pages = map(parse_page, batch["html"].to_pylist())
+    for batch in batches:
+        # A wrapper can be far larger than a page, so rows are copied out one at a time.
+        pages = (parse_page(markup.as_py()) for markup in batch["html"])
         texts = [
-            main_text(page, load(wrapper) if wrapper else page)
-            for page, wrapper in zip(pages, batch["wrapper"].to_pylist())
+            main_text(page, load(wrapper.as_py()) if wrapper.is_valid else page)
+            for page, wrapper in zip(pages, batch["wrapper"])
         ]
         yield _TEXTS.of_columns(batch["page_id"], batch["url"], texts)

@@ -30,8 +30,6 @@ FLOW_TAGS = frozenset(
 _ANONYMOUS = frozenset(("div", "section", "table", "tbody", "tr", "td"))
 
 _MAX_VARIANTS = 8
-# These bound a wrapper, not a page. What a wrapper lacks is judged on the page's own evidence.
-_MAX_SIBLINGS, _MAX_TERMS = 256, 4_000
 
 
 @dataclass(eq=False, slots=True)
@@ -146,8 +144,6 @@ def generalize(wrapper: Term, sample: Term, pages: set[int] | None = None) -> No
     for child in sample.children:
         before = aligner.position
         if (term := aligner.match(child)) is None:
-            if len(terms) >= _MAX_SIBLINGS:
-                continue
             inside = before >= 0 and terms[before].joined
             term = aligner.insert(Term(child.label, inside or not is_new, inside, inside))
         _allow_step(terms, before, aligner.position)
@@ -174,21 +170,6 @@ def match(wrapper: Term, page: Term) -> dict[Term, Term]:
     return found
 
 
-def prune(wrapper: Term) -> int:
-    """Forget the rarest terms of a wrapper that has too many, and return how many are left."""
-    counts = sorted((term.count for term in wrapper.walk()), reverse=True)
-    if len(counts) > _MAX_TERMS:
-        for term in wrapper.walk():
-            kept: list[Term] = []
-            for child in term.children:
-                if child.count > counts[_MAX_TERMS]:
-                    kept.append(child)
-                elif kept and not child.joined:
-                    kept[-1].joined = False
-            term.children = kept
-    return min(len(counts), _MAX_TERMS)
-
-
 class _Aligner:
     """Follows a sample's children through the terms of a wrapper's sequence."""
 

@@ -8,7 +8,7 @@ import pytest
 
 from metriclode.llm import html_wrappers, jobs
 from metriclode.llm.html_content import main_text
-from metriclode.llm.html_extraction import extract_main_text
+from metriclode.llm.html_extraction import extract_main_text, infer_wrappers
 from metriclode.llm.html_tokens import parse_page
 from metriclode.llm.html_wrappers import Term, generalize
 from tests.llm.corpora import prose, with_clashes
@@ -113,11 +113,11 @@ def test_a_page_alone_on_its_host(markup, text):
     assert main_text(parse_page(markup), wrapper_of([markup] * 3)) == text
 
 
-def test_a_wrapper_stays_bounded_and_its_pages_whole(monkeypatch):
-    monkeypatch.setattr(html_wrappers, "_MAX_TERMS", 10)
-    pages = [f"<article><h1>t{i}</h1><x-{i}>rare{i}</x-{i}></article>" for i in range(30)]
-    html_wrappers.prune(wrapper := wrapper_of(pages))
-    assert len(list(wrapper.walk())) <= 10
+def test_a_wrapper_keeps_rare_terms_and_its_pages_whole():
+    pages = [f"<article><h1>t{i}</h1><x-{i}>rare{i}</x-{i}></article>" for i in range(300)]
+    wrapper = wrapper_of(pages)
+    for page in map(parse_page, pages):
+        assert html_wrappers.match(wrapper, page).keys() == set(page.walk())
     assert main_text(parse_page(pages[7]), wrapper) == "t7 rare7"
 
 
@@ -125,10 +125,14 @@ def page_with_notice(seed, wording):
     return unmarked_page(seed).replace("Please tell your friends", f"Offer number {wording}")
 
 
-def extracted(spark, pages):
+def one_host(spark, pages):
     rows = [(i, f"//a.example/{i}", page) for i, page in enumerate(pages)]
-    texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    return [row["text"] for row in sorted(rows_of(texts), key=lambda row: row["page_id"])]
+    return spark.createDataFrame(rows, "page_id long, url string, html string")
+
+
+def extracted(spark, pages, wrappers=None):
+    rows = rows_of(extract_main_text(one_host(spark, pages), wrappers))
+    return [row["text"] for row in sorted(rows, key=lambda row: row["page_id"])]
 
 
 def test_a_notice_with_many_wordings_is_template_text(spark):
@@ -159,6 +163,34 @@ def test_texts_are_counted_over_all_pages_however_they_are_split(texts, error):
     assert slot.page_variety == len(pages)
 
 
+def teaser(seed):
+    return f"<div class=next><p>{prose(-seed - 1, 40)}</div>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{}</h1><p>{}</article>",
+        "<h1>{}</h1><div class=story><p>{}</div>",
+        "<div class=known><h1>{}</h1><p>{}</div>",
+    ],
+)
+def test_an_unmatched_article_outweighs_a_matched_teaser(layout):
+    wrapper = wrapper_of("<div class=known><hr></div>" + teaser(i) for i in range(50))
+    texts = prose(1, 4), prose(2, 250)
+    assert main_text(parse_page(layout.format(*texts) + teaser(50)), wrapper) == " ".join(texts)
+
+
+def test_a_host_with_many_layouts_keeps_them_all(spark):
+    texts = [(prose(i, 4), prose(i + 9_000, 60)) for i in range(2_100)]
+    layout = "<x-{0}><article><h1>{1}</h1><p>{2}<div>Tell your friends</div></article></x-{0}>"
+    pages = [layout.format(i % 700, *own) + teaser(i) for i, own in enumerate(texts)]
+    wrappers = infer_wrappers(one_host(spark, pages))
+    wrapper = html_wrappers.loads(wrappers.first()["wrapper"])
+    assert [term.count for term in wrapper.walk() if term.tag == "article"] == [3] * 700
+    assert extracted(spark, pages, wrappers) == [*map(" ".join, texts)]
+
+
 def test_a_hot_host_and_odd_rows(spark, without_broadcasts):
     long_text = prose(1, 20_000)
     cases = [(i, f"//A.example:80/{i}", unmarked_page(i), expected_text(i)) for i in range(1, 60)]
