@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 MIN_WORD, MAX_WORD = 3, 20
@@ -59,20 +62,49 @@ class Segment(NamedTuple):
     cost: float
 
 
+# Walks or repeats that may go on, oldest first: each one's start, and its cost but for its length.
+_Openings = list[tuple[int, float]]
+_Narrow = Callable[[_Openings, int], _Openings]
+_Price = Callable[[str], float]
+
+
 def cheapest_segmentation(value: str, words: Mapping[str, float]) -> tuple[float, list[Segment]]:
     """The least cost of a string, and segments that have it. ``words`` gives each word's cost."""
-    ending_at: list[list[Segment]] = [[] for _ in range(len(value) + 1)]
-    for match in pattern_matches(value, words):
-        ending_at[match.end].append(match)
+    return _cheapest(value, words, _unit_pricer(words))
+
+
+def _unit_pricer(words: Mapping[str, float]) -> _Price:
+    @lru_cache(maxsize=1 << 12)
+    def price(unit: str) -> float:
+        return _cheapest(unit, words, price)[0]
+
+    return price
+
+
+def _cheapest(value: str, words: Mapping[str, float], price: _Price) -> tuple[float, list[Segment]]:
+    def contenders(openings: _Openings, end: int) -> _Openings:
+        """Leave out the openings that another is at least as cheap as, here and at all later ends.
+
+        Length costs its logarithm, so what an older one pays extra shrinks, but stays above 0.
+        """
+        kept, least = [], math.inf
+        for start, cost in openings:
+            if (total := best[start] + cost + math.log10(end - start)) < least:
+                while kept and best[kept[-1][0]] + kept[-1][1] >= best[start] + cost:
+                    kept.pop()
+                kept.append((start, cost))
+                least = total
+        return kept
 
     best, last = [-JOINT_COST], [None]
     forced = Segment(0, 0, "brute_force", 0.0)
-    for end, character in enumerate(value, 1):
+    by_end = _matches_by_end(value, words, price, contenders)
+    for end, (character, matches) in enumerate(zip(value, by_end), 1):
         # The cheapest brute-force span that ends here extends the previous one or starts anew.
         if best[end - 1] < best[forced.start] + forced.cost:
             forced = forced._replace(start=end - 1, cost=0.0)
         forced = forced._replace(end=end, cost=forced.cost + character_cost(character))
-        chosen = min([forced, *ending_at[end]], key=lambda match: best[match.start] + match.cost)
+        chosen = min([forced, *matches], key=lambda match: best[match.start] + match.cost)
         best.append(best[chosen.start] + JOINT_COST + chosen.cost)
         last.append(chosen)
 
@@ -92,13 +124,27 @@ def character_cost(character: str) -> float:
 
 def pattern_matches(value: str, words: Mapping[str, float]) -> Iterator[Segment]:
     """Every stretch that is a word, a date, a keyboard walk or a repeat."""
+    by_end = _matches_by_end(value, words, _unit_pricer(words), lambda openings, _: openings)
+    return chain.from_iterable(by_end)
+
+
+def _matches_by_end(
+    value: str, words: Mapping[str, float], price: _Price, narrow: _Narrow
+) -> Iterator[list[Segment]]:
+    """The matches that end with each character. ``narrow`` picks the walks and repeats to keep."""
+    short = defaultdict(list)
+    for match in chain(_words(value, words), _dates(value)):
+        short[match.end].append(match)
+    long = zip(_keyboard_walks(value, narrow), _repeats(value, price, narrow))
+    for end, (walks, repeats) in enumerate(long, 1):
+        yield short.pop(end, []) + walks + repeats
+
+
+def _words(value: str, words: Mapping[str, float]) -> Iterator[Segment]:
     for start, end, word in word_candidates(value):
         common = math.log10(len(COMMON_WORDS)) if word in COMMON_WORDS else math.inf
         if (cost := min(common, words.get(word, math.inf))) < math.inf:
             yield Segment(start, end, "word", cost + _disguise_cost(value[start:end], word))
-    yield from _dates(value)
-    yield from _keyboard_walks(value)
-    yield from _repeats(value, words)
 
 
 def word_candidates(value: str) -> Iterator[tuple[int, int, str]]:
@@ -126,36 +172,66 @@ def _dates(value: str) -> Iterator[Segment]:
                 yield Segment(start, end, "date", math.log10(365 * _YEARS * spellings))
 
 
-def _keyboard_walks(value: str) -> Iterator[Segment]:
+def _keyboard_walks(value: str, narrow: _Narrow) -> Iterator[list[Segment]]:
     """Three or more touching keys. A walk costs its first key, length, turns and uses of shift."""
-    places = [_PLACE_OF_KEY.get(key) for key in value]
-    for start in range(len(value)):
-        cost, heading = math.log10(len(_PLACE_OF_KEY)), None
-        for end in range(start + 2, len(value) + 1):
-            here, there = places[end - 2 : end]
-            step = here and there and (there[0] - here[0], there[1] - here[1])
-            if step not in _KEY_STEPS:
-                break
-            cost += (step != heading) * math.log10(len(_KEY_STEPS))
-            cost += (here[2] != there[2]) * _TWO_WAYS
-            heading = step
-            if end - start >= 3:
-                yield Segment(start, end, "keyboard_walk", cost + math.log10(end - start))
-
-
-def _repeats(value: str, words: Mapping[str, float]) -> Iterator[Segment]:
+    first_key, turn = math.log10(len(_PLACE_OF_KEY)), math.log10(len(_KEY_STEPS))
+    walks, pair, heading, there = [], [], None, None
+    for end, key in enumerate(value, 1):
+        here, there = there, _PLACE_OF_KEY.get(key)
+        step = here and there and (there[0] - here[0], there[1] - here[1])
+        if step in _KEY_STEPS:
+            shift = (here[2] != there[2]) * _TWO_WAYS
+            added = (step != heading) * turn + shift
+            walks = narrow([(start, cost + added) for start, cost in walks + pair], end)
+            pair, heading = [(end - 2, first_key + turn + shift)], step
+        else:
+            walks, pair = [], []
+        yield [Segment(at, end, "keyboard_walk", cost + math.log10(end - at)) for at, cost in walks]
+
+
+def _repeats(value: str, price: _Price, narrow: _Narrow) -> Iterator[list[Segment]]:
     """A unit written several times. It costs the unit's own cheapest segmentation and the count."""
-    unit_costs: dict[str, float] = {}
-    for start, first in enumerate(value):
-        again = start
-        while (again := value.find(first, again + 1)) >= 0:
-            unit = value[start:again]
-            if not value.startswith(unit, again) or (unit + unit).find(unit, 1) < len(unit):
+    due = defaultdict(list)
+    for first, stop, size in _periodic_stretches(value):
+        for start in range(first, min(first + size, stop - 2 * size + 1)):
+            due[start + 2 * size].append((size, stop, price(value[start : start + size]), []))
+    for end in range(1, len(value) + 1):
+        found = []
+        for size, stop, cost, earlier in due.pop(end, ()):
+            openings = narrow([*earlier, (end - 2 * size, cost)], end)
+            for start, _ in openings:
+                found.append(Segment(start, end, "repeat", cost + math.log10((end - start) / size)))
+            if end + size <= stop:
+                due[end + size].append((size, stop, cost, openings))
+        yield sorted(found)
+
+
+def _periodic_stretches(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and shortest period of each longest stretch that holds its period twice."""
+    backwards = value[::-1]
+    explained: dict[tuple[int, int], int] = {}
+    for size in range(1, len(value) // 2 + 1):
+        # Any unit of this size covers one of these places, whose character comes again after it.
+        stop = 0
+        for place in range(0, len(value) - size, size):
+            if value[place] != value[place + size] or place + size < stop:
+                continue
+            if stop := explained.pop((size, place), 0):
                 continue
-            if unit not in unit_costs:
-                unit_costs[unit] = cheapest_segmentation(unit, words)[0]
-            times = 1
-            while value.startswith(unit, start + times * len(unit)):
-                times += 1
-                cost = unit_costs[unit] + math.log10(times)
-                yield Segment(start, start + times * len(unit), "repeat", cost)
+            start = place - _shared_length(backwards, len(value) - place - size, len(value) - place)
+            stop = place + size + _shared_length(value, place, place + size)
+            if stop - start >= 2 * size:
+                yield start, stop, size
+                for multiple in range(2 * size, (stop - start) // 2 + 1, size):
+                    explained[multiple, start + -start % multiple] = stop
+
+
+def _shared_length(value: str, first: int, second: int) -> int:
+    """For how many characters a string reads the same from two places, the earlier one first."""
+    length, step = 0, 1
+    while step:
+        if value.startswith(value[first + length : first + length + step], second + length):
+            length, step = length + step, 2 * step
+        else:
+            step //= 2
+    return length

@@ -56,9 +56,11 @@ _SHAPE_PATTERNS = [(kind, re.compile(shape, re.ASCII), least) for kind, shape, l
 _CONTEXT_PATTERN = re.compile("|".join(_CONTEXTS), re.ASCII)
 _ANYTHING = "|".join([*(shape for _, shape, _ in _SHAPES), *_CONTEXTS])
 _CANDIDATES = "candidates array<struct<kind string, start long, end long, value string>>"
-_PIECE = "(?s).{1,128}"
+# Words are looked up piece by piece. Pieces overlap so far that each word lies wholly inside one.
+_PIECE_STEP = 128
+_PIECE = f"(?s)(?=(.{{1,{_PIECE_STEP + MAX_WORD - 1}}})).{{1,{_PIECE_STEP}}}"
 _PIECE_BATCH_BYTES = 1 << 15
-_PRICES = Layout(piece=pa.string(), cost=DOUBLE, patterns=pa.list_(pa.string()))
+_PRICES = Layout(value=pa.string(), cost=DOUBLE, patterns=pa.list_(pa.string()))
 
 
 def scan_secrets(docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True) -> DataFrame:
@@ -66,8 +68,8 @@ def scan_secrets(docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True)
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points, the ``value_start``
     from which to redact, its ``cost`` in powers of ten of guesses, and the ``patterns`` of its
-    cheapest segmentation. A value of over 128 characters is segmented piece by piece. Findings of
-    one kind never overlap, and a ``credential`` is left out where a known shape covers it.
+    cheapest segmentation. Findings of one kind never overlap, and a ``credential`` is left out
+    where a known shape covers it.
 
     A null or empty text has no secrets, and each of several repeated rows gets its own. Other
     columns are carried along unless named ``secrets``, and an empty table gives an empty result.
@@ -79,26 +81,17 @@ def scan_secrets(docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True)
     carried = CarriedColumns(docs, "text")
     scanned = map_column(carried.rows, "text", _find_candidates, _CANDIDATES, keep_text)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    pieces = scanned.select("row", F.inline("candidates")).select(
-        "row",
-        "kind",
-        "start",
-        "end",
-        (F.col("end") - F.length("value")).alias("value_start"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(_PIECE), 0)).alias("piece_no", "piece"),
-    )
+    candidates = scanned.select("row", F.inline("candidates"))
     values = scanned.select(F.explode("candidates.value").alias("text"))
     words = _word_counts(carried.rows.select("text"), values)
-    prices = materialize(_price_pieces(pieces.select("piece").distinct(), words))
+    prices = materialize(_price_values(candidates.select("value").distinct(), words))
     release(words)
 
-    patterns = F.flatten(_in_order(F.col("patterns"), "piece_no")).alias("patterns")
     secret = F.struct("kind", "start", "end", "value_start", "cost", "patterns")
     kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     found = (
-        skew_safe_join(pieces, prices, "piece")
-        .groupBy("row", "kind", "start", "end", "value_start")
-        .agg(F.sum("cost").alias("cost"), patterns)
+        skew_safe_join(candidates, prices, "value")
+        .withColumn("value_start", F.col("end") - F.length("value"))
         .where((F.col("kind") != CREDENTIAL) | (F.col("cost") >= min_cost))
         .groupBy("row")
         .agg(_in_order(secret, "start", kind_no).alias("secrets"))
@@ -111,7 +104,7 @@ def scan_secrets(docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True)
 
 
 def _in_order(value: Column, *order: Column | str) -> Column:
-    """Aggregate: the values of one document or one finding, sorted by ``order``."""
+    """Aggregate: the values of one document, sorted by ``order``."""
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
 
 
@@ -146,29 +139,31 @@ def _word_counts(texts: DataFrame, values: DataFrame) -> DataFrame:
     return materialize(counts.where(F.col("uses") > 0))
 
 
-def _price_pieces(pieces: DataFrame, words: DataFrame) -> DataFrame:
-    """The ``cost`` and ``patterns`` of each distinct ``piece``, given the words inside it."""
+def _price_values(values: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``cost`` and ``patterns`` of each distinct ``value``, given the words inside it."""
 
-    def list_stretches(values: pa.Array) -> Sequence[list]:
-        return [[[*{word for *_, word in word_candidates(value)}] for value in values.to_pylist()]]
+    def list_stretches(pieces: pa.Array) -> Sequence[list]:
+        return [[[*{word for *_, word in word_candidates(piece)}] for piece in pieces.to_pylist()]]
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "piece", _PIECE_BATCH_BYTES):
+        for batch in bounded_batches(batches, "value", _PIECE_BATCH_BYTES):
             rows = []
             for case in batch.to_pylist():
-                cost, segments = cheapest_segmentation(case["piece"], dict(case["words"] or ()))
-                rows.append((case["piece"], cost, [part.pattern for part in segments]))
+                cost, segments = cheapest_segmentation(case["value"], dict(case["words"] or ()))
+                rows.append((case["value"], cost, [part.pattern for part in segments]))
             yield _PRICES.of_rows(rows)
 
-    pieces = materialize(pieces)
+    values = materialize(values.withColumn("value_no", F.monotonically_increasing_id()))
+    piece = F.explode(F.regexp_extract_all("value", F.lit(_PIECE), 1)).alias("piece")
+    pieces = values.select("value_no", piece)
     stretches = map_column(
         pieces, "piece", list_stretches, "words array<string>", limit=_PIECE_BATCH_BYTES
-    ).select("piece", F.explode("words").alias("word"))
+    ).select("value_no", F.explode("words").alias("word"))
     rarity = F.log10(words.agg(F.sum("uses")).scalar() / F.col("uses")).alias("rarity")
     known = (
         skew_safe_join(stretches, words, "word", costly=True)
-        .select("piece", "word", rarity)
-        .groupBy("piece")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "rarity"))).alias("words"))
+        .select("value_no", "word", rarity)
+        .groupBy("value_no")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "rarity"))).alias("words"))
     )
-    return map_batches(pieces.join(known, "piece", "left"), segment, _PRICES)
+    return map_batches(values.join(known, "value_no", "left"), segment, _PRICES)

@@ -85,6 +85,24 @@ def test_costly_values_are_reported_and_cheap_ones_are_not(spark, without_broadc
     }
 
 
+def test_a_long_value_is_segmented_as_a_whole(spark):
+    # Made-up values whose repeat, word or walk runs across their 128th character.
+    word = "internationalization"
+    values = {
+        "x" * 200: ["repeat"],
+        "x" * 20_000: ["repeat"],
+        "😀" * 127 + word: ["repeat", "word"],
+        word + "x" * 108 + word: ["word", "repeat", "word"],
+        "x" * 123 + "qwertyuiop": ["repeat", "keyboard_walk"],
+    }
+    docs = frame(spark, [document(1, f"pwd: {value} {word}") for value in values])
+    found = {row["text"].split()[1]: row["secrets"] for row in rows_of(scan_secrets(docs, 0))}
+    assert {value: secret["patterns"] for value, (secret,) in found.items()} == values
+    assert found["x" * 200][0]["cost"] == pytest.approx(math.log10(26 * 200))
+    (placeholder,) = rows_of(scan_secrets(frame(spark, [document(1, "pwd: " + "x" * 200)])))
+    assert placeholder["secrets"] == []
+
+
 def test_the_job_finds_the_known_shapes(spark, corpus, tmp_path):
     texts = [
         "😀 Api_Key' : \"" + "0a" * 16 + '" AKIA' + "Z" * 12 + " AKIA" + "Z" * 11 + " " + "f" * 31,
