@@ -11,7 +11,8 @@ from metriclode.llm import arrays
 _MARK_EVERY = 256
 # A rule takes the room of three symbols: its two halves and its length.
 _MIN_USES = 4
-_MIN_SAVING = 0.02
+# While compressing, this symbol stands for a stretch that is set aside. The others count from 1.
+_GAP = 0
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -59,16 +60,20 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, again and again, until a pass saves almost nothing.
+    """Replace frequent pairs by new symbols, again and again, until no pair is worth a rule.
 
     Re-Pair takes the most frequent pair first. An occurrence that is more frequent than both pairs
-    overlapping it would be reached before them, so a pass replaces all of those at once.
+    overlapping it would be reached before them, so a pass replaces all of those at once. A rare
+    pair never becomes frequent, so stretches of rare pairs are set aside until the end.
     """
     terminals, sequence = arrays.factorize(ids)
-    lengths = np.ones(len(terminals), np.int64)
-    rules = [np.zeros((0, 2), np.int64)]
+    sequence, lengths = sequence + 1, np.ones(len(terminals) + 1, np.int64)
+    rules, aside, is_exact = [np.zeros((0, 2), np.int64)], [], False
     while len(sequence) >= 2 * _MIN_USES:
-        places, rule_of_place, pairs = _winning_pairs(sequence, len(lengths))
+        places, rule_of_place, pairs, is_open = _winning_pairs(sequence, len(lengths), is_exact)
+        if is_exact and not len(places):
+            break
+        is_exact |= not len(places)
         sequence = sequence.astype(_symbol_type(len(lengths) + len(pairs)))
         sequence[places] = rule_of_place + len(lengths)
         stays = np.ones(len(sequence), bool)
@@ -76,31 +81,66 @@ def compress(ids: np.ndarray) -> Grammar:
         sequence = sequence.compress(stays)
         rules.append(pairs)
         lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1)])
-        if len(places) <= _MIN_SAVING * len(sequence):
-            break
-    left, right = np.concatenate(rules).T
+        if 4 * np.count_nonzero(is_open) < len(is_open):
+            is_final = ~(is_open[:-1] | is_open[1:]).compress(stays) | (sequence == _GAP)
+            sequence, *stretches = _set_aside(sequence, is_final)
+            aside.append(stretches)
+    for stretches in reversed(aside):
+        sequence = _put_back(sequence, *stretches)
+    sequence, lengths = sequence - 1, lengths[1:]
+    left, right = np.concatenate(rules).T - 1
     marks = arrays.offsets_of(lengths.take(sequence))[::_MARK_EVERY]
     return Grammar(terminals, left, right, lengths, sequence, marks)
 
 
+def _set_aside(sequence: np.ndarray, is_final: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sequence with a gap for each final stretch, and those stretches' symbols and sizes."""
+    kept = np.flatnonzero(~is_final | arrays.is_first(is_final))
+    is_gap = is_final.take(kept)
+    sizes = np.diff(kept, append=len(sequence)).compress(is_gap)
+    return np.where(is_gap, _GAP, sequence.take(kept)), sequence.compress(is_final), sizes
+
+
+def _put_back(sequence: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Fill the gaps that :func:`_set_aside` left."""
+    widths = np.ones(len(sequence), np.intp)
+    widths[np.flatnonzero(sequence == _GAP)] = sizes
+    whole = np.repeat(sequence, widths)
+    whole[np.flatnonzero(whole == _GAP)] = symbols
+    return whole
+
+
 def _symbol_type(symbols: int) -> np.dtype:
     return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
 
 
-def _winning_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
-    """The places to replace in this pass, the new rule for each, and those rules' pairs."""
+def _winning_pairs(sequence: np.ndarray, symbols: int, is_exact: bool) -> tuple[np.ndarray, ...]:
+    """The places to replace in this pass, the new rule for each, and those rules' pairs.
+
+    Last comes, for the border before each symbol and the one at the end, whether a frequent pair
+    may span it. A quick pass can be held up by colliding hashes or by pairs that overlap
+    themselves. An exact one always replaces the most frequent pair that is worth a rule.
+    """
     sequence = sequence.astype(_symbol_type(symbols), copy=False)
     key_type = np.dtype(f"<u{2 * sequence.itemsize}")
     keys = np.ndarray(len(sequence) - 1, key_type, sequence, strides=sequence.strides).copy()
+    if is_exact:
+        place_in_run = np.arange(len(keys)) - np.repeat(*arrays.runs(keys))
+        keys[place_in_run % 2 == 1] = _GAP
 
     ordered = np.sort(keys)
     starts, counts = arrays.runs(ordered)
     frequent = np.flatnonzero(counts >= _MIN_USES)
+    halves = ordered[starts[frequent]].view(sequence.dtype)
+    frequent = frequent[(halves[::2] != _GAP) & (halves[1::2] != _GAP)]
     # Rank 0 stands for all rare pairs, and the most frequent pair has the highest rank. Ties are
     # shuffled, so that a third of the pairs in a repeated passage beat their neighbours.
     order = arrays.stable_order(counts[frequent], arrays.mix(frequent) >> np.uint64(44))
     by_rank = ordered[np.append(0, starts[frequent[order]])]
     rank = _probable_ranks(keys, by_rank)
+    is_open = np.pad(rank > 0, 1)
+    if is_exact:
+        rank *= by_rank.take(rank) == keys
 
     # In a run of one symbol all pairs rank alike, and those at odd places win.
     priority = np.zeros(len(rank) + 2, np.min_scalar_type(2 * len(by_rank)))
@@ -116,7 +156,7 @@ def _winning_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]
     is_rule[0] = False
     used = np.flatnonzero(is_rule.take(rank))
     pairs = by_rank[is_rule].view(sequence.dtype).reshape(-1, 2).astype(np.int64)
-    return places.take(used), (np.cumsum(is_rule) - 1).take(rank.take(used)), pairs
+    return places.take(used), (np.cumsum(is_rule) - 1).take(rank.take(used)), pairs, is_open
 
 
 def _probable_ranks(keys: np.ndarray, by_rank: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Grammar compression by round trip, and the token store against the tokenizers library."""
 
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,28 @@ def test_repeats_become_nested_rules():
     assert (grammar.extract(69_000, 150_001) == ids[69_000:150_001]).all()
 
 
+def test_a_passage_that_fills_little_of_a_shard_is_folded_whole():
+    noise = np.arange(1_000, 201_000, dtype=np.uint32).reshape(5, -1)
+    ids = np.hstack([noise, np.tile(np.arange(1_000, dtype=np.uint32), (5, 1))]).ravel()
+    grammar = compress(ids)
+    assert len(grammar.sequence) == noise.size + 5
+    assert (grammar.expand() == ids).all()
+    assert (grammar.extract(39_000, 83_000) == ids[39_000:83_000]).all()
+
+
+@pytest.mark.parametrize("skew", [1.1, 1.5, 3.0])
+def test_no_pair_that_is_worth_a_rule_remains(skew):
+    ids = (np.random.default_rng(0).zipf(skew, 100_000) % 50_000).astype(np.uint32)
+    grammar = compress(ids)
+    uses, ends = Counter(), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if ends.get(pair) != place:
+            uses[pair] += 1
+            ends[pair] = place + 1
+    assert max(uses.values()) < 4
+    assert (grammar.expand() == ids).all()
+
+
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_cutting_texts_into_chunks_changes_no_id(name):
     chance = np.random.default_rng(0)
