@@ -2,60 +2,64 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
-import io
-import zipfile
+import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metriclode.llm.columns import CarriedColumns
-from metriclode.sources.filesystem import Location, join_path
-from metriclode.sources.workspace import scratch_folder
+from metriclode.sources.shipping import ship_library
 
 BINARY, DOUBLE, LONG = pa.binary(), pa.float64(), pa.int64()
 
-_supplied: WeakSet[SparkContext] = WeakSet()
+# A batch on its way to Python is held twice outside the executor's heap, in buffers that are kept.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package even where it is not installed."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    package = Path(__file__).parents[1]
-    with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = scratch_folder(spark, scoped=False)
-    copy = Location(spark, join_path(folder.path, f"{package.name}-library.zip"))
-    copy.write(content.getvalue())
-    context.addPyFile(copy.uri())
-    _supplied.add(context)
+_IDLE_SECONDS = 1.0
+_idle_timers: list[threading.Timer] = []
 
 
 @lru_cache(maxsize=1)
 def worker_tool[Tool](make: Callable[[Hashable], Tool], definition: Hashable) -> Tool:
-    """The one costly object, with all that it has memoised, that a worker keeps between tasks."""
+    """The one costly object, with all that it has memoised, that a worker keeps while busy."""
     pa.default_memory_pool().release_unused()
     return make(definition)
 
 
 def _make_room() -> None:
-    """A task that loads a whole group first frees what earlier kinds of task have kept."""
+    """Free what earlier kinds of task have kept."""
     if worker_tool.cache_info().currsize:
         worker_tool.cache_clear()
         gc.collect()
+
+
+def _give_back_memory() -> None:
+    _make_room()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
+@contextmanager
+def _busy() -> Iterator[None]:
+    """Workers outlive their stage, so one that gets no further work returns its memory."""
+    while _idle_timers:
+        _idle_timers.pop().cancel()
+    try:
+        yield
+    finally:
         pa.default_memory_pool().release_unused()
+        _idle_timers.append(timer := threading.Timer(_IDLE_SECONDS, _give_back_memory))
+        timer.daemon = True
+        timer.start()
 
 
 class Layout:
@@ -80,8 +84,13 @@ def map_batches(
     layout: Layout,
 ) -> DataFrame:
     """Turn each partition's batches into batches of another layout."""
+
+    def apply(batches):
+        with _busy():
+            yield from compute(batches)
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: compute(batches), layout.spark)
+    return rows.mapInArrow(apply, layout.spark)
 
 
 def map_groups(
@@ -90,8 +99,9 @@ def map_groups(
     """Turn each group, whose size the caller has bounded, into one batch."""
 
     def apply(group):
-        _make_room()
-        return pa.table(compute(group))
+        with _busy():
+            _make_room()
+            return pa.table(compute(group))
 
     ship_library(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(apply, layout.spark)
@@ -107,8 +117,9 @@ def map_cogroups(
     """Turn the rows that two tables have for each key, both bounded in size, into one batch."""
 
     def apply(ours, theirs):
-        _make_room()
-        return pa.table(compute(ours, theirs))
+        with _busy():
+            _make_room()
+            return pa.table(compute(ours, theirs))
 
     ship_library(left.sparkSession)
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, layout.spark)
@@ -163,9 +174,10 @@ def map_column(
     schema = StructType([*passed, *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, source, limit):
-            kept = [batch.column(field.name) for field in passed]
-            yield pa.record_batch([*kept, *compute(batch[source])], schema=to_arrow_schema(schema))
+        with _busy():
+            for batch in bounded_batches(batches, source, limit):
+                columns = [*(batch.column(field.name) for field in passed), *compute(batch[source])]
+                yield pa.record_batch(columns, schema=to_arrow_schema(schema))
 
     return carried.restore(carried.rows.mapInArrow(extend, schema), added.names)
 

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from metriclode.functions.columns import null_safe_join
 from metriclode.llm import arrays
-from metriclode.llm.batches import BINARY, Layout, map_groups
+from metriclode.llm.batches import BINARY, SMALL_BATCHES, Layout, map_groups
 from metriclode.llm.columns import CarriedColumns, text_or_empty
 from metriclode.llm.keepers import by_id, choose_keepers
 from metriclode.llm.shingle_vectors import ROUNDING, NearCopyRules, candidate_vectors
 from metriclode.operators.graph import component_labels, relabel
 from metriclode.operators.sieve import mark_possible_matches
-from metriclode.sources.workspace import materialize, release
+from metriclode.sources.workspace import configured, materialize, release
 
 _LINKS = Layout(node=BINARY, other=BINARY)
 _ROW_OVERHEAD_BYTES = 32
@@ -56,7 +56,9 @@ def find_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) ->
     rows = materialize(texts.select("doc_id", "node", size.alias("bytes")))
     count, total = rows.drop("doc_id").distinct().agg(F.count("*"), F.sum("bytes")).first()
 
-    vectors = materialize(candidate_vectors(texts.select("node", "text"), count, total or 0, rules))
+    candidates = candidate_vectors(texts.select("node", "text"), count, total or 0, rules)
+    with configured(docs.sparkSession, SMALL_BATCHES):
+        vectors = materialize(candidates)
     labels = _link_vectors(vectors, rules)
     release(vectors)
     return choose_keepers(_labelled(rows, "label", labels), "label", by_id(), "node").select(

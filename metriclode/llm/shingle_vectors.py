@@ -132,8 +132,8 @@ def _word_lists(
         yield _WORD_LISTS.of_columns(batch["node"], blobs)
 
 
-def _shingles(block: pa.Table, width: int) -> _Shingles:
-    """A text of fewer than ``width`` words is padded to one shingle."""
+def _shingle_hashes(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles in order, and each text's number of them. A short text is padded to one."""
     words, lengths = arrays.from_blobs(block["words"], _WORD_BYTES)
     offsets = arrays.offsets_of(np.maximum(lengths, width))
     padded = np.zeros(offsets[-1] + width, np.uint64)
@@ -141,9 +141,12 @@ def _shingles(block: pa.Table, width: int) -> _Shingles:
     rolled = np.zeros(offsets[-1], np.uint64)
     for place, factor in enumerate(arrays.mix(np.arange(1, width + 1)) | np.uint64(1)):
         rolled += padded[place : place + len(rolled)] * factor
-
     counts = np.diff(offsets) - width + 1
-    hashes = arrays.mix(rolled[arrays.ranges(offsets[:-1], counts)])
+    return arrays.mix(rolled[arrays.ranges(offsets[:-1], counts)]), counts
+
+
+def _shingles(block: pa.Table, width: int) -> _Shingles:
+    hashes, counts = _shingle_hashes(block, width)
     order = arrays.stable_order(hashes)
     hashes, owner = hashes[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
     entries, frequency = arrays.runs(hashes, owner)
