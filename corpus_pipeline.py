@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the
 last return the columns of ``documents``.
+
+In every stage an empty table gives an empty result, and further columns are carried along whatever
+their names. No text is cut, so the longest one must fit into a task's memory several times over.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode.llm import bpe, jobs
+from metriclode.llm.batches import SMALL_BATCHES
 from metriclode.llm.columns import CarriedColumns, text_or_empty
 from metriclode.llm.exact_dedup import drop_exact_copies
 from metriclode.llm.mixing import mix_sources
@@ -17,30 +21,40 @@ from metriclode.llm.near_dedup import drop_near_copies
 from metriclode.llm.quality import filter_by_quality
 from metriclode.operators.skew import fill_cores
 from metriclode.sources.files import save_table
-from metriclode.sources.workspace import restoring, scratch_folder, scratch_scope
-
-_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from metriclode.sources.workspace import configured, materialize, scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents. The others lose their boilerplate lines."""
+    """Drop short, repetitive and depleted documents. The others lose their boilerplate lines.
+
+    Null and empty texts are short. Repeated rows share their verdict.
+    """
     carried = CarriedColumns(docs, "doc_id", "text", "source", "n_chars")
     cleaned = filter_by_quality(carried.rows)
     return carried.restore(cleaned.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all whose texts differ only in white space. Null counts as empty."""
+    """Keep one row of all whose texts differ only in white space.
+
+    Null counts as empty, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of near copies."""
+    """Keep one row, that with the smallest id, of each class of near copies.
+
+    A null id comes last, null and blank texts form one class, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A document has one row for each use."""
+    """Thin out large sources and repeat small ones. A document has one row for each use.
+
+    A null source is a source of its own, and repeated rows are taken or left together.
+    """
     carried = CarriedColumns(docs, "doc_id", "text", "source")
     return carried.restore(mix_sources(carried.rows))
 
@@ -48,11 +62,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids``, ``n_tokens`` and whether it ``round_trips``.
 
-    By now the executors' heaps have grown to their limit, which leaves little room beside them. So
-    the session is set to hand texts to Python in small batches, unless it names a size already.
+    These three replace columns of their names. A null or empty text has no tokens, and repeated
+    rows stay. The result is stored here, so that its batch size does not outlast the stage.
     """
-    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
     vocabulary = bpe.Vocabulary.read(jobs.tokenizer_file(jobs.RANK_FILE))
     carried = CarriedColumns(docs, "text")
     encoded = bpe.encode_texts(carried.rows, vocabulary, decode=True).withColumns(
@@ -61,7 +73,9 @@ def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
             "round_trips": F.col("decoded") == text_or_empty().cast("binary"),
         }
     )
-    return carried.restore(encoded.drop("text"), ("token_ids", "n_tokens", "round_trips"))
+    with configured(spark, SMALL_BATCHES):
+        stored = materialize(encoded.drop("text", "decoded"))
+    return carried.restore(stored, ("token_ids", "n_tokens", "round_trips"))
 
 
 STAGES = [
@@ -82,7 +96,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, earlier = jobs.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         folder = scratch_folder(spark)
-        with scratch_scope(), restoring(spark, _BATCH_SIZE_SETTING):
+        with scratch_scope():
             docs = fill_cores(save_table(stage(spark, docs, sf_dir), folder.path))
         if earlier:
             earlier.remove()
