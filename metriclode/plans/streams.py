@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.settings import DEFAULTS, Settings
-from metriclode.sources.prediction_files import hidden_shards, stream_predictions_jsonl
 from metriclode.sources.tables import read_table, read_view_log, table_location
 from metriclode.sources.workspace import output_folder
 from metriclode.streaming import jobs, predictions, runner, views
@@ -44,8 +43,6 @@ class Feed:
 
 ONCE = Feed()
 
-_HIDDEN_SHARD_POLL_SECONDS = 60
-
 
 def stream_job_ingest(
     spark: SparkSession,
@@ -133,12 +130,5 @@ def stream_prediction_files(
     """Sort the lines of prediction shards as they land in ``data_dir``, and count each outcome."""
     folder = output_folder(spark, output_dir, "prediction-lines")
     landing_dir = feed.landing_dir or data_dir
-    while True:
-        known = hidden_shards(spark, landing_dir)
-        lines = stream_predictions_jsonl(spark, landing_dir, feed.files_per_batch)
-        running = predictions.sort_prediction_lines(lines, folder, feed.every)
-        # A running stream cannot see new hidden shards, so it is resumed when one has landed.
-        while hidden_shards(spark, landing_dir) == known:
-            if running.query.awaitTermination(_HIDDEN_SHARD_POLL_SECONDS):
-                return predictions.count_lines(running.read())
-        running.query.stop()
+    answers = predictions.follow_shards(spark, landing_dir, folder, feed.files_per_batch, feed.every)
+    return predictions.count_lines(answers)

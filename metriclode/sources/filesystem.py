@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -30,45 +28,16 @@ class Location:
         """The names directly inside this folder, in ascending order; none if it is missing."""
         if not self.exists():
             return []
-        inside = self._uris(self._files.listStatus(self._path))
-        return sorted(uri.rpartition("/")[2] for uri in inside)
-
-    def files(self) -> Iterator[str]:
-        """The relative paths of all files below this folder, hidden ones included."""
-        folders = [("", self._path)] if self.exists() else []
-        for prefix, folder in folders:
-            statuses = self._files.listStatus(folder)
-            for place, (uri, facts) in enumerate(zip(self._uris(statuses), self._texts(statuses))):
-                path = prefix + uri.rpartition("/")[2]
-                if "; isDirectory=true" in facts:
-                    folders.append((f"{path}/", statuses[place].getPath()))
-                else:
-                    yield path
-
-    def close_file_system(self) -> None:
-        """Make the next user of this scheme and host open it anew, with current settings."""
-        self._files.close()
-
-    def _uris(self, statuses: Sequence) -> list[str]:
-        return self._texts(getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
-
-    def _texts(self, array: Sequence) -> list[str]:
-        """A Java array crosses over as one text, instead of in several calls per element."""
-        joined = self._jvm.scala.Predef.genericWrapArray(array).mkString("\0")
-        return joined.split("\0") if joined else []
-
-    def absolute_path(self) -> str:
-        """The path from the file system's root, without scheme and host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = file_util.stat2Paths(self._files.listStatus(self._path))
+        # A Java array crosses over as one text, instead of in several calls per element.
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(uri.rpartition("/")[2] for uri in joined.split("\0") if uri)
 
     def uri(self) -> str:
         """The path with its scheme and host."""
         return self._files.makeQualified(self._path).toString()
 
-    def encoded_uri(self) -> str:
-        """:meth:`uri` with its special characters percent-encoded."""
-        return self._files.makeQualified(self._path).toUri().toString()
-
     def write(self, content: bytes = b"") -> None:
         """Create a small file, by default an empty marker."""
         stream = self._files.create(self._path)

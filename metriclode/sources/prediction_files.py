@@ -1,99 +1,78 @@
-"""The output folder of a batch inference service: JSON Lines shards among other files."""
+"""The output folder of a batch inference service: JSON Lines shards among other files.
+
+A shard is a ``.jsonl`` file whose path below the folder contains ``predictions``, even if a name on
+the way starts with a dot or an underscore. Spark's own file sources pass over such names, so shards
+are listed by tasks and read through :mod:`metriclode.sources.listed_lines`.
+"""
 
 from __future__ import annotations
 
-import hashlib
-import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from metriclode.functions.columns import with_computed
 from metriclode.functions.json_nodes import STRICT, sole_object
-from metriclode.sources.filesystem import Location, join_path
-
-_SHARD_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl", "lineSep": "\n"}
-_SHARD_MARK, _SHARD_END = "predictions", ".jsonl"
-
-# The paths that Spark's file sources pass over, by the name of a folder or of the file itself.
-_HIDDEN = re.compile(
-    r"(?:^|/)(?:\.|_(?!metadata|common_metadata)[^=/]*/|_[^=/]*\Z)|\._COPYING_/", re.DOTALL
-)
+from metriclode.operators.skew import number_rows
+from metriclode.sources.filesystem import join_path
+from metriclode.sources.listed_lines import Journal, read_lines, write_manifest
+from metriclode.sources.listing import list_files
+from metriclode.sources.workspace import materialize, scratch_folder, scratch_scope
 
 # The response stays JSON text, because a typed one would be lost over any mistyped part of it.
 _LINE = "request_key string, error string, response string"
 _TEXT_PATH = "$.candidates[0].content.parts[0].text"
 
 
+def list_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` and ``file_bytes`` of every prediction shard below ``folder``."""
+    path = F.col("file_path")
+    return list_files(spark, folder).where(path.contains("predictions") & path.endswith(".jsonl"))
+
+
 def read_predictions_jsonl(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-blank line of every prediction shard below ``folder``.
+    """One row per non-blank line of every prediction shard that is below ``folder`` now.
 
-    A shard is a ``.jsonl`` file whose path below the folder contains ``predictions``, even if a
-    name on the way starts with a dot or an underscore. A line that is not one JSON object is kept
-    with ``is_broken`` set and its ``raw_line``; it never affects another line.
+    A line that is not one JSON object is kept with ``is_broken`` set and its ``raw_line``; it never
+    affects another line.
     """
-    return _parse_lines(_shard_lines(spark, spark.read, folder))
+    manifest = join_path(scratch_folder(spark).path, "manifest")
+    with scratch_scope():
+        write_manifest(list_shards(spark, folder), manifest)
+    return _parse_lines(read_lines(spark, folder, manifest))
 
 
-def stream_predictions_jsonl(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_predictions_jsonl` as a stream that picks up shards as they land.
+class ShardInbox:
+    """A folder in which finished shards land, and a journal of those that a stream was given.
 
-    Of the :func:`hidden_shards` it knows those that are there now. To take up later ones, resume
-    the query with a new stream.
+    The journal belongs with the stream's checkpoint. Together they read every shard exactly once,
+    in whatever order shards land and wherever a run stops.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _parse_lines(_shard_lines(spark, reader, folder))
-
 
-def hidden_shards(spark: SparkSession, folder: str) -> set[str]:
-    """The relative paths of the shards that Spark's own listing leaves out."""
-    return {
-        path
-        for path in Location(spark, folder).files()
-        if _SHARD_MARK in path and path.endswith(_SHARD_END) and _HIDDEN.search(path)
-    }
+    def __init__(self, spark: SparkSession, folder: str, journal: str) -> None:
+        self._spark, self._folder, self._journal = spark, folder, Journal(spark, journal)
 
+    def stream(self) -> DataFrame:
+        """:func:`read_predictions_jsonl` as a stream of the shards that are admitted."""
+        return _parse_lines(self._journal.stream_lines(self._folder))
 
-def _shard_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    """The ``file_path`` and ``raw_line`` of all lines of the ``.jsonl`` files below a folder.
-
-    Hidden shards are read in place, under plain names that Hadoop's view file system gives them.
-    """
-    root, reader = Location(spark, folder), reader.options(**_SHARD_OPTIONS)
-    uri, line = F.col("_metadata.file_path"), F.col("value").alias("raw_line")
-    # The file's URI is percent-encoded, but a plus sign in it is a plus sign.
-    encoded = F.regexp_replace(uri, r"\A[\w+.-]+:(?://[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    relative = F.substr(absolute, F.lit(len(root.absolute_path().rstrip("/")) + 2))
-    visible = reader.text(str(folder)).select(relative.alias("file_path"), line)
-
-    if not (hidden := hidden_shards(spark, folder)) and not visible.isStreaming:
-        return visible
-    # A stream must always have both sources, and a mount table must not be empty.
-    links = {"folder": root.encoded_uri()} | {
-        path.encode().hex() + _SHARD_END: Location(spark, join_path(folder, path)).encoded_uri()
-        for path in sorted(hidden)
-    }
-    table = f"shards-{hashlib.sha256(root.uri().encode()).hexdigest()[:16]}"
-    for name, target in links.items():
-        spark.conf.set(f"fs.viewfs.mounttable.{table}.link./{name}", target)
-    # A view that was opened earlier would not know the newer links.
-    Location(spark, f"viewfs://{table}/").close_file_system()
-    reader.option("fs.viewfs.impl.disable.cache", True)
-    original = F.unhex(F.regexp_extract(uri, r"(\w+)\.\w+\z", 1)).cast("string")
-    return visible.union(reader.text(f"viewfs://{table}/*{_SHARD_END}").select(original, line))
+    def admit_waves(self, files_per_wave: int | None = None) -> Iterator[int]:
+        """List the folder once, admit its new shards wave by wave, and yield each wave's size."""
+        with scratch_scope():
+            new = materialize(self._journal.new_among(list_shards(self._spark, self._folder)))
+            count = new.count()
+            size = files_per_wave or max(count, 1)
+            if is_split := count > size:
+                new = materialize(number_rows(new, [], ["file_path"], "number"))
+            for before in range(0, count, size):
+                in_wave = F.col("number").between(before + 1, before + size)
+                self._journal.append(new.where(in_wave) if is_split else new)
+                yield min(size, count - before)
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    is_shard = F.col("file_path").contains(_SHARD_MARK)
-    shard_lines = lines.where(is_shard & F.col("raw_line").rlike(r"(?U)\S"))
+    shard_lines = lines.where(F.col("raw_line").rlike(r"(?U)\S"))
     record = F.from_json(sole_object(F.col("raw_line"), STRICT), _LINE, STRICT)
     text = F.coalesce(F.get_json_object("record.response", _TEXT_PATH), F.lit(""))
     intact = F.col("record").isNotNull()

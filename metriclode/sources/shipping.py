@@ -5,15 +5,17 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 from metriclode.sources.filesystem import Location, join_path
 from metriclode.sources.workspace import scratch_folder
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_registered: WeakKeyDictionary[SparkSession, set[type[DataSource]]] = WeakKeyDictionary()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -30,3 +32,11 @@ def ship_library(spark: SparkSession) -> None:
     copy.write(content.getvalue())
     context.addPyFile(copy.uri())
     _supplied.add(context)
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make one of this library's Python data sources known to a session, unless it is already."""
+    if source not in _registered.setdefault(spark, set()):
+        ship_library(spark)
+        spark.dataSource.register(source)
+        _registered[spark].add(source)

@@ -2,13 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclode.operators.answers import triage_responses, with_verdict
 from metriclode.sources.filesystem import join_path
+from metriclode.sources.prediction_files import ShardInbox
 from metriclode.streaming.runner import RunningJob, start
 
+# Looking for the journal's next manifest is one request to the store, unlike listing the shards.
+_JOURNAL_POLL = "250 milliseconds"
+
+
+def follow_shards(
+    spark: SparkSession,
+    landing_dir: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Run or resume :func:`sort_prediction_lines` on a service's output, and return its answers.
+
+    Args:
+        every: How long to wait, such as ``"5 minutes"``, before looking for new shards again, until
+            the query is stopped. Without it, the shards that have landed so far are handled.
+    """
+    pause = every and _seconds(spark, every)
+    inbox = ShardInbox(spark, landing_dir, join_path(folder, "journal"))
+    running = sort_prediction_lines(inbox.stream(), folder, _JOURNAL_POLL)
+    try:
+        while True:
+            running.query.processAllAvailable()
+            for _ in inbox.admit_waves(files_per_batch):
+                running.query.processAllAvailable()
+            if not pause or running.query.awaitTermination(pause):
+                return running.read()
+    finally:
+        running.query.stop()
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    """The length of an interval as Spark reads it; at least a millisecond."""
+    end = F.timestamp_millis(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(spark.range(1).select(F.unix_millis(end)).first()[0], 1) / 1_000
+
 
 def sort_prediction_lines(lines: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Append usable answers to ``answers/verdict=usable`` and the rest to ``verdict=rejected``.
@@ -17,8 +54,8 @@ def sort_prediction_lines(lines: DataFrame, folder: str, every: str | None = Non
     finished batches, so read the table at ``answers`` and filter on ``verdict``.
 
     Args:
-        lines: :func:`metriclode.sources.prediction_files.stream_predictions_jsonl` of a folder in
-            which the second level of subfolders is named after the stages.
+        lines: The :meth:`ShardInbox.stream` of a folder in which the second level of subfolders is
+            named after the stages.
     """
     staged = lines.withColumn("stage", F.get(F.split("file_path", "/"), 1))
     status = F.when(F.col("is_broken"), "broken_line").otherwise(F.col("status"))

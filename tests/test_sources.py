@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metriclode.plans import batches, streams
 from metriclode.sources import files, templates, workspace
 from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_range
-from metriclode.sources.prediction_files import read_predictions_jsonl, stream_predictions_jsonl
+from metriclode.sources.prediction_files import read_predictions_jsonl
 from metriclode.streaming import predictions
 from tests.support import assert_same_rows, read_csv_folder
 
@@ -107,8 +107,7 @@ def test_each_shard_is_sorted_once_as_it_lands(spark, tmp_path):
     gave_up = answer_line("k", '{"dashboard_summary": {"dashboard_id": "GENERATION_ERROR"}}')
     for stage in ("identification", "consolidation", "consolidation"):
         land(tmp_path / "in", f"out/{stage}/predictions.jsonl", [*LINES, gave_up])
-        stream = stream_predictions_jsonl(spark, str(tmp_path / "in"))
-        answers = predictions.sort_prediction_lines(stream, str(tmp_path / "job")).drain()
+        answers = predictions.follow_shards(spark, str(tmp_path / "in"), str(tmp_path / "job"))
     counts = {
         (r.stage[0], r.status): r.line_count for r in predictions.count_lines(answers).collect()
     }
