@@ -75,6 +75,16 @@ class BatchTokenizer:
             ids, ends = arrays.bytes_of(pa.array(encoded, pa.binary()))
         return ids.view(np.uint32), np.diff(ends) // 4
 
+    def token_bytes(self) -> pa.Array:
+        """The bytes that every id of a byte-level vocabulary stands for."""
+        entries = {token: entry for entry, token in self._tokenizer.get_vocab().items()}
+        byte_of = {character: bytes([byte]) for byte, character in enumerate(_ALPHABET)}
+        spellings = (
+            b"".join(byte_of.get(character) or character.encode() for character in entry)
+            for entry in (entries.get(token, "") for token in range(max(entries) + 1))
+        )
+        return pa.array(spellings, pa.binary())
+
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
