@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from metriclode.llm import bpe
 from metriclode.llm.columns import text_or_empty, without_blanks
 from metriclode.llm.exact_dedup import mark_exact_copies
+from metriclode.llm.filter_audit import audit_filters
 from metriclode.llm.html_extraction import extract_main_text
 from metriclode.llm.katz import fit_katz, score_corpus
 from metriclode.llm.language_id import fit_identifier, identify_languages
@@ -22,7 +23,10 @@ from metriclode.llm.mixing import mix_sources
 from metriclode.llm.near_dedup import find_near_copies
 from metriclode.llm.quality import assess_quality
 from metriclode.llm.secret_scan import CREDENTIAL, KINDS, scan_secrets
+from metriclode.llm.token_alignment import align_tokenizers
 from metriclode.llm.token_shards import read_token_shards, write_token_shards
+from metriclode.llm.tokenizer_pair import TokenizerPair
+from metriclode.llm.web_archive import archive_pages, read_pages
 from metriclode.llm.word_ids import encode_corpus
 from metriclode.operators.skew import fill_cores
 from metriclode.sources.tables import table_location
@@ -30,6 +34,7 @@ from metriclode.sources.workspace import output_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(spark.read.parquet(table_location(data_dir, "documents")))
 
 
+def read_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl: ``page_id``, ``url`` and ``html``."""
+    return fill_cores(spark.read.parquet(table_location(data_dir, "pages")))
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A file in the given folder, or in the one that the variable ``TOKENIZER_DIR`` names."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -44,7 +54,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, by the wrapper that is inferred for its host."""
-    return extract_main_text(fill_cores(spark.read.parquet(table_location(data_dir, "pages"))))
+    return extract_main_text(read_web_pages(spark, data_dir))
 
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +162,45 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.drop("lang"), model, keep_text=False).drop("probabilities")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, each distinct payload once, and read back what every record holds."""
+    folder = output_folder(spark, output_dir, "web_archive")
+    archive_pages(read_web_pages(spark, data_dir), folder)
+    return read_pages(spark, folder, with_html=False).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in each of their orders, by the ``labels`` too."""
+    labels = spark.read.parquet(table_location(data_dir, "labels"))
+    return audit_filters(read_documents(spark, data_dir), labels)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's tokens, groups and links in two vocabularies, and how usual its links are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_FILE))
+    aligned = align_tokenizers(read_documents(spark, data_dir), TokenizerPair.read(*files))
+    lists = {
+        "n_a": "a_ids",
+        "n_b": "b_ids",
+        "n_groups": "group_ends",
+        "n_links": "link_counts",
+        "n_best": F.array_remove("link_is_best", False),
+    }
+    return aligned.documents().select(
+        F.col("doc_id").cast("long"),
+        *(F.size(values).cast("long").alias(name) for name, values in lists.items()),
+        F.aggregate("link_counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("count_sum"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -62,12 +62,21 @@ def test_a_run_encodes_its_documents_and_leaves_the_session_as_it_was(spark, tmp
     [
         corpus_pipeline.run,
         jobs.main_texts,
+        jobs.temperature_mixture,
+        jobs.bpe_round_trip,
+        jobs.near_duplicates,
         jobs.katz_scores,
+        jobs.quality_verdicts,
+        jobs.exact_duplicates,
         jobs.token_shard_index,
         jobs.secret_findings,
         jobs.language_predictions,
+        jobs.warc_round_trip,
+        jobs.filter_interactions,
+        jobs.tokenizer_alignment,
     ],
 )
 def test_empty_tables_give_empty_results(spark, tiny, tmp_path, job):
-    pq.write_table(tiny.arrow("pages").slice(0, 0), tmp_path / "pages.parquet")
+    for name in ("pages", "labels"):
+        pq.write_table(tiny.arrow(name).slice(0, 0), tmp_path / f"{name}.parquet")
     assert rows_of(job(spark, dataset(tmp_path, []).dir)) == []
