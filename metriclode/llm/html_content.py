@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import takewhile
 
-from metriclode.llm.html_tokens import FURNITURE, HEADER
-from metriclode.llm.html_wrappers import FLOW_TAGS, TEXT, Term, match
+from metriclode.llm.html_tokens import DOUBTFUL, FLOW_TAGS, FURNITURE, HEADER, HEADINGS
+from metriclode.llm.html_wrappers import TEXT, Term, match
 
 _MAX_LINK_SHARE = 0.8
 # A slot is template text if the article around it shows this many times as many different texts.
 _TEMPLATE_RATIO = 3
+# One text among others is template text if it is in every one of at least so many articles.
+_ARTICLES_FOR_A_CONSTANT = 6
 _MARKED_UP_BONUS = 4
 _ARTICLE_TAGS = ("article", "main")
 _NEVER_A_FRAME = ("nav", "aside", "header", "footer")
-
-Path = tuple[Term, ...]
+# Their cells repeat by nature, so they are template text only as a whole.
+_LISTINGS = ("ul", "ol", "dl", "table")
 
 
 def main_text(page: Term, wrapper: Term) -> str:
@@ -33,99 +37,179 @@ def _varying_chars(term: Term) -> float:
     return (term.chars - term.link_chars) * min(term.variety / term.page_variety, 1) ** 2
 
 
+@lru_cache(maxsize=1 << 12)
+def _usual_prose(slot: Term, count: int) -> tuple[float, int, bool]:
+    """A slot's varying running text per occurrence, its variety, and whether it has a headline.
+
+    A slot can have a term for each of thousands of pages, so the answer is kept for its ``count``.
+    """
+    prose = [(round(_varying_chars(term)), term.variety) for term in _prose(slot.children)]
+    # A rotating notice makes copies of one article differ, but not their running text.
+    variety = min(slot.variety, max(prose, default=(0, slot.variety))[1])
+    has_headline = any(term.tag == "h1" for term in slot.children)
+    return sum(chars for chars, _ in prose) / max(count, 1), variety, has_headline
+
+
 class _Reading:
     """A page, each of whose terms is judged by what its slot held on all pages of the host."""
 
     def __init__(self, page: Term, wrapper: Term) -> None:
         self._page, self._slots = page, match(wrapper, page)
+        self._parents = {child: node for node in page.walk() for child in node.children}
+        # The nodes around any headline or main element, and those around the article's headline.
+        self._frames: set[Term] = set()
+        self._headed: set[Term] = set()
+        for node, parent in reversed(self._parents.items()):
+            if node in self._frames or node.tag in ("h1", "main"):
+                self._frames |= {node, parent}
+                if node.tag == "h1":
+                    self._note_headline(node)
 
     def text(self) -> str:
-        path = max(self._containers((self._page,)), key=self._weight)
-        body = self._slot(path[-1])
-        # A rotating notice makes copies of one article differ, but not their running text.
-        bulk = max(_prose(body.children), key=_varying_chars, default=body)
-        variety = min(body.variety, bulk.variety)
-        parts = self._region(path)
-        return " ".join(text for part in parts for text in self._texts(part, body, variety))
+        body = max(self._containers(), key=lambda found: found[0])[1]
+        region, slot = self._region(body), self._slot(body)
+        variety = _usual_prose(slot, slot.count)[1]
+        titles = [self._slot(node).variety for node in region if node.tag == "h1"]
+        has_constants = min(variety, max(titles, default=variety)) >= _ARTICLES_FOR_A_CONSTANT
+        return " ".join(self._texts(region, slot.count, variety, has_constants))
 
     def _slot(self, node: Term) -> Term:
         return self._slots.get(node, node)
 
+    def _note_headline(self, node: Term | None) -> None:
+        """A constant ``h1`` is the site's name. In a header it is taken for that until it varies."""
+        slot = self._slot(node)
+        if slot.variety > 1 or slot.page_variety == 1:
+            barriers = FURNITURE if slot.variety > 1 else (FURNITURE, HEADER)
+            while node and node not in self._headed and not node.label.endswith(barriers):
+                self._headed.add(node)
+                node = self._parents.get(node)
+
     def _is_furniture(self, node: Term) -> bool:
-        """A hint is overruled on a frame, such as a form or a "has-sidebar", around the article."""
-        if not node.label.endswith((HEADER, FURNITURE)):
+        """A doubtful name yields to varying prose, and any hint to a frame around the article."""
+        if not node.label.endswith((HEADER, FURNITURE, DOUBTFUL)):
             return False
         slot, whole = self._slot(node), self._slot(self._page)
+        if node.label.endswith(DOUBTFUL):
+            is_single = slot.count <= self._slot(self._parents[node]).count or node.tag in FLOW_TAGS
+            if is_single and 2 * _varying_chars(slot) > slot.chars:
+                return False
         is_bulk = 2 * slot.chars * whole.count > whole.chars * slot.count
-        if node.tag in _NEVER_A_FRAME or not is_bulk:
-            return True
-        return not any(inner.tag in ("h1", "main") for inner in node.walk())
-
-    def _containers(self, path: Path) -> Iterator[Path]:
-        yield path
-        for child in path[-1].children:
-            if child.label != TEXT and child.tag not in FLOW_TAGS and not self._is_furniture(child):
-                yield from self._containers((*path, child))
-
-    def _weight(self, path: Path) -> float:
-        """How much varying, unlinked running text a container usually holds directly."""
-        slot = self._slot(path[-1])
+        return node.tag in _NEVER_A_FRAME or not is_bulk or node not in self._frames
+
+    def _containers(self) -> Iterator[tuple[tuple[float, int], Term]]:
+        """The elements that may hold the article, in page order, each after its weight."""
+        waiting = [(self._page, False, False)]
+        while waiting:
+            node, is_marked_up, is_doubted = waiting.pop()
+            is_marked_up |= node.tag in _ARTICLE_TAGS
+            is_doubted |= node.label.endswith(DOUBTFUL) and node not in self._frames
+            prose, has_headline = self._running_text(node)
+            bonus = _MARKED_UP_BONUS ** (is_marked_up + has_headline - is_doubted)
+            yield ((prose + 1) * bonus, self._own_chars(node)), node
+            waiting += [
+                (child, is_marked_up, is_doubted)
+                for child in reversed(node.children)
+                if child.children and child.tag not in FLOW_TAGS and not self._is_furniture(child)
+            ]
+
+    def _running_text(self, node: Term) -> tuple[float, bool]:
+        """How much varying, unlinked text a container usually holds directly, and if a headline."""
+        slot = self._slot(node)
+        prose, _, has_headline = _usual_prose(slot, slot.count)
         # What the wrapper has never seen counts as it would on a page without a wrapper.
-        known = [] if slot is path[-1] else slot.children
-        unseen = [node for node in path[-1].children if not known or node not in self._slots]
-        prose = sum(map(_varying_chars, _prose(known))) / max(slot.count, 1)
+        unseen = [] if slot is node else [c for c in node.children if c not in self._slots]
         prose += sum(map(_varying_chars, _prose(unseen)))
-        is_marked_up = any(node.tag in _ARTICLE_TAGS for node in path)
-        has_headline = any(term.tag == "h1" for term in known + unseen)
-        return (prose + 1) * _MARKED_UP_BONUS ** (is_marked_up + has_headline)
-
-    def _region(self, path: Path) -> list[Term]:
-        """The body with all that belongs to it: its article element, or else its headline."""
-        if articles := [node for node in path if node.tag == "article"]:
-            return articles[-1].children
-        body = path[-1]
-        if len(path) == 1:
-            return body.children
-        siblings = path[-2].children
-        alike = [i for i, node in enumerate(siblings) if self._is_section_like(node, body)]
-        region = siblings[alike[0] : alike[-1] + 1]
-        if any(self._headlines(part) for part in region):
-            return region
-        for parent, inner in reversed([*zip(path, [*path[1:-1], region[0]])]):
-            earlier = parent.children[: parent.children.index(inner)]
-            for i in reversed(range(len(earlier))):
-                if self._headlines(earlier[i]):
-                    return earlier[i:] + region
+        return prose, has_headline or any(child.tag == "h1" for child in unseen)
+
+    def _own_chars(self, node: Term) -> int:
+        texts = (text for part in _prose(node.children) for text in part.walk() if text.text)
+        return sum(text.chars - text.link_chars for text in texts if not self._is_constant(text))
+
+    def _is_constant(self, text: Term) -> bool:
+        slot = self._slot(text)
+        is_always_there = slot.constants and text.digests <= slot.constants
+        return bool(is_always_there) and slot.page_variety >= _ARTICLES_FOR_A_CONSTANT
+
+    def _region(self, body: Term) -> list[Term]:
+        """The body with all that belongs to it: its article element, or its parts and headline."""
+        outwards = [body]
+        while outwards[-1].tag != "article" and outwards[-1] in self._parents:
+            outwards.append(self._parents[outwards[-1]])
+        if outwards[-1].tag == "article" or len(outwards) == 1:
+            region = outwards[-1].children
+            edge = outwards[-1]
+        else:
+            region = self._parts(body, outwards[1].children)
+            edge = region[0]
+        while self._headed.isdisjoint(region) and (parent := self._parents.get(edge)):
+            earlier = parent.children[: parent.children.index(edge)]
+            if headed := [i for i, node in enumerate(earlier) if node in self._headed]:
+                if outwards[-1].tag != "article":
+                    return earlier[headed[-1] :] + region
+                inside = earlier[headed[-1]].walk()
+                return [n for n in inside if n.tag == "h1" and n in self._headed] + region
+            edge = parent
         return region
 
-    def _is_section_like(self, node: Term, body: Term) -> bool:
-        is_same_kind = node.label == body.label and node.tag == "section"
-        return self._slot(node) is self._slot(body) or is_same_kind
-
-    def _headlines(self, node: Term) -> list[Term]:
-        """The ``h1`` inside a node that are known not to be the site's name, or may not be."""
-        if node.label.endswith(FURNITURE):
-            return []
-        if node.tag != "h1":
-            found = [headline for child in node.children for headline in self._headlines(child)]
-            is_header = node.label.endswith(HEADER)
-            return [h for h in found if not is_header or self._slot(h).variety > 1]
-        slot = self._slot(node)
-        return [node] if slot.variety > 1 or slot.page_variety == 1 else []
-
-    def _texts(self, node: Term, body: Term, variety: int) -> Iterator[str]:
-        slot = self._slot(node)
-        if node.tag == "h1":
-            yield from (inner.text for inner in node.walk() if inner.text)
-        elif node.label.endswith(HEADER):
-            headlines = (inner for inner in node.walk() if inner.tag == "h1")
-            yield from (text for h in headlines for text in self._texts(h, body, variety))
-        elif node.label == TEXT:
-            is_usual = 2 * slot.count >= body.count
-            is_template = is_usual and _TEMPLATE_RATIO * slot.variety <= variety
-            if not is_template and slot.link_chars <= _MAX_LINK_SHARE * slot.chars:
-                yield node.text
-        elif node.tag != "article" and not self._is_furniture(node):
-            # An article inside the article is a reader's comment on it.
-            for child in node.children:
-                yield from self._texts(child, body, variety)
+    def _parts(self, body: Term, siblings: list[Term]) -> list[Term]:
+        """The siblings of the body's kind, and the named ones beside them that go on with it."""
+        slot = self._slot(body)
+
+        def is_alike(node: Term) -> bool:
+            return self._slot(node) is slot or node.tag == body.tag == "section"
+
+        def goes_on(node: Term) -> bool:
+            own = self._slot(node)
+            if node.label == node.tag or self._is_furniture(node) or own.count != slot.count:
+                return False
+            is_prose = 2 * _usual_prose(own, own.count)[0] * own.count > own.chars
+            has_paragraphs = any(child.tag == "p" for child in node.children)
+            return is_prose and has_paragraphs and not node.label.endswith(DOUBTFUL)
+
+        def reach(nodes: list[Term]) -> int:
+            """Furniture between two parts does not end the article."""
+            near = takewhile(lambda node: goes_on(node) or self._is_furniture(node), nodes)
+            return max((i + 1 for i, node in enumerate(near) if goes_on(node)), default=0)
+
+        alike = [i for i, node in enumerate(siblings) if is_alike(node)]
+        start, stop = alike[0], alike[-1] + 1
+        if _usual_prose(slot, slot.count)[1] >= _TEMPLATE_RATIO:
+            start, stop = start - reach(siblings[:start][::-1]), stop + reach(siblings[stop:])
+        return siblings[start:stop]
+
+    def _texts(
+        self, region: list[Term], articles: int, variety: int, has_constants: bool
+    ) -> Iterator[str]:
+        """A recurring or linked subheading is held back, and stays only if text follows under it."""
+
+        def is_template(text: Term, in_listing: bool) -> bool:
+            slot = self._slot(text)
+            if slot.link_chars > _MAX_LINK_SHARE * slot.chars:
+                return True
+            recurs = 2 * slot.count >= articles and _TEMPLATE_RATIO * slot.variety <= variety
+            return not in_listing and (recurs or (has_constants and self._is_constant(text)))
+
+        held: list[tuple[int, Term]] = []
+        waiting = [(node, 0, False, False) for node in reversed(region)]
+        while waiting:
+            node, depth, in_listing, in_header = waiting.pop()
+            tag = node.tag
+            while held and (held[-1][0] > depth or (tag in HEADINGS and held[-1][1].tag >= tag)):
+                held.pop()
+            if tag in HEADINGS or (node.text and not in_header):
+                texts = [inner for inner in node.walk() if inner.text]
+                if tag == "h1" or not all(is_template(text, in_listing) for text in texts):
+                    yield from (part.text for _, above in held for part in above.walk() if part.text)
+                    yield from (text.text for text in texts)
+                    held.clear()
+                elif tag in HEADINGS:
+                    held.append((depth, node))
+            elif node.label.endswith(HEADER):
+                # Only the headings of a header count, and they head what follows the header.
+                waiting += [(child, depth, in_listing, True) for child in reversed(node.children)]
+            elif tag != "article" and not self._is_furniture(node):
+                # An article inside the article is a reader's comment on it.
+                in_listing |= tag in _LISTINGS and self._slot(node).variety > 1
+                inner = (depth + (not in_header), in_listing, in_header)
+                waiting += [(child, *inner) for child in reversed(node.children)]

@@ -2,13 +2,13 @@
 
 Every task folds its own pages into one partial wrapper per host, and those are merged in two
 steps. So inference shuffles no page, and a host with a third of all pages costs one row per task.
-The pages then meet their host's wrapper in a join that salts hot hosts.
+A task then receives each wrapper once, ahead of the pages that it has of that host.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metriclode.functions.columns import null_safe_join
 from metriclode.llm import html_wrappers
 from metriclode.llm.batches import BINARY, LONG, Layout, bounded_batches, each_row, map_batches
 from metriclode.llm.columns import CarriedColumns
 from metriclode.llm.html_content import main_text
 from metriclode.llm.html_tokens import parse_page
 from metriclode.llm.html_wrappers import Term
-from metriclode.operators.skew import skew_safe_join
+from metriclode.operators.skew import hot_keys
+from metriclode.sources.sizes import is_small
 from metriclode.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -57,18 +59,39 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Null, empty and textless pages give the empty text, and broken markup is read as far as it goes.
     A page whose address is null or names no host with a wrapper is judged on its own. Every row
-    gives one row, whatever its id. Other columns are ignored, and an empty table gives an empty
-    result.
+    gives one row, whatever its id. Of equally likely containers, the one with the most text of its
+    own holds the article, then the first. A page is read whole at any length and depth, and needs
+    some tens of times its size in memory. Other columns are ignored, an empty table gives an empty
+    result, and the partitioning of the pages changes nothing.
 
     Args:
         wrappers: The result of :func:`infer_wrappers`; by default that of these pages.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    paired = skew_safe_join(_with_host(pages), wrappers, "host", "left", ["page_id", "url"])
-    texts = map_batches(paired.drop("host"), _extract, _TEXTS)
+    rows = _with_host(pages)
+    if is_small(wrappers):
+        stored = wrappers.select("host", "wrapper").toArrow().to_pydict()
+        shared = pages.sparkSession.sparkContext.broadcast(dict(zip(*stored.values())))
+        texts = map_batches(rows, lambda batches: _extract(batches, shared.value), _TEXTS)
+    else:
+        texts = map_batches(_behind_their_wrappers(rows, wrappers), _extract_in_order, _TEXTS)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _behind_their_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Pages and wrappers in one table by host. A hot host is salted, and its wrapper repeated."""
+    hot = F.broadcast(materialize(hot_keys(rows, ["host"])))
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = null_safe_join(rows, hot, ["host"], "left").withColumn(
+        "salt", F.pmod(F.xxhash64(F.spark_partition_id(), "page_id", "url"), salts)
+    )
+    repeated = null_safe_join(wrappers, hot, ["host"], "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    together = spread.unionByName(repeated, allowMissingColumns=True).repartition("host", "salt")
+    return together.sortWithinPartitions("host", F.isnull("wrapper"))
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = CarriedColumns(pages, "page_id", "url", "html").rows
@@ -100,13 +123,29 @@ def _merge(batches: Iterator[pa.RecordBatch], is_last: bool = False) -> Iterator
         yield _WRAPPERS.of_rows([(host, html_wrappers.dumps(wrapper))])
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(
+    batches: Iterator[pa.RecordBatch], stored: Mapping[str, bytes]
+) -> Iterator[pa.RecordBatch]:
     load = lru_cache(maxsize=128)(html_wrappers.loads)
-    for batch in batches:
-        # A wrapper can be far larger than a page, so rows are copied out one at a time.
-        pages = (parse_page(markup.as_py()) for markup in batch["html"])
-        texts = [
-            main_text(page, load(wrapper.as_py()) if wrapper.is_valid else page)
-            for page, wrapper in zip(pages, batch["wrapper"])
-        ]
-        yield _TEXTS.of_columns(batch["page_id"], batch["url"], texts)
+    for batch in bounded_batches(batches, "html", _BATCH_BYTES):
+        yield _TEXTS.of_rows(
+            _read(row, load(stored[row["host"]]) if row["host"] in stored else None)
+            for row in batch.to_pylist()
+        )
+
+
+def _extract_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    latest: dict[str, Term] = {}
+    for batch in bounded_batches(batches, "html", _BATCH_BYTES):
+        texts = []
+        for row in batch.to_pylist():
+            if row["wrapper"] is None:
+                texts.append(_read(row, latest.get(row["host"])))
+            elif row["host"] not in latest:
+                latest = {row["host"]: html_wrappers.loads(row["wrapper"])}
+        yield _TEXTS.of_rows(texts)
+
+
+def _read(row: dict, wrapper: Term | None) -> tuple:
+    page = parse_page(row["html"])
+    return row["page_id"], row["url"], main_text(page, wrapper or page)

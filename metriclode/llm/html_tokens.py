@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -10,8 +11,13 @@ from functools import lru_cache
 
 from metriclode.llm.html_wrappers import TEXT, Term
 
-# The hints in a label: the markup says that an element is a header, or other page furniture.
-HEADER, FURNITURE = "~", "!"
+# The hints in a label: the markup says that an element is a header, or other page furniture, or it
+# has a name such as "related-work" that only mentions furniture.
+HEADER, FURNITURE, DOUBTFUL = "~", "!", "?"
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The tags of running text. They are told apart by their label alone; all others also by content.
+FLOW_TAGS = HEADINGS | {*"p ul ol li dl dt dd blockquote pre figure figcaption caption hr".split()}
 
 # Tags that do not interrupt running text.
 _INLINE = frozenset(
@@ -51,9 +57,20 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _HEADER_WORDS = frozenset(("header", "masthead"))
+# Words for the parts and places of a layout, which leave "ad-slot" or "nav-top" furniture.
+_PART_WORDS = frozenset(
+    """
+    area articles bar block body bottom box btn button buttons card col column container content
+    count form holder icon icons inline inner item items label left link links list main message
+    mid middle module outer overlay panel post posts primary right row secondary section signup slot
+    stories text thread title tools top unit wrap wrapper zone
+    """.split()
+)
+# First words of names that state a topic or a property, such as "category-social".
+_PROPERTY_WORDS = frozenset("cat category has is no tag topic with without".split())
 
-# Deeper tags still separate texts and hide furniture, but form no terms of their own.
-_MAX_DEPTH = 100
+# A longer tag or name stands in a label by its digest.
+_SPELLED_OUT = 40
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"""
@@ -92,6 +109,7 @@ class _Builder:
         self._open: list[tuple[str, Term | None]] = [("", Term("page", count=1))]
         self._elements = [self._open[0][1]]
         self._open_tags: Counter[str] = Counter()
+        self._beginnings: dict[Term, int] = {}
         self._texts: list[str] = []
         self._in_link, self._link_chars = False, 0
 
@@ -107,14 +125,14 @@ class _Builder:
             self._in_link = "href" in attributes.lower()
         if tag == "br":
             self._texts.append(" ")
-        elif tag not in _INLINE or label.endswith(FURNITURE):
+        elif tag not in _INLINE or (label.endswith(FURNITURE) and not self._is_in_code()):
             self._end_text()
             while _is_ended_by(self._open[-1][0], tag):
                 self._pop()
             self._push(tag, Term(label, count=1))
             if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
                 self._pop()
-        elif self._open_tags[tag]:
+        elif self._open_tags[tag] or tag == "code":
             # Its end must not be taken for that of inline furniture around it.
             self._push(tag, None)
 
@@ -131,7 +149,11 @@ class _Builder:
         while len(self._open) > 1:
             self._pop()
         self._end_text()
-        return _summed_up(self._elements[0])
+        return self._summed_up(self._elements[0])
+
+    def _is_in_code(self) -> bool:
+        """In a listing, a class such as "comment" names syntax."""
+        return bool(self._open_tags["pre"] or self._open_tags["code"])
 
     def _push(self, tag: str, element: Term | None) -> None:
         self._open.append((tag, element))
@@ -147,10 +169,7 @@ class _Builder:
             self._elements.pop()
             # A link that was left open in a menu must not swallow the article.
             self._in_link &= tag not in ("li", "nav", "td")
-            if len(self._elements) <= _MAX_DEPTH:
-                self._elements[-1].children.append(_summed_up(element))
-            elif not element.label.endswith((HEADER, FURNITURE)):
-                self._elements[-1].children += element.children
+            self._elements[-1].children.append(self._summed_up(element))
         return tag
 
     def _end_text(self) -> None:
@@ -158,8 +177,25 @@ class _Builder:
             term = Term(TEXT, count=1, digests={zlib.crc32(text.encode())}, text=text)
             term.chars, term.link_chars = len(text), min(self._link_chars, len(text))
             self._elements[-1].children.append(term)
+            self._beginnings[term] = int(2 * term.link_chars > term.chars)
         self._texts, self._link_chars = [], 0
 
+    def _summed_up(self, element: Term) -> Term:
+        """Children that share a label get a ``variant``: the labels down to their first text."""
+        digest, by_label = 0, {}
+        for child in element.children:
+            element.chars += child.chars
+            element.link_chars += child.link_chars
+            digest = (31 * digest + min(child.digests)) & 0xFFFFFFFF
+            if (twin := by_label.setdefault(child.label, child)) is child:
+                continue
+            if child.label != TEXT and child.tag not in FLOW_TAGS:
+                child.variant, twin.variant = self._beginnings[child], self._beginnings[twin]
+        element.digests = {digest}
+        inner = self._beginnings[element.children[0]] if element.children else 2
+        self._beginnings[element] = zlib.crc32(element.label.encode(), inner)
+        return element
+
 
 def _is_ended_by(open_tag: str, tag: str) -> bool:
     if open_tag == "p":
@@ -167,31 +203,34 @@ def _is_ended_by(open_tag: str, tag: str) -> bool:
     return tag in _ENDED_BY.get(open_tag, ())
 
 
-def _summed_up(element: Term) -> Term:
-    digest = 0
-    for child in element.children:
-        element.chars += child.chars
-        element.link_chars += child.link_chars
-        digest = (31 * digest + min(child.digests)) & 0xFFFFFFFF
-    element.digests = {digest}
-    return element
-
-
 def _label(tag: str, attributes: str) -> str:
     """The tag, its first class or else its id without digits, and a hint if there is one."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS:
+        # The id of a heading is made of its own words.
+        given.pop("id", None)
     names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
-    # Generated names such as "css-1ad4f" hold no words.
-    plain = re.findall(r"(?<![^-_ ])[A-Za-z]+(?=[0-9]*(?:[-_ ]|$))", " ".join(names))
-    words = {word.lower() for part in plain for word in _NAME_WORD.findall(part)}
-    is_hidden = "hidden" in given or _NOT_DISPLAYED.search(given.get("style", ""))
-    hint = ""
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or is_hidden:
-        hint = FURNITURE
-    elif tag == "header" or words & _HEADER_WORDS:
-        hint = HEADER
+    hints = {*map(_hint, names), HEADER * (tag == "header")}
+    if tag in _FURNITURE_TAGS or "hidden" in given or _NOT_DISPLAYED.search(given.get("style", "")):
+        hints.add(FURNITURE)
+    hint = next((hint for hint in (FURNITURE, HEADER, DOUBTFUL) if hint in hints), "")
     name = re.sub("[^a-z]", "", names[0].lower()) if names else ""
-    return " ".join(filter(None, (tag[:40], name[:40], hint)))
+    return " ".join(filter(None, (_abridged(tag), _abridged(name), hint)))
+
+
+def _hint(name: str) -> str:
+    """A name says what an element is by its last word, not counting words for parts."""
+    # Generated names such as "css-1ad4f" hold no words.
+    plain = re.findall(r"(?<![^-_])[A-Za-z]+(?=[0-9]*(?:[-_]|$))", name)
+    words = [word.lower() for part in plain for word in _NAME_WORD.findall(part)]
+    if _FURNITURE_WORDS.isdisjoint(words):
+        return "" if _HEADER_WORDS.isdisjoint(words) else HEADER
+    head = next(word for word in reversed(words) if word not in _PART_WORDS)
+    return FURNITURE if head in _FURNITURE_WORDS and words[0] not in _PROPERTY_WORDS else DOUBTFUL
+
+
+def _abridged(name: str) -> str:
+    return name if len(name) <= _SPELLED_OUT else hashlib.md5(name.encode()).hexdigest()
 
 
 _known_label = lru_cache(maxsize=1 << 14)(_label)

@@ -8,13 +8,17 @@ wrapper more general:
 - a term that only one side has becomes *optional*;
 - a term that the sample comes back to closes a *repeated group*.
 
-The sample may be another wrapper, so partial wrappers of a host can be merged like pages.
+The sample may be another wrapper, so partial wrappers of a host can be merged like pages. Terms are
+aligned by a key that each page gives them on its own. So what a term has seen does not depend on the
+order of the pages, and a page costs the same however large the wrapper is. Nothing here recurses.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import zlib
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,32 +26,27 @@ from dataclasses import dataclass, field
 from metriclode.llm import distinct
 
 TEXT = "#text"
-# The tags of running text. They are told apart by their label alone; all others also by content.
-FLOW_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption hr".split()
-)
-# The labels that say nothing about what an element is for.
-_ANONYMOUS = frozenset(("div", "section", "table", "tbody", "tr", "td"))
 
-_MAX_VARIANTS = 8
+# Places leave room for this many halvings before a sequence is numbered anew.
+_PLACE_BITS = 256
 
 
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False, repr=False, slots=True)
 class Term:
     """An element with its sequence of ``children``, or a text, and what was seen in its place.
 
     Attributes:
-        repeats: The term is in a repeated group, which goes on if it is ``joined`` to the next.
+        variant: Tells it from siblings with the same label that begin differently.
         count: How often it occurred; ``chars`` and ``link_chars`` add up all text inside it.
         digests: A sketch of its different texts; ``pages`` is one of the pages it occurred on.
-        settled: The counts of those two sketches, once :func:`settle` has replaced them.
+        constants: The digests of the texts that a slot held on every one of its pages.
+        settled: The counts of the two sketches, once :func:`settle` has replaced them.
         text: In a page, the text itself.
     """
 
     label: str
+    variant: int = 0
     optional: bool = False
-    repeats: bool = False
-    joined: bool = False
     count: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -55,7 +54,9 @@ class Term:
     children: list[Term] = field(default_factory=list)
     text: str = ""
     pages: set[int] | None = None
+    constants: set[int] | None = None
     settled: tuple[int, int] | None = None
+    _sequence: _Sequence | None = None
 
     @property
     def tag(self) -> str:
@@ -74,6 +75,16 @@ class Term:
             return self.settled[1]
         return distinct.count(self.pages) if self.pages else 1
 
+    @property
+    def sequence(self) -> _Sequence:
+        """The children, indexed for alignment."""
+        self._sequence = self._sequence or _Sequence(self.children)
+        return self._sequence
+
+    def repeated_groups(self) -> list[tuple[int, int]]:
+        """The index of the first and of the last child of each repeated group."""
+        return self._sequence.group_indices() if self._sequence else []
+
     def walk(self) -> Iterator[Term]:
         """This term and all inside it, in page order."""
         waiting = [self]
@@ -83,171 +94,165 @@ class Term:
 
     def pattern(self) -> str:
         """The regular expression for the content, such as ``(<li>#text</li>)+(<p></p>)?``."""
-        parts, in_group = [], False
-        for term in self.children:
-            part = TEXT if term.label == TEXT else f"<{term.label}>{term.pattern()}</{term.tag}>"
-            part = f"({part})?" if term.optional else part
-            if term.repeats:
-                part = "(" * (not in_group) + part + ")+" * (not term.joined)
-            parts.append(part)
-            in_group = term.joined
-        return "".join(parts)
+        patterns: dict[Term, str] = {}
+        for term in reversed([*self.walk()]):
+            parts = []
+            for child in term.children:
+                inner = patterns.pop(child)
+                part = TEXT if child.label == TEXT else f"<{child.label}>{inner}</{child.tag}>"
+                parts.append(f"({part})?" if child.optional else part)
+            for first, last in term.repeated_groups():
+                parts[first] = "(" + parts[first]
+                parts[last] += ")+"
+            patterns[term] = "".join(parts)
+        return patterns[self]
 
 
 def dumps(wrapper: Term) -> bytes:
-    """A wrapper in its stored form."""
-
-    def plain(term: Term, around: set[int] | None) -> list:
-        facts = [term.optional, term.repeats, term.joined, term.count, term.chars, term.link_chars]
+    """A wrapper in its stored form: a list of its terms, each of which names its parent."""
+    rows, waiting = [], [(wrapper, None, None)]
+    for number, (term, parent, around) in enumerate(waiting):
+        facts = [term.label, term.variant, term.optional, term.count, term.chars, term.link_chars]
         # Most terms occur on the same pages as the term around them.
         pages = None if term.pages in (None, around) else distinct.smallest(term.pages)
-        children = [plain(child, term.pages) for child in term.children]
-        return [term.label, *facts, distinct.smallest(term.digests), children, pages, term.settled]
-
-    return zlib.compress(json.dumps(plain(wrapper, None)).encode())
+        seen = [distinct.smallest(term.digests), pages, sorted(term.constants or ()), term.settled]
+        rows.append([parent, facts, *seen, term.repeated_groups()])
+        waiting += [(child, number, term.pages) for child in term.children]
+    return zlib.compress(json.dumps(rows).encode())
 
 
 def loads(stored: bytes) -> Term:
     """The wrapper that :func:`dumps` was given."""
-
-    def built(plain: list, around: list[int] | None) -> Term:
-        *facts, digests, children, pages, settled = plain
-        pages = pages or around
-        term = Term(*facts, set(digests), [built(child, pages) for child in children])
+    rows, terms = json.loads(zlib.decompress(stored)), []
+    for parent, facts, digests, pages, constants, settled, _ in rows:
+        term = Term(*facts, set(digests), constants=set(constants))
+        if parent is not None:
+            terms[parent].children.append(term)
+            pages = pages or terms[parent].pages
         term.pages, term.settled = pages and set(pages), settled and tuple(settled)
-        return term
-
-    return built(json.loads(zlib.decompress(stored)), None)
+        terms.append(term)
+    for term, (*_, groups) in zip(terms, rows):
+        for first, last in groups:
+            term.sequence.repeat(term.children[first], term.children[last])
+    return terms[0]
 
 
 def settle(wrapper: Term) -> None:
     """Replace the sketches of a finished wrapper by their counts, which is all that pages need."""
     for term in wrapper.walk():
-        term.settled, term.pages = (term.variety, term.page_variety), None
-        if term.variety > 1:
-            term.digests = set()
-
-
-def generalize(wrapper: Term, sample: Term, pages: set[int] | None = None) -> None:
-    """Change a wrapper so that it also accepts what the sample, a part of ``pages``, does."""
-    terms, is_new = wrapper.children, wrapper.count == 0
-    wrapper.count += sample.count
-    wrapper.chars += sample.chars
-    wrapper.link_chars += sample.link_chars
-    pages, wrapper.pages = sample.pages or pages or sample.digests, wrapper.pages or set()
-    distinct.add(wrapper.digests, sample.digests)
-    distinct.add(wrapper.pages, pages)
-    if not terms and not sample.children:
-        return
-
-    aligner, group = _Aligner(terms), []
-    for child in sample.children:
-        before = aligner.position
-        if (term := aligner.match(child)) is None:
-            inside = before >= 0 and terms[before].joined
-            term = aligner.insert(Term(child.label, inside or not is_new, inside, inside))
-        _allow_step(terms, before, aligner.position)
-        generalize(term, child, pages)
-        term.optional |= child.optional
-        if child.repeats:
-            group.append(term)
-        if child.repeats and not child.joined:
-            places = [terms.index(member) for member in group]
-            _repeat(terms, min(places), max(places), keep_required=len(group) == 1)
-            group = []
-    _make_optional(terms[aligner.position + 1 :])
+        term.settled, term.digests, term.pages = (term.variety, term.page_variety), set(), None
+
+
+def generalize(wrapper: Term, sample: Term) -> None:
+    """Change a wrapper so that it also accepts what the sample does."""
+    waiting, always_held = [(wrapper, sample, sample.digests)], defaultdict(set)
+    for term, part, pages in waiting:
+        pages, is_new = part.pages or pages, term.count == 0
+        term.count += part.count
+        term.chars += part.chars
+        term.link_chars += part.link_chars
+        term.pages = term.pages or set()
+        distinct.add(term.digests, part.digests)
+        distinct.add(term.pages, pages)
+        if term.label == TEXT:
+            always_held[term] |= part.digests if part.constants is None else part.constants
+        else:
+            aligned = term.sequence.align(part, is_new)
+            waiting += [(own, child, pages) for own, child in zip(aligned, part.children)]
+    for slot, texts in always_held.items():
+        slot.constants = texts if slot.constants is None else slot.constants & texts
 
 
 def match(wrapper: Term, page: Term) -> dict[Term, Term]:
     """The wrapper's term for each of a page's terms that it has one for."""
-    found, waiting = {}, [(wrapper, page)]
-    while waiting:
-        term, node = waiting.pop()
-        found[node] = term
-        if node.children:
-            aligner = _Aligner(term.children)
-            waiting += [(own, child) for child in node.children if (own := aligner.match(child))]
-    return found
+    pairs = [(page, wrapper)]
+    for node, term in pairs:
+        pairs += [(child, own) for child in node.children if (own := term.sequence.find(child))]
+    return dict(pairs)
+
 
+class _Sequence:
+    """A wrapper's sequence of terms, which a sample steps through and makes more general.
 
-class _Aligner:
-    """Follows a sample's children through the terms of a wrapper's sequence."""
+    Every term has a *place*, a number that keeps its order when others are inserted. The terms that
+    are still required and the repeated groups are kept in that order, so a step is a binary search.
+    """
 
     def __init__(self, terms: list[Term]) -> None:
-        self.position = -1
         self._terms = terms
-        self._used: set[Term] = set()
-        self._by_label: dict[str, list[Term]] = defaultdict(list)
-        for term in terms:
-            self._by_label[term.label].append(term)
-
-    def match(self, child: Term) -> Term | None:
-        """Move to the term that fits a child best, if any fits."""
-        if not (variants := self._by_label.get(child.label)):
-            return None
-        is_flow = child.label == TEXT or child.tag in FLOW_TAGS
-        if term := variants[0] if is_flow else self._most_alike(variants, child):
-            self.position = self._terms.index(term)
-            self._used.add(term)
-        return term
-
-    def insert(self, term: Term) -> Term:
-        """Add a term after the current one, and move to it."""
-        self.position += 1
-        self._terms.insert(self.position, term)
-        self._by_label[term.label].append(term)
-        self._used.add(term)
+        self._by_key = {(term.label, term.variant): term for term in terms}
+        self._required = [term for term in terms if not term.optional]
+        self._firsts: list[Term] = []
+        self._lasts: list[Term] = []
+        self._number()
+
+    def find(self, child: Term) -> Term | None:
+        """The term that a sample's child is aligned with, if there is one yet."""
+        return self._by_key.get((child.label, child.variant))
+
+    def align(self, sample: Term, is_new: bool) -> list[Term]:
+        """Accept a sample's children from now on, and return the term of each."""
+        aligned, current = [], None
+        for child in sample.children:
+            term = self.find(child) or self._insert(child, current, is_new)
+            if self._place(term) > self._place(current):
+                self._make_optional(self._place(current) + 1, self._place(term) - 1)
+            else:
+                self.repeat(term, current)
+            if child.optional:
+                self._make_optional(self._place(term), self._place(term))
+            aligned.append(current := term)
+        self._make_optional(self._place(current) + 1, math.inf)
+        for first, last in sample.repeated_groups():
+            members = sorted(aligned[first : last + 1], key=self._place)
+            self.repeat(members[0], members[-1], keep_required=first == last)
+        return aligned
+
+    def repeat(self, first: Term, last: Term, keep_required: bool = True) -> None:
+        """Put a stretch into one repeated group, together with all groups that it touches."""
+        place = self._place
+        touched = slice(
+            bisect_left(self._lasts, place(first), key=place),
+            bisect_right(self._firsts, place(last), key=place),
+        )
+        firsts, lasts = self._firsts[touched], self._lasts[touched]
+        if keep_required and firsts == [first] and lasts == [last]:
+            return
+        start, end = min([first, *firsts], key=place), max([last, *lasts], key=place)
+        if not keep_required or (firsts and (firsts, lasts) != ([start], [end])):
+            self._make_optional(place(start), place(end))
+        self._make_optional(place(start), place(first) - 1)
+        self._make_optional(place(last) + 1, place(end))
+        self._firsts[touched], self._lasts[touched] = [start], [end]
+
+    def group_indices(self) -> list[tuple[int, int]]:
+        """Where each repeated group starts and ends among the terms."""
+        return [*zip(map(self._index, self._firsts), map(self._index, self._lasts))]
+
+    def _number(self) -> None:
+        """``None`` stands for the start, before any term."""
+        self._places = {term: i << _PLACE_BITS for i, term in enumerate([None, *self._terms])}
+        self._place = self._places.__getitem__
+
+    def _index(self, term: Term | None) -> int:
+        return bisect_right(self._terms, self._place(term), key=self._place) - 1
+
+    def _insert(self, child: Term, after: Term | None, is_new: bool) -> Term:
+        index, low = self._index(after) + 1, self._place(after)
+        is_last = index == len(self._terms)
+        high = low + (2 << _PLACE_BITS) if is_last else self._place(self._terms[index])
+        opened, closed = (bisect_right(x, low, key=self._place) for x in (self._firsts, self._lasts))
+        term = Term(child.label, child.variant, optional=opened > closed or not is_new)
+        self._terms.insert(index, term)
+        self._by_key[term.label, term.variant], self._places[term] = term, (low + high) // 2
+        if high - low < 2:
+            self._number()
+        if not term.optional:
+            insort(self._required, term, key=self._place)
         return term
 
-    def _most_alike(self, variants: list[Term], child: Term) -> Term | None:
-        """Coming back to a term makes a repetition, which takes more likeness than going on."""
-        is_named = child.label not in _ANONYMOUS
-        if is_named and len(variants) == 1 and variants[0] not in self._used:
-            return variants[0]
-        content, ranked = _content(child), []
-        for term in variants:
-            theirs = _content(term)
-            shared, everything = len(content & theirs), len(content | theirs)
-            likeness = shared / everything if everything else 1.0
-            is_fresh = term not in self._used
-            may_go_on = is_fresh and (is_named or 2 * shared >= len(content))
-            if likeness > 0.5 or may_go_on or len(variants) >= _MAX_VARIANTS:
-                ahead = (self._terms.index(term) - self.position - 1) % len(self._terms)
-                ranked.append((-likeness, not is_fresh, ahead, term))
-        return min(ranked)[-1] if ranked else None
-
-
-def _content(term: Term) -> set:
-    """The labels of the first two levels inside a term, and its text if that is constant."""
-    content: set = {child.label for child in term.children}
-    content |= {(child.label, inner.label) for child in term.children for inner in child.children}
-    return content | term.digests if content == {TEXT} and len(term.digests) == 1 else content
-
-
-def _allow_step(terms: list[Term], before: int, after: int) -> None:
-    """Let the term at ``after`` follow that at ``before``, by skipping on or by repeating."""
-    if after > before:
-        _make_optional(terms[before + 1 : after])
-    else:
-        _repeat(terms, after, before)
-
-
-def _repeat(terms: list[Term], first: int, last: int, keep_required: bool = True) -> None:
-    """Put a stretch into one repeated group, together with all groups that it touches."""
-    start, end = first, last
-    while start and terms[start - 1].joined:
-        start -= 1
-    while terms[end].joined:
-        end += 1
-    group = terms[start : end + 1]
-    absorbs_a_group = any(t.repeats for t in group) and not all(t.joined for t in group[:-1])
-    if absorbs_a_group or not keep_required:
-        _make_optional(group)
-    _make_optional(terms[start:first] + terms[last + 1 : end + 1])
-    for term in group:
-        term.repeats, term.joined = True, term is not group[-1]
-
-
-def _make_optional(terms: list[Term]) -> None:
-    for term in terms:
-        term.optional = True
+    def _make_optional(self, low: int, high: float) -> None:
+        """No longer require the terms from one place to another, both included."""
+        start = bisect_left(self._required, low, key=self._place)
+        while start < len(self._required) and self._place(self._required[start]) <= high:
+            self._required.pop(start).optional = True

@@ -3,6 +3,8 @@
 import html
 import random
 import re
+import time
+from html.parser import HTMLParser
 
 import pytest
 
@@ -191,6 +193,118 @@ def test_a_host_with_many_layouts_keeps_them_all(spark):
     assert extracted(spark, pages, wrappers) == [*map(" ".join, texts)]
 
 
+def crowded_page(seed):
+    """Twelve unnamed menus, each built in its own way, then the article and a comment."""
+    headline, paragraphs = article(seed)
+    menus = "".join(
+        f"<div><m{i}><a href=/{i}>{prose(seed * i, 2)}</a></m{i}></div>"
+        for i in range(12)
+        if (seed + i) % 7
+    )
+    story = f"<div><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</div>"
+    return f"{menus}{story}<div><p>{prose(-seed, 25)}</div>"
+
+
+def test_many_unlike_siblings_give_the_same_text_however_pages_are_split():
+    pages = [*map(crowded_page, range(1, 31))]
+    for parts in (1, 2, 7, 30):
+        shuffled = random.Random(parts).sample(pages, len(pages))
+        wrapper = wrapper_of(wrapper_of(shuffled[part::parts]) for part in range(parts))
+        texts = [main_text(parse_page(page), wrapper) for page in pages]
+        assert texts == [*map(expected_text, range(1, 31))]
+
+
+@pytest.mark.parametrize("page", [unmarked_page, marked_page])
+def test_depth_changes_nothing(page):
+    pages = ["<div>" * 1_500 + page(seed) for seed in range(1, 9)]
+    assert main_text(parse_page(pages[2]), wrapper_of(pages)) == expected_text(3)
+
+
+def test_long_names_stay_apart():
+    page = parse_page("".join(f"<div class={'x' * 50}{end}>text</div>" for end in "ab"))
+    assert len({child.label for child in page.children}) == 2
+
+
+class MarkedText(HTMLParser):
+    """The text of a page outside the elements that a test marks with ``data-drop``."""
+
+    def __init__(self, markup):
+        super().__init__()
+        self.parts, self.dropping = [], []
+        self.feed(markup)
+
+    def handle_starttag(self, tag, attrs):
+        self.dropping.append("data-drop" in dict(attrs))
+        self.parts.append("" if tag in ("a", "span", "code") else " ")
+
+    def handle_endtag(self, tag):
+        self.dropping.pop()
+
+    def handle_data(self, data):
+        self.parts.append("" if any(self.dropping) else data)
+
+
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class=story>{}</div>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>S</h1><p>L</p><section id=related-work><h2>S</h2><p>M</p></section>",
+        "<h1>S</h1><p>L</p><h2 id=social-impact>S</h2><p>L</p><h2 id=comments>S</h2><p>M</p>",
+        "<h1>S</h1><p>L</p><pre><code>S <span class=hljs-comment># S</span></code></pre>",
+        "<h1>S</h1><p>L</p><h2>Ingredients</h2><ul><li>S</li></ul><h2>Method</h2><p>L</p>",
+        "<h1>S</h1><p>L</p><ul><li>Vegan: Y</li></ul><table><tr><th>Size</th><td>S</td></tr></table>",
+        "<h1>S</h1><p>L</p><section><header><h2>S</h2><p data-drop>S</p></header><p>M</p></section>",
+        "<h1>S</h1><p>L</p><h2><a href='#a'>S</a></h2><p>L</p>",
+        "<h1>S</h1><div class=lead><p>L</p><p>L</p></div><div class=rest><p>M</p></div>",
+        "<div class=one><h1>S</h1><p>M</p></div><p class=ad data-drop>S</p><div id=b><p>L</p></div>",
+        "<h1>S</h1><p>L</p><p>M</p><p data-drop>We use cookies on this site.</p>",
+        "<h1>S</h1><p>L</p><div class=inline-ad data-drop>M</div><p>M</p>",
+        "<h1>S</h1><p>L</p><div class=comment-list data-drop><h3>S</h3><p>L</p></div>",
+        "<h1>S</h1><p>L</p><div class=share-this data-drop><a href=/>S</a></div>",
+        "<h1>S</h1><p>L</p><h3 data-drop>More</h3><ul data-drop><li><a href=/>S</a></li></ul>",
+        "<h1>S</h1><p>L</p><ul data-drop><li>Print</li><li>Send</li></ul>",
+    ],
+)
+def test_slot_evidence_decides_inside_the_article(frame, layout):
+    assert_only_marked_parts_go(f"<nav data-drop>S</nav>{frame.format(layout)}")
+
+
+def test_a_topic_in_the_class_of_an_article_below_its_headline():
+    assert_only_marked_parts_go("<h1>S</h1><article class='post category-social'><p>L</p></article>")
+
+
+def assert_only_marked_parts_go(layout):
+    """S, M and L stand for short, middling and long texts of each page's own, and Y for yes or no."""
+    draw, lengths = random.Random(layout), {"S": 3, "M": 25, "L": 70}
+
+    def filling(slot):
+        words = lengths.get(slot[0])
+        return prose(draw.random(), words) if words else draw.choice(["yes", "no"])
+
+    pages = [re.sub(r"\b[SMLY]\b", filling, layout) for _ in range(30)]
+    wrapper = wrapper_of(pages)
+    for page in pages:
+        assert main_text(parse_page(page), wrapper).split() == "".join(MarkedText(page).parts).split()
+
+
+def test_revisions_of_one_article_keep_their_shared_paragraphs():
+    texts = [("Same title", prose(1), prose(100 + i)) for i in range(20)]
+    pages = ["<article><h1>{}</h1><p>{}<p>{}</article>".format(*own) for own in texts]
+    assert main_text(parse_page(pages[0]), wrapper_of(pages)) == " ".join(texts[0])
+
+
+def test_time_grows_in_proportion_to_the_number_of_layouts():
+    def seconds(count):
+        pages = [f"<div><h1>t{i}</h1><p>a{i}<x-{i}>b{i}</x-{i}><p>c{i}</div>" for i in range(count)]
+        start = time.process_time()
+        html_wrappers.settle(wrapper := wrapper_of(pages))
+        for i, page in enumerate(pages):
+            assert main_text(parse_page(page), wrapper) == f"t{i} a{i} b{i} c{i}"
+        return time.process_time() - start
+
+    assert seconds(20_000) < 30 * seconds(2_000)
+
+
 def test_a_hot_host_and_odd_rows(spark, without_broadcasts):
     long_text = prose(1, 20_000)
     cases = [(i, f"//A.example:80/{i}", unmarked_page(i), expected_text(i)) for i in range(1, 60)]
