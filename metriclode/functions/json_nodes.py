@@ -28,6 +28,10 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
 _STRING_VALUE = rf'{_UP_TO_STRING_VALUE}({_STRING_BODY}")'
 _MARKED_STRING_VALUE = rf"""{_UP_TO_STRING_VALUE}'?({_STRING_BODY}")"""
+_NUMBER_VALUE = rf'(?s)\G((?:[^"\d-]++|"{_STRING_BODY}")*+)([\d-][\d.eE+-]*+)'
+_QUOTED_NUMBER_VALUE = (
+    rf"""(?s)\G((?:[^"]++|"'{_STRING_BODY}"|"{_STRING_BODY}"\s*+:)*+)"([^"]++)\""""
+)
 
 
 def sole_object(text: Column, options: dict[str, str]) -> Column:
@@ -56,6 +60,23 @@ def json_object(text: Column) -> Column:
     return let(marked, lambda document: sole_object(document, LENIENT))
 
 
+def exact_json_object(valid_text: Column) -> Column:
+    """The root node of a text that :func:`json_object` accepts, with all numbers as written.
+
+    Spark would pass a fraction through a double. So numbers travel as strings without the mark,
+    and nodes below this root are read with :func:`exact_node_text`.
+    """
+    marked = F.regexp_replace(valid_text, _STRING_VALUE, "$1'$2")
+    return F.regexp_replace(marked, _NUMBER_VALUE, '$1"$2"')
+
+
+def exact_node_text(node: Column) -> Column:
+    """:func:`node_text` for the nodes of an :func:`exact_json_object`."""
+    unquoted = F.regexp_replace(node, _QUOTED_NUMBER_VALUE, "$1$2")
+    json_text = F.regexp_replace(unquoted, _MARKED_STRING_VALUE, "$1$2")
+    return F.when(node.startswith("'"), F.substr(node, F.lit(2))).otherwise(json_text)
+
+
 def is_object(node: Column) -> Column:
     """True if the node is a JSON object; never null."""
     return F.coalesce(node.startswith("{"), F.lit(False))

@@ -57,6 +57,14 @@ _RECOMMENDED_FIELDS = [
     "governed_sql_core",
 ]
 
+# Where each stage's answer lists its metrics, and where the second one analyses its dashboard.
+LIST_PATHS = {
+    IDENTIFICATION: ("metrics",),
+    CONSOLIDATION: (_CONSOLIDATION_ROOT, "consolidated_metrics"),
+    STANDARDIZATION: (_STANDARDIZATION_ROOT, "recommended_metrics"),
+}
+ANALYSIS_PATH = (_CONSOLIDATION_ROOT, "dashboard_summary")
+
 
 def with_response_text(predictions: DataFrame) -> DataFrame:
     """Make answer rows of a batch service's nested predictions."""
@@ -203,14 +211,14 @@ def distinct_dashboards(usable: DataFrame) -> DataFrame:
 
 def explode_consolidated_metrics(usable: DataFrame) -> DataFrame:
     """One row per consolidated metric of the second stage's answers."""
-    array = nodes.member(F.col("document"), _CONSOLIDATION_ROOT, "consolidated_metrics")
+    array = nodes.member(F.col("document"), *LIST_PATHS[CONSOLIDATION])
     objects = _listed_objects(usable, array, _CONSOLIDATED_FIELDS)
     return _as_table(objects, "dashboard_id", _CONSOLIDATED_FIELDS)
 
 
 def project_dashboard_analysis(usable: DataFrame) -> DataFrame:
     """Each non-empty second-stage summary as JSON, since the model chooses its fields freely."""
-    summary = nodes.member(F.col("document"), _CONSOLIDATION_ROOT, "dashboard_summary")
+    summary = nodes.member(F.col("document"), *ANALYSIS_PATH)
     summaries = with_computed(usable, summary=summary)
     named = with_computed(summaries, field_names=nodes.member_names(F.col("summary")))
     return named.where(F.size("field_names") > 0).select(
@@ -223,7 +231,7 @@ def project_dashboard_analysis(usable: DataFrame) -> DataFrame:
 
 def explode_domain_recommendations(usable: DataFrame) -> DataFrame:
     """One row per recommended metric of the third stage's answers."""
-    array = nodes.member(F.col("document"), _STANDARDIZATION_ROOT, "recommended_metrics")
+    array = nodes.member(F.col("document"), *LIST_PATHS[STANDARDIZATION])
     objects = _listed_objects(usable, array, _RECOMMENDED_FIELDS)
     return _as_table(objects, "business_domain", _RECOMMENDED_FIELDS)
 

@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metriclode.operators import answers, inference, requests
+from metriclode.operators import answers, inference, open_tables, requests, salvage
+from metriclode.operators.answer_records import RECORD_TABLES, answer_records
+from metriclode.operators.answer_tree import TreePrompts, analyze_whole_groups
 from metriclode.operators.inference import ModelClient
 from metriclode.operators.responders import requests_folder
 from metriclode.plans.governance import build_governed_library
-from metriclode.plans.inputs import load_sample, load_template, load_triaged, load_usable
+from metriclode.plans.inputs import (
+    load_predictions,
+    load_sample,
+    load_template,
+    load_triaged,
+    load_usable,
+)
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.files import (
     save_table,
     write_csv,
+    write_each,
+    write_parquet,
     write_requests_jsonl,
     write_stage_outputs,
 )
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.prediction_files import read_predictions_jsonl
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import materialize, output_folder
+from metriclode.sources.templates import BUNDLED_TEMPLATES, read_prompt_file
+from metriclode.sources.workspace import materialize, output_folder, release
 from metriclode.vocabulary import CONSOLIDATION, IDENTIFICATION, STANDARDIZATION
 
+DOMAIN_REVIEW = TreePrompts(
+    read_prompt_file(BUNDLED_TEMPLATES, "domain_review"),
+    read_prompt_file(BUNDLED_TEMPLATES, "domain_review_merge"),
+    "metric_count bigint, core_metrics array<string>, conflicts array<string>, summary string",
+)
+
 
 def _write_batch(batch: DataFrame, stage: str, output_dir: str | None) -> DataFrame:
     stored = materialize(batch)
@@ -111,6 +128,23 @@ def resume_batch_inference(
     return inference.resume_batch_inference(asked, load_triaged(spark, data_dir), client, path)
 
 
+def analyze_whole_domains(
+    spark: SparkSession,
+    data_dir: str,
+    client: ModelClient,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    prompts: TreePrompts = DOMAIN_REVIEW,
+) -> DataFrame:
+    """Get one model answer about all the metrics of each domain, however many there are."""
+    saved = partial(read_table, spark, data_dir)
+    placed = requests.attach_business_domain(saved("saved_consolidated"), saved("saved_dashboards"))
+    *others, core = requests.CONSOLIDATED_FIELDS
+    items = placed.select("business_domain", core, *others)
+    folder = output_folder(spark, output_dir, "domain-analysis")
+    return analyze_whole_groups(items, "business_domain", prompts, client, folder, settings)
+
+
 def load_prediction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -170,6 +204,38 @@ def ingest_standardization_results(
     return _ingest(spark, data_dir, STANDARDIZATION, output_dir)["domain_recommendations"]
 
 
+def tabulate_answer_fields(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the answers as Parquet tables with a typed column for every member that they have.
+
+    The four tables go to ``answer_fields``. Their cells are read back and returned in long form.
+    """
+
+    def save(records: DataFrame, path: str) -> DataFrame:
+        write_parquet(open_tables.tabulate(records, open_tables.infer_columns(records)), path)
+        return open_tables.cells(spark.read.parquet(path)).drop("request_key")
+
+    # Sorted by table, the stored copy lets each table skip the pages of the others.
+    found = answer_records(load_usable(spark, data_dir)).sortWithinPartitions("output_table")
+    records, table = materialize(found), F.col("output_table")
+    parts = {name: records.where(table == name).drop("output_table") for name in RECORD_TABLES}
+    folder = join_path(output_folder(spark, output_dir, "answer-fields"), "answer_fields")
+    saved = write_each(parts, folder, save)
+    release(records)
+    named = (rows.select(F.lit(name).alias("output_table"), "*") for name, rows in saved.items())
+    return reduce(DataFrame.union, named)
+
+
+def salvage_cut_off_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recover the finished metrics of answers that hit the token limit, and save them apart."""
+    recovered = salvage.salvage_metrics(salvage.cut_off_answers(load_predictions(spark, data_dir)))
+    folder = output_folder(spark, output_dir, "salvage")
+    return save_table(recovered, join_path(folder, "salvaged_metrics"))
+
+
 def chain_saved_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from dataclasses import dataclass
 from functools import cache
 
 from tests.support import Dataset, grouped
@@ -43,6 +44,30 @@ def as_text(value) -> str | None:
     return re.sub(r"[^\0-\uffff]", _escaped, text)
 
 
+@dataclass(frozen=True)
+class Number:
+    """A JSON number as it was written."""
+
+    text: str
+
+
+EXACT = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=int, strict=False)
+parse_exactly = EXACT.decode
+
+
+def as_exact_text(value) -> str | None:
+    """:func:`as_text` for what :func:`parse_exactly` gives."""
+
+    def written(part) -> str:
+        if isinstance(part, list):
+            return f"[{','.join(map(written, part))}]"
+        if isinstance(part, dict):
+            return "{" + ",".join(f"{written(name)}:{written(part[name])}" for name in part) + "}"
+        return part.text if isinstance(part, Number) else as_text([part])[1:-1]
+
+    return value if isinstance(value, str | None) else written(value)
+
+
 def as_count(value) -> int | None:
     return int(value) if re.fullmatch("[0-9]{1,9}", as_text(value) or "") else None
 
