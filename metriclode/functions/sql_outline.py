@@ -41,8 +41,8 @@ def _word(*choices: str) -> str:
 
 
 _STRETCH = rf"""(?s)(?:[^'"`/-]++|-(?!-)|/(?!\*))++|{QUOTED}|{COMMENT}|.+"""
-_HIDDEN_BACKTICK = "'60"
-_BRACKETED = r'\((?<depth>"\d++")(?:[^)]++|\)(?!\k<depth>))*+\)\k<depth>'
+HIDDEN_BACKTICK = "'60"
+BRACKETED = r'\((?<depth>"\d++")(?:[^)]++|\)(?!\k<depth>))*+\)\k<depth>'
 
 # What ends a SELECT list when it stands outside the list's own brackets.
 _LIST_END = _word(
@@ -54,9 +54,9 @@ _LIST_END = _word(
 _NEVER_AN_END = r"distinct\s++from|\d++\.?+|\.\s*+\w*+"
 _SELECT_LIST = (
     rf"(?i)select(?<![\w.]select)(?!\w)\s*+(?:{_word('distinct')})?+"
-    rf"(?=((?:[^\w();.]++|{_BRACKETED}|{_NEVER_AN_END}|(?!{_LIST_END})\w++)*+))"
+    rf"(?=((?:[^\w();.]++|{BRACKETED}|{_NEVER_AN_END}|(?!{_LIST_END})\w++)*+))"
 )
-_ITEM = rf"(?:[^,(]++|{_BRACKETED})++"
+_ITEM = rf"(?:[^,(]++|{BRACKETED})++"
 _AGGREGATE_CALL = rf"(?i){_word(*AGGREGATES)}\s*+\("
 _NEXT_UNQUALIFIED_TOKEN = (
     rf"""(?s)\G\s*+(?:{WORD}\s*+\.\s*+)*+({WORD}|{NUMBER}|'\w++'|{OPERATOR}|.)(?:"\d++")?"""
@@ -65,7 +65,7 @@ _NESTED_COLUMN = rf"\w\s*+\.\s*+{WORD}\s*+\."
 _CALL = rf"(?<!\w)({WORD})\s*+\("
 _DATE_UNIT = (
     rf'(?i)(?<!\w)(?=(?:extract\s*+\("\d++"|(?:date|datetime|timestamp)_trunc\s*+\('
-    rf"(?:[^,()]++|{_BRACKETED})*+,)\s*+({_word(*DATE_UNITS)}))"
+    rf"(?:[^,()]++|{BRACKETED})*+,)\s*+({_word(*DATE_UNITS)}))"
 )
 
 
@@ -113,6 +113,11 @@ def with_depths(code: Column, lead: str = "") -> Column:
     return F.array_join(F.transform(pieces, with_bracket), "")
 
 
+def first_select_items(outline: Column) -> Column:
+    """The items of the first SELECT list, each as an outline."""
+    return F.regexp_extract_all(F.regexp_extract(outline, _SELECT_LIST, 1), F.lit(_ITEM), 0)
+
+
 def _aggregate_items(outline: Column) -> Column:
     """``(metric_id, metric_sql_core, nested_column)`` of each SELECT item that calls an aggregate.
 
@@ -126,7 +131,7 @@ def _aggregate_items(outline: Column) -> Column:
     def describe(item: Column) -> Column:
         def from_tokens(tokens: Column) -> Column:
             last = F.element_at(tokens, -1)
-            is_name = is_word(last) | last.startswith(_HIDDEN_BACKTICK)
+            is_name = is_word(last) | last.startswith(HIDDEN_BACKTICK)
             has_alias = (F.lower(F.element_at(tokens, -2)) == "as") & is_name
             expression = F.slice(tokens, 1, F.size(tokens) - F.when(has_alias, 2).otherwise(0))
 

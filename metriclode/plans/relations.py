@@ -1,10 +1,10 @@
-"""Near copies, families and table lineage."""
+"""Near copies, families, and the lineage of tables and columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metriclode.operators import lineage, relations
+from metriclode.operators import column_lineage, lineage, relations
 from metriclode.operators.metrics import METRIC_SQL_FACTS, build_metric_sql
 from metriclode.operators.reports import report_directory
 from metriclode.plans.inputs import load_facts, load_jobs, load_statements, load_views
@@ -49,6 +49,15 @@ def upstream_table_lineage(
     return lineage.upstream_table_lineage(reads)
 
 
+def trace_metric_columns(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Trace the columns of each dashboard calculation back through logged loads and renames."""
+    metric_sql = build_metric_sql(load_facts(spark, data_dir, settings, *METRIC_SQL_FACTS))
+    outputs = column_lineage.load_outputs(load_jobs(spark, data_dir, settings))
+    return column_lineage.trace_metric_columns(metric_sql, outputs)
+
+
 def rank_source_tables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, iterations: int = 20
 ) -> DataFrame:
