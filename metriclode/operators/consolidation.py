@@ -20,6 +20,11 @@ def _variants(metrics: DataFrame) -> DataFrame:
     return based.dropna(subset=CONCEPT_KEY)
 
 
+def dashboard_concepts(metrics: DataFrame) -> DataFrame:
+    """Each distinct ``dashboard_id`` and ``base_metric_id`` that consolidation gives a metric."""
+    return _variants(metrics).select(*CONCEPT_KEY).distinct()
+
+
 def consolidated_metric_id() -> Column:
     """A readable id that is unique to a dashboard and concept, and the same on every run."""
     return F.concat_ws("_", "base_metric_id", fingerprint(*CONCEPT_KEY))

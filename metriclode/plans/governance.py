@@ -15,7 +15,9 @@ from metriclode.operators import (
     standardization,
 )
 from metriclode.operators.answers import explode_domain_recommendations
+from metriclode.operators.itemsets import closed_itemsets
 from metriclode.operators.metrics import identify_metrics
+from metriclode.operators.set_cover import greedy_cover
 from metriclode.plans.inputs import (
     load_definitions,
     load_facts,
@@ -46,6 +48,24 @@ def governance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidation.governance_report(read_table(spark, data_dir, "saved_metrics"))
 
 
+def frequent_metric_bundles(
+    spark: SparkSession, data_dir: str, min_dashboards: int = 3, min_support: float = 0.001
+) -> DataFrame:
+    """Find the sets of base metrics that many dashboards repeat, and that one model could serve.
+
+    A set is listed only if no further metric is on all of its dashboards.
+    """
+    concepts = consolidation.dashboard_concepts(read_table(spark, data_dir, "saved_metrics"))
+    closed = closed_itemsets(concepts.toDF("basket", "item"), min_dashboards, min_support)
+    return closed.where(F.size("items") > 1).select(
+        F.col("items").alias("base_metric_ids"),
+        F.size("items").alias("bundle_size"),
+        F.col("baskets").alias("dashboard_count"),
+        F.col("share").alias("support"),
+        F.col("example").alias("example_dashboard_id"),
+    )
+
+
 def match_equivalent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the metrics within each domain that share the same SQL logic."""
     return standardization.match_equivalent_metrics(load_definitions(spark, data_dir))
@@ -66,6 +86,21 @@ def build_governed_library(
     return save_table(library, join_path(folder, "domain_recommendations"))
 
 
+def plan_library_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order each domain's definitions by the further dashboards that each reaches, until all are."""
+    uses = load_definitions(spark, data_dir).select("business_domain", "logic", "dashboard_id")
+    return greedy_cover(uses.toDF("group", "choice", "element")).withColumnsRenamed(
+        {
+            "group": "business_domain",
+            "choice": "governed_sql_core",
+            "size": "dashboard_count",
+            "gain": "new_dashboards",
+            "covered": "covered_dashboards",
+            "share": "covered_share",
+        }
+    )
+
+
 def _current_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = explode_domain_recommendations(load_usable(spark, data_dir, STANDARDIZATION))
     latest = reconciliation.latest_per_request(listed, read_table(spark, data_dir, "predictions"))
