@@ -5,6 +5,9 @@ Rows marked ``is_test`` take no part in fitting, so their labels show how well a
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metriclode.learning import (
@@ -13,16 +16,21 @@ from metriclode.learning import (
     complexity_score,
     governance_issue,
     job_cost,
+    metric_links,
+    propagation,
 )
 from metriclode.learning.models import training_rows
 from metriclode.learning.topics import discover_topics
-from metriclode.operators.dashboards import COMPLEXITY_FACTS
-from metriclode.plans.inputs import load_facts, load_jobs, load_saved_catalog
+from metriclode.operators.dashboards import COMPLEXITY_FACTS, classify_business_domain
+from metriclode.operators.jobs import filter_labelled_jobs
+from metriclode.operators.metrics import extract_source_tables
+from metriclode.operators.reports import report_names
+from metriclode.plans.inputs import load_facts, load_jobs, load_saved_catalog, load_views
 from metriclode.settings import DEFAULTS, Settings
-from metriclode.sources.filesystem import join_path
+from metriclode.sources.filesystem import Location, join_path
 from metriclode.sources.sizes import reusable
 from metriclode.sources.tables import read_table
-from metriclode.sources.workspace import output_folder
+from metriclode.sources.workspace import materialize, output_folder
 
 
 def _model_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -40,6 +48,20 @@ def learn_business_domain(
     return business_domain.predict(model, examples, words)
 
 
+def propagate_business_domains(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give dashboards without a keyword hit the domain of those that they share tables with."""
+    sources = materialize(extract_source_tables(load_facts(spark, data_dir, settings, "sources")))
+    classified = classify_business_domain(
+        filter_labelled_jobs(load_jobs(spark, data_dir, settings)).select("report_id").distinct(),
+        report_names(load_views(spark, data_dir, settings)),
+        sources,
+        read_table(spark, data_dir, "domain_keywords"),
+    )
+    return propagation.propagate_business_domains(classified, sources)
+
+
 def learn_governance_issue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +80,17 @@ def learn_base_metric(
     return base_metric.predict(base_metric.fit(training_rows(examples), path), examples)
 
 
+def link_metric_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Link each metric to its likeliest counterpart on another dashboard, without using labels."""
+    records = metric_links.metric_records(read_table(spark, data_dir, "saved_metrics"))
+    model = metric_links.fit(records)
+    saved = Location(spark, _model_path(spark, output_dir, "metric_link") + ".json")
+    saved.write(json.dumps(asdict(model), indent=2).encode())
+    return metric_links.link(records, model)
+
+
 def learn_complexity_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
