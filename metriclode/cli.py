@@ -79,6 +79,7 @@ _OPTIONS = {
     "run_id": ("--run-id", {"help": "name of the run; by default an unfinished one is resumed"}),
     "catalog_dir": ("--catalog-dir", {"help": "the output folder of the earlier stages"}),
     "table_prefix": ("--table-prefix", {"help": "start of the tables' names, such as 'audit.'"}),
+    "buckets": ("--buckets", {"type": int, "help": "how many buckets the stored table has"}),
     "emails": ("--owners", {"nargs": "*", "help": "owners' addresses, in place of owner_list"}),
     "sql_file": ("--sql-file", {"help": "a SQL template of your own"}),
     "max_items": ("--max-items", {"type": int, "help": "most metrics in one request"}),

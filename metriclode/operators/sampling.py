@@ -16,6 +16,7 @@ from metriclode.operators.jobs import (
 from metriclode.operators.sieve import mark_possible_matches
 from metriclode.operators.skew import number_rows, skew_safe_join, top_per_group
 from metriclode.settings import DEFAULTS, Settings
+from metriclode.sources.bucketed_table import BucketedTable
 from metriclode.sources.keyed_table import KeyedTable
 from metriclode.sources.sizes import is_small, reusable
 from metriclode.sources.workspace import materialize
@@ -71,8 +72,13 @@ def _report_labels(popular: DataFrame) -> DataFrame:
     return popular.select("report_id", F.col("asset_title").alias("report_name"), "asset_owner")
 
 
-def attach_report(jobs: DataFrame, popular: DataFrame) -> DataFrame:
-    """Pair each job with every popular listing of its report, adding title and owner."""
+def attach_report(jobs: DataFrame | BucketedTable, popular: DataFrame) -> DataFrame:
+    """Pair each job with every popular listing of its report, adding title and owner.
+
+    Jobs that are stored in buckets by ``report_id`` are read where they are, without a shuffle.
+    """
+    if isinstance(jobs, BucketedTable):
+        return jobs.join(_report_labels(popular))
     return skew_safe_join(jobs, _report_labels(popular), "report_id", spread_by=["job_id"])
 
 

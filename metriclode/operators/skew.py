@@ -25,12 +25,12 @@ def fill_cores(scan: DataFrame) -> DataFrame:
     return scan
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that fill over half a shuffle partition, with the number of ``_salts`` each needs.
+def hot_keys(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The keys that fill over half a partition, with the number of ``_salts`` each needs.
 
-    There are fewer such keys than twice the number of shuffle partitions, whatever the data.
+    There are fewer such keys than twice the ``partitions``, by default those of a shuffle.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     filled = F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * partitions
     salts = F.least(F.ceil(filled * _SALTS_PER_PARTITION), "_rows")

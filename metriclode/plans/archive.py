@@ -1,4 +1,4 @@
-"""Keep the audit logs as day-partitioned tables, and extract from those."""
+"""Keep the audit logs as partitioned or bucketed tables, and extract from those."""
 
 from __future__ import annotations
 
@@ -14,8 +14,9 @@ from metriclode.functions.audit import lookback_cutoff, utc_date
 from metriclode.operators import reports, sampling
 from metriclode.operators.skew import skew_safe_join
 from metriclode.plans import extraction
-from metriclode.plans.inputs import load_recent_jobs
+from metriclode.plans.inputs import load_recent_jobs, load_recent_logs
 from metriclode.settings import DEFAULTS, Settings
+from metriclode.sources.bucketed_table import BucketedTable
 from metriclode.sources.filesystem import join_path
 from metriclode.sources.log_archive import LOG_DATE, LogArchive
 from metriclode.sources.tables import read_job_log, read_view_log
@@ -42,7 +43,7 @@ def archive_audit_logs(
     """
     folder, paths = output_folder(spark, output_dir, "log-archive"), settings.job_paths
     if table_prefix is None:
-        table_prefix = f"archive_{hashlib.sha256(folder.encode()).hexdigest()[:12]}_"
+        table_prefix = _prefix_for(folder)
     if load_starts is None:
         load_starts = [datetime.combine(settings.as_of.replace(day=1), time(12), UTC)]
 
@@ -66,6 +67,36 @@ def archive_audit_logs(
     return _daily_use(spark, data_dir, stored)
 
 
+def bucket_report_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    table_prefix: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the eligible jobs in buckets by report, and pair them with their listings in place.
+
+    Later joins on ``report_id`` with the table ``report_jobs`` move only their other side.
+
+    Args:
+        table_prefix: Comes before the table's name. By default it is derived from the output folder.
+        buckets: By default the session's number of shuffle partitions.
+    """
+    folder = output_folder(spark, output_dir, "bucketed-jobs")
+    name = (_prefix_for(folder) if table_prefix is None else table_prefix) + "report_jobs"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = BucketedTable(name, join_path(folder, "report_jobs"), "report_id", ["entry_id"], buckets)
+    views, deliveries = load_recent_logs(spark, data_dir, settings)
+    popular, users = sampling.popular_and_known(views, settings)
+    table.replace(sampling.eligible_jobs(deliveries, users, settings))
+    return sampling.project_sampled_jobs(sampling.attach_report(table, popular))
+
+
+def _prefix_for(folder: str) -> str:
+    return f"archive_{hashlib.sha256(folder.encode()).hexdigest()[:12]}_"
+
+
 def _daily_use(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     def by_day(name: str, log: DataFrame, used: DataFrame, in_window: Column) -> DataFrame:
         counts = used.groupBy(LOG_DATE).agg(F.count("*").alias("used_rows"))
