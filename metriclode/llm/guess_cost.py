@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
-MIN_WORD, MAX_WORD = 3, 20
+MIN_WORD = 3
+# Words have no greatest length. One with more letters than this is looked up by its first ones.
+KEY_LETTERS = 20
 
 # Passwords and placeholders that everybody tries first.
 COMMON_WORDS = frozenset(
@@ -26,7 +29,8 @@ COMMON_WORDS = frozenset(
     """.split()
 )
 # Characters that commonly stand in for letters.
-_UNDISGUISED = str.maketrans("4@3105$7", "aaeiosst")
+STAND_INS = ("4@3105$7", "aaeiosst")
+_UNDISGUISED = str.maketrans(*STAND_INS)
 # The rows of a US keyboard, without and with the shift key. A blank stands for a wide key.
 _KEYS = ("`1234567890-=", " qwertyuiop[]\\", " asdfghjkl;'", " zxcvbnm,./")
 _SHIFTED_KEYS = ("~!@#$%^&*()_+", " QWERTYUIOP{}|", ' ASDFGHJKL:"', " ZXCVBNM<>?")
@@ -48,6 +52,9 @@ _DATE = re.compile(
 )
 _FULL_YEAR = re.compile("19[0-9]{2}|20[0-4][0-9]")
 
+# So few rotations of a repeated unit are priced sooner one by one.
+_FEW_TURNS = 4
+
 _TWO_WAYS = math.log10(2)
 # Every segment after the first costs the choice among the five patterns.
 JOINT_COST = math.log10(5)
@@ -135,27 +142,40 @@ def _matches_by_end(
     short = defaultdict(list)
     for match in chain(_words(value, words), _dates(value)):
         short[match.end].append(match)
-    long = zip(_keyboard_walks(value, narrow), _repeats(value, price, narrow))
+    long = zip(_keyboard_walks(value, narrow), _repeats(value, words, price, narrow))
     for end, (walks, repeats) in enumerate(long, 1):
         yield short.pop(end, []) + walks + repeats
 
 
 def _words(value: str, words: Mapping[str, float]) -> Iterator[Segment]:
-    for start, end, word in word_candidates(value):
+    for start, end, word in chain(word_candidates(value), _long_words(value, words)):
         common = math.log10(len(COMMON_WORDS)) if word in COMMON_WORDS else math.inf
         if (cost := min(common, words.get(word, math.inf))) < math.inf:
             yield Segment(start, end, "word", cost + _disguise_cost(value[start:end], word))
 
 
 def word_candidates(value: str) -> Iterator[tuple[int, int, str]]:
-    """The stretches to look up in a dictionary, in lower case and undisguised."""
-    plain = "".join(character.lower()[0] for character in value).translate(_UNDISGUISED)
+    """The keys to look up in a dictionary: short stretches, in lower case and undisguised."""
+    plain = _undisguised(value)
     for letters in re.finditer(r"[^\W\d_]+", plain):
         for start in range(*letters.span()):
-            for end in range(start + MIN_WORD, min(start + MAX_WORD, letters.end()) + 1):
+            for end in range(start + MIN_WORD, min(start + KEY_LETTERS, letters.end()) + 1):
                 yield start, end, plain[start:end]
 
 
+def _long_words(value: str, words: Mapping[str, float]) -> Iterator[tuple[int, int, str]]:
+    if len(value) > KEY_LETTERS:
+        plain = _undisguised(value)
+        for word in (word for word in words if len(word) > KEY_LETTERS):
+            start = -1
+            while (start := plain.find(word, start + 1)) >= 0:
+                yield start, start + len(word), word
+
+
+def _undisguised(value: str) -> str:
+    return "".join(character.lower()[0] for character in value).translate(_UNDISGUISED)
+
+
 def _disguise_cost(written: str, word: str) -> float:
     """Each stand-in doubles the guesses. So does each capital, unless all letters are capitals."""
     capitals = 1 if written.isupper() else sum(map(str.isupper, written))
@@ -189,12 +209,16 @@ def _keyboard_walks(value: str, narrow: _Narrow) -> Iterator[list[Segment]]:
         yield [Segment(at, end, "keyboard_walk", cost + math.log10(end - at)) for at, cost in walks]
 
 
-def _repeats(value: str, price: _Price, narrow: _Narrow) -> Iterator[list[Segment]]:
+def _repeats(
+    value: str, words: Mapping[str, float], price: _Price, narrow: _Narrow
+) -> Iterator[list[Segment]]:
     """A unit written several times. It costs the unit's own cheapest segmentation and the count."""
     due = defaultdict(list)
     for first, stop, size in _periodic_stretches(value):
-        for start in range(first, min(first + size, stop - 2 * size + 1)):
-            due[start + 2 * size].append((size, stop, price(value[start : start + size]), []))
+        turns = range(min(size, stop - first - 2 * size + 1))
+        costs = _rotation_costs(value[first : first + size], turns, words, price)
+        for start, cost in enumerate(costs, first):
+            due[start + 2 * size].append((size, stop, cost, []))
     for end in range(1, len(value) + 1):
         found = []
         for size, stop, cost, earlier in due.pop(end, ()):
@@ -206,6 +230,38 @@ def _repeats(value: str, price: _Price, narrow: _Narrow) -> Iterator[list[Segmen
         yield sorted(found)
 
 
+def _rotation_costs(
+    unit: str, turns: range, words: Mapping[str, float], price: _Price
+) -> Iterator[float]:
+    """The cost of a unit that is begun at each of these places.
+
+    A character in no pattern is always guessed by brute force, so the costs on its two sides add
+    up. A rotation thus costs what the whole ring does, plus what the cut adds between the two such
+    characters around it. Only a unit without any is priced rotation by rotation.
+    """
+    size, ring = len(unit), unit * 3
+    free = _free_places(ring, size, words) if len(turns) > _FEW_TURNS else []
+    if not free:
+        yield from (price(ring[turn : turn + size]) for turn in turns)
+        return
+    whole = price(ring[free[0] : free[0] + size + 1]) - character_cost(ring[free[0]])
+    free = [free[-1] - size, *free, free[0] + size]
+    for cut in (size + turn for turn in turns):
+        after = bisect_left(free, cut)
+        left, right = ring[free[after - 1] : cut], ring[cut : free[after] + 1]
+        yield whole + price(left) + price(right) - price(left + right)
+
+
+def _free_places(ring: str, size: int, words: Mapping[str, float]) -> list[int]:
+    """The places in the second of three units that no pattern within any rotation covers."""
+    walks = chain.from_iterable(_keyboard_walks(ring, lambda openings, _: openings[-1:]))
+    inner = (stretch for stretch in _periodic_stretches(ring) if stretch[2] < size)
+    covered = bytearray(len(ring))
+    for start, end, *_ in chain(_words(ring, words), _dates(ring), walks, inner):
+        covered[start:end] = b"\1" * (end - start)
+    return [place for place in range(size, 2 * size) if not covered[place]]
+
+
 def _periodic_stretches(value: str) -> Iterator[tuple[int, int, int]]:
     """The start, end and shortest period of each longest stretch that holds its period twice."""
     backwards = value[::-1]

@@ -4,13 +4,15 @@ Three kinds are reported whatever they cost to guess: an ``assign`` to a passwor
 API key, an ``access`` key, and a long ``hex`` string. Many more places suggest a credential, but
 hold placeholders and prose as often as secrets. A value there is reported as a ``credential`` if
 its cheapest segmentation is costly. The dictionary for that is the whole corpus, as a table: a word
-costs as many guesses as it is rare.
+costs as many guesses as it is rare. It counts only if several different texts use it, so a leaked
+password does not become a word by being quoted.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,9 +22,16 @@ from pyspark.sql import functions as F
 from metriclode.functions.columns import with_each
 from metriclode.llm.batches import DOUBLE, Layout, bounded_batches, map_batches, map_column
 from metriclode.llm.columns import CarriedColumns
-from metriclode.llm.guess_cost import MAX_WORD, MIN_WORD, cheapest_segmentation, word_candidates
+from metriclode.llm.guess_cost import (
+    KEY_LETTERS,
+    MIN_WORD,
+    STAND_INS,
+    cheapest_segmentation,
+    word_candidates,
+)
+from metriclode.operators.sieve import mark_possible_matches
 from metriclode.operators.skew import skew_safe_join
-from metriclode.sources.workspace import materialize, release
+from metriclode.sources.workspace import materialize
 
 CREDENTIAL = "credential"
 KINDS = ("assign", "access", "hex", CREDENTIAL)
@@ -39,11 +48,13 @@ _SHAPES = (
 )
 # A value in quotes, or a bare one without the punctuation that ends a sentence.
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.:)]))"""
-# Places that expect a credential: a setting, an option, a sentence, an HTTP header and a URL.
-_CONTEXTS = (
+_SETTING = (
     r"(?i:pass(?:word|wd|phrase|code|\b)|pwd|secret|token|credential"
     r"|(?:api|access|private)[-_]?key)"
-    r"""(?:[-_]\w{1,20})?["']? *(?:=>|:=|[:=]) *""" + _VALUE,
+)
+# Places that expect a credential: a setting, an option, a sentence, an HTTP header and a URL.
+_CONTEXTS = (
+    _SETTING + r"""(?:[-_]\w+)?["']? *(?:=>|:=|[:=]) *""" + _VALUE,
     r"(?i:--(?:password|token|secret|api-key)) +" + _VALUE,
     r"(?i:pass(?:word|phrase|code) (?:is|was)):? +" + _VALUE,
     r"(?:Bearer|Authorization: Basic) +([\w.~+/=-]+)",
@@ -53,17 +64,22 @@ _CONTEXTS = (
 _INDIRECTION = re.compile(r"\$[A-Z_]+$|[$%#]?[{(<]|[\w.]+[(\[]$")
 
 _SHAPE_PATTERNS = [(kind, re.compile(shape, re.ASCII), least) for kind, shape, least in _SHAPES]
-_CONTEXT_PATTERN = re.compile("|".join(_CONTEXTS), re.ASCII)
+# A name without a value is passed over up to its last letters, where another context could begin.
+# Otherwise it would be read again from each keyword inside it.
+_IDLE_NAME = _SETTING + r"[-_]\w+(?=\w{20})"
+_CONTEXT_PATTERN = re.compile("|".join([*_CONTEXTS, _IDLE_NAME]), re.ASCII)
 _ANYTHING = "|".join([*(shape for _, shape, _ in _SHAPES), *_CONTEXTS])
 _CANDIDATES = "candidates array<struct<kind string, start long, end long, value string>>"
-# Words are looked up piece by piece. Pieces overlap so far that each word lies wholly inside one.
+# Words are looked up piece by piece. Pieces overlap so far that each key lies wholly inside one.
 _PIECE_STEP = 128
-_PIECE = f"(?s)(?=(.{{1,{_PIECE_STEP + MAX_WORD - 1}}})).{{1,{_PIECE_STEP}}}"
+_PIECE = f"(?s)(?=(.{{1,{_PIECE_STEP + KEY_LETTERS - 1}}})).{{1,{_PIECE_STEP}}}"
 _PIECE_BATCH_BYTES = 1 << 15
 _PRICES = Layout(value=pa.string(), cost=DOUBLE, patterns=pa.list_(pa.string()))
 
 
-def scan_secrets(docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True, min_word_texts: int = 3
+) -> DataFrame:
     """Add the ``secrets`` of every whole ``text``, ordered by start and then as in :data:`KINDS`.
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points, the ``value_start``
@@ -71,21 +87,25 @@ def scan_secrets(docs: DataFrame, min_cost: float = 6.0, keep_text: bool = True)
     cheapest segmentation. Findings of one kind never overlap, and a ``credential`` is left out
     where a known shape covers it.
 
-    A null or empty text has no secrets, and each of several repeated rows gets its own. Other
-    columns are carried along unless named ``secrets``, and an empty table gives an empty result.
+    A null or empty text has no secrets, and each of several repeated rows gets its own. Texts,
+    values and words count whole at any length; a text must fit into a task's memory. Other columns
+    are carried along unless named ``secrets``, and an empty table gives an empty result.
 
     Args:
         min_cost: The least cost of a ``credential``.
         keep_text: Return ``text`` too. Without it no text is stored or shuffled.
+        min_word_texts: How many different texts must use a word outside of suspected values.
     """
     carried = CarriedColumns(docs, "text")
-    scanned = map_column(carried.rows, "text", _find_candidates, _CANDIDATES, keep_text)
+    texts = carried.rows.withColumn("version", F.xxhash64("text"))
+    scanned = map_column(texts, "text", _find_candidates, _CANDIDATES, keep_text)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     candidates = scanned.select("row", F.inline("candidates"))
-    values = scanned.select(F.explode("candidates.value").alias("text"))
-    words = _word_counts(carried.rows.select("text"), values)
-    prices = materialize(_price_values(candidates.select("value").distinct(), words))
-    release(words)
+    # What a text says inside its suspected values is taken off again.
+    suspected = scanned.select("version", F.explode("candidates.value"), F.lit(-1))
+    wording = texts.select("version", "text", F.lit(1).alias("weight")).union(suspected)
+    values = candidates.select("value").distinct()
+    prices = materialize(_price_values(values, wording, min_word_texts))
 
     secret = F.struct("kind", "start", "end", "value_start", "cost", "patterns")
     kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
@@ -121,28 +141,37 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
             if len(match[1]) >= least:
                 covered[match.start() : match.end()] = b"\1" * len(match[0])
                 yield kind, *match.span(), match[1]
-    for match in _CONTEXT_PATTERN.finditer(text):
+    for match in filter(attrgetter("lastindex"), _CONTEXT_PATTERN.finditer(text)):
         value, span = match[match.lastindex], match.span(match.lastindex)
         if covered.count(0, *span) and not _INDIRECTION.match(value):
             yield CREDENTIAL, *span, value
 
 
-def _word_counts(texts: DataFrame, values: DataFrame) -> DataFrame:
-    """How often each word occurs outside of the suspected values, which must not vouch for it."""
-    weighted = texts.withColumn("weight", F.lit(1)).union(values.withColumn("weight", F.lit(-1)))
-    words = with_each(weighted, F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0), "word")
-    counts = (
-        words.where(F.length("word").between(MIN_WORD, MAX_WORD))
-        .groupBy("word")
+def _dictionary(wording: DataFrame, keys: DataFrame, min_texts: int) -> DataFrame:
+    """The ``key``, ``word`` and ``rarity`` of the corpus' words that may have one of the ``keys``.
+
+    All other words only add to the total, and are not shuffled.
+    """
+    letters = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{MIN_WORD},}}"), 0)
+    key = F.substring("word", 1, KEY_LETTERS)
+    words = with_each(wording, letters, "word").withColumn("key", key)
+    wanted = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in ("word", "version"))
+    counts = materialize(
+        mark_possible_matches(words, keys, "is_wanted")
+        .groupBy(*wanted)
         .agg(F.sum("weight").alias("uses"))
+        .where(F.col("uses") > 0)
+        .groupBy("word")
+        .agg(F.sum("uses").alias("uses"), F.count("version").alias("texts"))
     )
-    return materialize(counts.where(F.col("uses") > 0))
+    rarity = F.log10(counts.agg(F.sum("uses")).scalar() / F.col("uses")).alias("rarity")
+    return counts.where(F.col("texts") >= min_texts).select(key.alias("key"), "word", rarity)
 
 
-def _price_values(values: DataFrame, words: DataFrame) -> DataFrame:
+def _price_values(values: DataFrame, wording: DataFrame, min_texts: int) -> DataFrame:
     """The ``cost`` and ``patterns`` of each distinct ``value``, given the words inside it."""
 
-    def list_stretches(pieces: pa.Array) -> Sequence[list]:
+    def list_keys(pieces: pa.Array) -> Sequence[list]:
         return [[[*{word for *_, word in word_candidates(piece)}] for piece in pieces.to_pylist()]]
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,13 +185,16 @@ def _price_values(values: DataFrame, words: DataFrame) -> DataFrame:
     values = materialize(values.withColumn("value_no", F.monotonically_increasing_id()))
     piece = F.explode(F.regexp_extract_all("value", F.lit(_PIECE), 1)).alias("piece")
     pieces = values.select("value_no", piece)
-    stretches = map_column(
-        pieces, "piece", list_stretches, "words array<string>", limit=_PIECE_BATCH_BYTES
-    ).select("value_no", F.explode("words").alias("word"))
-    rarity = F.log10(words.agg(F.sum("uses")).scalar() / F.col("uses")).alias("rarity")
+    listed = map_column(pieces, "piece", list_keys, "keys array<string>", limit=_PIECE_BATCH_BYTES)
+    keys = materialize(listed.select("value_no", F.explode("keys").alias("key")))
+    dictionary = _dictionary(wording, keys.select("key"), min_texts)
+    matched = materialize(skew_safe_join(keys, dictionary, "key"))
+    is_long = F.length("word") > KEY_LETTERS
+    is_inside = F.translate(F.lower("value"), *STAND_INS).contains(F.col("word"))
+    confirmed = skew_safe_join(matched.where(is_long), values, "value_no").where(is_inside)
     known = (
-        skew_safe_join(stretches, words, "word", costly=True)
-        .select("value_no", "word", rarity)
+        matched.where(~is_long)
+        .unionByName(confirmed.drop("value"))
         .groupBy("value_no")
         .agg(F.map_from_entries(F.collect_set(F.struct("word", "rarity"))).alias("words"))
     )

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+import string
+import time
 from functools import cache
 
 import pytest
@@ -64,6 +66,37 @@ def test_the_cost_is_the_least_over_all_segmentations():
     assert cheapest_segmentation("x7", {})[0] == pytest.approx(math.log10(260))
 
 
+def plain_least_cost(value: str) -> float:
+    """Brute force, words and repeats over all stretches, for values without dates and walks."""
+
+    @cache
+    def least(text: str) -> float:
+        as_one = [len(text) * math.log10(26), WORDS.get(text, math.inf)]
+        if repeat := re.fullmatch(r"(.+?)\1+", text):
+            as_one.append(least(repeat[1]) + math.log10(len(text) / len(repeat[1])))
+        cuts = range(1, len(text))
+        return min(*as_one, *(least(text[:i]) + math.log10(5) + least(text[i:]) for i in cuts))
+
+    return least(value)
+
+
+def test_every_rotation_of_a_repeated_unit_has_its_exact_cost():
+    chance = random.Random(1)
+    for _ in range(25):
+        unit = "".join(chance.choices(["sum", "summer", "horse", "pp", "p", "b", "bpbpbp"], k=4))
+        value = (unit * 4)[chance.randrange(len(unit)) : -chance.randrange(1, len(unit))]
+        assert cheapest_segmentation(value, WORDS)[0] == pytest.approx(plain_least_cost(value))
+
+
+def test_a_long_unit_written_three_times_takes_seconds():
+    unit = "".join(random.Random(2).choices(string.ascii_letters + string.digits, k=10_000))
+    start = time.process_time()
+    cost, segments = cheapest_segmentation(unit * 3, WORDS)
+    assert time.process_time() - start < 30
+    assert cost == pytest.approx(cheapest_segmentation(unit, WORDS)[0] + math.log10(3), abs=1e-6)
+    assert [segment.pattern for segment in segments] == ["repeat"]
+
+
 def test_costly_values_are_reported_and_cheap_ones_are_not(spark, without_broadcasts):
     texts = {
         "😀 pwd: 'g7#Kq v!x2Lm'.": ["g7#Kq v!x2Lm"],
@@ -72,7 +105,11 @@ def test_costly_values_are_reported_and_cheap_ones_are_not(spark, without_broadc
         "run --token 8fQz1xLp0w; SECRET_KEY = u6Hn!c3Xe": ["8fQz1xLp0w", "u6Hn!c3Xe"],
         "pwd=changeme pwd=xxxxxxxxxxxxxxxx pwd=${DB_PASS_9Z} pwd=12345678": [],
         "the password is unquestionably long": [],
-        "unquestionably " * 9: [],
+        **{"unquestionably " * times: [] for times in (2, 3, 4)},
+        "pwd: qzvkxwjmtrbhgdln": ["qzvkxwjmtrbhgdln"],
+        **{f"{who} quoted qzvkxwjmtrbhgdln " * 5: [] for who in ("one", "another")},
+        "SECRET_FOR_THE_STAGING_DATABASE_IN_EUROPE: Zk4$u8wQn": ["Zk4$u8wQn"],
+        "token_" * 100_000 + "password is Zk4$u8wQn": ["Zk4$u8wQn"],
         "password=g7Kqvx2Lm": [],
     }
     docs = with_clashes(frame(spark, [document(1, text) for text in texts]))
@@ -85,9 +122,9 @@ def test_costly_values_are_reported_and_cheap_ones_are_not(spark, without_broadc
     }
 
 
-def test_a_long_value_is_segmented_as_a_whole(spark):
+@pytest.mark.parametrize("word", ["internationalization", "pseudopseudohypoparathyroidism"])
+def test_a_long_value_is_segmented_as_a_whole(spark, word):
     # Made-up values whose repeat, word or walk runs across their 128th character.
-    word = "internationalization"
     values = {
         "x" * 200: ["repeat"],
         "x" * 20_000: ["repeat"],
