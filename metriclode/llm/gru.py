@@ -6,7 +6,7 @@ The gates are hard sigmoids, which cost a fraction of the logistic function on a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -48,8 +48,21 @@ class Network(NamedTuple):
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """Each label's probability at each position, as labels by positions by windows."""
-        states = [self._scan(d, symbols[way]) for d, way in enumerate(_DIRECTIONS)]
-        return self._softmax(states)
+        return next(self.sweep([symbols]))
+
+    def sweep(self, stretches: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """The :meth:`probabilities` of consecutive stretches of the same texts, the last one first.
+
+        Both directions carry their state from stretch to stretch. The longest texts come first, so
+        a stretch has only the first of the columns that the one before it had.
+        """
+        forward, state = [], None
+        for symbols in stretches:
+            forward.append(self._scan(0, symbols, before=forward[-1][-1] if forward else None))
+        for symbols in reversed(stretches):
+            backward = self._scan(1, symbols[::-1], before=state)
+            state = backward[-1]
+            yield self._softmax([forward.pop(), backward])
 
     def gradient(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
         """The cross-entropy per byte, and its gradient by backpropagation through time."""
@@ -69,11 +82,22 @@ class Network(NamedTuple):
             self._backpropagate(d, symbols[way], traces[d], on_states, slopes)
         return float(loss), slopes
 
-    def _scan(self, direction: int, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The state after each position. ``trace`` receives what the backward pass needs."""
+    def _scan(
+        self,
+        direction: int,
+        symbols: np.ndarray,
+        trace: list | None = None,
+        before: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The state after each position. ``trace`` receives what the backward pass needs.
+
+        Columns start from their state in ``before`` if it has one for them, and else from zero.
+        """
         inputs, recurrent = self.inputs[direction], self.recurrent[direction]
         states = np.empty((*symbols.shape, recurrent.shape[-1]), inputs.dtype)
         state = np.zeros_like(states[0])
+        if before is not None:
+            state[: len(before)] = before[: len(state)]
         shut, wide_open = np.zeros((2, *state.shape), state.dtype), np.ones_like(state)
         for position, column in enumerate(symbols):
             summed, remembered = inputs.take(column, axis=1), state @ recurrent

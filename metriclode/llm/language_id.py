@@ -1,7 +1,7 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network is fitted on a bounded sample. It then labels every byte of every text, in windows that
-are processed side by side, and a document's probabilities are the mean over its bytes.
+The network is fitted on a bounded sample. It then reads every text from end to end in both
+directions, many texts side by side, and a document's probabilities are the mean over its bytes.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from metriclode.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
-_WINDOW_BYTES = 128
-_WINDOWS_AT_ONCE = 1024
+# None of these changes a result. After each stretch, the texts that have ended are left behind.
+_STRETCH_BYTES, _TEXTS_AT_ONCE, _BATCH_BYTES = 128, 2_048, 4 << 20
 _RESULTS = ("lang_pred", "score", "probabilities")
 
 
@@ -98,7 +98,8 @@ def identify_languages(
     Only the text is read, and no row affects another. Ties go to the first language in the
     alphabet. A text that is null or has no letter is ``und`` with score 0 and null probabilities,
     and so is every text if the model knows no language. Other columns are carried along unless a
-    result has their name, and an empty table gives an empty result.
+    result has their name, and an empty table gives an empty result. A text of any length is one
+    pass of the network, which needs about sixty times its size in memory.
     """
 
     def compute(texts: pa.Array) -> Sequence[Sequence]:
@@ -111,7 +112,7 @@ def identify_languages(
     rows = carried.rows.withColumn("is_known", _has_letter() & F.lit(bool(model.languages)))
     results = "lang_pred string, score double, pooled array<double>"
     is_known, names = F.col("is_known"), F.lit(list(model.languages)).cast("array<string>")
-    predicted = map_column(rows, "text", compute, results, keep_text).withColumns(
+    predicted = map_column(rows, "text", compute, results, keep_text, _BATCH_BYTES).withColumns(
         {
             "lang_pred": F.when(is_known, F.col("lang_pred")).otherwise(UNDETERMINED),
             "score": F.when(is_known, F.col("score")).otherwise(0.0),
@@ -146,14 +147,16 @@ def _training_batches(
 def _pooled_probabilities(network: gru.Network, texts: pa.Array) -> np.ndarray:
     """The mean probabilities over each text's bytes, as texts by labels."""
     data, offsets = arrays.bytes_of(texts)
-    windows = -(-np.diff(offsets) // _WINDOW_BYTES)
-    owners = np.repeat(np.arange(len(texts)), windows)
-    starts = offsets[owners] + _WINDOW_BYTES * arrays.ranges(np.zeros_like(windows), windows)
+    longest_first = np.argsort(-np.diff(offsets), kind="stable")
     sums = np.zeros((len(texts), len(network.bias)))
-    for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-        part = slice(first, first + _WINDOWS_AT_ONCE)
-        symbols = _windows(data, starts[part], offsets[owners[part] + 1], _WINDOW_BYTES)
-        by_position = network.probabilities(symbols)
-        by_position *= (symbols != gru.PADDING).astype(by_position.dtype)
-        np.add.at(sums, owners[part], by_position.sum(axis=1).T)
+    for first in range(0, len(texts), _TEXTS_AT_ONCE):
+        rows = longest_first[first : first + _TEXTS_AT_ONCE]
+        starts, stops, stretches = offsets[rows], offsets[rows + 1], []
+        while going_on := np.count_nonzero(starts < stops):
+            starts, stops = starts[:going_on], stops[:going_on]
+            stretches.append(_windows(data, starts, stops, _STRETCH_BYTES))
+            starts = starts + _STRETCH_BYTES
+        for symbols, by_position in zip(reversed(stretches), network.sweep(stretches)):
+            by_position *= (symbols != gru.PADDING).astype(by_position.dtype)
+            sums[rows[: symbols.shape[1]]] += by_position.sum(axis=1).T
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), np.finfo(float).tiny)

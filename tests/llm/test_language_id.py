@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from metriclode.llm import gru, jobs
-from metriclode.llm.language_id import Training, fit_identifier, identify_languages
+from metriclode.llm.language_id import (
+    LanguageIdentifier,
+    Training,
+    fit_identifier,
+    identify_languages,
+)
 from tests.llm.corpora import (
     assert_clashes_survive,
     dataset,
@@ -46,6 +51,33 @@ def test_a_position_sees_both_sides_but_no_padding():
     assert middle(9, 2, 3) != pytest.approx(middle(1, 2, 3)) != middle(1, 2, 9)
 
 
+def byte_by_byte(network: gru.Network, text: str) -> np.ndarray:
+    data = text.encode()
+    scores = np.tile(network.bias.astype(float), (len(data), 1))
+    for direction, places in enumerate((range(len(data)), range(len(data))[::-1])):
+        state = np.zeros(network.recurrent.shape[-1])
+        for place in places:
+            given = network.inputs[direction, :, data[place]]
+            recalled = [state @ matrix for matrix in network.recurrent[direction]]
+            reset, update = (np.clip(given[gate] + recalled[gate], 0, 1) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            scores[place] += network.outputs[direction] @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_probabilities_are_those_of_one_pass_over_the_whole_text(spark):
+    network = gru.Network.initial(5, 3, np.random.default_rng(1))
+    texts = [prose(i, 500)[:size] for i, size in enumerate((1, 127, 128, 129, 256, 3_000))]
+    docs = frame(spark, [document(1, text) for text in [*texts, "é😀" * 70]], partitions=1)
+    for row in rows_of(identify_languages(docs, LanguageIdentifier(("a", "b", "c"), network))):
+        found = [share for _, share in row["probabilities"]]
+        assert found == pytest.approx(byte_by_byte(network, row["text"]), abs=1e-5)
+
+    undecided = network._replace(outputs=np.zeros_like(network.outputs))
+    tied = identify_languages(docs, LanguageIdentifier(("a", "b", "c"), undecided))
+    assert {row["lang_pred"] for row in rows_of(tied)} == {"a"}
+
+
 def test_held_out_accuracy_without_any_held_out_label(spark, data_root, tmp_path):
     docs = Dataset(data_root / "sf0.01").rows("documents")
     truth = {d["doc_id"]: d["lang"] for d in docs if zlib.crc32(b"%d" % d["doc_id"]) % 3 == 1}
