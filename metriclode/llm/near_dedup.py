@@ -7,13 +7,14 @@ Pairs never become rows. Vectors are sent to *tiles* of bounded size, and a tile
 spanning forest of its links. The first pass puts each neighbourhood of buckets in one tile. One
 that is too large is cut into several, each of which also gets the hubs of its buckets; that joins
 up a huge group of copies in linear time. The second pass compares what is then still apart within
-a bucket, so no bucket is capped and no link is lost.
+a bucket, so no bucket is capped and no link is lost. In a crowded bucket, only texts that also
+share one of their rarest shingles are compared; all others are provably not similar enough.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ from metriclode.sources.workspace import configured, materialize, release
 
 _LINKS = Layout(node=BINARY, other=BINARY)
 _ROW_OVERHEAD_BYTES = 32
+# A tile's rarest shingles are indexed once this many comparisons in it have failed.
+_FAILURES_TO_INDEX = 2_000
 
 
 class _Chunking(NamedTuple):
@@ -49,7 +52,7 @@ def find_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) ->
     even among repeated rows. ``text_md5`` tells rows of one ``doc_id`` apart. Words are compared
     with A to Z in lower case. A text of fewer words than a shingle matches only the same words, so
     null, empty and blank texts form one class. Other columns are ignored, and an empty table gives
-    an empty result.
+    an empty result. A text is shingled whole, in about thirty times its size of memory.
     """
     texts = CarriedColumns(docs, "doc_id", "text").rows.withColumn("node", _digest())
     size = F.octet_length(text_or_empty()) + _ROW_OVERHEAD_BYTES
@@ -204,7 +207,7 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.RecordBatch:
     same chunk: they meet in that chunk's own tile.
     """
     tile = tile.sort_by("label")
-    vectors = _Vectors(tile)
+    vectors = _Vectors(tile, threshold)
     labels = tile["label"].combine_chunks().dictionary_encode()
     label, root = labels.indices.to_numpy(), np.arange(len(labels.dictionary))
     chunk = tile["chunk"].to_numpy()
@@ -212,9 +215,9 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.RecordBatch:
     is_partner = np.ones_like(is_home) if is_home.all() else ~is_home
     for text in np.flatnonzero(is_home):
         is_partner[text] = False
-        own, others = root[label[text]], vectors.bucket_mates(text)
+        own, others = root[label[text]], vectors.candidates(text)
         others = np.unique(others[is_partner[others] & (root[label[others]] != own)])
-        if len(others) and len(similar := vectors.similar(text, others, threshold)):
+        if len(others) and len(similar := vectors.similar(text, others)):
             joined = np.zeros(len(root), bool)
             joined[own] = joined[root[label[similar]]] = True
             root[joined[root]] = joined.argmax()
@@ -222,10 +225,26 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.RecordBatch:
     return _LINKS.of_columns(labels.dictionary.take(moved), labels.dictionary.take(root[moved]))
 
 
+class _Postings:
+    """The texts that have each of ``size`` numbered keys."""
+
+    def __init__(self, keys: np.ndarray, texts: np.ndarray, size: int = 0) -> None:
+        self._texts, self._sizes = texts[arrays.stable_order(keys)], np.bincount(keys, None, size)
+        self._starts = arrays.offsets_of(self._sizes)
+
+    def count(self, keys: np.ndarray) -> int:
+        """How many :meth:`texts` these keys have."""
+        return self._sizes[keys].sum()
+
+    def texts(self, keys: np.ndarray) -> np.ndarray:
+        """The texts of all these keys, with repeats."""
+        return self._texts[arrays.ranges(self._starts[keys], self._sizes[keys])]
+
+
 class _Vectors:
     """The vectors of one tile as a sparse matrix, with an index of their buckets."""
 
-    def __init__(self, tile: pa.Table) -> None:
+    def __init__(self, tile: pa.Table, threshold: float) -> None:
         distinct, self._columns = arrays.factorize(arrays.bytes_of(tile["shingles"])[0].view("<u8"))
         self._weights = arrays.bytes_of(tile["weights"])[0].view(np.float32)
         self._sizes, self._mass = tile["size"].to_numpy(), tile["mass"].to_numpy()
@@ -235,18 +254,45 @@ class _Vectors:
 
         _, buckets = arrays.factorize(tile["buckets"].combine_chunks().flatten().to_numpy())
         self._buckets = buckets.reshape(len(tile), -1)
-        self._members = arrays.stable_order(buckets) // self._buckets.shape[1]
-        self._bucket_sizes = np.bincount(buckets)
-        self._bucket_starts = arrays.offsets_of(self._bucket_sizes)
-
-    def bucket_mates(self, text: int) -> np.ndarray:
-        """The members of all buckets of a text, with repeats."""
-        own = self._buckets[text]
-        return self._members[arrays.ranges(self._bucket_starts[own], self._bucket_sizes[own])]
-
-    def similar(self, text: int, others: np.ndarray, threshold: float) -> np.ndarray:
+        self._members = _Postings(buckets, np.arange(len(buckets)) // self._buckets.shape[1])
+        self._threshold, self._failures = threshold, 0
+
+    def candidates(self, text: int) -> np.ndarray:
+        """Members of a text's buckets, with repeats, among which are all the similar ones."""
+        buckets = self._buckets[text]
+        if self._failures > _FAILURES_TO_INDEX:
+            own = slice(self._starts[text], self._starts[text] + self._sizes[text])
+            probes = [(index, self._columns[own][asks[own]]) for index, asks in self._prefixes]
+            if sum(index.count(keys) for index, keys in probes) < self._members.count(buckets):
+                mates = np.concatenate([index.texts(keys) for index, keys in probes])
+                return mates[(self._buckets[mates] == buckets).any(axis=1)]
+        return self._members.texts(buckets)
+
+    @cached_property
+    def _prefixes(self) -> list[tuple[_Postings, np.ndarray]]:
+        """The texts by their short and by their long prefixes, each with the entries that ask it.
+
+        Take shingles from the rarest on. From the first that two similar texts share, the heavier
+        has at least ``t`` of its mass left, and the lighter ``2t / (1 + t)``. So that shingle is in
+        the long prefix of one and in the short prefix of the other.
+        """
+        owners = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        spread = np.bincount(self._columns)[self._columns]
+        order = arrays.stable_order(owners, spread, self._columns)
+        weights, rest = self._weights[order], np.empty(len(order))
+        passed = np.cumsum(weights, dtype=float) - weights
+        rest[order] = np.cumsum(self._listed_mass)[owners] - passed
+        share_left, t = rest / self._mass[owners] + ROUNDING, self._threshold
+        short, long = share_left >= 2 * t / (1 + t), share_left >= t
+        return [
+            (_Postings(self._columns[listed], owners[listed], len(self._dense)), asking)
+            for listed, asking in ((short, long), (long, short))
+        ]
+
+    def similar(self, text: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` whose weighted Jaccard similarity to a text reaches the threshold."""
-        needed = threshold / (1 + threshold) * (self._mass[text] + self._mass[others])
+        needed = self._threshold / (1 + self._threshold) * (self._mass[text] + self._mass[others])
+        self._failures += len(others)
         is_possible = np.minimum(self._listed_mass[text], self._listed_mass[others]) >= needed
         if not len(others := others[is_possible]):
             return others
@@ -256,4 +302,6 @@ class _Vectors:
         smaller = np.minimum(self._dense[self._columns[entries]], self._weights[entries])
         self._dense[self._columns[own]] = 0
         starts = arrays.offsets_of(self._sizes[others])[:-1]
-        return others[np.add.reduceat(smaller, starts, dtype=np.float64) >= needed[is_possible]]
+        similar = others[np.add.reduceat(smaller, starts, dtype=np.float64) >= needed[is_possible]]
+        self._failures -= len(similar)
+        return similar

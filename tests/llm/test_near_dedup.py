@@ -7,10 +7,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from metriclode.llm import arrays, jobs
+from metriclode.llm import arrays, jobs, near_dedup
 from metriclode.llm.near_dedup import drop_near_copies, find_near_copies
-from metriclode.llm.shingle_vectors import NearCopyRules
+from metriclode.llm.shingle_vectors import NearCopyRules, candidate_vectors
 from metriclode.llm.weighted_minhash import consistent_samples
 from tests.llm.corpora import (
     assert_clashes_survive,
@@ -85,6 +86,29 @@ def test_no_link_is_lost_when_a_group_spans_many_tiles(spark, without_broadcasts
     assert_same_rows(find_near_copies(frame(spark, docs), rules).drop("text_md5"), expected)
 
 
+def test_a_crowd_just_under_the_threshold_needs_few_comparisons(spark, monkeypatch):
+    crowd = [f"{prose(1, 170)} {prose(100 + i // 2, 12)} {i}" for i in range(800)]
+    texts = frame(spark, map(document, range(800), crowd)).select(
+        F.unhex(F.md5("text")).alias("node"), "text"
+    )
+    vectors = candidate_vectors(texts, len(crowd), 1, NearCopyRules())
+    tile = vectors.withColumns({"label": F.col("node"), "chunk": F.lit(0)}).toArrow()
+    compared, similar = [], near_dedup._Vectors.similar
+
+    def counting(self, text, others):
+        compared[-1] += len(others)
+        return similar(self, text, others)
+
+    monkeypatch.setattr(near_dedup._Vectors, "similar", counting)
+    links = []
+    for patience in (near_dedup._FAILURES_TO_INDEX, math.inf):
+        monkeypatch.setattr(near_dedup, "_FAILURES_TO_INDEX", patience)
+        compared.append(0)
+        links.append(near_dedup._link_tile(tile, 0.8))
+    assert links[0] == links[1] and len(links[0]) == 400
+    assert compared[0] < 4_000 and compared[1] > 300_000
+
+
 def test_dropping_keeps_one_row_of_each_class(spark):
     text = prose(1, 300)
     rows = [document(1, text)] * 50 + [
