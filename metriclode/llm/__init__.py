@@ -1,4 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes and returns DataFrames. :mod:`metriclode.llm.jobs` applies them to a data folder.
+Each takes and returns DataFrames. :mod:`metriclode.llm.jobs` applies them to a data folder. No
+operator cuts a text, so the longest one must fit into a task's memory several times over.
 """

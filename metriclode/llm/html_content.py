@@ -32,6 +32,10 @@ def _prose(terms: list[Term]) -> Iterator[Term]:
             yield term
 
 
+def _texts_in(node: Term) -> list[Term]:
+    return [inner for inner in node.walk() if inner.text]
+
+
 def _varying_chars(term: Term) -> float:
     """Unlinked text counts for less the fewer wordings it has on the pages that show it."""
     return (term.chars - term.link_chars) * min(term.variety / term.page_variety, 1) ** 2
@@ -77,7 +81,7 @@ class _Reading:
         return self._slots.get(node, node)
 
     def _note_headline(self, node: Term | None) -> None:
-        """A constant ``h1`` is the site's name. In a header it is taken for that until it varies."""
+        """A constant ``h1`` is the site's name, and so is one in a header until it varies."""
         slot = self._slot(node)
         if slot.variety > 1 or slot.page_variety == 1:
             barriers = FURNITURE if slot.variety > 1 else (FURNITURE, HEADER)
@@ -123,7 +127,7 @@ class _Reading:
         return prose, has_headline or any(child.tag == "h1" for child in unseen)
 
     def _own_chars(self, node: Term) -> int:
-        texts = (text for part in _prose(node.children) for text in part.walk() if text.text)
+        texts = (text for part in _prose(node.children) for text in _texts_in(part))
         return sum(text.chars - text.link_chars for text in texts if not self._is_constant(text))
 
     def _is_constant(self, text: Term) -> bool:
@@ -181,7 +185,7 @@ class _Reading:
     def _texts(
         self, region: list[Term], articles: int, variety: int, has_constants: bool
     ) -> Iterator[str]:
-        """A recurring or linked subheading is held back, and stays only if text follows under it."""
+        """A recurring or linked subheading is held back, and stays if text follows under it."""
 
         def is_template(text: Term, in_listing: bool) -> bool:
             slot = self._slot(text)
@@ -198,10 +202,10 @@ class _Reading:
             while held and (held[-1][0] > depth or (tag in HEADINGS and held[-1][1].tag >= tag)):
                 held.pop()
             if tag in HEADINGS or (node.text and not in_header):
-                texts = [inner for inner in node.walk() if inner.text]
+                texts = _texts_in(node)
                 if tag == "h1" or not all(is_template(text, in_listing) for text in texts):
-                    yield from (part.text for _, above in held for part in above.walk() if part.text)
-                    yield from (text.text for text in texts)
+                    headings = [text for _, above in held for text in _texts_in(above)]
+                    yield from (text.text for text in headings + texts)
                     held.clear()
                 elif tag in HEADINGS:
                     held.append((depth, node))

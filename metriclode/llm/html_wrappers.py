@@ -9,8 +9,9 @@ wrapper more general:
 - a term that the sample comes back to closes a *repeated group*.
 
 The sample may be another wrapper, so partial wrappers of a host can be merged like pages. Terms are
-aligned by a key that each page gives them on its own. So what a term has seen does not depend on the
-order of the pages, and a page costs the same however large the wrapper is. Nothing here recurses.
+aligned by a key that each page gives them on its own. So what a term has seen does not depend on
+the order of the pages, and a page costs the same however large the wrapper is. Nothing here
+recurses.
 """
 
 from __future__ import annotations
@@ -241,7 +242,8 @@ class _Sequence:
         index, low = self._index(after) + 1, self._place(after)
         is_last = index == len(self._terms)
         high = low + (2 << _PLACE_BITS) if is_last else self._place(self._terms[index])
-        opened, closed = (bisect_right(x, low, key=self._place) for x in (self._firsts, self._lasts))
+        opened = bisect_right(self._firsts, low, key=self._place)
+        closed = bisect_right(self._lasts, low, key=self._place)
         term = Term(child.label, child.variant, optional=opened > closed or not is_new)
         self._terms.insert(index, term)
         self._by_key[term.label, term.variant], self._places[term] = term, (low + high) // 2

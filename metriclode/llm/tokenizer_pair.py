@@ -79,8 +79,8 @@ class _PieceTokenizer:
     def __init__(self, model: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=model)
         self._pieces = [*map(self._model.id_to_piece, range(self._model.get_piece_size()))]
-        spaced_out = "  a  b "
-        keeps_spaces = self._model.normalize(spaced_out) == f" {spaced_out}".replace(" ", _SPACE_MARK)
+        probe = "  a  b "
+        keeps_spaces = self._model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
         self._can_cut = keeps_spaces and not any(
             _SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in self._pieces
         )

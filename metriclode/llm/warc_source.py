@@ -74,7 +74,8 @@ class WarcSource(api.DataSource):
     Options for reading are ``partitionBytes`` and ``verifyDigests``. Those for writing are
     ``compression`` (``gzip`` or ``none``), ``fileBytes`` and ``seekBytes``, the distance between
     the offsets at which a reader may start. Written rows have ``headers``, a map of fields, and the
-    binary ``http_head`` and ``payload``. The payload of a revisit gives its digest, and is left out.
+    binary ``http_head`` and ``payload``. The payload of a revisit gives its digest, and is left
+    out.
     """
 
     @classmethod

@@ -21,7 +21,9 @@ from metriclode.sources.workspace import configured, materialize, scratch_scope
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
 _LEAST_PARTITION_BYTES = 1 << 20
 
@@ -112,7 +114,8 @@ def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
     is_large = F.octet_length("payload") >= min_bytes
     repeated = hashed.where(is_large).groupBy("hash").count().where(F.col("count") > 1)
     if (hashes := materialize(repeated.select("hash"))).isEmpty():
-        return rows.withColumns({"content": F.lit(None), "original": F.when(F.lit(False), rows.page)})
+        no_page = F.lit(None).cast(rows.schema["page"].dataType)
+        return rows.withColumns({"content": F.lit(None).cast("string"), "original": no_page})
     marked = mark_possible_matches(hashed, hashes, "is_suspect")
     is_suspect = F.col("is_suspect") & is_large
     # Different payloads with one SHA-1 are known, so SHA-256 decides what is equal.

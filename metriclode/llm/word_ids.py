@@ -122,7 +122,9 @@ def encode_corpus(
 ) -> EncodedCorpus:
     """Encode every ``doc_id`` and ``text`` as its words, A to Z in lower case, and one end token.
 
-    A null or empty text is the end token alone. Every row is a document, whatever its id.
+    A null or empty text is the end token alone. Every row is a document, whatever its id. A text is
+    never split, so it must fit into a task's memory several times over. Other columns are ignored,
+    and an empty table gives an empty corpus, whose scores are an empty table.
 
     Args:
         is_training: The rows to learn from; null counts as false.

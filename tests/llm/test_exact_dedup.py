@@ -1,15 +1,30 @@
-"""Exact deduplication against DuckDB and hand-made cases."""
+"""Exact deduplication against DuckDB, plain Python and hand-made cases."""
+
+import hashlib
 
 import pytest
 
 from metriclode.llm import jobs, jobs_sql
 from metriclode.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tests.llm.corpora import assert_clashes_survive, document, frame, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, grouped, rows_of
+
+
+def plain_groups(docs):
+    def preference(doc):
+        return -len(doc["text"] or ""), doc["doc_id"] is None, doc["doc_id"] or 0
+
+    groups = grouped(docs, lambda doc: b"".join((doc["text"] or "").encode().split()))
+    for content, group in groups.items():
+        ids = [doc["doc_id"] for doc in sorted(group, key=preference)]
+        shared = {"group_size": len(ids), "text_sha256": hashlib.sha256(content).hexdigest()}
+        for place, doc_id in enumerate(ids):
+            yield {"doc_id": doc_id, "keep_id": ids[0], "kept": place == 0} | shared
 
 
-def test_the_job_agrees_with_sql(spark, corpus):
-    marked = jobs.exact_duplicates(spark, corpus.dir)
+def test_the_job_agrees_with_sql_and_plain_python(spark, corpus):
+    marked = rows_of(jobs.exact_duplicates(spark, corpus.dir))
+    assert_same_rows(marked, plain_groups(corpus.rows("documents")))
     assert_same_rows(marked, corpus.sql(jobs_sql.EXACT_DUPLICATES))
 
 

@@ -252,11 +252,11 @@ class MarkedText(HTMLParser):
         "<h1>S</h1><p>L</p><h2 id=social-impact>S</h2><p>L</p><h2 id=comments>S</h2><p>M</p>",
         "<h1>S</h1><p>L</p><pre><code>S <span class=hljs-comment># S</span></code></pre>",
         "<h1>S</h1><p>L</p><h2>Ingredients</h2><ul><li>S</li></ul><h2>Method</h2><p>L</p>",
-        "<h1>S</h1><p>L</p><ul><li>Vegan: Y</li></ul><table><tr><th>Size</th><td>S</td></tr></table>",
-        "<h1>S</h1><p>L</p><section><header><h2>S</h2><p data-drop>S</p></header><p>M</p></section>",
+        "<h1>S</h1><p>L</p><ul><li>Hot: Y</li></ul><table><tr><th>Size</th><td>S</td></tr></table>",
+        "<h1>S</h1>L<section><header><h2>S</h2><p data-drop>S</p></header><p>M</p></section>",
         "<h1>S</h1><p>L</p><h2><a href='#a'>S</a></h2><p>L</p>",
         "<h1>S</h1><div class=lead><p>L</p><p>L</p></div><div class=rest><p>M</p></div>",
-        "<div class=one><h1>S</h1><p>M</p></div><p class=ad data-drop>S</p><div id=b><p>L</p></div>",
+        "<div id=a><h1>S</h1><p>M</p></div><p class=ad data-drop>S</p><div id=b><p>L</p></div>",
         "<h1>S</h1><p>L</p><p>M</p><p data-drop>We use cookies on this site.</p>",
         "<h1>S</h1><p>L</p><div class=inline-ad data-drop>M</div><p>M</p>",
         "<h1>S</h1><p>L</p><div class=comment-list data-drop><h3>S</h3><p>L</p></div>",
@@ -270,11 +270,11 @@ def test_slot_evidence_decides_inside_the_article(frame, layout):
 
 
 def test_a_topic_in_the_class_of_an_article_below_its_headline():
-    assert_only_marked_parts_go("<h1>S</h1><article class='post category-social'><p>L</p></article>")
+    assert_only_marked_parts_go("<h1>S</h1><article class='a category-social'><p>L</p></article>")
 
 
 def assert_only_marked_parts_go(layout):
-    """S, M and L stand for short, middling and long texts of each page's own, and Y for yes or no."""
+    """S, M and L stand for a page's own short, middling and long texts, and Y for yes or no."""
     draw, lengths = random.Random(layout), {"S": 3, "M": 25, "L": 70}
 
     def filling(slot):
@@ -284,7 +284,8 @@ def assert_only_marked_parts_go(layout):
     pages = [re.sub(r"\b[SMLY]\b", filling, layout) for _ in range(30)]
     wrapper = wrapper_of(pages)
     for page in pages:
-        assert main_text(parse_page(page), wrapper).split() == "".join(MarkedText(page).parts).split()
+        expected = " ".join("".join(MarkedText(page).parts).split())
+        assert main_text(parse_page(page), wrapper) == expected
 
 
 def test_revisions_of_one_article_keep_their_shared_paragraphs():

@@ -2,9 +2,12 @@
 
 import math
 import re
+import struct
 from collections import Counter
+from itertools import count
 
 import pytest
+import xxhash
 
 from metriclode.llm import jobs
 from metriclode.llm.mixing import MixTarget, mix_sources, temperature_weights
@@ -74,6 +77,51 @@ def test_budgets_are_filled_by_whole_epochs_and_then_whole_blocks(spark, without
     assert_same_rows(pick(rows_of(again), *names), pick(mixed, *names))
 
 
+def spark_hash(*values) -> int:
+    """Spark's ``xxhash64`` of longs, texts and bytes."""
+    state = 42
+    for value in values:
+        if value is not None:
+            data = struct.pack("<q", value) if isinstance(value, int) else value
+            state = xxhash.xxh64_intdigest(data.encode() if isinstance(data, str) else data, state)
+    return struct.unpack("<q", struct.pack("<Q", state))[0]
+
+
+def plain_weights(sizes: list[int]) -> list[float]:
+    def weights(exponent):
+        return [size**exponent / sum(other**exponent for other in sizes) for size in sizes]
+
+    wanted, low, high = 0.25 * entropy(weights(1)) + 0.75 * math.log2(len(sizes)), 0.0, 1.0
+    for _ in range(24):
+        trial = weights(middle := (low + high) / 2)
+        epochs = max(weight * sum(sizes) / size for weight, size in zip(trial, sizes))
+        low, high = (middle, high) if entropy(trial) > wanted or epochs > 4 else (low, middle)
+    return weights(high)
+
+
+def plain_uses(source, docs: list[dict], budget: int):
+    """Read a source's permuted blocks epoch after epoch, until a document no longer fits."""
+    seed, blocks = bytes(4), math.ceil(sum(doc["n_tokens"] for doc in docs) / 32_768)
+    copies = grouped(docs, lambda doc: spark_hash(seed, doc["doc_id"], doc["text"]))
+    for epoch in count():
+        ranks = {key: spark_hash(seed, spark_hash(source), epoch, key % blocks) for key in copies}
+        for _, key in sorted(zip(ranks.values(), ranks)):
+            if (budget := budget - sum(doc["n_tokens"] for doc in copies[key])) < 0:
+                return
+            yield from (doc | {"epoch": epoch, "block": key % blocks} for doc in copies[key])
+
+
+def test_the_job_equals_filling_each_budget_in_plain_python(spark, corpus):
+    docs = [doc | {"n_tokens": len(plain_words(doc["text"]))} for doc in corpus.rows("documents")]
+    sources = grouped((doc for doc in docs if doc["n_tokens"]), "source")
+    sizes = [sum(doc["n_tokens"] for doc in own) for own in sources.values()]
+    budgets = (round(weight * sum(sizes)) for weight in plain_weights(sizes))
+    expected = [use for own in map(plain_uses, sources, sources.values(), budgets) for use in own]
+    names = ("doc_id", "source", "n_tokens", "epoch", "block")
+    mixture = rows_of(jobs.temperature_mixture(spark, corpus.dir))
+    assert_same_rows(pick(mixture, *names), pick(expected, *names))
+
+
 def test_the_job_leaves_out_empty_texts_and_runs_no_python(spark, corpus):
     mixture = jobs.temperature_mixture(spark, corpus.dir)
     sizes = {(d["doc_id"], len(plain_words(d["text"]))) for d in corpus.rows("documents")}

@@ -1,11 +1,19 @@
-"""Quality rules against DuckDB and hand-made cases."""
+"""Quality rules against DuckDB, plain Python and hand-made cases."""
 
 import re
+from collections import Counter
 
 from metriclode.llm import jobs, jobs_sql
 from metriclode.llm.quality import QualityRules, assess_quality, filter_by_quality
-from tests.llm.corpora import assert_clashes_survive, document, frame, prose, with_clashes
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import (
+    assert_clashes_survive,
+    document,
+    frame,
+    plain_words,
+    prose,
+    with_clashes,
+)
+from tests.support import assert_same_rows, grouped, plan_of, rows_of
 
 NOTICE = "Sign up for our 3 letters"
 
@@ -16,6 +24,42 @@ def test_the_job_agrees_with_sql_and_runs_no_python(spark, corpus):
     assert not re.search("Python|Pandas|InArrow", plan_of(verdicts))
 
 
+def plain_measures(text: str) -> dict:
+    words, lines = plain_words(text), [*filter(plain_words, text.split("\n"))]
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    times = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    return {
+        "n_words": len(words),
+        "word_chars": len("".join(words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": len(lines) - len({*lines}),
+        "n_repeat_words": len(repeated),
+        "base_failed": len(words) < 20 or 100 * len(repeated) > 30 * len(words),
+    }
+
+
+def plain_verdicts(docs: list[dict]):
+    def normal(line: str) -> str:
+        return re.sub("[0-9]+", "0", "".join(plain_words(line)).lower())
+
+    for own in grouped(docs, "source").values():
+        versions = {tuple(map(normal, (doc["text"] or "").split("\n"))) for doc in own}
+        spread = Counter(line for lines in versions for line in {*lines} - {""})
+        frequent = {line for line, n in spread.items() if n > 50 or n > max(4, len(versions) / 10)}
+        for doc in own:
+            text, measures = doc["text"] or "", plain_measures(doc["text"] or "")
+            lost = [len(line) + 1 for line in text.split("\n") if normal(line) in frequent]
+            depleted = bool(lost) and len(text) + 1 - sum(lost) < max(50, (len(text) + 1) / 5)
+            verdict = {"depleted": depleted, "kept": not (depleted or measures["base_failed"])}
+            yield {"doc_id": doc["doc_id"], "n_removed_lines": len(lost)} | measures | verdict
+
+
+def test_the_job_agrees_with_plain_python(spark, corpus):
+    expected = plain_verdicts(corpus.rows("documents"))
+    assert_same_rows(jobs.quality_verdicts(spark, corpus.dir), expected)
+
+
 def test_measures_by_hand(spark):
     eight = "a b c d e f g h"
     texts = [f"{eight} X {eight} Y", "é# <\n \né# <\n \né#  <", "w " * 9, "w " * 8, "ab " * 50_000]

@@ -98,7 +98,8 @@ def test_archives_are_standard_and_give_every_page_back(spark, tmp_path, without
     restored = rows_of(read_pages(spark, str(tmp_path)))
     columns = ("page_id", "record_type", "refers_to", "payload_bytes")
     assert_same_rows(pick(restored, *columns), pick(expected_records(pages, 9), *columns))
-    urls = ("about:blank" if p["url"] is None else p["url"].replace("\r\n", "%0D%0A") for p in pages)
+    given = ("about:blank" if page["url"] is None else page["url"] for page in pages)
+    urls = (url.replace("\r\n", "%0D%0A") for url in given)
     written = (page | {"url": url, "html": page["html"] or ""} for page, url in zip(pages, urls))
     assert_same_rows(pick(restored, *PAGES.names), written)
 
