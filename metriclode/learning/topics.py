@@ -6,7 +6,7 @@ there are. All sums are of integers, so the result does not depend on how the wo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from metriclode.functions.columns import heaviest
@@ -28,10 +28,11 @@ _STOP_WORDS = (
 
 
 def discover_topics(
-    dashboards: DataFrame, metrics: DataFrame, topics: int = 30, seed: int = 42, iterations: int = 5
+    dashboards: DataFrame, metrics: DataFrame, topics: int = 30, seed: int = 42
 ) -> DataFrame:
     """Give each dashboard that has metrics a ``topic_no`` and that topic's typical words.
 
+    Topics are refined until no dashboard moves, or until rounding leads back to an earlier state.
     A dashboard that shares no word with any topic is put in topic 0.
     """
     everyone = materialize(metrics.select("dashboard_id").dropna().distinct())
@@ -39,12 +40,7 @@ def discover_topics(
     telling = words.where(~F.col("word").isin(_STOP_WORDS))
     vectors = _vectors(skew_safe_join(telling, everyone, "dashboard_id", "left_semi"), everyone)
 
-    assigned = _seeds(vectors, topics, seed)
-    for _ in range(iterations):
-        centres = _centres(vectors, assigned)
-        release(assigned)
-        assigned = _nearest(vectors, centres)
-        release(centres)
+    assigned = _refined(vectors, _seeds(vectors, topics, seed))
     assigned = everyone.join(assigned, "dashboard_id", "left").fillna({"topic_no": 0})
     terms = _typical_terms(skew_safe_join(vectors, assigned, "dashboard_id"))
     # There is one row of terms per topic.
@@ -53,6 +49,17 @@ def discover_topics(
     )
 
 
+def _refined(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
+    digest, digests = F.bit_xor(F.xxhash64("dashboard_id", "topic_no")).alias("digest"), []
+    while len(digests) == len({*digests}):
+        centres, seen = _centres(vectors, assigned), Observation()
+        release(assigned)
+        assigned = materialize(_nearest(vectors, centres).observe(seen, digest))
+        release(centres)
+        digests.append(seen.get["digest"])
+    return assigned
+
+
 def _normalized(weights: DataFrame, key: str) -> DataFrame:
     """Scale the integer ``weight`` of each key's words to a vector of fixed length."""
     weights = materialize(weights)
@@ -91,7 +98,7 @@ def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def _nearest(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    return materialize(
+    return (
         skew_safe_join(vectors, centres.withColumnRenamed("weight", "pull"), "word")
         .groupBy("dashboard_id", "topic_no")
         .agg(F.sum(F.col("weight") * F.col("pull")).alias("cosine"))

@@ -7,8 +7,9 @@ from statistics import fmean, median
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from metriclode.learning import business_domain, governance_issue, job_cost
+from metriclode.learning import business_domain, governance_issue, job_cost, topics
 from metriclode.learning.topics import discover_topics
 from metriclode.plans import extraction_sql, governance_sql, learning
 from metriclode.vocabulary import BUSINESS_DOMAINS, GOVERNANCE_ISSUES
@@ -135,6 +136,17 @@ def test_topics_follow_the_domains_they_never_saw(spark, large):
     assert agreeing / labelled >= 0.6
 
 
+def test_topics_are_refined_until_no_dashboard_moves(spark):
+    # Dashboards on an arc, with both seeds at one end: the border takes many steps to the middle.
+    weights = F.array(F.cos(F.col("id") / 800), F.sin(F.col("id") / 800))
+    arc = spark.range(0, 1_200, 5).select("id", F.posexplode(weights))
+    vectors = arc.selectExpr("id AS dashboard_id", "pos AS word", "ceil(col * 1e4) AS weight")
+    seeds = spark.createDataFrame([(0, 0), (40, 1)], "dashboard_id long, topic_no int")
+    assigned = topics._refined(vectors, seeds)
+    assert_same_rows(topics._nearest(vectors, topics._centres(vectors, assigned)), assigned)
+    assert assigned.where("topic_no = 0").count() == pytest.approx(120, abs=1)
+
+
 @pytest.mark.parametrize(
     "job",
     [
