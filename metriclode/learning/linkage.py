@@ -5,9 +5,9 @@ records that agree at least that much form a *block*. So the number of pairs wit
 follows exactly from the sizes of the blocks, and a record's likeliest partner lies in the likeliest
 of its blocks that holds one. No pair is ever formed, sampled or skipped.
 
-A record has a unique, sortable ``record`` id and two values, ``owner`` and ``form``, in both of which
-its partner must differ. Each field is an array of keys: level ``n`` means that the first ``n`` are
-equal, and a null key equals nothing.
+A record has a unique, sortable ``record`` id and two values, ``owner`` and ``form``, in both of
+which its partner must differ. Each field is an array of keys: level ``n`` means that the first
+``n`` are equal, and a null key equals nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _SMOOTHING, _TOLERANCE = 0.5, 1e-12
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """How often pairs match, and how often each field's levels occur among those that do and not."""
+    """The share of pairs that match, and those of each field's levels among them and the rest."""
 
     match_share: float
     among_matches: Mapping[str, list[float]]
@@ -89,7 +89,8 @@ def count_patterns(records: DataFrame, levels: Mapping[str, int]) -> np.ndarray:
 def fit_linkage(counts: np.ndarray, fields: list[str]) -> LinkageModel:
     """Explain the counts of all patterns as a mixture of matches and others, by EM.
 
-    It starts from the guess that matches are rare and agree, and runs until the fit stops improving.
+    It starts from the guess that matches are rare and agree, and runs until the fit stops
+    improving.
     """
 
     def shares(weights: np.ndarray) -> list[np.ndarray]:
@@ -118,14 +119,13 @@ def likeliest_partners(records: DataFrame, model: LinkageModel) -> DataFrame:
     """
     members = materialize(_blocks(records, model.levels).where(F.col("pattern") > 0))
     delegates = _delegates(members)
-    is_permitted = F.filter(
-        "delegates", lambda other: (other["owner"] != F.col("owner")) & (other["form"] != F.col("form"))
-    )
+    owner, form = F.col("owner"), F.col("form")
+    permitted = F.filter("delegates", lambda one: (one["owner"] != owner) & (one["form"] != form))
     probability = F.lit(model.probabilities().ravel().tolist())[F.col("pattern")]
     offer = F.struct((-probability).alias("doubt"), "partner")
     return (
         skew_safe_join(members, delegates, ["pattern", "block"])
-        .withColumn("partner", F.array_min(is_permitted)["record"])
+        .withColumn("partner", F.array_min(permitted)["record"])
         .dropna(subset="partner")
         .groupBy("record")
         .agg(F.min(offer).alias("best"))

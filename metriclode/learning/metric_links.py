@@ -50,7 +50,7 @@ def metric_records(metrics: DataFrame) -> DataFrame:
     runs gave it. The label is only passed on. The two levels of each field are:
 
     - ``calculation``: which aggregate is taken of which columns, and the SQL without its filters;
-    - ``wording``: what the name, or else the alias, says besides periods and segments, and all of it;
+    - ``wording``: the name, or else the alias, without periods and segments, and with them;
     - ``source``: the dataset, and the table.
     """
 
@@ -58,8 +58,9 @@ def metric_records(metrics: DataFrame) -> DataFrame:
         return F.mode(F.nullif(F.trim(name), F.lit("")), deterministic=True).alias(name)
 
     described = (usual(name) for name in ("metric_name", "dataset_name", "table_name"))
-    distinct = metrics.dropna(subset=_KEY).groupBy(*_KEY)
-    rows = materialize(with_logic(distinct.agg(agreed_label("base_metric_id"), *described), _KEY[-1]))
+    label = agreed_label("base_metric_id")
+    distinct = metrics.dropna(subset=_KEY).groupBy(*_KEY).agg(label, *described)
+    rows = materialize(with_logic(distinct, "metric_sql_core"))
 
     logic = F.col("logic")
     readings = rows.select(logic).distinct().withColumns(
@@ -69,20 +70,21 @@ def metric_records(metrics: DataFrame) -> DataFrame:
         }
     )
     title = F.coalesce("metric_name", F.when(~is_machine_alias(rows.metric_id), rows.metric_id))
-    worded = with_computed(skew_safe_join(rows, materialize(readings), "logic"), words=_words(title))
+    read = skew_safe_join(rows, materialize(readings), "logic")
     unified = F.array_join("words", " ")
     for word, synonyms in _SYNONYMS.items():
         unified = F.regexp_replace(unified, rf"\b(?:{synonyms})\b", word)
     subject = F.array_except(_words(unified), F.concat("segment_words", F.lit(_IDLE_WORDS)))
+    wording = F.array(F.nullif(_as_key(subject), F.lit("")), _as_key(F.col("words")))
     return materialize(
-        worded.select(
+        with_computed(read, words=_words(title)).select(
             *_KEY,
             "label",
             F.unhex(fingerprint(*_KEY)).alias("record"),
             F.col("dashboard_id").alias("owner"),
             logic.alias("form"),
             "calculation",
-            F.array(F.nullif(_as_key(subject), F.lit("")), _as_key(F.col("words"))).alias("wording"),
+            wording.alias("wording"),
             F.array("dataset_name", "table_name").alias("source"),
         )
     )
