@@ -152,9 +152,12 @@ def aliased_sources(select: Column, tables: Column) -> Column:
 
 def _table_of(qualifier: Column, sources: Column) -> Column:
     """The source with this alias, or else with this table name; null if there is none."""
-    dotted = F.concat(F.lit("."), qualifier)
+
+    def dotted(name: Column) -> Column:
+        return F.concat(F.lit("."), name)
+
     by_alias = F.filter(sources, lambda source: source["alias"] == F.lower(qualifier))
-    by_name = F.filter(sources, lambda source: F.concat(F.lit("."), source["table"]).endswith(dotted))
+    by_name = F.filter(sources, lambda source: dotted(source["table"]).endswith(dotted(qualifier)))
     return F.get(F.concat(by_alias, by_name), 0)["table"]
 
 
@@ -163,8 +166,8 @@ def select_outputs(select: Column, sources: Column, primary: Column) -> Column:
 
     An item that has an alias or is a plain column has a ``name``, and ``feeds`` lists the ``table``
     and ``column`` of all that it reads. A star has the ``star_table`` whose columns it passes on,
-    except for those ``left_out``. A column without a qualifier belongs to the ``primary`` table; one
-    whose qualifier is none of the :func:`aliased_sources` has a null table.
+    except for those ``left_out``. A column without a qualifier belongs to the ``primary`` table;
+    one whose qualifier is none of the :func:`aliased_sources` has a null table.
     """
 
     def located(path: Column) -> Column:

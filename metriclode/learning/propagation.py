@@ -20,6 +20,7 @@ from metriclode.sources.workspace import materialize, release
 
 # A vote is a link's trust in a label to this power, so one pure link outweighs many mixed ones.
 _SHARPNESS = 3
+_FULL_VOTE = 10**9
 
 
 def propagate_labels(memberships: DataFrame, seeds: DataFrame, near_waves: int = 6) -> DataFrame:
@@ -27,8 +28,8 @@ def propagate_labels(memberships: DataFrame, seeds: DataFrame, near_waves: int =
 
     In each wave, a link trusts a label by the confidence of its newly labelled nodes that have it,
     over one more than their number. Its other nodes take the label with the most votes, ties to the
-    smallest. Their confidence is that label's share of the votes times its highest trust, so it is 1
-    only for seeds, falls with every wave, and stays above 0.
+    smallest. Their confidence is that label's share of the votes times its highest trust, so it is
+    1 only for seeds, falls with every wave, and stays above 0.
 
     Args:
         memberships: Rows of ``node`` and ``link``.
@@ -36,7 +37,8 @@ def propagate_labels(memberships: DataFrame, seeds: DataFrame, near_waves: int =
         near_waves: After so many waves, each connected family of the nodes that are left takes part
             in one last wave as a whole. So a chain of any length needs few passes.
     """
-    waves = [materialize(seeds.select("node", "label", F.lit(MILLION).cast("long").alias("belief")))]
+    certain = F.lit(MILLION).cast("long").alias("belief")
+    waves = [materialize(seeds.select("node", "label", certain))]
     unreached = materialize(memberships.select("node", "link").dropna().distinct())
     while len(waves) <= near_waves + 1 and not waves[-1].isEmpty():
         trust = materialize(_link_trust(skew_safe_join(unreached, waves[-1], "node")))
@@ -54,13 +56,15 @@ def _at_least_one(millionths: Column) -> Column:
 
 
 def _link_trust(labelled: DataFrame) -> DataFrame:
-    sums = labelled.groupBy("link", "label").agg(F.sum("belief").alias("belief"), F.count("*").alias("nodes"))
+    sums = labelled.groupBy("link", "label").agg(
+        F.sum("belief").alias("belief"), F.count("*").alias("nodes")
+    )
     nodes = F.sum("nodes").over(Window.partitionBy("link"))
     return sums.select("link", "label", (F.col("belief") / MILLION / (nodes + 1)).alias("trust"))
 
 
 def _vote(memberships: DataFrame, trust: DataFrame) -> DataFrame:
-    votes = F.sum(_at_least_one(F.col("trust") ** _SHARPNESS * MILLION**1.5)).alias("votes")
+    votes = F.sum(_at_least_one(F.col("trust") ** _SHARPNESS * _FULL_VOTE)).alias("votes")
     leader = F.max(F.struct("votes", "trust"))
     belief = _at_least_one(leader["votes"] / F.sum("votes") * leader["trust"] * MILLION)
     return (
@@ -87,7 +91,8 @@ def propagate_business_domains(classified: DataFrame, sources: DataFrame) -> Dat
     gets no domain and a confidence of 0.
     """
     label = F.when(F.col("hits") > 0, F.col("business_domain")).alias("label")
-    reports = materialize(classified.select("report_id", label, is_test("report_id").alias("is_test")))
+    held_out = is_test("report_id").alias("is_test")
+    reports = materialize(classified.select("report_id", label, held_out))
     spread = propagate_labels(
         sources.select("report_id", "source_table").toDF("node", "link"),
         training_rows(reports).withColumnRenamed("report_id", "node"),

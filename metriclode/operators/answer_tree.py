@@ -1,8 +1,8 @@
 """One model answer for a group of any size, from a tree of prompts that each fit a budget.
 
 The first level asks about the group's items. Every further level shows the model its own answers
-and has it merge them, until one is left. Each level is one Spark job over all unfinished groups, and
-the number of levels grows with the logarithm of the largest group.
+and has it merge them, until one is left. Each level is one Spark job over all unfinished groups,
+and the number of levels grows with the logarithm of the largest group.
 """
 
 from __future__ import annotations
@@ -88,10 +88,8 @@ def analyze_whole_groups(
             bundles = materialize(_pack(pieces, template, slot, prompts.budget))
             # An answer that shares its bundle with no other waits for the next level instead.
             is_sent = F.col("piece_count") > (1 if levels else 0)
-            listed = {slot: F.concat(F.lit("["), "text", F.lit("]"))}
-            requests = with_prompt(
-                bundles.where(is_sent), template, settings, request_key=F.col("request_key"), **listed
-            )
+            slots = {"request_key": F.col("request_key"), slot: F.format_string("[%s]", "text")}
+            requests = with_prompt(bundles.where(is_sent), template, settings, **slots)
             levels.append(_ask(requests, len(levels) + 1, client, folder))
             pieces = materialize(_still_to_merge(levels[-1], bundles.where(~is_sent)))
             template, slot = prompts.merge, "answers"
@@ -169,7 +167,8 @@ def _ask(requests: DataFrame, level: int, client: ModelClient, folder: str) -> D
 
 def _still_to_merge(calls: DataFrame, waiting: DataFrame) -> DataFrame:
     """The open answers of those groups that have several, have just got further, and not failed."""
-    answers = calls.select("request_key", "place", F.col("json_text").alias("text"), "chain", "status")
+    text = F.col("json_text").alias("text")
+    answers = calls.select("request_key", "place", text, "chain", "status")
     open_answers = answers.unionByName(waiting.drop("piece_count"), allowMissingColumns=True)
     unfinished = (
         open_answers.groupBy("request_key")

@@ -1,7 +1,8 @@
 """How single columns flow through table loads, renames included, into dashboard calculations.
 
-A column is a record of ``table`` and ``column``. No schema is known, so a ``*`` stands for whichever
-columns are asked for further down. Those are found first; after that all flows are plain edges.
+A column is a record of ``table`` and ``column``. No schema is known, so a ``*`` stands for
+whichever columns are asked for further down. Those are found first; after that all flows are plain
+edges.
 """
 
 from __future__ import annotations

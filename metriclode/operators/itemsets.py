@@ -1,9 +1,9 @@
 """Closed frequent itemsets, by prefix-preserving closure extension (Uno and others, 2004).
 
-A set is closed if no further item is in all of its baskets. Every closed set arises from exactly one
-smaller one, by adding a later item and then all items that come with it, none of them earlier. So
-subsets that are not closed are never formed, and many copies of a large basket cost one step. One
-pass of joins and counts takes that step for all sets at once, and no basket is ever held whole.
+A set is closed if no further item is in all of its baskets. Every closed set arises from exactly
+one smaller one, by adding a later item and then all items that come with it, none of them earlier.
+So subsets that are not closed are never formed, and many copies of a large basket cost one step.
+One pass of joins and counts takes that step for all sets at once, and no basket is ever held whole.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.workspace import materialize, release
 
+_DIGEST = ("high_digest", "low_digest")
+
 
 def closed_itemsets(contents: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
     """Every closed set that is in at least ``min_baskets`` baskets and ``min_share`` of all.
@@ -51,8 +53,7 @@ def closed_itemsets(contents: DataFrame, min_baskets: int, min_share: float) ->
 
 def _set_digest(name: str) -> list[Column]:
     """Aggregates: 128 bits that depend only on a set of distinct values."""
-    halves = (F.conv(F.substring(F.md5(F.col(name).cast("string")), at, 16), 16, -10) for at in (1, 17))
-    return [F.bit_xor(half.cast("long")).alias(f"digest_{i}") for i, half in enumerate(halves)]
+    return [F.bit_xor(F.xxhash64(F.lit(half), name)).alias(half) for half in _DIGEST]
 
 
 def _one_of_each(holdings: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def _one_of_each(holdings: DataFrame) -> DataFrame:
     return materialize(
         holdings.groupBy("basket")
         .agg(*_set_digest("item"))
-        .groupBy("digest_0", "digest_1")
+        .groupBy(*_DIGEST)
         .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
         .select("basket", "copies")
     )
@@ -75,9 +76,13 @@ def _closures(held: DataFrame, needed: int) -> DataFrame:
     """
     bunches = (
         held.groupBy("path", "earlier", "item")
-        .agg(F.sum("copies").alias("baskets"), F.min("basket").alias("example"), *_set_digest("basket"))
+        .agg(
+            F.sum("copies").alias("baskets"),
+            F.min("basket").alias("example"),
+            *_set_digest("basket"),
+        )
         .where(F.col("baskets") >= needed)
-        .groupBy("path", "earlier", "baskets", "example", "digest_0", "digest_1")
+        .groupBy("path", "earlier", "baskets", "example", *_DIGEST)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     last, first = F.try_element_at("path", F.lit(-1)), F.col("items")[0]
@@ -92,5 +97,8 @@ def _closures(held: DataFrame, needed: int) -> DataFrame:
     def count_before(item: Column) -> Column:
         return F.size(F.filter("items", lambda own: own < item))
 
-    steps = F.transform("steps", lambda i: F.struct(i.alias("item"), count_before(i).alias("earlier")))
-    return paths.where(count_before(last) == F.col("earlier")).withColumn("steps", steps)
+    def step(item: Column) -> Column:
+        return F.struct(item.alias("item"), count_before(item).alias("earlier"))
+
+    owned = paths.where(count_before(last) == F.col("earlier"))
+    return owned.withColumn("steps", F.transform("steps", step))

@@ -55,7 +55,7 @@ def infer_columns(records: DataFrame, max_columns: int = 10_000) -> list[OpenCol
         return F.greatest(F.max(digits), F.lit(0))
 
     is_integer = node.rlike(r"\A-?\d++\z") & node.try_cast("bigint").isNotNull()
-    holds_strings = F.forall(nodes.elements(node), lambda item: item.isNull() | item.startswith("'"))
+    holds_strings = F.forall(nodes.elements(node), lambda one: one.isNull() | one.startswith("'"))
     scale = longest(F.length(number["digits"]) - number["point"])
     fits_decimal = longest(number["point"]) + scale <= _DECIMAL_DIGITS
     data_type = (
@@ -76,7 +76,7 @@ def infer_columns(records: DataFrame, max_columns: int = 10_000) -> list[OpenCol
 
 
 def _digits(number: Column) -> Column:
-    """A JSON number's significant ``digits``, and how many places from their start its ``point`` is.
+    """A JSON number's significant ``digits``, and the place of its ``point`` from their start.
 
     Zero has no digits and its point at 0. The point is null if the exponent is beyond any type.
     """

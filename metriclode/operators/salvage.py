@@ -83,7 +83,7 @@ def salvage_metrics(answers: DataFrame) -> DataFrame:
     rooted = with_computed(metrics, root=nodes.exact_json_object(F.col("metric_json")))
 
     def member(place: int) -> Column:
-        named = {key: nodes.member(F.col("root"), names[place]) for key, names in _ID_AND_SQL.items()}
+        named = {key: nodes.member(rooted.root, names[place]) for key, names in _ID_AND_SQL.items()}
         return let(by_stage(named), nodes.exact_node_text)
 
     return rooted.select(
@@ -118,6 +118,7 @@ def _closed_objects(tokens: Column, path: Column) -> Column:
             is_on_path = may_be_on_path & (_name(token) == F.get(path, depth - 1))
             starts_element = is_in_list & (depth == list_depth) & kind.isin(*"V{[")
             ends_object = is_in_list & (depth == list_depth + 1) & (kind == "}")
+            number = before["number"] + starts_element.cast("int")
             span = F.format_string(",[%d,%d,%d]", before["number"], before["first"], place)
             return state(
                 last=kind,
@@ -127,7 +128,7 @@ def _closed_objects(tokens: Column, path: Column) -> Column:
                 followed=F.when(is_on_path, depth)
                 .when(may_be_on_path, depth - 1)
                 .otherwise(followed),
-                number=F.when(is_on_path, 0).otherwise(before["number"] + starts_element.cast("int")),
+                number=F.when(is_on_path, 0).otherwise(number),
                 first=F.when(starts_element, place).otherwise(before["first"]),
                 spans=F.when(is_on_path, "")
                 .when(ends_object, F.concat(before["spans"], span))

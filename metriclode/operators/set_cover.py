@@ -1,9 +1,9 @@
 """Greedy set cover for many groups at once, with exactly the picks of the one-by-one algorithm.
 
 A choice that outranks every other choice with which it shares an uncovered element will be picked
-with the gain that it has now, because the gains of its rivals can only fall. So each pass lets every
-element vote for its best choice, and picks all choices that get the votes of all their elements.
-The order of the picks follows afterwards from their gains.
+with the gain that it has now, because the gains of its rivals can only fall. So each pass lets
+every element vote for its best choice, and picks all choices that get the votes of all their
+elements. The order of the picks follows afterwards from their gains.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ _CHOICE, _ELEMENT = ["group", "choice"], ["group", "element"]
 
 
 def greedy_cover(pairs: DataFrame, task_pairs: int = 200_000) -> DataFrame:
-    """Within each ``group``, pick the ``choice`` that covers most further elements until none is left.
+    """In each ``group``, pick the ``choice`` that covers most further elements until all are.
 
     Ties go to the smallest choice. Each pick has its ``pick_no`` from 1, its ``size``, its ``gain``
     in elements, the elements ``covered`` so far, and their ``share`` of the group's. Repeated rows

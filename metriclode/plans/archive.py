@@ -80,13 +80,14 @@ def bucket_report_jobs(
     Later joins on ``report_id`` with the table ``report_jobs`` move only their other side.
 
     Args:
-        table_prefix: Comes before the table's name. By default it is derived from the output folder.
+        table_prefix: Comes before the table's name; by default derived from the output folder.
         buckets: By default the session's number of shuffle partitions.
     """
     folder = output_folder(spark, output_dir, "bucketed-jobs")
     name = (_prefix_for(folder) if table_prefix is None else table_prefix) + "report_jobs"
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = BucketedTable(name, join_path(folder, "report_jobs"), "report_id", ["entry_id"], buckets)
+    path = join_path(folder, "report_jobs")
+    table = BucketedTable(name, path, "report_id", ["entry_id"], buckets)
     views, deliveries = load_recent_logs(spark, data_dir, settings)
     popular, users = sampling.popular_and_known(views, settings)
     table.replace(sampling.eligible_jobs(deliveries, users, settings))

@@ -87,7 +87,7 @@ def build_governed_library(
 
 
 def plan_library_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order each domain's definitions by the further dashboards that each reaches, until all are."""
+    """Order each domain's definitions by the further dashboards that each one reaches."""
     uses = load_definitions(spark, data_dir).select("business_domain", "logic", "dashboard_id")
     return greedy_cover(uses.toDF("group", "choice", "element")).withColumnsRenamed(
         {

@@ -129,6 +129,6 @@ def stream_prediction_files(
 ) -> DataFrame:
     """Sort the lines of prediction shards as they land in ``data_dir``, and count each outcome."""
     folder = output_folder(spark, output_dir, "prediction-lines")
-    landing_dir = feed.landing_dir or data_dir
-    answers = predictions.follow_shards(spark, landing_dir, folder, feed.files_per_batch, feed.every)
+    landing = feed.landing_dir or data_dir
+    answers = predictions.follow_shards(spark, landing, folder, feed.files_per_batch, feed.every)
     return predictions.count_lines(answers)

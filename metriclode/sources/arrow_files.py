@@ -21,4 +21,5 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path = found.groups("") if (found := _URI.match(location)) else ("", "", location)
     if scheme in ("", "file"):
         return fs.LocalFileSystem(), path.rstrip("/") or "/"
-    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{host}{quote(path.rstrip('/'))}")
+    escaped = quote(path.rstrip("/"))
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{host}{escaped}")

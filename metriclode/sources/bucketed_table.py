@@ -1,4 +1,4 @@
-"""A large table that is shuffled once, when it is stored, and never again to be joined on its key."""
+"""A large table that is shuffled once, when it is stored, and then joined where it lies."""
 
 from __future__ import annotations
 
@@ -18,11 +18,11 @@ _SLICE = "key_slice"
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A ``table`` of the session's catalog, bucketed and sorted by ``key``, with files in ``folder``.
+    """A ``table`` of the session's catalog, bucketed and sorted by ``key``, in a ``folder``.
 
     Plain bucketing would put a hot key into one bucket for good. So the keys that are hot in the
-    first load are cut into slices, and buckets go by key and slice. That layout is stored beside the
-    rows, and holds fewer keys than twice the number of buckets.
+    first load are cut into slices, and buckets go by key and slice. That layout is stored beside
+    the rows, and holds fewer keys than twice the number of buckets.
 
     Attributes:
         spread_by: The columns whose hash is a row's slice.
@@ -54,7 +54,8 @@ class BucketedTable:
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         repeated = self._with_salts(lookup).withColumn(_SLICE, every_slice).drop("_salts")
         dealt = repeated.repartition(self.buckets, self.key, _SLICE).hint("merge")
-        return lookup.sparkSession.table(self.table).join(dealt, [self.key, _SLICE], how).drop(_SLICE)
+        stored = lookup.sparkSession.table(self.table)
+        return stored.join(dealt, [self.key, _SLICE], how).drop(_SLICE)
 
     @property
     def _layout_path(self) -> str:

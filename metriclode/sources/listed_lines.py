@@ -55,7 +55,8 @@ def write_manifest(files: DataFrame, path: str, task_bytes: int | None = None) -
     work = files.agg(F.sum(size + _OPEN_BYTES)).first()[0] or _OPEN_BYTES
     if task_bytes is None:
         largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        task_bytes = min(max(work // spark.sparkContext.defaultParallelism + 1, _OPEN_BYTES), largest)
+        even_share = math.ceil(work / spark.sparkContext.defaultParallelism)
+        task_bytes = min(max(even_share, _OPEN_BYTES), largest)
     step = math.ceil(task_bytes / 4)
     starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))).alias("start")
     ranges = files.where(size > 0).select("file_path", starts)
@@ -164,8 +165,9 @@ class _JournalReader(_WorkListReader, DataSourceStreamReader):
 
 def _work_lists(manifest: str) -> list[InputPartition]:
     files, path = open_location(manifest)
-    names = sorted(entry.base_name for entry in files.get_file_info(fs.FileSelector(path)))
-    return [InputPartition(join_path(manifest, name)) for name in names if name.endswith(".parquet")]
+    entries = files.get_file_info(fs.FileSelector(path))
+    names = sorted(entry.base_name for entry in entries if entry.extension == "parquet")
+    return [InputPartition(join_path(manifest, name)) for name in names]
 
 
 def _listed_lines(location: str, work_list: str) -> Iterator[tuple[str, str]]:

@@ -22,7 +22,7 @@ _ENTRIES = pa.schema({"file_path": pa.string(), "file_bytes": pa.int64()})
 
 
 def list_files(spark: SparkSession, folder: str, folders_per_task: int = 256) -> DataFrame:
-    """The ``file_path`` below ``folder`` and the ``file_bytes`` of all its files, as a stored table.
+    """A stored table of all files below ``folder``: their ``file_path`` and ``file_bytes``.
 
     Unlike Spark's own listing, it includes names that start with a dot or an underscore.
 

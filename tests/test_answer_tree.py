@@ -11,7 +11,9 @@ from metriclode.operators.inference import ModelClient
 from metriclode.plans import batches
 from tests.support import LARGE_SCALE, assert_same_rows, configured, grouped, pick, rows_of
 
-PROMPTS = TreePrompts("Sum {request_key}\n{items}", "Merge\n{answers}", "items long, total long", 200)
+PROMPTS = TreePrompts(
+    "Sum {request_key}\n{items}", "Merge\n{answers}", "items long, total long", budget=200
+)
 
 
 def adding_model(prompt, temperature, max_output_tokens):
@@ -37,7 +39,8 @@ def analyze(spark, rows, folder, model=adding_model, prompts=PROMPTS):
 
 
 def shown(calls) -> Counter:
-    return Counter(json.dumps(x) for call in calls for x in json.loads(call["prompt"].split("\n")[1]))
+    lists = (json.loads(call["prompt"].split("\n")[1]) for call in calls)
+    return Counter(json.dumps(piece) for pieces in lists for piece in pieces)
 
 
 def test_a_huge_group_gets_one_answer_and_everything_is_sent_once(spark, tmp_path):
@@ -86,7 +89,7 @@ def test_trouble_stays_in_its_group_and_a_rerun_sends_only_what_failed(spark, tm
         "wordy": ("answers_too_long", None),
     }
     rejected = spark.read.parquet(str(tmp_path / "rejected")).select("error", "response_text")
-    assert {*map(tuple, rejected.collect())} == {("TimeoutError: made up", None), (None, "No idea.")}
+    assert {*rejected.collect()} == {("TimeoutError: made up", None), (None, "No idea.")}
 
     def recovered(prompt, *options):
         assert '"fail"' in prompt or prompt.startswith("Merge")

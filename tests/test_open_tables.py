@@ -89,7 +89,8 @@ def test_every_member_of_every_answer_is_a_typed_column(spark, data, tmp_path):
 
 def records_of(spark, texts):
     table = spark.createDataFrame([*enumerate(texts)], "id int, text string")
-    return table.select("id", nodes.entries(nodes.exact_json_object(F.col("text"))).alias("members"))
+    members = nodes.entries(nodes.exact_json_object(F.col("text")))
+    return table.select("id", members.alias("members"))
 
 
 def test_type_conflicts_and_long_numbers(spark, tmp_path):
@@ -126,7 +127,7 @@ def test_type_conflicts_and_long_numbers(spark, tmp_path):
 
 
 def test_any_member_name_gets_a_column_of_its_own(spark, tmp_path):
-    names = ["name", "Name", "NAME", "name_2", "id", "members", "", "a.b", "a b", "`", "é", "É", "1"]
+    names = ["name", "Name", "NAME", "name_2", "id", "members", "", "a.b", "a b", *"`éÉ1"]
     text = json.dumps({name: name for name in names}).replace("{", '{"name": "overruled", ')
     records = records_of(spark, [text, "{}"])
     tabulate(records, infer_columns(records)).write.parquet(str(tmp_path / "table"))

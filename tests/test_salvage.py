@@ -9,6 +9,7 @@ from metriclode.plans import batches
 from tests import plain_answers as plain
 from tests.support import assert_same_rows, rows_of
 
+ANSWER = ("prediction_id", "stage", "request_key", "response_text")
 LAYOUTS = {
     "identification": ("metric_id", "sql_logic", "metrics"),
     "consolidation": (
@@ -63,8 +64,8 @@ def plain_salvage(answers):
 
 
 def reparsed(result):
-    rows = rows_of(result)
-    return [r | {"metric_json": plain.as_exact_text(plain.parse_exactly(r["metric_json"]))} for r in rows]
+    for row in rows_of(result):
+        yield row | {"metric_json": plain.as_exact_text(plain.parse_exactly(row["metric_json"]))}
 
 
 def test_the_job_recovers_what_plain_python_does(spark, data, tmp_path):
@@ -97,8 +98,7 @@ def test_every_cut_and_many_faults(spark):
         at, fault = draw.randrange(len(text)), draw.choice([*"{}[]:,\"'\\0 x\f", "", "NaN"])
         texts.append((stage, text[:at] + fault + text[at + draw.randrange(2) :]))
     texts += [(None, flat), ("consolidation", flat), ("identification", '{"metrics": {"a": {}}')]
-    columns = ("prediction_id", "stage", "request_key", "response_text")
-    answers = [dict(zip(columns, (i, stage, "k", text))) for i, (stage, text) in enumerate(texts)]
+    answers = [dict(zip(ANSWER, (i, stage, "k", text))) for i, (stage, text) in enumerate(texts)]
     expected = [*plain_salvage(answers)]
     assert len(expected) > 1_000 and any(row["item_id"] == "later" for row in expected)
     assert_same_rows(reparsed(salvage_metrics(spark.createDataFrame(answers))), expected)
@@ -106,6 +106,6 @@ def test_every_cut_and_many_faults(spark):
 
 def test_a_long_list_is_recovered_whole(spark):
     text = json.dumps({"metrics": [{"metric_id": f"m{i}"} for i in range(3_000)]})[:-10]
-    answer = {"prediction_id": 1, "stage": "identification", "request_key": "k", "response_text": text}
+    answer = dict(zip(ANSWER, (1, "identification", "k", text)))
     recovered = salvage_metrics(spark.createDataFrame([answer])).collect()
     assert [row.item_id for row in recovered] == [f"m{i}" for i in range(2_999)]
