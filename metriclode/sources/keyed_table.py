@@ -24,8 +24,9 @@ _FOLDER_NAME = re.compile(r"(\d{10})-(\w+)-[0-9a-f]{32}")
 _PART = "table_part"
 _SNAPSHOT = "snapshot"
 _PARTS_PER_COMPACTION = 4
-_MAX_PUSHED_RANGES = 32
+_MAX_PUSHED_RANGES = 128
 _MAX_BROADCAST_HASHES = 500_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class Partitioning(NamedTuple):
@@ -117,6 +118,9 @@ class AppendTable:
         touched = [history[part] for part, *_ in spans if part in history]
         stored = self._scan(folder for folders in touched for folder in folders)
         is_large = estimated_bytes(stored) > broadcast_threshold(stored)
+        if is_hashed and is_large and sum(span[-1] for span in spans) <= _MAX_PUSHED_RANGES:
+            # Files are sorted by the column, so a range for each value skips all but its pages.
+            spans = near.groupBy(column).agg(F.min(low), F.max(high), F.count("*")).collect()
 
         def scan(folders: Iterable[str]) -> DataFrame:
             rows = self._scan(folders)
@@ -167,7 +171,7 @@ class AppendTable:
         if self._partitioning:
             rows = rows.withColumn(_PART, self._partitioning.number).hint("rebalance", _PART)
             rows = rows.sortWithinPartitions(_PART, self._partitioning.column)
-        write_parquet(rows, join_path(self._path, name), self._partitioning and _PART)
+        write_parquet(rows, join_path(self._path, name), self._partitioning and _PART, _SMALL_PAGES)
 
     def _loads(self) -> list[_Load]:
         """The complete loads, oldest first."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from metriclode.plans import batches, streams
 from metriclode.sources import files, templates, workspace
-from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_range
+from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_hash, by_range
 from metriclode.sources.prediction_files import read_predictions_jsonl
 from metriclode.streaming import predictions
-from tests.support import assert_same_rows, read_csv_folder
+from tests.support import LARGE_SCALE, assert_same_rows, configured, read_csv_folder
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
@@ -170,6 +170,17 @@ def test_a_change_reads_and_compacts_only_its_own_partitions(spark, pairs, tmp_p
         KeyedTable(spark, tmp_path, "key int, value int", ["key"]).read()
 
 
+def test_a_few_scattered_keys_read_a_small_part_of_a_large_hashed_table(spark, pairs, tmp_path):
+    table = AppendTable(spark, tmp_path, "key int, value int", ["key"], by_hash("key", 2))
+    table.insert_new(spark.range(2_000_000).selectExpr("int(id) AS key", "1 AS value"))
+    wanted = [(key, 1) for key in range(7, 2_000_000, 250_000)]
+    with configured(spark, LARGE_SCALE | {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(near=pairs(*wanted))
+        assert sorted(map(tuple, found.collect())) == wanted
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200_000
+
+
 def test_a_load_that_fails_midway_changes_nothing(spark, pairs, tmp_path):
     table = KeyedTable(spark, tmp_path, "key int, value int", ["key"])
     table.upsert(pairs((1, 1)))
