@@ -102,6 +102,11 @@ def usable_answers(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("status") == "ok")
 
 
+def for_ingestion(triaged: DataFrame, stage: str) -> DataFrame:
+    """What :func:`stage_tables` needs. Only the dashboard analyses are read from ``json_text``."""
+    return triaged if stage == CONSOLIDATION else triaged.drop("json_text")
+
+
 def with_verdict(triaged: DataFrame) -> DataFrame:
     """Mark answers as ``usable`` or ``rejected``. Only rejected ones keep their raw response."""
     is_rejected = F.col("status") != "ok"
@@ -217,15 +222,18 @@ def explode_consolidated_metrics(usable: DataFrame) -> DataFrame:
 
 
 def project_dashboard_analysis(usable: DataFrame) -> DataFrame:
-    """Each non-empty second-stage summary as JSON, since the model chooses its fields freely."""
-    summary = nodes.member(F.col("document"), *ANALYSIS_PATH)
+    """Each non-empty second-stage summary as JSON, since the model chooses its fields freely.
+
+    Numbers stay as they were written, however long they are.
+    """
+    summary = nodes.member(nodes.exact_json_object(F.col("json_text")), *ANALYSIS_PATH)
     summaries = with_computed(usable, summary=summary)
     named = with_computed(summaries, field_names=nodes.member_names(F.col("summary")))
     return named.where(F.size("field_names") > 0).select(
         "prediction_id",
         F.col("request_key").alias("dashboard_id"),
         "field_names",
-        nodes.node_text(F.col("summary")).alias("summary_json"),
+        nodes.exact_node_text(F.col("summary")).alias("summary_json"),
     )
 
 

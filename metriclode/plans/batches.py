@@ -36,9 +36,14 @@ from metriclode.sources.templates import BUNDLED_TEMPLATES, read_prompt_file
 from metriclode.sources.workspace import materialize, output_folder, release
 from metriclode.vocabulary import CONSOLIDATION, IDENTIFICATION, STANDARDIZATION
 
+DASHBOARD_REVIEW = TreePrompts(
+    read_prompt_file(BUNDLED_TEMPLATES, "dashboard_review"),
+    read_prompt_file(BUNDLED_TEMPLATES, "review_merge"),
+    "metric_count bigint, redundant_metrics array<string>, summary string",
+)
 DOMAIN_REVIEW = TreePrompts(
     read_prompt_file(BUNDLED_TEMPLATES, "domain_review"),
-    read_prompt_file(BUNDLED_TEMPLATES, "domain_review_merge"),
+    read_prompt_file(BUNDLED_TEMPLATES, "review_merge"),
     "metric_count bigint, core_metrics array<string>, conflicts array<string>, summary string",
 )
 
@@ -128,6 +133,21 @@ def resume_batch_inference(
     return inference.resume_batch_inference(asked, load_triaged(spark, data_dir), client, path)
 
 
+def analyze_whole_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    client: ModelClient,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    prompts: TreePrompts = DASHBOARD_REVIEW,
+) -> DataFrame:
+    """Get one model answer about all the variants on each dashboard, however many there are."""
+    by_concept = dict.fromkeys(["base_metric_id", *requests.METRIC_FIELDS])
+    items = read_table(spark, data_dir, "saved_metrics").select("dashboard_id", *by_concept)
+    folder = output_folder(spark, output_dir, "dashboard-analysis")
+    return analyze_whole_groups(items, "dashboard_id", prompts, client, folder, settings)
+
+
 def analyze_whole_domains(
     spark: SparkSession,
     data_dir: str,
@@ -175,7 +195,7 @@ def _ingest(
     spark: SparkSession, data_dir: str, stage: str, output_dir: str | None
 ) -> dict[str, DataFrame]:
     folder = output_folder(spark, output_dir, f"{stage}-results")
-    triaged = load_triaged(spark, data_dir, stage).drop("json_text")
+    triaged = answers.for_ingestion(load_triaged(spark, data_dir, stage), stage)
     usable, _ = answers.split_bad_responses(triaged, join_path(folder, stage, "answers"))
     # The parsed tables are stored, so that checking, writing and returning them parses only once.
     tables = {name: materialize(rows) for name, rows in answers.stage_tables(usable, stage).items()}

@@ -147,8 +147,8 @@ def _with_core(metrics: DataFrame) -> DataFrame:
 
 
 def _no_answers(spark: SparkSession) -> DataFrame:
-    schema = "prediction_id bigint, request_key string, processed_at timestamp, document string"
-    return spark.createDataFrame([], schema).limit(0)
+    keys = "prediction_id bigint, request_key string, processed_at timestamp"
+    return spark.createDataFrame([], f"{keys}, json_text string, document string").limit(0)
 
 
 def _usable_answers(spark: SparkSession, stage: str, respond: Responder, folder: str) -> DataFrame:
@@ -156,7 +156,8 @@ def _usable_answers(spark: SparkSession, stage: str, respond: Responder, folder:
     triaged = answers.triage_responses(
         respond(spark, stage, folder).withColumn("stage", F.lit(stage))
     )
-    usable, _ = answers.split_bad_responses(triaged.drop("json_text"), join_path(folder, "answers"))
+    needed = answers.for_ingestion(triaged, stage)
+    usable, _ = answers.split_bad_responses(needed, join_path(folder, "answers"))
     return usable
 
 

@@ -152,16 +152,16 @@ def consolidated_metrics(answers: list[dict]) -> list[dict]:
 
 
 def dashboard_analyses(answers: list[dict]) -> list[dict]:
-    path = ("document", "dashboard_analysis_and_consolidation", "dashboard_summary")
+    path = ("dashboard_analysis_and_consolidation", "dashboard_summary")
     return [
         {
             "prediction_id": answer["prediction_id"],
             "dashboard_id": answer["request_key"],
             "field_names": sorted(summary),
-            "summary_json": as_text(summary),
+            "summary_json": as_exact_text(summary),
         }
         for answer in answers
-        if isinstance(summary := dig(answer, *path), dict) and summary
+        if isinstance(summary := dig(parse_exactly(answer["json_text"]), *path), dict) and summary
     ]
 
 

@@ -105,15 +105,26 @@ def test_a_wrong_merge_template_fails_before_any_call(spark, tmp_path):
     assert not [*tmp_path.iterdir()]
 
 
-def test_every_metric_reaches_the_review_of_its_domain(spark, data):
+@pytest.mark.parametrize(
+    ("job", "key", "items"),
+    [
+        (batches.analyze_whole_dashboards, "dashboard_id", "saved_metrics"),
+        (
+            batches.analyze_whole_domains,
+            "business_domain",
+            "saved_consolidated JOIN saved_dashboards USING (dashboard_id)",
+        ),
+    ],
+    ids=["dashboards", "domains"],
+)
+def test_every_metric_reaches_the_review_of_its_group(spark, data, job, key, items):
     def reviewer(prompt, *options):
         parts, _ = json.JSONDecoder().raw_decode(prompt, prompt.index("\n\n[") + 2)
         return json.dumps({"metric_count": sum(part.get("metric_count", 1) for part in parts)})
 
-    reviews = rows_of(batches.analyze_whole_domains(spark, data.dir, ModelClient(lambda: reviewer)))
+    reviews = rows_of(job(spark, data.dir, ModelClient(lambda: reviewer)))
     expected = data.sql(
-        """SELECT business_domain AS request_key, count(*) AS metric_count
-        FROM saved_consolidated JOIN saved_dashboards USING (dashboard_id)
-        WHERE business_domain IS NOT NULL GROUP BY ALL"""
+        f"""SELECT {key} AS request_key, count(*) AS metric_count
+        FROM {items} WHERE {key} IS NOT NULL GROUP BY ALL"""
     )
     assert_same_rows(pick(reviews, "request_key", "metric_count"), expected)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metriclode.functions import json_nodes as nodes
+from metriclode.operators.answers import project_dashboard_analysis
 from metriclode.operators.open_tables import cells, infer_columns, tabulate
 from metriclode.plans import batches
 from tests import plain_answers as plain
@@ -126,6 +127,13 @@ def test_type_conflicts_and_long_numbers(spark, tmp_path):
     assert_same_rows(cells(stored), expected)
 
 
+def test_a_dashboard_analysis_keeps_its_numbers_as_written(spark):
+    summary = '{"huge":1e400,"long":[0.12345678901234567890123],"quoted":"1"}'
+    text = f'{{"{CONSOLIDATION_ROOT}": {{"dashboard_summary": {summary}}}}}'
+    usable = spark.createDataFrame([(1, "d", text)], ["prediction_id", "request_key", "json_text"])
+    assert project_dashboard_analysis(usable).first().summary_json == summary
+
+
 def test_any_member_name_gets_a_column_of_its_own(spark, tmp_path):
     names = ["name", "Name", "NAME", "name_2", "id", "members", "", "a.b", "a b", *"`éÉ1"]
     text = json.dumps({name: name for name in names}).replace("{", '{"name": "overruled", ')
