@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import takewhile
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from metriclode.llm.html_tokens import DOUBTFUL, FLOW_TAGS, FURNITURE, HEADER, HEADINGS
 from metriclode.llm.html_wrappers import TEXT, Term, match
@@ -41,17 +42,33 @@ def _varying_chars(term: Term) -> float:
     return (term.chars - term.link_chars) * min(term.variety / term.page_variety, 1) ** 2
 
 
-@lru_cache(maxsize=1 << 12)
-def _usual_prose(slot: Term, count: int) -> tuple[float, int, bool]:
-    """A slot's varying running text per occurrence, its variety, and whether it has a headline.
-
-    A slot can have a term for each of thousands of pages, so the answer is kept for its ``count``.
+class _Usual(NamedTuple):
+    """What a slot held directly in its ``count`` occurrences: the mean ``chars`` of varying running
+    text, their ``variety``, and whether there was a headline.
     """
+
+    count: int
+    chars: float
+    variety: int
+    has_headline: bool
+
+
+# A slot can have a term for each of thousands of pages, so it is summed up only once.
+_usuals: WeakKeyDictionary[Term, _Usual] = WeakKeyDictionary()
+
+
+def _usual(slot: Term) -> _Usual:
+    if (known := _usuals.get(slot)) and known.count == slot.count:
+        return known
     prose = [(round(_varying_chars(term)), term.variety) for term in _prose(slot.children)]
-    # A rotating notice makes copies of one article differ, but not their running text.
-    variety = min(slot.variety, max(prose, default=(0, slot.variety))[1])
-    has_headline = any(term.tag == "h1" for term in slot.children)
-    return sum(chars for chars, _ in prose) / max(count, 1), variety, has_headline
+    _usuals[slot] = usual = _Usual(
+        slot.count,
+        sum(chars for chars, _ in prose) / max(slot.count, 1),
+        # A rotating notice makes copies of one article differ, but not their running text.
+        min(slot.variety, max(prose, default=(0, slot.variety))[1]),
+        any(term.tag == "h1" for term in slot.children),
+    )
+    return usual
 
 
 class _Reading:
@@ -72,7 +89,7 @@ class _Reading:
     def text(self) -> str:
         body = max(self._containers(), key=lambda found: found[0])[1]
         region, slot = self._region(body), self._slot(body)
-        variety = _usual_prose(slot, slot.count)[1]
+        variety = _usual(slot).variety
         titles = [self._slot(node).variety for node in region if node.tag == "h1"]
         has_constants = min(variety, max(titles, default=variety)) >= _ARTICLES_FOR_A_CONSTANT
         return " ".join(self._texts(region, slot.count, variety, has_constants))
@@ -120,7 +137,7 @@ class _Reading:
     def _running_text(self, node: Term) -> tuple[float, bool]:
         """How much varying, unlinked text a container usually holds directly, and if a headline."""
         slot = self._slot(node)
-        prose, _, has_headline = _usual_prose(slot, slot.count)
+        _, prose, _, has_headline = _usual(slot)
         # What the wrapper has never seen counts as it would on a page without a wrapper.
         unseen = [] if slot is node else [c for c in node.children if c not in self._slots]
         prose += sum(map(_varying_chars, _prose(unseen)))
@@ -167,7 +184,7 @@ class _Reading:
             own = self._slot(node)
             if node.label == node.tag or self._is_furniture(node) or own.count != slot.count:
                 return False
-            is_prose = 2 * _usual_prose(own, own.count)[0] * own.count > own.chars
+            is_prose = 2 * _usual(own).chars * own.count > own.chars
             has_paragraphs = any(child.tag == "p" for child in node.children)
             return is_prose and has_paragraphs and not node.label.endswith(DOUBTFUL)
 
@@ -178,7 +195,7 @@ class _Reading:
 
         alike = [i for i, node in enumerate(siblings) if is_alike(node)]
         start, stop = alike[0], alike[-1] + 1
-        if _usual_prose(slot, slot.count)[1] >= _TEMPLATE_RATIO:
+        if _usual(slot).variety >= _TEMPLATE_RATIO:
             start, stop = start - reach(siblings[:start][::-1]), stop + reach(siblings[stop:])
         return siblings[start:stop]
 

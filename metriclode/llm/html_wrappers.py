@@ -32,7 +32,7 @@ TEXT = "#text"
 _PLACE_BITS = 256
 
 
-@dataclass(eq=False, repr=False, slots=True)
+@dataclass(eq=False, repr=False, slots=True, weakref_slot=True)
 class Term:
     """An element with its sequence of ``children``, or a text, and what was seen in its place.
 
