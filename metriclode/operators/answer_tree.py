@@ -60,7 +60,7 @@ def analyze_whole_groups(
 ) -> DataFrame:
     """One row per non-null ``key``, as ``request_key``, with the members of its final answer.
 
-    Items are the other columns of the rows, repeats included, and are sorted by them so that like
+    Items are the other columns of the rows, repeats included, and are sorted as JSON so that like
     ones share a prompt. Every item, and every answer but the final one, is in exactly one prompt,
     uncut. ``call_count`` counts a group's prompts, ``levels`` the calls in its longest chain, and
     ``longest_prompt`` the code points of the largest.
@@ -78,21 +78,20 @@ def analyze_whole_groups(
     item = F.struct(*(F.col(f"`{name}`") for name in rows.columns if name != key))
     pieces = rows.dropna(subset=key).select(
         F.col(key).cast("string").alias("request_key"),
-        item.alias("place"),
         records_to_json(item).alias("text"),
         F.lit(0).alias("chain"),
     )
     with scratch_scope():
-        levels, template, slot = [], prompts.items, "items"
+        levels, order, template, slot = [], "text", prompts.items, "items"
         while not levels or not pieces.isEmpty():
-            bundles = materialize(_pack(pieces, template, slot, prompts.budget))
+            bundles = materialize(_pack(pieces, order, template, slot, prompts.budget))
             # An answer that shares its bundle with no other waits for the next level instead.
             is_sent = F.col("piece_count") > (1 if levels else 0)
             slots = {"request_key": F.col("request_key"), slot: F.format_string("[%s]", "text")}
             requests = with_prompt(bundles.where(is_sent), template, settings, **slots)
             levels.append(_ask(requests, len(levels) + 1, client, folder))
             pieces = materialize(_still_to_merge(levels[-1], bundles.where(~is_sent)))
-            template, slot = prompts.merge, "answers"
+            order, template, slot = "place", prompts.merge, "answers"
         calls = save_table(reduce(DataFrame.union, levels), join_path(folder, "calls"))
     save_table(calls.where(F.col("status") != "ok"), join_path(folder, "rejected"))
     return _outcomes(calls, prompts.answer_schema)
@@ -103,8 +102,8 @@ def _length_around(template: str, slot: str, filling: str) -> Column:
     return F.length(render_prompt(template, **slots))
 
 
-def _pack(pieces: DataFrame, template: str, slot: str, budget: int) -> DataFrame:
-    """Join each group's pieces, in the order of their ``place``, into texts that fit the budget.
+def _pack(pieces: DataFrame, order: str, template: str, slot: str, budget: int) -> DataFrame:
+    """Join each group's pieces in order into bundles that fit the budget, each at its ``place``.
 
     A running total across the cluster cuts a group into stretches of bounded size. Inside each, a
     fold starts a new bundle wherever the next piece would not fit.
@@ -113,7 +112,7 @@ def _pack(pieces: DataFrame, template: str, slot: str, budget: int) -> DataFrame
     room = F.floor((budget - bracketed) / F.greatest(bracketed - empty, F.lit(1)))
     # Each piece brings the comma or the closing bracket that follows it.
     sized = pieces.withColumn("size", F.length("text").cast("long") + 1)
-    placed = running_total(sized, ["request_key"], ["place"], F.col("size"), "end")
+    placed = running_total(sized, ["request_key"], [order], F.col("size"), "end")
     start = F.col("end") - F.col("size")
     entries = F.sort_array(F.collect_list(F.struct(start.alias("start"), "end", "text", "chain")))
     stretches = placed.groupBy("request_key", whole(start, _PROMPTS_PER_STRETCH * budget)).agg(

@@ -83,7 +83,10 @@ def learn_base_metric(
 def link_metric_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Link each metric to its likeliest counterpart on another dashboard, without using labels."""
+    """Link each metric to its likeliest counterpart on another dashboard, without using labels.
+
+    The fitted shares are saved as JSON, with the fields of ``linkage.LinkageModel``.
+    """
     records = metric_links.metric_records(read_table(spark, data_dir, "saved_metrics"))
     model = metric_links.fit(records)
     saved = Location(spark, _model_path(spark, output_dir, "metric_link") + ".json")

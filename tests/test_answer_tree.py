@@ -99,6 +99,14 @@ def test_trouble_stays_in_its_group_and_a_rerun_sends_only_what_failed(spark, tm
     assert again["fail"]["total"] == 145 and again | {"fail": 0} == outcomes | {"fail": 0}
 
 
+def test_any_key_type_and_any_columns_will_do(spark, tmp_path):
+    extras = ("map('k', id) AS text", "'x' AS place", "1 AS `a.b`", "2 AS request_key")
+    table = spark.range(6).selectExpr("id % 2 AS side", "id AS value", "'' AS note", *extras)
+    client = ModelClient(lambda: adding_model)
+    result = analyze_whole_groups(table, "side", PROMPTS, client, str(tmp_path))
+    assert dict(result.select("request_key", "total").collect()) == {"0": 6, "1": 9}
+
+
 def test_a_wrong_merge_template_fails_before_any_call(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown prompt slot"):
         analyze(spark, [("a", 1, None)], tmp_path, prompts=replace(PROMPTS, merge="{items}"))
