@@ -16,6 +16,8 @@ _TEMPLATE_RATIO = 3
 # One text among others is template text if it is in every one of at least so many articles.
 _ARTICLES_FOR_A_CONSTANT = 6
 _MARKED_UP_BONUS = 4
+# A neighbour with less running text than this share of the body's is no part of the article.
+_LEAST_PART = 1 / 8
 _ARTICLE_TAGS = ("article", "main")
 _NEVER_A_FRAME = ("nav", "aside", "header", "footer")
 # Their cells repeat by nature, so they are template text only as a whole.
@@ -34,7 +36,14 @@ def _prose(terms: list[Term]) -> Iterator[Term]:
 
 
 def _texts_in(node: Term) -> list[Term]:
-    return [inner for inner in node.walk() if inner.text]
+    """The texts inside a node, except those in what the markup calls furniture."""
+    texts, waiting = [], node.children[::-1] or [node]
+    while waiting:
+        if (inner := waiting.pop()).text:
+            texts.append(inner)
+        elif not inner.label.endswith(FURNITURE):
+            waiting += inner.children[::-1]
+    return texts
 
 
 def _varying_chars(term: Term) -> float:
@@ -168,8 +177,8 @@ class _Reading:
             if headed := [i for i, node in enumerate(earlier) if node in self._headed]:
                 if outwards[-1].tag != "article":
                     return earlier[headed[-1] :] + region
-                inside = earlier[headed[-1]].walk()
-                return [n for n in inside if n.tag == "h1" and n in self._headed] + region
+                titles = (node for node in earlier[headed[-1]].walk() if node.tag == "h1")
+                return [title for title in titles if self._slot(title).variety > 1] + region
             edge = parent
         return region
 
@@ -177,16 +186,20 @@ class _Reading:
         """The siblings of the body's kind, and the named ones beside them that go on with it."""
         slot = self._slot(body)
 
+        def is_prose(node: Term) -> bool:
+            own, has_paragraphs = self._slot(node), any(part.tag == "p" for part in node.children)
+            return has_paragraphs and 2 * _usual(own).chars * own.count > own.chars
+
         def is_alike(node: Term) -> bool:
-            return self._slot(node) is slot or node.tag == body.tag == "section"
+            if node.tag == body.tag == "section":
+                return node.label == body.label or is_prose(node)
+            return self._slot(node) is slot
 
         def goes_on(node: Term) -> bool:
-            own = self._slot(node)
-            if node.label == node.tag or self._is_furniture(node) or own.count != slot.count:
+            own, has_hint = self._slot(node), node.label.endswith((HEADER, FURNITURE, DOUBTFUL))
+            if node.label == node.tag or has_hint or own.count != slot.count:
                 return False
-            is_prose = 2 * _usual(own).chars * own.count > own.chars
-            has_paragraphs = any(child.tag == "p" for child in node.children)
-            return is_prose and has_paragraphs and not node.label.endswith(DOUBTFUL)
+            return is_prose(node) and _usual(own).chars >= _LEAST_PART * _usual(slot).chars
 
         def reach(nodes: list[Term]) -> int:
             """Furniture between two parts does not end the article."""
@@ -218,6 +231,8 @@ class _Reading:
             tag = node.tag
             while held and (held[-1][0] > depth or (tag in HEADINGS and held[-1][1].tag >= tag)):
                 held.pop()
+            if tag != "h1" and not node.label.endswith(HEADER) and self._is_furniture(node):
+                continue
             if tag in HEADINGS or (node.text and not in_header):
                 texts = _texts_in(node)
                 if tag == "h1" or not all(is_template(text, in_listing) for text in texts):
@@ -229,7 +244,7 @@ class _Reading:
             elif node.label.endswith(HEADER):
                 # Only the headings of a header count, and they head what follows the header.
                 waiting += [(child, depth, in_listing, True) for child in reversed(node.children)]
-            elif tag != "article" and not self._is_furniture(node):
+            elif tag != "article":
                 # An article inside the article is a reader's comment on it.
                 in_listing |= tag in _LISTINGS and self._slot(node).variety > 1
                 inner = (depth + (not in_header), in_listing, in_header)

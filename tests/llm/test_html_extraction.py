@@ -225,6 +225,9 @@ def test_long_names_stay_apart():
     assert len({child.label for child in page.children}) == 2
 
 
+INLINE = ("a", "span", "code")
+
+
 class MarkedText(HTMLParser):
     """The text of a page outside the elements that a test marks with ``data-drop``."""
 
@@ -235,10 +238,11 @@ class MarkedText(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.dropping.append("data-drop" in dict(attrs))
-        self.parts.append("" if tag in ("a", "span", "code") else " ")
+        self.parts.append("" if tag in INLINE else " ")
 
     def handle_endtag(self, tag):
         self.dropping.pop()
+        self.parts.append("" if tag in INLINE else " ")
 
     def handle_data(self, data):
         self.parts.append("" if any(self.dropping) else data)
@@ -262,6 +266,8 @@ class MarkedText(HTMLParser):
         "<h1>S</h1><p>L</p><div class=comment-list data-drop><h3>S</h3><p>L</p></div>",
         "<h1>S</h1><p>L</p><div class=share-this data-drop><a href=/>S</a></div>",
         "<h1>S</h1><p>L</p><h3 data-drop>More</h3><ul data-drop><li><a href=/>S</a></li></ul>",
+        "<h1>S</h1><h2 class=promo data-drop>S</h2><h2>S<button data-drop>S</button></h2><p>L</p>",
+        "<h1>S</h1><section id=intro><p>L</p></section><section id=related-work><p>M</p></section>",
         "<h1>S</h1><p>L</p><ul data-drop><li>Print</li><li>Send</li></ul>",
     ],
 )
@@ -273,6 +279,17 @@ def test_a_topic_in_the_class_of_an_article_below_its_headline():
     assert_only_marked_parts_go("<h1>S</h1><article class='a category-social'><p>L</p></article>")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><h1>S</h1><p>L</p></div><div class=b data-drop><p>S</p></div>",
+        "<section id=a><h1>S</h1><p>L</p></section><section id=b data-drop><div>M</div></section>",
+    ],
+)
+def test_a_short_or_unlike_neighbour_is_no_part_of_the_article(layout):
+    assert_only_marked_parts_go(layout)
+
+
 def assert_only_marked_parts_go(layout):
     """S, M and L stand for a page's own short, middling and long texts, and Y for yes or no."""
     draw, lengths = random.Random(layout), {"S": 3, "M": 25, "L": 70}
