@@ -25,6 +25,9 @@ from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.workspace import materialize
 
 _SMOOTHING, _TOLERANCE = 0.5, 1e-12
+# Fields are never as independent as the model takes them to be. This share is added to every level
+# on both sides, so that no single agreement counts as proof.
+_DOUBT = 0.01
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,10 @@ class LinkageModel:
 
     def probabilities(self) -> np.ndarray:
         """The match probability of every pattern. More agreement never counts against a match."""
-        ratios = (np.divide(self.among_matches[f], self.among_others[f]) for f in self.levels)
+        ratios = (
+            np.add(self.among_matches[field], _DOUBT) / np.add(self.among_others[field], _DOUBT)
+            for field in self.levels
+        )
         odds = reduce(np.multiply.outer, map(np.maximum.accumulate, ratios))
         return 1 / (1 + (1 - self.match_share) / (self.match_share * odds))
 
@@ -112,17 +118,21 @@ def fit_linkage(counts: np.ndarray, fields: list[str]) -> LinkageModel:
             return LinkageModel(float(prior), *by_field)
 
 
-def likeliest_partners(records: DataFrame, model: LinkageModel) -> DataFrame:
+def likeliest_partners(records: DataFrame, model: LinkageModel, lots: int = 16) -> DataFrame:
     """Each ``record``'s permitted ``partner`` of the highest ``match_probability``.
 
-    Ties go to the smallest partner. A record that agrees with none on anything has no row.
+    Records are dealt into ``lots`` by hash. Ties go to a partner of the same lot and then to the
+    smallest, so that a large block does not all point at one record. A record that agrees with none
+    on anything has no row.
     """
-    members = materialize(_blocks(records, model.levels).where(F.col("pattern") > 0))
+    dealt = records.withColumn("lot", F.array(F.pmod(F.xxhash64("record"), F.lit(lots))))
+    pattern, shares_lot = F.shiftright("pattern", 1), F.col("pattern") % 2
+    members = materialize(_blocks(dealt, model.levels | {"lot": 1}).where(pattern > 0))
     delegates = _delegates(members)
     owner, form = F.col("owner"), F.col("form")
     permitted = F.filter("delegates", lambda one: (one["owner"] != owner) & (one["form"] != form))
-    probability = F.lit(model.probabilities().ravel().tolist())[F.col("pattern")]
-    offer = F.struct((-probability).alias("doubt"), "partner")
+    probability = F.lit(model.probabilities().ravel().tolist())[pattern]
+    offer = F.struct((-probability).alias("doubt"), -shares_lot, "partner")
     return (
         skew_safe_join(members, delegates, ["pattern", "block"])
         .withColumn("partner", F.array_min(permitted)["record"])

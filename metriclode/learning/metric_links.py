@@ -17,7 +17,7 @@ from metriclode.operators.skew import skew_safe_join
 from metriclode.operators.standardization import with_logic
 from metriclode.sources.workspace import materialize
 
-LEVELS = {"calculation": 2, "wording": 2, "source": 2}
+LEVELS = {"calculation": 1, "wording": 1, "alias": 1, "source": 2}
 
 _KEY = ["dashboard_id", "metric_id", "metric_sql_core"]
 _MATCHED = ["matched_dashboard_id", "matched_metric_id", "matched_sql_core"]
@@ -47,11 +47,12 @@ def metric_records(metrics: DataFrame) -> DataFrame:
     """Each dashboard's distinct aliases and expressions that have a logic, as stored records.
 
     Besides what :mod:`metriclode.learning.linkage` needs, a record has the ``label`` that earlier
-    runs gave it. The label is only passed on. The two levels of each field are:
+    runs gave it. The label is only passed on. The fields are:
 
-    - ``calculation``: which aggregate is taken of which columns, and the SQL without its filters;
-    - ``wording``: the name, or else the alias, without periods and segments, and with them;
-    - ``source``: the dataset, and the table.
+    - ``calculation``: which aggregate is taken of which columns, whatever the filters;
+    - ``wording``: what the name, or else the alias, says besides periods and segments;
+    - ``alias``: the alias itself, unless it is machine-made;
+    - ``source``: the dataset and, as a second level, the table.
     """
 
     def usual(name: str) -> Column:
@@ -69,22 +70,22 @@ def metric_records(metrics: DataFrame) -> DataFrame:
             "segment_words": _words(F.array_join(string_literals(logic), " ")),
         }
     )
-    title = F.coalesce("metric_name", F.when(~is_machine_alias(rows.metric_id), rows.metric_id))
+    alias = F.when(~is_machine_alias(F.col("metric_id")), F.col("metric_id"))
     read = skew_safe_join(rows, materialize(readings), "logic")
     unified = F.array_join("words", " ")
     for word, synonyms in _SYNONYMS.items():
         unified = F.regexp_replace(unified, rf"\b(?:{synonyms})\b", word)
     subject = F.array_except(_words(unified), F.concat("segment_words", F.lit(_IDLE_WORDS)))
-    wording = F.array(F.nullif(_as_key(subject), F.lit("")), _as_key(F.col("words")))
     return materialize(
-        with_computed(read, words=_words(title)).select(
+        with_computed(read, words=_words(F.coalesce("metric_name", alias))).select(
             *_KEY,
             "label",
             F.unhex(fingerprint(*_KEY)).alias("record"),
             F.col("dashboard_id").alias("owner"),
             logic.alias("form"),
-            "calculation",
-            wording.alias("wording"),
+            F.array("calculation").alias("calculation"),
+            F.array(let(subject, _subject_key)).alias("wording"),
+            F.array(F.array_join(_words(alias), " ")).alias("alias"),
             F.array("dataset_name", "table_name").alias("source"),
         )
     )
@@ -98,6 +99,13 @@ def _as_key(words: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(words)), " ")
 
 
+def _subject_key(words: Column) -> Column:
+    """The order of words counts only in the name of a ratio. No words are no key."""
+    in_order = F.array_join(F.array_remove(words, "ratio"), " / ")
+    key = F.when(F.array_contains(words, "ratio"), in_order).otherwise(_as_key(words))
+    return F.when(key != "", key)
+
+
 def _calculation(measured: Column) -> Column:
     """The order of columns counts only in a ratio, and a sum over a count is an average."""
     plain = F.regexp_replace(measured, r"\bcountif\b", "count")
@@ -110,7 +118,7 @@ def _calculation(measured: Column) -> Column:
         ratio = F.when(divides & (F.size(columns) > 1), F.array_join(columns, " / "))
         return ratio.otherwise(F.concat_ws(": ", operation, _as_key(columns)))
 
-    return F.array(let(column_names(measured), outline_of), measured)
+    return let(column_names(measured), outline_of)
 
 
 def fit(records: DataFrame) -> linkage.LinkageModel:

@@ -12,7 +12,7 @@ import pytest
 from metriclode.learning import linkage, metric_links
 from metriclode.plans import learning
 from metriclode.sources.tables import read_table
-from tests.support import LARGE_SCALE, assert_same_rows, configured, grouped, rows_of
+from tests.support import LARGE_SCALE, assert_same_rows, configured, grouped, pick, rows_of
 
 LEVELS = {"x": 2, "y": 1, "z": 1}
 MODEL = linkage.LinkageModel(
@@ -73,7 +73,9 @@ def test_counts_and_partners_are_those_of_all_pairs(spark, spread, config):
     records = spark.createDataFrame(rows, f"record int, owner string, form string, {fields}")
     with configured(spark, config):
         assert linkage.count_patterns(records, LEVELS).tolist() == counts.tolist()
-        assert_same_rows(linkage.likeliest_partners(records, MODEL), best)
+        assert_same_rows(linkage.likeliest_partners(records, MODEL, lots=1), best)
+    spread_out = linkage.likeliest_partners(records, MODEL).drop("partner")
+    assert_same_rows(spread_out, pick(best, "record", "match_probability"))
 
 
 def test_em_recovers_the_mixture_behind_the_counts():
@@ -109,7 +111,7 @@ def test_precision_and_recall_against_the_unseen_labels(large):
     )
     right, wrong = probabilities[True], probabilities[False]
     assert len(right) > 0.75 * max(len(right) + len(wrong), linkable) > 7_500
-    assert mean(right) > mean(wrong)
+    assert mean(right) > mean(wrong) + 1e-4
 
 
 def test_hand_labelled_variants_are_linked_by_a_model_of_other_metrics(spark, large):
