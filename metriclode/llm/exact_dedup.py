@@ -25,7 +25,7 @@ def mark_exact_copies(docs: DataFrame, prefix_bytes: int = 64, keep_text: bool =
     Of equal texts the one with the most code points stays, then the smallest ``doc_id``, with null
     last. Exactly one row of a group is kept, even among repeated rows. Null, empty and blank texts
     form one group. Other columns are carried along unless a result has their name, and an empty
-    table gives an empty result.
+    table gives an empty result. Texts of any length are compared whole, each within one task.
 
     Args:
         prefix_bytes: How much of a text the second step hashes. It never changes the result.

@@ -70,7 +70,7 @@ def mix_sources(
 
     Null sources form one source. Documents without tokens fill no budget and are left out. Repeated
     rows all count, and are taken or left together. Other columns are carried along unless a result
-    has their name, and an empty table gives an empty result.
+    has their name, and an empty table gives an empty result. A long text is never cut to fit.
 
     Args:
         tokens: A column of token counts. By default the words of ``text`` are counted.

@@ -69,7 +69,8 @@ def assess_quality(
     Lines are compared without case and white space, and with all numbers alike. Documents that are
     equal in that sense count as one, so being copied or repeated never costs a text its lines. A
     null text is empty and fails, and null hosts form one host. Other columns are carried along
-    unless a result has their name, and an empty table gives an empty result.
+    unless a result has their name, and an empty table gives an empty result. A long text is judged
+    whole, and must fit into a task's memory several times over.
     """
     carried = CarriedColumns(docs, "doc_id", "text", host)
     text = text_or_empty()
