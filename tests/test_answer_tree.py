@@ -126,11 +126,11 @@ def test_a_wrong_merge_template_fails_before_any_call(spark, tmp_path):
     ids=["dashboards", "domains"],
 )
 def test_every_metric_reaches_the_review_of_its_group(spark, data, job, key, items):
-    def reviewer(prompt, *options):
+    def counter(prompt, *options):
         parts, _ = json.JSONDecoder().raw_decode(prompt, prompt.index("\n\n[") + 2)
         return json.dumps({"metric_count": sum(part.get("metric_count", 1) for part in parts)})
 
-    reviews = rows_of(job(spark, data.dir, ModelClient(lambda: reviewer)))
+    reviews = rows_of(job(spark, data.dir, ModelClient(lambda: counter)))
     expected = data.sql(
         f"""SELECT {key} AS request_key, count(*) AS metric_count
         FROM {items} WHERE {key} IS NOT NULL GROUP BY ALL"""

@@ -1,4 +1,7 @@
-"""Column lineage on hand-built loads, and on whole logs against table lineage."""
+"""Column lineage on hand-built loads, and on whole logs against plain Python."""
+
+import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -6,7 +9,9 @@ from metriclode.functions.sql_columns import column_names
 from metriclode.functions.sql_outline import sql_outline
 from metriclode.operators.column_lineage import load_outputs, trace_metric_columns
 from metriclode.plans import relations
-from tests.support import grouped, rows_of
+from metriclode.plans.extraction_sql import FLAT_JOBS
+from tests.plain_sql import is_word, readable_runs, statement
+from tests.support import Dataset, assert_same_rows, grouped, rows_of
 
 
 def test_only_column_names_are_columns(spark):
@@ -101,12 +106,31 @@ def test_a_long_chain_of_stars_and_renames(spark):
     assert traced(spark, loads, ("sum ( c0 )", "t0")) == {"sum ( c0 )": expected}
 
 
-def test_columns_stay_within_the_lineage_of_their_tables(spark, data):
-    tables = rows_of(relations.upstream_table_lineage(spark, data.dir))
-    upstream = {(row["report_id"], row["source_table"]): row for row in tables}
-    columns = rows_of(relations.trace_metric_columns(spark, data.dir))
-    assert max(row["depth"] for row in columns) > 1
-    for row in columns:
-        table = upstream[row["report_id"], row["source_table"]]
-        assert row["depth"] >= table["depth"] and row["is_origin"] >= table["is_origin"]
-        assert row["depth"] or row["column_name"] in row["metric_sql_core"].lower()
+def plain_columns(core: str) -> set[str]:
+    """Enough for the generated dashboards, whose SQL has few forms."""
+    keywords = "case when then else end distinct null in over order partition by and or".split()
+    tokens = statement(re.sub(r" , (day|week|month|quarter|year) \)| as \w+ \)", "", core)).tokens
+    names = {word for word, after in zip(tokens, [*tokens[1:], ""]) if after != "("}
+    return {*filter(is_word, names)} - {*keywords}
+
+
+def test_the_job_equals_a_plain_search_through_loads_of_whole_tables(spark, data_root):
+    data, feeds, starts = Dataset(data_root / "sf0.01"), defaultdict(set), defaultdict(set)
+    for sql in {statement(job["query_text"]) for job in data.sql(FLAT_JOBS)}:
+        if sql.well_formed and sql.target and " select s . * from " in " ".join(sql.tokens):
+            feeds[sql.target] |= {*sql.sources[:1]} - {sql.target}
+    for report, sql in {*readable_runs(data)}:
+        for _, core in sql.metrics:
+            for column in plain_columns(core):
+                starts[report, core, column] |= {*sql.sources[:1]}
+
+    expected = []
+    for (report, core, column), tables in starts.items():
+        seen, depth = set(), 0
+        while tables := tables - seen:
+            expected += [(report, core, table, column, depth, not feeds[table]) for table in tables]
+            seen, depth = seen | tables, depth + 1
+            tables = set().union(*(feeds[table] for table in tables))
+    assert max(row[4] for row in expected) > 2
+    result = relations.trace_metric_columns(spark, data.dir)
+    assert_same_rows(result, (dict(zip(result.columns, row)) for row in expected))
