@@ -58,17 +58,20 @@ class Network(NamedTuple):
         """
         forward, state = [], None
         for symbols in stretches:
-            forward.append(self._scan(0, symbols, before=forward[-1][-1] if forward else None))
+            states = self._scan(0, symbols, before=state)
+            forward.append(self._scores(0, states))
+            state = states[-1]
+        state = None
         for symbols in reversed(stretches):
-            backward = self._scan(1, symbols[::-1], before=state)
-            state = backward[-1]
-            yield self._softmax([forward.pop(), backward])
+            states = self._scan(1, symbols[::-1], before=state)
+            yield self._softmax(forward.pop(), self._scores(1, states))
+            state = states[-1]
 
     def gradient(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
         """The cross-entropy per byte, and its gradient by backpropagation through time."""
         traces: tuple[list, list] = ([], [])
         states = [self._scan(d, symbols[way], traces[d]) for d, way in enumerate(_DIRECTIONS)]
-        predicted = self._softmax(states)
+        predicted = self._softmax(*map(self._scores, (0, 1), states))
         is_right = np.arange(len(self.bias))[:, None, None] == labels
         share = ((symbols != PADDING) / np.sum(symbols != PADDING)).astype(predicted.dtype)
         loss = -np.sum(np.log(predicted) * is_right * share)
@@ -113,11 +116,11 @@ class Network(NamedTuple):
             state = np.add(state, change, out=states[position])
         return states
 
-    def _softmax(self, states: list[np.ndarray]) -> np.ndarray:
+    def _scores(self, direction: int, states: np.ndarray) -> np.ndarray:
+        return np.tensordot(self.outputs[direction], states, (1, 2))
+
+    def _softmax(self, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
         """States lie between -1 and 1, so the scores are too small to overflow."""
-        forward, backward = (
-            np.tensordot(outputs, own, (1, 2)) for outputs, own in zip(self.outputs, states)
-        )
         forward += backward[:, ::-1]
         forward += self.bias[:, None, None]
         raised = np.exp(forward, out=forward)

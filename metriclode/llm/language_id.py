@@ -23,8 +23,10 @@ from metriclode.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
-# None of these changes a result. After each stretch, the texts that have ended are left behind.
-_STRETCH_BYTES, _TEXTS_AT_ONCE, _BATCH_BYTES = 128, 2_048, 4 << 20
+# After each stretch, the texts that have ended are left behind.
+_STRETCH_BYTES, _TEXTS_AT_ONCE = 128, 1_024
+# A batch takes a step for each byte of its longest text, so it is as large as its scores allow.
+_SCORES_AT_ONCE = 1 << 26
 _RESULTS = ("lang_pred", "score", "probabilities")
 
 
@@ -99,7 +101,7 @@ def identify_languages(
     alphabet. A text that is null or has no letter is ``und`` with score 0 and null probabilities,
     and so is every text if the model knows no language. Other columns are carried along unless a
     result has their name, and an empty table gives an empty result. A text of any length is one
-    pass of the network, which needs about sixty times its size in memory.
+    pass of the network, which needs four bytes of memory per language for each of its bytes.
     """
 
     def compute(texts: pa.Array) -> Sequence[Sequence]:
@@ -112,7 +114,8 @@ def identify_languages(
     rows = carried.rows.withColumn("is_known", _has_letter() & F.lit(bool(model.languages)))
     results = "lang_pred string, score double, pooled array<double>"
     is_known, names = F.col("is_known"), F.lit(list(model.languages)).cast("array<string>")
-    predicted = map_column(rows, "text", compute, results, keep_text, _BATCH_BYTES).withColumns(
+    batch_bytes = _SCORES_AT_ONCE // max(len(model.languages), 4)
+    predicted = map_column(rows, "text", compute, results, keep_text, batch_bytes).withColumns(
         {
             "lang_pred": F.when(is_known, F.col("lang_pred")).otherwise(UNDETERMINED),
             "score": F.when(is_known, F.col("score")).otherwise(0.0),
