@@ -7,10 +7,11 @@ import zipfile
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource
 
+import metriclode
 from metriclode.sources.filesystem import Location, join_path
 from metriclode.sources.workspace import scratch_folder
 
@@ -36,7 +37,16 @@ def ship_library(spark: SparkSession) -> None:
 
 def register_source(spark: SparkSession, source: type[DataSource]) -> None:
     """Make one of this library's Python data sources known to a session, unless it is already."""
-    if source not in _registered.setdefault(spark, set()):
+    if source in _registered.setdefault(spark, set()):
+        return
+    if source.streamReader is DataSource.streamReader:
         ship_library(spark)
         spark.dataSource.register(source)
-        _registered[spark].add(source)
+    else:
+        # The process that plans a stream gets no shipped files, so the source brings its own code.
+        cloudpickle.register_pickle_by_value(metriclode)
+        try:
+            spark.dataSource.register(source)
+        finally:
+            cloudpickle.unregister_pickle_by_value(metriclode)
+    _registered[spark].add(source)

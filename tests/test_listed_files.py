@@ -1,10 +1,14 @@
 """Listing files on executors, and reading their lines as a batch and as a stream."""
 
 import json
+import os
 import random
+import subprocess
+import sys
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +85,19 @@ def test_shards_that_were_admitted_before_a_stop_are_read_once(spark, tmp_path):
     assert keys(follow_shards(spark, str(landing), str(job))).total() == 6
 
 
+def test_a_stream_runs_where_only_the_application_has_the_library(tmp_path):
+    land(tmp_path / "in", "predictions.jsonl")
+    script = f"""
+import sys
+sys.path.append({str(Path(listing.__file__).parents[2])!r})
+from metriclode import build_session
+from metriclode.plans.streams import stream_prediction_files
+assert stream_prediction_files(build_session("local[1]"), "in", "job").count() == 1
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
 def test_a_running_stream_takes_up_hidden_shards_without_a_restart(spark, tmp_path):
     landing, job = tmp_path / "in", tmp_path / "job"
     landing.mkdir()
