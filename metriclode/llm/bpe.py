@@ -50,9 +50,9 @@ def encode_texts(
 ) -> DataFrame:
     """Add the ``token_ids`` of every whole ``text``. There are no special tokens.
 
-    Rows are encoded each on its own, without a shuffle. A null or empty text has no tokens. Other
-    columns are carried along unless a result has their name, and an empty table gives an empty
-    result.
+    Rows are encoded each on its own, without a shuffle. A null or empty text has no tokens, and a
+    long one must fit into a task's memory several times over. Other columns are carried along
+    unless a result has their name, and an empty table gives an empty result.
 
     Args:
         decode: Also add the ``decoded`` bytes, as :func:`decode_tokens` would, in the same pass.
@@ -60,8 +60,9 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array) -> Sequence[pa.Array]:
-        codec = worker_tool(Codec, shared.value)
-        ids = codec.encode(texts)
+        # A mixture repeats a document in neighbouring rows, which are encoded only once.
+        codec, distinct = worker_tool(Codec, shared.value), texts.dictionary_encode("encode")
+        ids = codec.encode(distinct.dictionary).take(distinct.indices)
         return (ids, codec.decode(ids)) if decode else (ids,)
 
     results = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
