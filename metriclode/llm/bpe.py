@@ -28,16 +28,20 @@ from metriclode.llm.batches import Memo, map_column, worker_tool
 # The split pattern that was published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE_MEMO_BYTES = 96 << 20
-_PAIR_MEMO_ENTRIES = 600_000
+# Per so many bytes of remembered words, a worker keeps one token pair and one byte of a batch.
+_MEMO_BYTES_PER_PAIR, _MEMO_BYTES_PER_TEXT_BYTE = 168, 48
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The lines of a rank file, each a Base64 token and its rank, and a split pattern."""
+    """The lines of a rank file, each a Base64 token and its rank, and a split pattern.
+
+    ``memo_bytes`` is how much a worker spends on remembering words. It changes only the speed.
+    """
 
     rank_lines: bytes = field(repr=False)
     pattern: str = SPLIT_PATTERN
+    memo_bytes: int = 96 << 20
 
     @classmethod
     def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -66,7 +70,8 @@ def encode_texts(
         return (ids, codec.decode(ids)) if decode else (ids,)
 
     results = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
-    return map_column(docs, "text", compute, results, keep_text)
+    batch_bytes = vocabulary.memo_bytes // _MEMO_BYTES_PER_TEXT_BYTE
+    return map_column(docs, "text", compute, results, keep_text, batch_bytes)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -103,8 +108,9 @@ class Codec:
             self._automaton.add_word(token, rank)
         self._automaton.make_automaton()
         self._split = regex.compile(vocabulary.pattern).findall
-        self._pairs = Memo(self._is_compatible, _PAIR_MEMO_ENTRIES)
-        self._pieces = Memo(self._backtrack, _PIECE_MEMO_BYTES, lambda piece: 140 + 4 * len(piece))
+        room = vocabulary.memo_bytes
+        self._pairs = Memo(self._is_compatible, room // _MEMO_BYTES_PER_PAIR)
+        self._pieces = Memo(self._backtrack, room, lambda piece: 140 + 4 * len(piece))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

@@ -52,7 +52,7 @@ def find_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) ->
     even among repeated rows. ``text_md5`` tells rows of one ``doc_id`` apart. Words are compared
     with A to Z in lower case. A text of fewer words than a shingle matches only the same words, so
     null, empty and blank texts form one class. Other columns are ignored, and an empty table gives
-    an empty result. A text is shingled whole, in about thirty times its size of memory.
+    an empty result. A text is shingled whole, in about sixty times its size of memory.
     """
     texts = CarriedColumns(docs, "doc_id", "text").rows.withColumn("node", _digest())
     size = F.octet_length(text_or_empty()) + _ROW_OVERHEAD_BYTES

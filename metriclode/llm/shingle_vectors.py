@@ -58,7 +58,8 @@ class NearCopyRules:
         bands: The number of buckets that a text is put in.
         band_samples: The samples per bucket key. With the defaults a pair at the threshold is
             missed once in 17,000 times.
-        block_bytes: How much text a task shingles at once. It does not change the result.
+        block_bytes: How much text a task shingles at once, in about sixty times as much memory. It
+            does not change the result.
         tile_shingles: About how many shingles a task compares at once. Nor does this.
     """
 
@@ -66,7 +67,7 @@ class NearCopyRules:
     threshold: float = 0.8
     bands: int = 32
     band_samples: int = 6
-    block_bytes: int = 4 << 20
+    block_bytes: int = 1 << 20
     tile_shingles: int = 1 << 19
 
 
