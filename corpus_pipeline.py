@@ -9,6 +9,8 @@ their names. No text is cut, so the longest one must fit into a task's memory se
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from metriclode.operators.skew import fill_cores
 from metriclode.sources.files import save_table
 from metriclode.sources.workspace import configured, materialize, scratch_folder, scratch_scope
 
+# By the last stage the executors' heaps have grown to their limit, which leaves Python little room.
+_MEMO_BYTES = 20 << 20
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and depleted documents. The others lose their boilerplate lines.
@@ -65,7 +70,8 @@ def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     These three replace columns of their names. A null or empty text has no tokens, and repeated
     rows stay. The result is stored here, so that its batch size does not outlast the stage.
     """
-    vocabulary = bpe.Vocabulary.read(jobs.tokenizer_file(jobs.RANK_FILE))
+    ranks = bpe.Vocabulary.read(jobs.tokenizer_file(jobs.RANK_FILE))
+    vocabulary = replace(ranks, memo_bytes=_MEMO_BYTES)
     carried = CarriedColumns(docs, "text")
     encoded = bpe.encode_texts(carried.rows, vocabulary, decode=True).withColumns(
         {
