@@ -207,6 +207,30 @@ class AppendTable:
         return rows.where(~F.col("_deleted")).select(*self._schema.names)
 
 
+class AggregateTable(AppendTable):
+    """A table of partial aggregates, which are combined per key when it is read or compacted.
+
+    Between compactions a load reads nothing stored, however many keys it has or the table holds.
+
+    Args:
+        combine: One named aggregate per column outside the key. It must accept its own results.
+    """
+
+    def __init__(self, *table, combine: Sequence[Column], **options) -> None:
+        super().__init__(*table, **options)
+        self._combine = combine
+
+    def add(self, partials: DataFrame, tag: str | None = None) -> None:
+        """Count these rows towards the aggregates of their keys."""
+        self._load(partials.withColumn("_deleted", F.lit(False)), tag)
+
+    def _current(
+        self, histories: Iterable[list[str]], scan: Callable[[Iterable[str]], DataFrame]
+    ) -> DataFrame:
+        combined = super()._current(histories, scan).groupBy(*self._key).agg(*self._combine)
+        return combined.select(*self._schema.names)
+
+
 class KeyedTable(AppendTable):
     """A table in which a key's rows are those of the last load that names it.
 

@@ -19,7 +19,13 @@ from metriclode.operators.standardization import with_logic
 from metriclode.operators.statements import with_facts
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.filesystem import join_path
-from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_hash, by_range
+from metriclode.sources.keyed_table import (
+    AggregateTable,
+    AppendTable,
+    KeyedTable,
+    by_hash,
+    by_range,
+)
 from metriclode.sources.workspace import materialize
 from metriclode.streaming.runner import RunningJob, for_each_batch
 
@@ -114,38 +120,35 @@ def total_daily_cost(deliveries: DataFrame, folder: str, every: str | None = Non
 def watch_new_metrics(
     deliveries: DataFrame, saved_metrics: DataFrame, folder: str, every: str | None = None
 ) -> RunningJob:
-    """Keep a table of the calculations that reports run but the saved catalogue does not know."""
+    """Keep a table of the calculations that reports run but the saved catalogue does not know.
+
+    A batch stores when it first and last saw each one, without reading what earlier batches found.
+    """
     key = ["report_id", "metric_sql_core"]
     saved = saved_metrics.select(F.col("dashboard_id").alias("report_id"), "metric_sql_core")
     logic = with_logic(saved.distinct(), "metric_sql_core").select("report_id", "logic")
     known = materialize(logic.toDF(*key))
     listed = materialize(saved.select("report_id", F.lit(False).alias("report_is_new")).distinct())
-    findings = KeyedTable(
+
+    def span(first: str, last: str) -> list[Column]:
+        return [F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
+
+    widest = [*span("first_seen", "last_seen"), F.bool_and("report_is_new").alias("report_is_new")]
+    findings = AggregateTable(
         saved.sparkSession,
         join_path(folder, "findings"),
         """report_id string, metric_sql_core string, first_seen timestamp, last_seen timestamp,
         report_is_new boolean""",
         key,
         by_hash("report_id"),
+        combine=widest,
     )
 
-    def span(first: str, last: str) -> list[Column]:
-        return [F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
-
-    def widen(stored: Column, incoming: Column) -> Column:
-        first = F.least(stored["first_seen"], incoming["first_seen"])
-        last = F.greatest(stored["last_seen"], incoming["last_seen"])
-        return incoming.withField("first_seen", first).withField("last_seen", last)
-
     def apply(batch: DataFrame, tag: str) -> None:
         texts = batch.groupBy("report_id", "query_text").agg(*span("received_at", "received_at"))
         flagged = skew_safe_join(texts, listed, "report_id", "left").fillna(True)
-        sightings = metric_sightings(with_facts(flagged, "metrics"))
-        mined = sightings.groupBy(*key).agg(
-            *span("first_seen", "last_seen"), F.bool_or("report_is_new").alias("report_is_new")
-        )
-        reports = batch.select("report_id").distinct()
-        findings.merge(mined.join(known, key, "left_anti"), widen, tag, near=reports)
+        mined = metric_sightings(with_facts(flagged, "metrics")).groupBy(*key).agg(*widest)
+        findings.add(mined.join(known, key, "left_anti"), tag)
 
     texts = filter_labelled_jobs(deliveries).select("report_id", "query_text", "received_at")
     return RunningJob(for_each_batch(texts, apply, folder, every), findings.read)

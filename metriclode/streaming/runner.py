@@ -13,7 +13,15 @@ from metriclode.operators.jobs import flatten_job_log
 from metriclode.operators.reports import with_report_id
 from metriclode.settings import DEFAULTS, Settings
 from metriclode.sources.filesystem import join_path
-from metriclode.sources.workspace import scratch_scope
+from metriclode.sources.workspace import configured, materialize, scratch_scope
+
+# State lies on the executors' disks, and a batch adds only its own changes to the checkpoint.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -75,9 +83,29 @@ def for_each_batch(
 
     The scratch tables that a batch makes are removed when it ends.
     """
+    return start(_batch_writer(stream, apply), folder, every)
+
+
+def for_each_update(
+    aggregates: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, every: str | None
+) -> StreamingQuery:
+    """:func:`for_each_batch` for an aggregation: ``apply`` gets the groups that a batch touched.
+
+    Spark's state store holds all groups and looks up only those. It has as many partitions as
+    ``spark.sql.shuffle.partitions`` names when the stream first starts.
+    """
+
+    def apply_to_copy(groups: DataFrame, tag: str) -> None:
+        # Computing the rows is what updates the state, so that must happen once and in full.
+        apply(materialize(groups), tag)
+
+    with configured(aggregates.sparkSession, _STATE_ON_DISK):
+        return start(_batch_writer(aggregates, apply_to_copy).outputMode("update"), folder, every)
+
 
+def _batch_writer(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     def handle(rows: DataFrame, number: int) -> None:
         with scratch_scope():
             apply(rows, f"batch{number}")
 
-    return start(stream.writeStream.foreachBatch(handle), folder, every)
+    return stream.writeStream.foreachBatch(handle)

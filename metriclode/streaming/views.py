@@ -15,9 +15,9 @@ from metriclode.operators.reports import LISTING, filter_popular_reports
 from metriclode.operators.skew import top_per_group
 from metriclode.settings import DEFAULTS
 from metriclode.sources.filesystem import join_path
-from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_hash, by_range
+from metriclode.sources.keyed_table import AggregateTable, AppendTable, by_hash, by_range
 from metriclode.sources.workspace import materialize
-from metriclode.streaming.runner import RunningJob, for_each_batch
+from metriclode.streaming.runner import RunningJob, for_each_batch, for_each_update
 
 _PARTITION_LENGTH = 7 * DAY
 
@@ -27,54 +27,59 @@ def track_popular_reports(
 ) -> RunningJob:
     """Keep a table of popular listings, with their viewers and the moment they became popular.
 
-    A listing stores its number of viewers and the first visits of its earliest few. A batch adds
-    the viewers never seen before and merges its own earliest visits, so a late event can move
-    ``popular_since`` back, and a busy listing's audience is never counted again.
+    Spark's state store holds each viewer's first visit to a listing. For each of its listings, a
+    batch stores how many viewers are new and who came earliest, without reading the stored table.
+    So a late event can move ``popular_since`` back, and no audience is ever counted again.
     """
-    spark = views.sparkSession
-    described, visit_key = [*LISTING, "report_id"], ["listing_id", "viewer"]
-    visits = views.dropna(subset="viewer").select(
-        fingerprint(*LISTING).alias("listing_id"), "viewer", *described, "event_time"
+    described = [*LISTING, "report_id"]
+    key = ["listing_id", *described]
+    # Every batch has one time of its own, which it keeps when it is replayed.
+    visits = views.dropna(subset="viewer").withColumn("batch_time", F.current_timestamp())
+    first_visits = (
+        visits.groupBy(*described, "viewer")
+        .agg(
+            F.min("event_time").alias("event_time"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .withColumn("listing_id", fingerprint(*LISTING))
     )
 
-    def summarize(batch: DataFrame, newcomers: DataFrame) -> DataFrame:
-        firsts = batch.groupBy(*visit_key, *described).agg(F.min("event_time").alias("event_time"))
-        earliest = F.sort_array(F.collect_list(F.struct("event_time", "viewer")))
-        counts = newcomers.groupBy("listing_id").agg(F.count("*").alias("viewers"))
+    def summarize(firsts: DataFrame) -> DataFrame:
+        earliest = F.collect_list(F.struct("event_time", "viewer"))
+        counts = firsts.groupBy("listing_id").agg(F.count_if("is_new").alias("viewers"))
         return (
             top_per_group(firsts, ["listing_id"], ["event_time", "viewer"], min_viewers)
-            .groupBy("listing_id", *described)
+            .groupBy(*key)
             .agg(earliest.alias("earliest"))
-            .join(counts, "listing_id", "left")
-            .fillna({"viewers": 0})
+            .join(counts, "listing_id")
         )
 
     def first_per_viewer(ordered: Column) -> Column:
         viewers = ordered["viewer"]
         return F.filter(ordered, lambda v, no: F.array_position(viewers, v["viewer"]) == no + 1)
 
-    def combine(stored: Column, incoming: Column) -> Column:
-        ordered = F.sort_array(F.concat(stored["earliest"], incoming["earliest"]))
-        earliest = F.slice(let(ordered, first_per_viewer), 1, min_viewers)
-        viewers = stored["viewers"] + incoming["viewers"]
-        return stored.withField("earliest", earliest).withField("viewers", viewers)
-
-    seen_path, listings_path = join_path(folder, "viewers"), join_path(folder, "listings")
-    seen = AppendTable(spark, seen_path, visits[visit_key].schema, visit_key, by_hash("viewer"))
-    schema = summarize(visits, seen.read()).schema
-    listings = KeyedTable(spark, listings_path, schema, ["listing_id"], by_hash("listing_id"))
+    ordered = F.sort_array(F.flatten(F.collect_list("earliest")))
+    listings = AggregateTable(
+        views.sparkSession,
+        join_path(folder, "listings"),
+        summarize(first_visits).schema,
+        key,
+        by_hash("listing_id"),
+        combine=[
+            F.slice(let(ordered, first_per_viewer), 1, min_viewers).alias("earliest"),
+            F.sum("viewers").alias("viewers"),
+        ],
+    )
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        visited = batch[visit_key].distinct()
-        seen.insert_new(visited, tag, near=visited)
-        listings.merge(summarize(batch, seen.last_load()), combine, tag, near=visited)
+    def apply(firsts: DataFrame, tag: str) -> None:
+        listings.add(summarize(firsts), tag)
 
     def read() -> DataFrame:
         since = F.get("earliest", min_viewers - 1)["event_time"].alias("popular_since")
         popular = filter_popular_reports(listings.read(), min_viewers)
         return popular.select(*described, "viewers", since)
 
-    return RunningJob(for_each_batch(visits, apply, folder, every), read)
+    return RunningJob(for_each_update(first_visits, apply, folder, every), read)
 
 
 def match_views_to_jobs(

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from metriclode.plans import batches, streams
 from metriclode.sources import files, templates, workspace
-from metriclode.sources.keyed_table import AppendTable, KeyedTable, by_hash, by_range
+from metriclode.sources.keyed_table import (
+    AggregateTable,
+    AppendTable,
+    KeyedTable,
+    by_hash,
+    by_range,
+)
 from metriclode.sources.prediction_files import read_predictions_jsonl
 from metriclode.streaming import predictions
 from tests.support import LARGE_SCALE, assert_same_rows, configured, read_csv_folder
@@ -181,6 +187,17 @@ def test_a_few_scattered_keys_read_a_small_part_of_a_large_hashed_table(spark, p
     assert scan.metrics().apply("numOutputRows").value() < 200_000
 
 
+def test_partial_aggregates_count_once_across_replays_and_compaction(spark, pairs, tmp_path):
+    options = {"combine": [F.sum("value").cast("int").alias("value")], "compact_after": 2}
+    table = AggregateTable(spark, tmp_path, "key int, value int", ["key"], by_hash("key"), **options)
+    assert content(table) == []
+    keys = [*range(40), None]
+    for value in (1, 2, 2, 4, 4, 8):
+        table.add(pairs(*((key, value) for key in keys)), tag=f"batch{value}")
+    assert dict(content(table)) == dict.fromkeys(keys, 15)
+    assert len(list(tmp_path.glob("*snapshot*"))) == 2
+
+
 def test_a_load_that_fails_midway_changes_nothing(spark, pairs, tmp_path):
     table = KeyedTable(spark, tmp_path, "key int, value int", ["key"])
     table.upsert(pairs((1, 1)))

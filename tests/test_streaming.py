@@ -123,6 +123,33 @@ def test_views_and_jobs_match_whichever_comes_first(replay, awkward, flat):
     assert_same_rows(replay(streams.stream_view_job_matches), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "log", "table"),
+    [
+        (streams.stream_popular_reports, "view_log", "listings"),
+        (streams.stream_new_metrics, "job_log", "findings"),
+    ],
+)
+def test_a_batch_opens_no_file_of_the_stored_table(spark, tiny, tmp_path, job, log, table):
+    (landing := tmp_path / f"{log}.parquet").mkdir()
+    settings = spark.conf.getAll
+
+    def deliver_whole_log(name: str):
+        pq.write_table(tiny.arrow(log), landing / f"{name}.parquet")
+        return job(spark, tiny.dir, str(tmp_path / "job"), feed=streams.Feed(str(tmp_path)))
+
+    expected = rows_of(deliver_whole_log("first"))
+    stored = {path: path.read_bytes() for path in (tmp_path / "job" / table).rglob("*.parquet")}
+    # The damage is made up for the test: a batch that opened one of these files would fail.
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    result = deliver_whole_log("again")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert expected and stored and spark.conf.getAll == settings
+    assert_same_rows(result, expected)
+
+
 def test_micro_batches_leave_no_scratch_tables_behind(spark, tiny, tmp_path):
     def scratch_tables():
         return set(Path(shared_folder(spark)).glob("*/scratch-*"))
