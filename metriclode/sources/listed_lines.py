@@ -13,7 +13,8 @@ from __future__ import annotations
 import codecs
 import io
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql.types import StructType
 from metriclode.sources.arrow_files import open_location
 from metriclode.sources.files import write_parquet
 from metriclode.sources.filesystem import SUCCESS_MARKER, Location, is_complete, join_path
-from metriclode.sources.shipping import register_source
+from metriclode.sources.shipping import register_source, ship_library
 
 _LINES = pa.schema({"file_path": pa.string(), "raw_line": pa.string()})
 _RANGES = "file_path string, start long, stop long"
@@ -43,6 +44,16 @@ _READ_BUFFER = 1 << 20
 _OPEN_BYTES = 1 << 18
 
 
+def read_files(files: DataFrame, folder: str, task_bytes: int | None = None) -> DataFrame:
+    """:func:`read_lines` without a manifest: the work lists reach the tasks as rows.
+
+    That spares a single read the processes that Spark starts to plan a Python data source.
+    """
+    ship_library(files.sparkSession)
+    read = partial(_line_batches, Location(files.sparkSession, folder).uri())
+    return _deal_ranges(files, task_bytes).mapInArrow(read, from_arrow_schema(_LINES))
+
+
 def write_manifest(files: DataFrame, path: str, task_bytes: int | None = None) -> None:
     """Deal files, given by ``file_path`` and ``file_bytes``, into work lists of similar size.
 
@@ -51,6 +62,10 @@ def write_manifest(files: DataFrame, path: str, task_bytes: int | None = None) -
     Args:
         task_bytes: By default what fills all cores, up to the session's partition size for files.
     """
+    write_parquet(_deal_ranges(files, task_bytes), path)
+
+
+def _deal_ranges(files: DataFrame, task_bytes: int | None) -> DataFrame:
     spark, size = files.sparkSession, F.col("file_bytes")
     work = files.agg(F.sum(size + _OPEN_BYTES)).first()[0] or _OPEN_BYTES
     if task_bytes is None:
@@ -61,7 +76,7 @@ def write_manifest(files: DataFrame, path: str, task_bytes: int | None = None) -
     starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))).alias("start")
     ranges = files.where(size > 0).select("file_path", starts)
     dealt = ranges.repartition(math.ceil(work / task_bytes), "file_path", "start")
-    write_parquet(dealt.withColumn("stop", F.col("start") + step), path)
+    return dealt.withColumn("stop", F.col("start") + step)
 
 
 def read_lines(spark: SparkSession, folder: str, manifest: str) -> DataFrame:
@@ -129,15 +144,12 @@ class _WorkListReader:
         self._options = options
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
-        """A work list's lines in batches of bounded size. Without any list, Spark passes none."""
-        lines = _listed_lines(self._options["root"], partition.value) if partition else iter(())
-        for first in lines:
-            rows, room = [], _BATCH_BYTES
-            for row in chain([first], lines):
-                rows.append(row)
-                if (room := room - len(row[0]) - len(row[1])) <= 0:
-                    break
-            yield pa.record_batch([*zip(*rows)], schema=_LINES)
+        """A work list's lines. Without any list, Spark passes none."""
+        if partition:
+            files, path = open_location(partition.value)
+            with files.open_input_file(path) as listed:
+                ranges = pq.ParquetFile(listed).read(use_threads=False)
+            yield from _line_batches(self._options["root"], ranges.to_batches())
 
 
 class _ManifestReader(_WorkListReader, DataSourceReader):
@@ -170,10 +182,19 @@ def _work_lists(manifest: str) -> list[InputPartition]:
     return [InputPartition(join_path(manifest, name)) for name in names]
 
 
-def _listed_lines(location: str, work_list: str) -> Iterator[tuple[str, str]]:
-    list_files, list_path = open_location(work_list)
-    with list_files.open_input_file(list_path) as listed:
-        ranges = pq.ParquetFile(listed).read(use_threads=False).to_pydict()
+def _line_batches(location: str, work: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of byte ranges, in batches of bounded size."""
+    lines = chain.from_iterable(_listed_lines(location, ranges.to_pydict()) for ranges in work)
+    for first in lines:
+        rows, room = [], _BATCH_BYTES
+        for row in chain([first], lines):
+            rows.append(row)
+            if (room := room - len(row[0]) - len(row[1])) <= 0:
+                break
+        yield pa.record_batch([*zip(*rows)], schema=_LINES)
+
+
+def _listed_lines(location: str, ranges: Mapping[str, list]) -> Iterator[tuple[str, str]]:
     files, root = open_location(location)
     for path, start, stop in zip(ranges["file_path"], ranges["start"], ranges["stop"]):
         with io.BufferedReader(files.open_input_file(join_path(root, path)), _READ_BUFFER) as file:

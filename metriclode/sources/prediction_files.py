@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from metriclode.functions.columns import with_computed
 from metriclode.functions.json_nodes import STRICT, sole_object
 from metriclode.operators.skew import number_rows
-from metriclode.sources.filesystem import join_path
-from metriclode.sources.listed_lines import Journal, read_lines, write_manifest
+from metriclode.sources.filesystem import is_complete, join_path
+from metriclode.sources.listed_lines import Journal, read_files, read_lines, write_manifest
 from metriclode.sources.listing import list_files
-from metriclode.sources.workspace import materialize, scratch_folder, scratch_scope
+from metriclode.sources.workspace import materialize, scratch_scope
 
 # The response stays JSON text, because a typed one would be lost over any mistyped part of it.
 _LINE = "request_key string, error string, response string"
@@ -31,16 +31,24 @@ def list_shards(spark: SparkSession, folder: str) -> DataFrame:
     return list_files(spark, folder).where(path.contains("predictions") & path.endswith(".jsonl"))
 
 
-def read_predictions_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+def read_predictions_jsonl(
+    spark: SparkSession, folder: str, manifest: str | None = None
+) -> DataFrame:
     """One row per non-blank line of every prediction shard that is below ``folder`` now.
 
     A line that is not one JSON object is kept with ``is_broken`` set and its ``raw_line``; it never
     affects another line.
+
+    Args:
+        manifest: A folder in which to keep the list of shards. Once it is there, a call reads just
+            those shards, whatever has landed since, and does not list ``folder`` again.
     """
-    manifest = join_path(scratch_folder(spark).path, "manifest")
-    with scratch_scope():
-        write_manifest(list_shards(spark, folder), manifest)
-    return _parse_lines(read_lines(spark, folder, manifest))
+    if manifest is None:
+        return _parse_lines(read_files(list_shards(spark, folder), folder))
+    if not is_complete(spark, work_lists := join_path(manifest, "work_lists")):
+        with scratch_scope():
+            write_manifest(list_shards(spark, folder), work_lists)
+    return _parse_lines(read_lines(spark, folder, work_lists))
 
 
 class ShardInbox:

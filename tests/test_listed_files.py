@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metriclode.plans import streams
 from metriclode.sources import listing
-from metriclode.sources.listed_lines import read_lines, write_manifest
+from metriclode.sources.listed_lines import read_files, read_lines, write_manifest
 from metriclode.sources.prediction_files import ShardInbox, read_predictions_jsonl
 from metriclode.streaming.predictions import follow_shards
 
@@ -62,10 +62,21 @@ def test_a_large_file_is_split_between_lines_only(spark, tmp_path):
     lines += [f"{i}" + "é😀" * draw.randrange(100) for i in range(1_000)]
     land(tmp_path / "in", "big", b"\xef\xbb\xbf" + "\n".join(lines).encode() + b"\n\xff")
     folder, manifest = str(tmp_path / "in"), str(tmp_path / "manifest")
-    write_manifest(listing.list_files(spark, folder), manifest, task_bytes=4 * step)
-    rows = read_lines(spark, folder, manifest).select("raw_line", F.spark_partition_id()).collect()
-    assert Counter(line for line, _ in rows) == Counter([*lines, "�"])
-    assert len({task for _, task in rows}) > 3
+    files = listing.list_files(spark, folder)
+    write_manifest(files, manifest, task_bytes=4 * step)
+    for read in (read_lines(spark, folder, manifest), read_files(files, folder, 4 * step)):
+        rows = read.select("raw_line", F.spark_partition_id()).collect()
+        assert Counter(line for line, _ in rows) == Counter([*lines, "�"])
+        assert len({task for _, task in rows}) > 3
+
+
+def test_a_kept_manifest_repeats_a_read_whatever_lands_later(spark, tmp_path):
+    landing, manifest = tmp_path / "in", str(tmp_path / "manifest")
+    for name in ("_a/predictions.jsonl", "b/predictions.jsonl"):
+        land(landing, name)
+        kept = read_predictions_jsonl(spark, str(landing), manifest)
+        assert keys(kept) == {"_a/predictions.jsonl": 1}
+    assert keys(read_predictions_jsonl(spark, str(landing))).total() == 2
 
 
 def test_shards_that_were_admitted_before_a_stop_are_read_once(spark, tmp_path):
