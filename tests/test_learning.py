@@ -220,7 +220,7 @@ def test_a_small_subject_area_keeps_its_own_words(spark):
         "'' dashboard_name",
     )
     with configured(spark, LARGE_SCALE):
-        rows = rows_of(discover_topics(metrics, metrics, topics=2, iterations=2))
+        rows = rows_of(discover_topics(metrics, metrics, topics=2))
     sizes = Counter(tuple(row["topic_terms"]) for row in rows)
     assert sizes == {("beehive",): 2, ("invoice",): 998}
 
