@@ -97,7 +97,10 @@ def for_each_update(
 
     def apply_to_copy(groups: DataFrame, tag: str) -> None:
         # Computing the rows is what updates the state, so that must happen once and in full.
-        apply(materialize(groups), tag)
+        copy = materialize(groups)
+        # Spark turns adaptive plans off for the sake of the state, which the copy does not touch.
+        with configured(copy.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(copy, tag)
 
     with configured(aggregates.sparkSession, _STATE_ON_DISK):
         return start(_batch_writer(aggregates, apply_to_copy).outputMode("update"), folder, every)

@@ -140,6 +140,7 @@ def test_a_batch_opens_no_file_of_the_stored_table(spark, tiny, tmp_path, job, l
 
     expected = rows_of(deliver_whole_log("first"))
     stored = {path: path.read_bytes() for path in (tmp_path / "job" / table).rglob("*.parquet")}
+    assert len(stored) == len({path.parent for path in stored}), "one file per partition"
     # The damage is made up for the test: a batch that opened one of these files would fail.
     for path, content in stored.items():
         path.write_bytes(bytes(len(content)))
