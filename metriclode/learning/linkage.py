@@ -5,6 +5,10 @@ records that agree at least that much form a *block*. So the number of pairs wit
 follows exactly from the sizes of the blocks, and a record's likeliest partner lies in the likeliest
 of its blocks that holds one. No pair is ever formed, sampled or skipped.
 
+A record is in as many blocks as there are patterns, but is shuffled only once per field: the blocks
+that share a key are all formed in one task. Those with none but hot keys stay spread over the
+cluster, and are aggregated.
+
 A record has a unique, sortable ``record`` id and two values, ``owner`` and ``form``, in both of
 which its partner must differ. Each field is an array of keys: level ``n`` means that the first
 ``n`` are equal, and a null key equals nothing.
@@ -18,16 +22,20 @@ from functools import reduce
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metriclode.operators.skew import skew_safe_join
+from metriclode.operators.skew import hot_keys, skew_safe_join
 from metriclode.sources.workspace import materialize
 
 _SMOOTHING, _TOLERANCE = 0.5, 1e-12
 # Fields are never as independent as the model takes them to be. This share is added to every level
 # on both sides, so that no single agreement counts as proof.
 _DOUBT = 0.01
+# Shuffled records per task: few enough for all their blocks to be sorted in memory.
+_RECORDS_PER_TASK = 50_000
+_LOT_OF_BLOCK = ["pattern", "block", "lot"]
+_ALL_LOTS = -1
 
 
 @dataclass(frozen=True)
@@ -53,18 +61,51 @@ class LinkageModel:
         return 1 / (1 + (1 - self.match_share) / (self.match_share * odds))
 
 
-def _blocks(records: DataFrame, levels: Mapping[str, int]) -> DataFrame:
-    """One row per record and numbered ``pattern`` for which it has the keys, with its ``block``."""
+def _blocks(records: DataFrame, levels: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    """One row per record and numbered ``pattern`` for which it has the keys, with its ``block``.
+
+    A block's ``home`` is the first of its keys that is not hot. The first result is partitioned by
+    it, so grouping by ``home`` and more needs no shuffle. The second has the blocks without a home.
+    """
+    keys = {field: [f"{field}_{i}" for i in range(level)] for field, level in levels.items()}
+    names = [*chain(*keys.values())]
+
+    def digest(label: str | int, parts: list[Column]) -> Column:
+        is_known = reduce(Column.__and__, map(F.isnotnull, parts), F.lit(True))
+        return F.when(is_known, F.xxhash64(F.lit(label), *parts))
+
+    hashed = records.select(
+        "record",
+        *(F.xxhash64(side).alias(side) for side in ("owner", "form")),
+        *(
+            digest(name, [F.col(field)[i] for i in range(level)]).alias(name)
+            for field in levels
+            for level, name in enumerate(keys[field], 1)
+        ),
+    )
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, records.count() * len(levels) // _RECORDS_PER_TASK)
+    uses = hashed.select(F.explode(F.array(*names)).alias("key")).dropna()
+    hot = [row.key for row in hot_keys(uses, ["key"], tasks).collect()]
+    cold = {f"cold_{name}": F.when(~F.col(name).isin(hot), F.col(name)) for name in names}
+
+    def home(shared: list[str]) -> Column:
+        return F.coalesce(*(f"cold_{name}" for name in shared), F.lit(None).cast("long"))
 
     def block(number: int, pattern: tuple[int, ...]) -> Column:
-        keys = [F.col(field)[i] for field, level in zip(levels, pattern) for i in range(level)]
-        is_known = reduce(Column.__and__, map(F.isnotnull, keys), F.lit(True))
-        return F.when(is_known, F.xxhash64(F.lit(number), *keys))
+        shared = [name for field, level in zip(levels, pattern) for name in keys[field][:level]]
+        return F.when(home(shared).eqNullSafe(F.col("home")), digest(number, [*map(F.col, shared)]))
 
     patterns = np.ndindex(*(level + 1 for level in levels.values()))
     listed = F.posexplode(F.array(*(block(*entry) for entry in enumerate(patterns))))
-    sides = (F.xxhash64(name).alias(name) for name in ("owner", "form"))
-    return records.select("record", *sides, listed.alias("pattern", "block")).dropna(subset="block")
+
+    def members(placed: DataFrame) -> DataFrame:
+        columns = ("record", "owner", "form", "home", listed.alias("pattern", "block"))
+        return placed.withColumns(cold).select(*columns).dropna(subset="block")
+
+    homes = F.explode(F.array(*map(home, keys.values()))).alias("home")
+    sent = hashed.withColumns(cold).select(*hashed.columns, homes).dropna(subset="home")
+    return members(sent.repartition(tasks, "home")), members(hashed.withColumn("home", home([])))
 
 
 def count_patterns(records: DataFrame, levels: Mapping[str, int]) -> np.ndarray:
@@ -73,16 +114,23 @@ def count_patterns(records: DataFrame, levels: Mapping[str, int]) -> np.ndarray:
     A block's permitted pairs are all its pairs, less those within an owner and those within a form,
     plus those within both. The driver receives one number per pattern.
     """
-    sides = ([], ["owner"], ["form"], ["owner", "form"])
-    sets = [["pattern", "block", *side] for side in sides]
-    size = F.count("*").cast("decimal(18, 0)")
-    sign = F.when(F.grouping("owner") == F.grouping("form"), 1).otherwise(-1)
+    signs = {(): 1, ("owner",): -1, ("form",): -1, ("owner", "form"): 1}
+    groups = [
+        F.struct(F.xxhash64(F.lit(no), "block", *sides).alias("group"), F.lit(sign).alias("sign"))
+        for no, (sides, sign) in enumerate(signs.items())
+    ]
+    gathered, spread = (
+        members.select("home", "pattern", F.inline(F.array(*groups)))
+        .groupBy("home", "pattern", "group", "sign")
+        .count()
+        for members in _blocks(records, levels)
+    )
+    size = F.col("count").cast("decimal(18, 0)")
     doubled = (
-        _blocks(records, levels)
-        .groupingSets(sets, *sets[-1])
-        .agg((size * (size - 1) * sign).alias("pairs"))
+        gathered.unionByName(spread)
+        .where(F.col("count") > 1)
         .groupBy("pattern")
-        .agg(F.sum("pairs"))
+        .agg(F.sum(size * (size - 1) * F.col("sign")))
     )
     counts = np.zeros([level + 1 for level in levels.values()], object)
     for pattern, pairs in doubled.collect():
@@ -125,17 +173,26 @@ def likeliest_partners(records: DataFrame, model: LinkageModel, lots: int = 16)
     smallest, so that a large block does not all point at one record. A record that agrees with none
     on anything has no row.
     """
-    dealt = records.withColumn("lot", F.array(F.pmod(F.xxhash64("record"), F.lit(lots))))
-    pattern, shares_lot = F.shiftright("pattern", 1), F.col("pattern") % 2
-    members = materialize(_blocks(dealt, model.levels | {"lot": 1}).where(pattern > 0))
-    delegates = _delegates(members)
-    owner, form = F.col("owner"), F.col("form")
-    permitted = F.filter("delegates", lambda one: (one["owner"] != owner) & (one["form"] != form))
-    probability = F.lit(model.probabilities().ravel().tolist())[pattern]
-    offer = F.struct((-probability).alias("doubt"), -shares_lot, "partner")
+    lot = F.explode(F.array(F.lit(_ALL_LOTS), F.pmod(F.xxhash64("record"), F.lit(lots))))
+    gathered, spread = (
+        members.where(F.col("pattern") > 0).withColumn("lot", lot)
+        for members in _blocks(records, model.levels)
+    )
+    steps = _delegate_steps()
+    in_block = Window.partitionBy("home", *_LOT_OF_BLOCK)
+    for step in steps:
+        gathered = gathered.withColumns({name: pick.over(in_block) for name, pick in step.items()})
+    members = gathered.drop("home").unionByName(_join_delegates(spread.drop("home"), steps))
+
+    def if_permitted(one: Column) -> Column:
+        differs = (one["owner"] != F.col("owner")) & (one["form"] != F.col("form"))
+        return F.when(differs, one["record"])
+
+    partner = F.least(*(if_permitted(F.col(name)) for name in chain(*steps)))
+    probability = F.lit(model.probabilities().ravel().tolist())[F.col("pattern")]
+    offer = F.struct((-probability).alias("doubt"), F.col("lot") == _ALL_LOTS, "partner")
     return (
-        skew_safe_join(members, delegates, ["pattern", "block"])
-        .withColumn("partner", F.array_min(permitted)["record"])
+        members.withColumn("partner", partner)
         .dropna(subset="partner")
         .groupBy("record")
         .agg(F.min(offer).alias("best"))
@@ -143,32 +200,34 @@ def likeliest_partners(records: DataFrame, model: LinkageModel, lots: int = 16)
     )
 
 
-def _delegates(members: DataFrame) -> DataFrame:
-    """Five records of each block, among which is the smallest permitted partner of every member.
+def _delegate_steps() -> list[dict[str, Column]]:
+    """Aggregates for five records of a block, among which is each member's smallest partner.
 
     They are the block's first record; for members of its owner the first of another owner, and the
-    first that also has another form than that one; and likewise for members of its form.
+    first that also has another form than that one; and likewise for members of its form. Each step
+    reads the results of those before it.
     """
-    block, own = ["pattern", "block"], F.struct("record", "owner", "form")
+    own = F.struct("record", "owner", "form")
 
     def first_unlike(**others: str) -> Column:
         differences = (F.col(side) != F.col(other)[side] for side, other in others.items())
         return F.min(F.when(reduce(Column.__and__, differences), own))
 
-    def extend(chosen: DataFrame, **more: Column) -> DataFrame:
-        groups = skew_safe_join(members, materialize(chosen), block).groupBy(*chosen.columns)
-        return groups.agg(*(choice.alias(name) for name, choice in more.items()))
-
-    sized = members.groupBy(*block).agg(F.min(own).alias("first"), F.count("*").alias("size"))
-    rivals = extend(
-        sized.where(F.col("size") > 1).drop("size"),
-        other_owner=first_unlike(owner="first"),
-        other_form=first_unlike(form="first"),
-    )
-    all_five = extend(
-        rivals.dropna(),
-        other_owner_spare=first_unlike(owner="first", form="other_owner"),
-        other_form_spare=first_unlike(form="first", owner="other_form"),
-    )
-    delegates = F.array(*all_five.drop(*block).columns).alias("delegates")
-    return materialize(all_five.select(*block, delegates))
+    return [
+        {"first": F.min(own)},
+        {"other_owner": first_unlike(owner="first"), "other_form": first_unlike(form="first")},
+        {
+            "other_owner_spare": first_unlike(owner="first", form="other_owner"),
+            "other_form_spare": first_unlike(form="first", owner="other_form"),
+        },
+    ]
+
+
+def _join_delegates(members: DataFrame, steps: list[dict[str, Column]]) -> DataFrame:
+    """Add the delegates to the members of blocks that may be too large for one task."""
+    joined = members = materialize(members)
+    known = _LOT_OF_BLOCK
+    for step in steps:
+        chosen = joined.groupBy(*known).agg(*(pick.alias(name) for name, pick in step.items()))
+        joined, known = skew_safe_join(members, materialize(chosen), _LOT_OF_BLOCK), chosen.columns
+    return joined

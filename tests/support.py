@@ -123,3 +123,15 @@ def read_jsonl_folder(folder: Path) -> list[dict]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute a result without adaptive plans, and total one metric over its shuffles."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    with configured(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := result.select("*")).collect()
+    return total(fresh._jdf.queryExecution().executedPlan())

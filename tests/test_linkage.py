@@ -12,7 +12,16 @@ import pytest
 from metriclode.learning import linkage, metric_links
 from metriclode.plans import learning
 from metriclode.sources.tables import read_table
-from tests.support import LARGE_SCALE, assert_same_rows, configured, grouped, pick, rows_of
+from metriclode.sources.workspace import materialize
+from tests.support import (
+    LARGE_SCALE,
+    assert_same_rows,
+    configured,
+    grouped,
+    pick,
+    rows_of,
+    shuffled,
+)
 
 LEVELS = {"x": 2, "y": 1, "z": 1}
 MODEL = linkage.LinkageModel(
@@ -78,6 +87,32 @@ def test_counts_and_partners_are_those_of_all_pairs(spark, spread, config):
     assert_same_rows(spread_out, pick(best, "record", "match_probability"))
 
 
+def test_a_record_moves_once_per_field_and_not_once_per_pattern(spark, monkeypatch):
+    def store(rows):
+        stored.append((copy := materialize(rows)).count())
+        return copy
+
+    stored = []
+    monkeypatch.setattr(linkage, "materialize", store)
+    fields = (f"array_repeat(id div 2, {level}) {field}" for field, level in LEVELS.items())
+    twins = spark.range(400).selectExpr("id record", "id owner", "id form", *fields)
+    links = linkage.likeliest_partners(twins, MODEL)
+    assert {row.record: row.partner for row in links.collect()} == {i: i ^ 1 for i in range(400)}
+    # For each field the record goes out and one offer comes back.
+    assert shuffled(links) + sum(stored) <= 2 * len(LEVELS) * 400
+
+
+def test_the_records_of_a_hot_key_are_not_gathered_in_one_task(spark):
+    records = spark.range(400).selectExpr(
+        "id record", "id owner", "id form", "array(0, id div 2) x", "array(0) y", "array(id) z"
+    )
+    gathered, _ = linkage._blocks(records, LEVELS)
+    homes = grouped(rows_of(gathered.select("home", "record").distinct()), "home")
+    assert max(map(len, homes.values())) == 2
+    counts = linkage.count_patterns(records, LEVELS)
+    assert (counts[2, 1, 0], counts[1, 1, 0], counts.sum()) == (200, 79_600, 79_800)
+
+
 def test_em_recovers_the_mixture_behind_the_counts():
     matches, others = (
         reduce(np.multiply.outer, map(np.array, side.values()))
