@@ -1,15 +1,19 @@
 """Cluster dashboards into subject areas: spherical k-means on the TF-IDF vectors of their words.
 
-Vectors and centres are both tables with one row per word, so every word takes part, however many
-there are. All sums are of integers, so the result does not depend on how the work is divided.
+Every word takes part, however many there are. Centres of a bounded size are broadcast, so that a
+round reads the vectors once and shuffles only partial sums. Larger ones are joined to the vectors
+by word. All sums are of integers, so the result does not depend on how the work is divided.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from metriclode.functions.columns import heaviest
+from metriclode.functions.columns import heaviest, with_computed
 from metriclode.functions.metric_rules import PERIODS
 from metriclode.functions.sql_outline import DATE_UNITS
 from metriclode.learning.dashboard_words import dashboard_words
@@ -18,6 +22,8 @@ from metriclode.sources.workspace import materialize, release
 
 _TERMS_PER_TOPIC = 5
 _UNIT = 10_000
+# Pairs of a topic and a word. Each takes 22 bytes when collected and 10 when broadcast.
+_MAX_BROADCAST_WEIGHTS = 10_000_000
 
 # Words of SQL and of metric naming, which say how a figure is computed and not what it is about.
 _STOP_WORDS = (
@@ -49,7 +55,75 @@ def discover_topics(
     )
 
 
-def _refined(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
+def _refined(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
+    # A word can be in no more centres than there are topics, or dashboards that use it.
+    reach = F.least("count", F.lit(seeds.count()))
+    most_weights = vectors.groupBy("word").count().agg(F.sum(reach)).first()[0] or 0
+    refine = _refined_in_place if most_weights <= _MAX_BROADCAST_WEIGHTS else _refined_by_joins
+    return refine(vectors, seeds)
+
+
+def _refined_in_place(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Keep each vector in one stored row, with its words as hashes, and send the centres to it."""
+    context = vectors.sparkSession.sparkContext
+    entries = F.collect_list(F.struct("word", "weight")).alias("entries")
+    hashed = vectors.withColumn("word", F.xxhash64("word"))
+    packed = materialize(hashed.groupBy("dashboard_id").agg(entries))
+    # There is one seed per topic.
+    centres, _ = _collect_centres(packed.join(F.broadcast(seeds), "dashboard_id"))
+    digests = set()
+    while True:
+        shared = context.broadcast(centres)
+        members = with_computed(packed, topic_no=_nearest_of(shared)).dropna(subset="topic_no")
+        centres, digest = _collect_centres(members)
+        if digest in digests:
+            break
+        digests.add(digest)
+        shared.destroy()
+    assigned = materialize(members.drop("entries"))
+    shared.destroy()
+    release(packed, seeds)
+    return assigned
+
+
+def _collect_centres(members: DataFrame) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], int]:
+    """Each topic in order with its sorted words and their weights, and a digest of who is where."""
+    digest = F.bit_xor(F.xxhash64("dashboard_id", "topic_no", "word")).alias("digest")
+    length = F.sqrt(_squares().over(Window.partitionBy("topic_no")))
+    found = (
+        members.select("dashboard_id", "topic_no", F.inline("entries"))
+        .groupBy("topic_no", "word")
+        .agg(F.sum("weight").alias("weight"), digest)
+        .withColumn("weight", _scaled(length).cast("short"))
+        .toArrow()
+        .sort_by("word")
+    )
+    numbers, words, weights, digests = (column.to_numpy() for column in found.columns)
+    centres = [(no, words[numbers == no], weights[numbers == no]) for no in np.unique(numbers)]
+    return centres, int(np.bitwise_xor.reduce(digests))
+
+
+def _nearest_of(centres: Broadcast) -> Column:
+    """The topic nearest to a row's ``entries``, ties to the first; null if none shares a word."""
+
+    @F.arrow_udf("int")
+    def nearest(words: pa.Array, weights: pa.Array) -> pa.Array:
+        distinct, places = np.unique(words.flatten().to_numpy(), return_inverse=True)
+        sizes, own = words.value_lengths().to_numpy(), weights.flatten().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        chosen, highest = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+        for topic_no, known, pulls in centres.value:
+            at = np.searchsorted(known, distinct) % len(known)
+            pull = np.where(known[at] == distinct, pulls[at], 0)
+            cosine = np.add.reduceat(own * pull[places], starts)
+            chosen[cosine > highest] = topic_no
+            highest = np.maximum(highest, cosine)
+        return pa.array(chosen, mask=highest == 0)
+
+    return nearest("entries.word", "entries.weight")
+
+
+def _refined_by_joins(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
     digest, digests = F.bit_xor(F.xxhash64("dashboard_id", "topic_no")).alias("digest"), []
     while len(digests) == len({*digests}):
         centres, seen = _centres(vectors, assigned), Observation()
@@ -60,12 +134,19 @@ def _refined(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
     return assigned
 
 
+def _squares() -> Column:
+    return F.sum(F.col("weight").cast("decimal(18, 0)") * F.col("weight"))
+
+
+def _scaled(length: Column) -> Column:
+    return F.ceil(F.col("weight") / length * _UNIT)
+
+
 def _normalized(weights: DataFrame, key: str) -> DataFrame:
     """Scale the integer ``weight`` of each key's words to a vector of fixed length."""
     weights = materialize(weights)
-    squares = F.sum(F.col("weight").cast("decimal(18, 0)") * F.col("weight"))
-    lengths = weights.groupBy(key).agg(F.sqrt(squares).alias("length"))
-    scaled = F.ceil(F.col("weight") / F.col("length") * _UNIT).alias("weight")
+    lengths = weights.groupBy(key).agg(F.sqrt(_squares()).alias("length"))
+    scaled = _scaled(F.col("length")).alias("weight")
     normalized = materialize(skew_safe_join(weights, lengths, key).select(key, "word", scaled))
     release(weights)
     return normalized

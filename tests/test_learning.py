@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from metriclode.learning import business_domain, governance_issue, job_cost, topics
 from metriclode.learning.topics import discover_topics
 from metriclode.plans import extraction_sql, governance_sql, learning
+from metriclode.sources.workspace import materialize
 from metriclode.vocabulary import BUSINESS_DOMAINS, GOVERNANCE_ISSUES
 from tests.plain_answers import dig
 from tests.plain_sql import readable_runs
@@ -147,6 +148,29 @@ def test_topics_are_refined_until_no_dashboard_moves(spark):
     assert assigned.where("topic_no = 0").count() == pytest.approx(120, abs=1)
 
 
+def test_rounds_store_no_tables_and_end_where_joined_centres_do(spark, monkeypatch):
+    def store(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    def refined():
+        stored.clear()
+        seeds = spark.createDataFrame([(0, 0), (2, 1)], "dashboard_id long, topic_no int")
+        return rows_of(topics._refined(vectors, seeds))
+
+    stored = []
+    monkeypatch.setattr(topics, "materialize", store)
+    # Topics spread along a chain. Dashboard 1 is a tie, and 99 shares no word with any other.
+    chain = [(no, f"w{no + step}", 7_072) for no in [*range(5), 99] for step in range(2)]
+    vectors = spark.createDataFrame(chain, "dashboard_id long, word string, weight long")
+    assigned = refined()
+    assert len(stored) <= 2
+    assert dict(row.values() for row in assigned) == {0: 0, 1: 0, 2: 1, 3: 1, 4: 1}
+    monkeypatch.setattr(topics, "_MAX_BROADCAST_WEIGHTS", 0)
+    assert_same_rows(refined(), assigned)
+    assert len(stored) > 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
