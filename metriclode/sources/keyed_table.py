@@ -26,7 +26,7 @@ _SNAPSHOT = "snapshot"
 _PARTS_PER_COMPACTION = 4
 _MAX_PUSHED_RANGES = 128
 _MAX_BROADCAST_HASHES = 500_000
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+_FILE_FORMAT = {"parquet.page.row.count.limit": "2000", "compression": "zstd"}
 
 
 class Partitioning(NamedTuple):
@@ -98,15 +98,18 @@ class AppendTable:
         """True if the most recent load carries this tag."""
         return any(load.tag == tag for load in self._loads()[-1:])
 
-    def read(self, near: DataFrame | None = None, margin: int = 0) -> DataFrame:
+    def read(
+        self, near: DataFrame | None = None, margin: int = 0, before_last: bool = False
+    ) -> DataFrame:
         """The current rows; an empty table before the first load.
 
         Args:
             near: The values of the partitioning column that the caller needs. Other partitions are
                 not opened, and other rows may be left out.
             margin: Also needed are all values this close to those; at most half a range's width.
+            before_last: Read the table as it was before its most recent load.
         """
-        history = self._history()
+        history = self._history(before_last)
         if near is None or self._partitioning is None or not history:
             return self._current(history.values(), self._scan)
         column, number, is_hashed = self._partitioning
@@ -139,6 +142,14 @@ class AppendTable:
         folders = (folder for load in self._loads()[-1:] for folder in load.folders.values())
         return self._visible(self._scan(folders))
 
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Append rows as they are, repeats included, without shuffling them or reading any.
+
+        Each task writes a file per partition that it has rows for, so this suits rows that come
+        roughly in the order of a range partitioning.
+        """
+        self._load(rows.withColumn("_deleted", F.lit(False)), tag, rebalance=False)
+
     def insert_new(
         self, rows: DataFrame, tag: str | None = None, near: DataFrame | None = None
     ) -> None:
@@ -152,16 +163,16 @@ class AppendTable:
     ) -> DataFrame:
         return self._visible(scan(folder for folders in histories for folder in folders))
 
-    def _load(self, changes: DataFrame, tag: str | None) -> None:
+    def _load(self, changes: DataFrame, tag: str | None, rebalance: bool = True) -> None:
         if self.is_loaded(tag):
             return
         longest = sorted(self._history().values(), key=len)[-_PARTS_PER_COMPACTION:]
         if crowded := [folders for folders in longest if len(folders) >= self._compact_after]:
             snapshot = self._current(crowded, self._scan)
             self._write(snapshot.withColumn("_deleted", F.lit(False)), _SNAPSHOT)
-        self._write(changes, tag or "load")
+        self._write(changes, tag or "load", rebalance)
 
-    def _write(self, changes: DataFrame, tag: str) -> None:
+    def _write(self, changes: DataFrame, tag: str, rebalance: bool = True) -> None:
         number = max((load.number for load in self._loads()), default=0) + 1
         name = f"{number:010d}-{tag}-{uuid.uuid4().hex}"
         if not _FOLDER_NAME.fullmatch(name):
@@ -169,9 +180,10 @@ class AppendTable:
         load = F.lit(number).cast("long").alias("_load")
         rows = changes.select(*self._schema.names, "_deleted", load)
         if self._partitioning:
-            rows = rows.withColumn(_PART, self._partitioning.number).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, self._partitioning.number)
+            rows = rows.hint("rebalance", _PART) if rebalance else rows
             rows = rows.sortWithinPartitions(_PART, self._partitioning.column)
-        write_parquet(rows, join_path(self._path, name), self._partitioning and _PART, _SMALL_PAGES)
+        write_parquet(rows, join_path(self._path, name), self._partitioning and _PART, _FILE_FORMAT)
 
     def _loads(self) -> list[_Load]:
         """The complete loads, oldest first."""
@@ -189,10 +201,10 @@ class AppendTable:
                 self._complete[name] = _Load(int(match[1]), match[2], folders)
         return [self._complete[name] for name in sorted(self._complete)]
 
-    def _history(self) -> dict[int, list[str]]:
+    def _history(self, before_last: bool = False) -> dict[int, list[str]]:
         """Each partition's folders since its last snapshot, oldest first."""
         history = defaultdict(list)
-        for load in self._loads():
+        for load in self._loads()[: -1 if before_last else None]:
             for part, folder in load.folders.items():
                 if load.tag == _SNAPSHOT:
                     history[part].clear()

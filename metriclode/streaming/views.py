@@ -20,6 +20,8 @@ from metriclode.sources.workspace import materialize
 from metriclode.streaming.runner import RunningJob, for_each_batch, for_each_update
 
 _PARTITION_LENGTH = 7 * DAY
+# With longer periods fewer jobs must also look into the previous one, but each meets more visits.
+_SPANS_PER_PERIOD = 8
 
 
 def track_popular_reports(
@@ -114,10 +116,15 @@ def match_views_to_jobs(
     schema = "event_id bigint, entry_id bigint, report_id string, instant bigint"
     matches = AppendTable(spark, matches_path, schema, ["event_id", "entry_id"], by_time)
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        timeline.insert_new(batch.distinct(), tag, near=batch)
+    def side(is_own: Column) -> DataFrame:
         new = timeline.last_load()
-        pairs = materialize(_close_pairs(new, timeline.read(near=new, margin=span), span))
+        old = timeline.read(near=new.where(~is_own), margin=span, before_last=True)
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        return both.where(is_own).drop("is_view")
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        timeline.append(batch, tag)
+        pairs = materialize(_close_pairs(side(F.col("is_view")), side(~F.col("is_view")), span))
         matches.insert_new(pairs, tag, near=pairs)
 
     def read() -> DataFrame:
@@ -127,34 +134,27 @@ def match_views_to_jobs(
     return RunningJob(for_each_batch(arrivals, apply, folder, every), read)
 
 
-def _close_pairs(new: DataFrame, timeline: DataFrame, span: int) -> DataFrame:
-    """Pairs of a new mark and one of the other side, the job at most ``span`` after the view."""
-    period = period_number(F.col("instant"), max(span, SECOND))
-    mark, is_view = F.struct("row_id", "instant"), F.col("is_view")
-    adjacent = period + F.when(is_view, 1).otherwise(-1)
-    seeking = new.select(
-        "report_id",
-        "user",
-        (~is_view).alias("is_view"),
-        F.explode(F.array(period, adjacent)).alias("period"),
-        mark.alias("new"),
-    )
-    offered = timeline.select(
-        "report_id", "user", is_view, period.alias("period"), mark.alias("old")
-    )
+def _close_pairs(visits: DataFrame, jobs: DataFrame, span: int) -> DataFrame:
+    """Pairs of a visit and a job at most ``span`` after it, of which at least one ``is_new``."""
+    key, instant = ["report_id", "user", "period"], F.col("instant")
+    length = max(span * _SPANS_PER_PERIOD, SECOND)
 
-    def side(wanted: Column) -> Column:
-        return F.when(wanted, F.col("old")).otherwise(F.col("new"))
+    def placed(marks: DataFrame, name: str, *moments: Column) -> DataFrame:
+        periods = F.array_distinct(F.array(*(period_number(at, length) for at in moments)))
+        # One shuffle serves both to drop repeated deliveries and to join.
+        dealt = marks.withColumn("period", F.explode(periods)).repartition(*key)
+        return dealt.distinct().alias(name).hint("merge")
 
-    view, job = side(is_view), side(~is_view)
     return (
-        seeking.join(offered, ["report_id", "user", "is_view", "period"])
-        .where((job["instant"] - view["instant"]).between(0, span))
+        placed(visits, "visit", instant)
+        .join(placed(jobs, "job", instant, instant - span), key)
+        .where(F.col("visit.is_new") | F.col("job.is_new"))
+        .where((F.col("job.instant") - F.col("visit.instant")).between(0, span))
         .select(
-            view["row_id"].alias("event_id"),
-            job["row_id"].alias("entry_id"),
+            F.col("visit.row_id").alias("event_id"),
+            F.col("job.row_id").alias("entry_id"),
             "report_id",
-            view["instant"].alias("instant"),
+            "visit.instant",
         )
         .distinct()
     )

@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from metriclode.plans import extraction_sql, streams
+from metriclode.sources import keyed_table
+from metriclode.sources.files import write_parquet
 from metriclode.sources.workspace import materialize, shared_folder
 from metriclode.streaming import runner
+from metriclode.streaming.views import match_views_to_jobs
 from tests.plain_sql import statement
-from tests.support import assert_same_rows, configured, grouped, rows_of
+from tests.support import assert_same_rows, configured, grouped, rows_of, shuffled
 
 
 @pytest.fixture
@@ -123,6 +126,31 @@ def test_views_and_jobs_match_whichever_comes_first(replay, awkward, flat):
     assert_same_rows(replay(streams.stream_view_job_matches), expected)
 
 
+def test_late_and_repeated_marks_are_stored_unshuffled_and_match_once(spark, tmp_path, monkeypatch):
+    def write(rows, path, *options):
+        if "timeline" in Path(path).parts:
+            moved.append(shuffled(rows))
+        write_parquet(rows, path, *options)
+
+    def land(log, seconds, row_id, user, time):
+        rows = spark.createDataFrame(zip(seconds), "at long").selectExpr(
+            "'r' report_id", f"at {row_id}", f"'ann' {user}", f"timestamp_seconds(at) {time}"
+        )
+        rows.write.parquet(str(tmp_path / log), mode="append")
+        return spark.readStream.schema(rows.schema).parquet(str(tmp_path / log))
+
+    moved = []
+    monkeypatch.setattr(keyed_table, "write_parquet", write)
+    visits, jobs = [*range(-1_000, 1_000, 20)], [*range(-1_000, 1_000, 7)]
+    for new_visits, new_jobs in [(visits[::2] * 2, jobs[::2]), (visits[1::2], jobs * 2)]:
+        views = land("views", new_visits, "event_id", "viewer", "event_time")
+        deliveries = land("jobs", new_jobs, "entry_id", "username", "start_time")
+        matches = match_views_to_jobs(views, deliveries, str(tmp_path / "job")).drain()
+    expected = [(visit, job) for visit in visits for job in jobs if 0 <= job - visit <= 60]
+    assert sorted((row.event_id, row.entry_id) for row in matches.collect()) == expected
+    assert moved == [0, 0]
+
+
 @pytest.mark.parametrize(
     ("job", "log", "table"),
     [
