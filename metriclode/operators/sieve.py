@@ -25,3 +25,9 @@ def mark_possible_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFr
         .withColumn(name, F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)))
         .drop("_word", "_bits")
     )
+
+
+def split_possible_matches(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`mark_possible_matches` marks, and those that certainly have no match."""
+    marked, mark = mark_possible_matches(rows, keys, "_may_match"), F.col("_may_match")
+    return marked.where(mark).drop(mark), marked.where(~mark).drop(mark)

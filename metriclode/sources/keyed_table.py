@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from metriclode.functions.audit import period_number
 from metriclode.functions.columns import null_safe_join
+from metriclode.operators.sieve import split_possible_matches
 from metriclode.sources.files import write_parquet
 from metriclode.sources.filesystem import SUCCESS_MARKER, Location, join_path
 from metriclode.sources.sizes import broadcast_threshold, estimated_bytes
@@ -133,6 +134,8 @@ class AppendTable:
             if is_hashed and is_large and sum(span[-1] for span in spans) <= _MAX_BROADCAST_HASHES:
                 wanted = F.broadcast(near.select(F.xxhash64(column).alias("_wanted")))
                 rows = rows.join(wanted, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+            elif is_hashed and is_large:
+                rows, _ = split_possible_matches(rows, near.select(self._typed(column)))
             return rows
 
         return self._current(touched, scan)
@@ -215,6 +218,9 @@ class AppendTable:
         schema = StructType(list(self._schema)).add("_deleted", "boolean").add("_load", "long")
         return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _typed(self, name: str) -> Column:
+        return F.col(name).cast(self._schema[name].dataType).alias(name)
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self._schema.names)
 
@@ -286,12 +292,16 @@ class KeyedTable(AppendTable):
     def _current(
         self, histories: Iterable[list[str]], scan: Callable[[Iterable[str]], DataFrame]
     ) -> DataFrame:
-        # A partition's first folder holds the bulk of it. That is filtered, but never ranked.
+        # A partition's first folder holds the bulk of it. That is never ranked, and only those of
+        # its rows that may have changed are shuffled.
         current = scan(folders[0] for folders in histories)
         if later := [folder for folders in histories for folder in folders[1:]]:
             changes = scan(later)
             age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_load")))
             latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            current = current.join(changes.select(*self._key), self._key, "left_anti")
-            current = current.unionByName(latest)
+            changed = changes.select(*self._key)
+            if estimated_bytes(changed) > broadcast_threshold(changed):
+                current, unchanged = split_possible_matches(current, changed)
+                latest = latest.unionByName(unchanged)
+            current = current.join(changed, self._key, "left_anti").unionByName(latest)
         return self._visible(current)

@@ -6,14 +6,26 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from metriclode import Settings
 from metriclode.operators import sampling
+from metriclode.operators.jobs import current_jobs, upsert_job_history
 from metriclode.plans import extraction, extraction_sql, steps_sql
 from metriclode.plans.inputs import load_sample
 from metriclode.settings import DEFAULTS
+from metriclode.sources import keyed_table
+from metriclode.sources.files import write_parquet
 from tests.awkward_data import job, view
-from tests.support import assert_same_rows, grouped, plan_of, rows_of
+from tests.support import (
+    LARGE_SCALE,
+    assert_same_rows,
+    configured,
+    grouped,
+    plan_of,
+    rows_of,
+    shuffled,
+)
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +113,30 @@ def test_job_history_ignores_how_and_how_often_the_log_is_loaded(spark, awkward,
         assert_same_rows(history, awkward.sql(extraction_sql.JOB_HISTORY))
 
 
+def test_job_history_compares_the_sql_of_repeated_jobs_only(spark, tmp_path, monkeypatch):
+    def write(rows, *arguments):
+        moved.append(shuffled(rows, "dataSize"))
+        write_parquet(rows, *arguments)
+
+    moved = []
+    monkeypatch.setattr(keyed_table, "write_parquet", write)
+    monkeypatch.setattr(keyed_table, "_MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(keyed_table, "_MAX_PUSHED_RANGES", 0)
+    log = spark.range(1_000).selectExpr(
+        "id entry_id",
+        "timestamp_seconds(id) received_at",
+        "string(nullif(id % 950, 7)) job_id",
+        "IF(id % 3 > 0, timestamp_seconds(id), NULL) end_time",
+        "rpad(string(id), 4000) query_text",
+    )
+    with configured(spark, LARGE_SCALE):
+        for load in (F.col("entry_id") < 970, F.col("entry_id") >= 970):
+            history = upsert_job_history(log.where(load), str(tmp_path)).read()
+        assert_same_rows(history, current_jobs(log))
+        # Each text moves once, to its partition of the table. Few move again to be compared.
+        assert sum(moved) + shuffled(history, "dataSize") < 1.3 * 1_000 * 4_000
+
+
 def test_a_second_refresh_finds_the_new_sample_and_writes_nothing(spark, tiny, tmp_path):
     extraction.refresh_job_sample(spark, tiny.dir, str(tmp_path))
     written = set(tmp_path.rglob("*"))
