ground_model_metrics: join each metric once, to its dashboard's names

Symptom: Checking the model's metrics wrote 191 MB and read 206 MB of shuffle for 79 MB of input.
Evidence: Each metric became six rows (714,276 for 119,046 metrics) that were counted, joined and grouped again, 81 MB in all. The logged names were made distinct twice, for 58 MB. Only 52 MB came from loading the statements.
Fix: A dashboard's aliases and tables are gathered in one row, and each metric is joined to it once, with hot dashboards still salted. A dashboard with over 1,000 logged names keeps the join name by name, so no row grows with the log. The key sieve, whose size is bounded, tells the two apart.
Effect: at 1 GB of input CPU 830 -> 646 s, shuffle 2.15 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.95 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 403 -> 145 MB; at 6 GB of input CPU 3329 -> 2941 s, shuffle 13.72 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 5.86 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 411 -> 237 MB; with hot keys, at 1 GB of input CPU 899 -> 773 s, shuffle 2.15 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.95 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 403 -> 145 MB.

@@ -22,10 +22,13 @@ from metriclode.operators.answers import (
     triage_responses,
     with_response_text,
 )
+from metriclode.operators.sieve import split_possible_matches
 from metriclode.operators.skew import skew_safe_join
 from metriclode.sources.workspace import materialize
 from metriclode.vocabulary import BUSINESS_DOMAINS, DATE_GRAINS, GOVERNANCE_ISSUES
 
+_LISTED_METRIC = ["prediction_id", "metric_no", "dashboard_id", "metric_id"]
+
 
 def validate_identified_summaries(usable: DataFrame) -> DataFrame:
     """One row per identification answer and way in which its summary is wrong."""
@@ -133,9 +136,59 @@ def response_key_profile(usable: DataFrame) -> DataFrame:
     )
 
 
-def ground_model_metrics(metrics: DataFrame, facts: DataFrame) -> DataFrame:
+def ground_model_metrics(metrics: DataFrame, facts: DataFrame, max_names: int = 1_000) -> DataFrame:
     """Whether each listed metric's dashboard has SQL, and that SQL has its alias and its table.
 
+    Args:
+        max_names: A dashboard's aliases and tables are gathered in one row if its statements hold
+            at most so many, repeats included. Larger dashboards are joined name by name, which
+            shuffles several rows per metric and name. It does not change the result.
+    """
+    listed = metrics.select(*_LISTED_METRIC, "project_name", "dataset_name", "table_name")
+    aliases = F.col("metric_items.metric_id").alias("aliases")
+    logged = facts.select(F.col("report_id").alias("dashboard_id"), aliases, "sources")
+    listed, logged = materialize(listed), materialize(logged)
+
+    names = F.sum(F.array_size("aliases") + F.array_size("sources")).alias("names")
+    large = logged.groupBy("dashboard_id").agg(names).where(F.col("names") > max_names)
+    large = materialize(large.drop("names"))
+    listed_large, listed_small = split_possible_matches(listed, large)
+    logged_large, logged_small = split_possible_matches(logged, large)
+    return _ground_by_dashboard(listed_small, logged_small).unionByName(
+        _ground_by_name(listed_large, logged_large)
+    )
+
+
+def _ground_by_dashboard(metrics: DataFrame, statements: DataFrame) -> DataFrame:
+    """Check each metric against one row with all aliases and tables of its dashboard."""
+
+    def agrees(name: str, piece: Column) -> Column:
+        return is_blank(F.col(name)) | is_blank(piece) | (F.col(name) == piece)
+
+    def is_its_table(path: Column) -> Column:
+        project, dataset, table = table_path_pieces(path).values()
+        same_place = agrees("project_name", project) & agrees("dataset_name", dataset)
+        return (F.col("table_name") == table) & same_place
+
+    names = statements.select("dashboard_id", F.inline_outer(F.arrays_zip("aliases", "sources")))
+    logged = names.groupBy("dashboard_id").agg(
+        F.collect_set(F.lower("aliases")).alias("aliases"),
+        F.collect_set("sources").alias("sources"),
+    )
+    flags = {
+        "has_sql": F.col("aliases").isNotNull(),
+        "alias_found": F.array_contains("aliases", F.lower("metric_id")),
+        "table_found": F.exists("sources", is_its_table),
+    }
+    checked = skew_safe_join(metrics, logged, "dashboard_id", "left").withColumns(flags)
+    return checked.groupBy(*_LISTED_METRIC).agg(
+        *(F.bool_or(F.col(name).eqNullSafe(True)).alias(name) for name in flags)
+    )
+
+
+def _ground_by_name(metrics: DataFrame, statements: DataFrame) -> DataFrame:
+    """Check metrics without gathering a dashboard's names in one place.
+
     Both sides are reduced to *claims*, so one equi-join answers all three questions. An unknown
     project or dataset matches any: the logs also vouch for each table with either left open, and a
     metric also asks for its table with either missing from the logged name.
@@ -164,26 +217,19 @@ def ground_model_metrics(metrics: DataFrame, facts: DataFrame) -> DataFrame:
         F.transform("aliases", lambda alias: claim("alias", F.lower(alias))),
         F.flatten(F.transform("sources", vouched)),
     )
-    evidence = (
-        facts.select("report_id", F.col("metric_items.metric_id").alias("aliases"), "sources")
-        .distinct()
-        .select(F.col("report_id").alias("dashboard_id"), F.inline(logged))
-        .distinct()
-    )
+    evidence = statements.distinct().select("dashboard_id", F.inline(logged)).distinct()
     reported = F.concat(
         F.array(claim("sql"), claim("alias", F.lower("metric_id"))),
         table_claims(asked("project_name"), asked("dataset_name"), F.col("table_name")),
     )
-    metric_key = ["prediction_id", "metric_no", "dashboard_id", "metric_id"]
     checked = skew_safe_join(
-        metrics.select(*metric_key, F.inline(reported)),
+        metrics.select(*_LISTED_METRIC, F.inline(reported)),
         evidence.withColumn("confirmed", F.col("kind")),
         ["dashboard_id", "kind", "value"],
         "left",
-        costly=True,
     )
     flags = {"has_sql": "sql", "alias_found": "alias", "table_found": "table"}
-    return checked.groupBy(*metric_key).agg(
+    return checked.groupBy(*_LISTED_METRIC).agg(
         *(F.bool_or(F.col("confirmed").eqNullSafe(kind)).alias(n) for n, kind in flags.items())
     )
 
